@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from datetime import date, timedelta
 from enum import Enum
 
@@ -59,6 +59,11 @@ class Roles:
     amount: str = "loan_amount"
     weight: str | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        """The distinct columns that have a role."""
+        return list(dict.fromkeys(filter(None, astuple(self))))
+
 
 PER_LOAN = Roles()
 WITH_COPIES = Roles(weight="copies")

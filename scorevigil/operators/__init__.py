@@ -1 +1,8 @@
 """Reusable steps from DataFrames to DataFrames. None of them reads a source table."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few Python functions that run inside tasks travel with those tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,6 +6,7 @@ loan's wall clock, is not before the loan.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -26,15 +27,22 @@ def since_model_start(decisions: DataFrame, settings: Settings) -> DataFrame:
     return decisions.where(f"{APPLICATION} IS NOT NULL AND created_at > {earliest}")
 
 
-def governing_decisions(decisions: DataFrame, zone: str) -> DataFrame:
+def governing_decisions(
+    decisions: DataFrame, zone: str, carry: str = "model_scores", summaries: Mapping[str, str] | None = None
+) -> DataFrame:
     """The one or two decisions per application that can be the newest qualifying one for a loan.
 
     That is the application's newest decision, by time and then id, for every loan up to its
     ``decided_at_local``. When clocks go back, an older decision can show a later wall-clock time;
     it then governs the loans after ``governs_after``. Both are maxima, so an application with any
     number of decisions shrinks to one row per task before the shuffle.
+
+    Args:
+        carry: the column of the decision to return with it.
+        summaries: aggregates over all of an application's decisions to return as well, by name.
     """
-    decision = "struct(created_at, id, model_scores)"
+    summaries = summaries or {}
+    decision = f"struct(created_at, id, {carry})"
     newest = (
         decisions.where(f"{APPLICATION} IS NOT NULL AND created_at IS NOT NULL")
         .groupBy(APPLICATION)
@@ -42,6 +50,7 @@ def governing_decisions(decisions: DataFrame, zone: str) -> DataFrame:
             *named(
                 newest=f"max({decision})",
                 overtaken=f"max({decision}) FILTER (WHERE {clocks_go_back_soon('created_at', zone)})",
+                **summaries,
             )
         )
         .selectExpr(
@@ -55,13 +64,14 @@ def governing_decisions(decisions: DataFrame, zone: str) -> DataFrame:
            array(struct(newest AS decision, newest_local AS until, NULL AS after),
                  struct(overtaken AS decision, overtaken_local AS until, newest_local AS after)),
            array(struct(newest AS decision, newest_local AS until, NULL AS after)))"""
-    return newest.selectExpr(APPLICATION, f"inline({candidates})").selectExpr(
+    return newest.selectExpr(APPLICATION, *summaries, f"inline({candidates})").selectExpr(
         APPLICATION,
         "decision.id AS decision_id",
         "decision.created_at AS decided_at",
         "until AS decided_at_local",
         "after AS governs_after",
-        "decision.model_scores",
+        f"decision.{carry}",
+        *summaries,
     )
 
 

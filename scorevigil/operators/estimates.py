@@ -1,0 +1,149 @@
+"""Ranking metrics at a lower cost, and the sampling noise around metrics."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from scorevigil.config import PER_LOAN, Roles
+from scorevigil.functions.scores import odds_band
+from scorevigil.functions.sql import literal, named, quoted
+from scorevigil.operators.joins import join_groups
+from scorevigil.operators.metrics import CLASS_COUNTS, evaluate, in_roles, score_curve
+from scorevigil.storage import hold
+
+_BANDS_PER_LOG_ODDS = 64
+_FRAUD_ROWS_PER_BLOCK = 50_000
+_RESAMPLE_COLUMNS = "block bigint, resample int, fraud double, clean double, caught double, wins double"
+
+
+def binned_aucs(
+    rows: DataFrame,
+    keys: Sequence[str],
+    roles: Roles = PER_LOAN,
+    roc_tolerance: float = 0.005,
+    pr_tolerance: float = 0.02,
+) -> DataFrame:
+    """Per group, the exact ``row_count`` and ``fraud_rows``, and ``auc_roc`` and ``auc_pr`` within the tolerances.
+
+    Only counts per score band are shuffled, and their number does not grow with the rows. The counts
+    also limit how wrong the estimates can be, whatever the order inside the bands. A group for which
+    that limit exceeds a tolerance is evaluated exactly.
+    """
+    group = [quoted(key) for key in keys]
+    partition = f"PARTITION BY {', '.join(group)}" if keys else ""
+    bands = (
+        in_roles(rows, roles)
+        .selectExpr("*", f"{odds_band('_score', _BANDS_PER_LOG_ODDS)} AS _band")
+        .groupBy(*group, "_band")
+        .agg(
+            *named(
+                fraud=f"sum({CLASS_COUNTS['fraud_rows']})",
+                clean=f"sum({CLASS_COUNTS['clean_rows']})",
+                blurred="min(_score) < max(_score)",
+            )
+        )
+        .selectExpr(
+            "*",
+            f"sum(fraud) OVER ({partition} ORDER BY _band DESC) AS fraud_through",
+            f"sum(clean) OVER ({partition} ORDER BY _band DESC) AS clean_through",
+        )
+    )
+    # A fraud row's precision is best if it closes its band's fraud ahead of all the band's clean rows,
+    # and worst if it opens that fraud behind all of them.
+    best = "try_divide(fraud_through, fraud_through + clean_through - IF(blurred, clean, 0))"
+    fewest = "IF(blurred, fraud_through - fraud + 1, fraud_through)"
+    worst = f"try_divide({fewest}, {fewest} + clean_through)"
+    pairs = "DOUBLE(sum(fraud)) * sum(clean)"
+    roc_error = f"try_divide(sum(IF(blurred, DOUBLE(fraud) * clean / 2, 0)), {pairs})"
+    pr_error = f"try_divide(sum(fraud * ({best} - {worst}) / 2), sum(fraud))"
+    estimates = hold(
+        bands.groupBy(*group).agg(
+            *named(
+                row_count="sum(fraud + clean)",
+                fraud_rows="sum(fraud)",
+                auc_roc=f"try_divide(sum(clean * (fraud_through - fraud / 2)), {pairs})",
+                auc_pr=f"try_divide(sum(fraud * ({best} + {worst}) / 2), sum(fraud))",
+                too_rough=f"({roc_error} > {literal(roc_tolerance)} OR {pr_error} > {literal(pr_tolerance)}) IS TRUE",
+            )
+        )
+    )
+    close_enough, too_rough = estimates.where("NOT too_rough").drop("too_rough"), estimates.where("too_rough")
+    if too_rough.isEmpty():
+        return close_enough
+    remaining = join_groups(rows, too_rough, keys, "left_semi") if keys else rows
+    return close_enough.unionByName(evaluate(remaining, keys, ["row_count", "fraud_rows", "auc_roc", "auc_pr"], roles))
+
+
+def bootstrap(
+    rows: DataFrame,
+    keys: Sequence[str],
+    roles: Roles = PER_LOAN,
+    resamples: int = 500,
+    confidence: float = 0.95,
+    seed: int = 0,
+) -> DataFrame:
+    """For each group with both classes, ``recall`` and ``auc_roc`` with percentile bootstrap intervals.
+
+    A resample takes each row a Poisson(1) number of times (Chamandy et al., 2012). Rows that the
+    metrics cannot tell apart are drawn together, and the score order is cut into blocks of bounded
+    size whose results add up. The draws depend only on the seed and the data.
+
+    Returns:
+        The keys, ``metric``, its exact ``estimate``, ``lower_bound`` and ``upper_bound``.
+    """
+    group = [quoted(key) for key in keys]
+    # One rung per score that holds fraud, with the clean rows tied with it and those down to the next rung.
+    rungs = (
+        score_curve(rows, keys, roles)
+        .groupBy(*group, "fraud_rows_through")
+        .agg(
+            *named(
+                caught="sum(true_positives)",
+                missed="sum(fraud_rows - true_positives)",
+                tied="sum(IF(fraud_rows > 0, clean_rows, 0))",
+                below="sum(IF(fraud_rows > 0, 0, clean_rows))",
+                block=f"fraud_rows_through DIV {_FRAUD_ROWS_PER_BLOCK}",
+            )
+        )
+        .selectExpr("*", f"shiftrightunsigned(xxhash64({', '.join([f'{int(seed)}L', *group, 'block'])}), 1) AS seed")
+    )
+
+    def resample_block(block: pd.DataFrame) -> pd.DataFrame:
+        counts = block.sort_values("fraud_rows_through")[["caught", "missed", "tied", "below"]].to_numpy(float).T
+        random = np.random.default_rng(block["seed"].iloc[0])
+        totals = []
+        for number in range(resamples + 1):
+            caught, missed, tied, below = random.poisson(counts).astype(float) if number else counts
+            fraud, clean = caught + missed, tied + below
+            totals.append((number, fraud.sum(), clean.sum(), caught.sum(), fraud.cumsum() @ clean - fraud @ tied / 2))
+        labels = block[[*keys, "block"]].iloc[[0] * len(totals)].reset_index(drop=True)
+        return labels.join(pd.DataFrame(totals, columns=["resample", "fraud", "clean", "caught", "wins"]))
+
+    schema = StructType([rungs.schema[key] for key in keys] + StructType.fromDDL(_RESAMPLE_COLUMNS).fields)
+    per_resample = [*group, "resample"]
+    values = (
+        rungs.groupBy(*group, "block")
+        .applyInPandas(resample_block, schema)
+        .selectExpr("*", f"sum(fraud) OVER (PARTITION BY {', '.join(per_resample)} ORDER BY block) - fraud AS above")
+        .groupBy(*per_resample)
+        .agg(
+            *named(
+                recall="try_divide(sum(caught), sum(fraud))",
+                auc_roc="try_divide(sum(wins + above * clean), sum(fraud) * sum(clean))",
+            )
+        )
+        .where("auc_roc IS NOT NULL")
+        .unpivot(per_resample, ["recall", "auc_roc"], "metric", "value")
+    )
+    return values.groupBy(*group, "metric").agg(
+        *named(
+            estimate="max(value) FILTER (WHERE resample = 0)",
+            lower_bound=f"percentile(value, {literal((1 - confidence) / 2)}) FILTER (WHERE resample > 0)",
+            upper_bound=f"percentile(value, {literal((1 + confidence) / 2)}) FILTER (WHERE resample > 0)",
+        )
+    )

@@ -87,7 +87,7 @@ def evaluate(
     if RANKING_METRICS.isdisjoint(metrics):
         return metrics_of(group_totals(rows, keys, roles, sums), keys, metrics)
     others = {name: value for name, value in {**TOTALS, **(sums or {})}.items() if name not in CLASS_COUNTS}
-    curve = running_by_score(_in_roles(rows, roles), keys, "_score", CLASS_COUNTS, others, descending=True)
+    curve = running_by_score(in_roles(rows, roles), keys, "_score", CLASS_COUNTS, others, descending=True)
     carried = {name: name for name in (*CLASS_COUNTS, *others)}
     return metrics_of(_sum_by(curve, keys, {**carried, **AREAS}), keys, metrics)
 
@@ -96,7 +96,7 @@ def group_totals(
     rows: DataFrame, keys: Sequence[str], roles: Roles = PER_LOAN, sums: Mapping[str, str] | None = None
 ) -> DataFrame:
     """The ``TOTALS`` of each group."""
-    return _sum_by(_in_roles(rows, roles), keys, {**TOTALS, **(sums or {})})
+    return _sum_by(in_roles(rows, roles), keys, {**TOTALS, **(sums or {})})
 
 
 def merge_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -117,7 +117,7 @@ def score_curve(rows: DataFrame, keys: Sequence[str] = (), roles: Roles = PER_LO
     (``fraud_rows_total``, ``clean_rows_total``).
     """
     others = {name: value for name, value in TOTALS.items() if name not in CLASS_COUNTS}
-    curve = running_by_score(_in_roles(rows, roles), keys, "_score", CLASS_COUNTS, others, descending=True)
+    curve = running_by_score(in_roles(rows, roles), keys, "_score", CLASS_COUNTS, others, descending=True)
     return curve.withColumnRenamed("_score", "score")
 
 
@@ -136,7 +136,7 @@ def _sum_by(rows: DataFrame, keys: Sequence[str], values: Mapping[str, str]) ->
     return rows.groupBy(*map(quoted, keys)).agg(*named(**{name: f"sum({value})" for name, value in values.items()}))
 
 
-def _in_roles(rows: DataFrame, roles: Roles) -> DataFrame:
+def in_roles(rows: DataFrame, roles: Roles) -> DataFrame:
     """The scored rows, with their role columns checked and repeated under the names that ``TOTALS`` uses."""
     needed = (roles.label, roles.prediction, roles.score, roles.amount, roles.weight)
     require_columns(rows, filter(None, needed), "the scored input")

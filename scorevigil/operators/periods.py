@@ -46,9 +46,8 @@ def place_periods(
     """
     first_day: date | None = None
     if any(period.depends_on_data for period in periods.values()):
-        columns = dict.fromkeys(filter(None, vars(roles).values()))
-        require_columns(rows, columns, "the scored input")
-        rows = snapshot(rows.selectExpr(*map(quoted, columns)))
+        require_columns(rows, roles.columns, "the scored input")
+        rows = snapshot(rows.selectExpr(*map(quoted, roles.columns)))
         scored = rows.where(f"nanvl({quoted(roles.score)}, NULL) IS NOT NULL")
         first_day = scored.selectExpr(f"CAST(min({quoted(roles.time)}) AS DATE)").first()[0]
     settings = replace(settings, run_date=settings.as_of)

@@ -6,13 +6,12 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from scorevigil.config import DEFAULTS, PROCESSING, STANDARD, STANDARD_METRICS, WITH_COPIES, Roles, Settings, Variant
 from scorevigil.functions.sql import literal, named
 from scorevigil.functions.times import DATE_UNITS, DateRange, bucket_start, midnight, require_unit
-from scorevigil.operators.metrics import Evaluator, evaluate, evaluate_with
+from scorevigil.operators.metrics import evaluate
 from scorevigil.operators.periods import (
     BASELINE,
     baseline_line,
@@ -40,7 +39,7 @@ def weekly_report(
     ``roles`` points the metrics at other columns of the scored loans than the variant's own.
     """
     roles = roles or variant.roles
-    extras = [column for column in vars(roles).values() if column in EXTRA_NEEDS]
+    extras = [column for column in roles.columns if column in EXTRA_NEEDS]
     loans = scored_loans(spark, source, settings, *extras, variant=variant)
     report = by_bucket(loans, variant.week_column, "week", variant.weekly_metrics, roles)
     return in_report_order(report, variant.week_column)
@@ -151,28 +150,3 @@ def seasoned_report(
     loans = scored_loans(spark, tables, settings, LABEL, COPIES)
     kept = loans.join(seasoned.select("loan_id").distinct(), "loan_id")
     return evaluate(kept, ["created_week"], COUNTED_METRICS, WITH_COPIES)
-
-
-def class_separation(curve: DataFrame) -> dict[str, Column]:
-    """An evaluator: the Kolmogorov-Smirnov distance between the scores of the classes, and their medians."""
-
-    def share(rows: str) -> Column:
-        return F.try_divide(curve[f"{rows}_through"], curve[f"{rows}_total"])
-
-    def median(rows: str) -> Column:
-        surplus = 2 * curve[f"{rows}_through"] - curve[f"{rows}_total"]
-        return F.max(F.when(surplus >= 0, curve["score"])) / 2 + F.max(F.when(surplus > 0, curve["score"])) / 2
-
-    return {
-        "separation": F.max(F.abs(share("fraud_rows") - share("clean_rows"))),
-        "median_fraud_score": median("fraud_rows"),
-        "median_clean_score": median("clean_rows"),
-    }
-
-
-def custom_weekly_metrics(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, evaluator: Evaluator = class_separation
-) -> DataFrame:
-    """Each week's numbers from the caller's own evaluator; see ``operators.metrics.evaluate_with``."""
-    loans = scored_loans(spark, source, settings, LABEL, COPIES)
-    return evaluate_with(loans, ["created_week"], evaluator, WITH_COPIES)

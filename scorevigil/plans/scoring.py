@@ -44,6 +44,14 @@ EXTRA_NEEDS = {
 }
 IDENTITY_COLUMNS = (APPLICATION, "row_num_recent", *IDENTITY_FLAGS)
 
+# The riskiest tier among the flags of an identity check.
+IDENTITY_TIER = """
+    CASE WHEN risk_summary_identity_high = 1 THEN 'high'
+         WHEN risk_summary_identity_medium = 1 THEN 'medium'
+         WHEN risk_summary_identity_low = 1 THEN 'low'
+         ELSE 'none'
+    END"""
+
 # How the optional columns that describe a customer follow from that customer's rows in three tables.
 _CUSTOMER_FACTS = {
     LABEL: "INT(bool_or(origin = 'customer_fraud_reasons'))",

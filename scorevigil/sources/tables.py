@@ -77,12 +77,12 @@ class Tables:
         return self._reader(table, list(dict.fromkeys(columns or SCHEMAS[table])))
 
     def read_all(self, *needs: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
-        """Open several tables side by side, each with the columns that any of ``needs`` lists for it."""
+        """Open several tables side by side, each with the columns that ``needs`` list for it, or else all."""
         columns: dict[str, list[str]] = {}
         for need in needs:
             for table, names in need.items():
                 columns.setdefault(table, []).extend(names)
-        with ThreadPoolExecutor(len(columns)) as pool:
+        with ThreadPoolExecutor(len(SCHEMAS)) as pool:
             opening = {
                 table: pool.submit(inheritable_thread_target(self.spark)(self.read), table, *names)
                 for table, names in columns.items()

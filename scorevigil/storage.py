@@ -6,10 +6,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_ROWS_HELD = 10_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,13 +46,29 @@ def snapshot(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def hold(summary: DataFrame, max_rows: int = MAX_ROWS_HELD) -> DataFrame:
+    """``snapshot`` for an aggregate that is usually tiny: up to ``max_rows`` narrow rows are kept in memory instead."""
+    first_rows = summary.limit(max_rows + 1).toArrow()
+    if first_rows.num_rows > max_rows:
+        return snapshot(summary)
+    return summary.sparkSession.createDataFrame(first_rows, summary.schema)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Lost ones are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class Folder:
     """Listings and small marker files in a folder on any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._jvm = spark.sparkContext._jvm
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
