@@ -48,13 +48,7 @@ def bucket_start(time: str, unit: str) -> str:
 
 def epoch_seconds(time: str) -> str:
     """Whole seconds on the wall clock since 1970."""
-    return f"CAST({time} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS BIGINT)"
-
-
-def utc_offset(utc_time: str, zone: str) -> str:
-    """The seconds by which a zone's clocks are ahead of UTC at a moment."""
-    seconds = epoch_seconds(utc_time)
-    return f"(unix_seconds(from_utc_timestamp(timestamp_seconds({seconds}), {literal(zone)})) - {seconds})"
+    return f"to_unix_timestamp({time})"
 
 
 def local_time(utc_time: str, zone: str) -> str:
@@ -62,9 +56,14 @@ def local_time(utc_time: str, zone: str) -> str:
 
     Equal to ``convert_timezone``, which looks the zone up again for every row and is five times slower.
     """
-    return f"({utc_time} + {utc_offset(utc_time, zone)} * INTERVAL '1' SECOND)"
+    return f"({utc_time} + {_utc_offset(epoch_seconds(utc_time), zone)} * INTERVAL '1' SECOND)"
 
 
 def clocks_go_back_soon(utc_time: str, zone: str) -> str:
     """Whether a zone's clocks are set back within a day of a moment."""
-    return f"({utc_offset(f'{utc_time} + INTERVAL 1 DAY', zone)} < {utc_offset(utc_time, zone)})"
+    seconds = epoch_seconds(utc_time)
+    return f"({_utc_offset(f'({seconds} + 86400)', zone)} < {_utc_offset(seconds, zone)})"
+
+
+def _utc_offset(seconds: str, zone: str) -> str:
+    return f"(unix_seconds(from_utc_timestamp(timestamp_seconds({seconds}), {literal(zone)})) - {seconds})"

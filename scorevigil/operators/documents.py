@@ -1,11 +1,17 @@
 """Scores out of JSON documents such as ``{"fraud/5.0.0": {"score": 0.07}}``.
 
 A document is readable if it is exactly one valid JSON object. A score is the member ``score`` of a
-top-level member, holding a finite number, bare or quoted. Each document is parsed once.
+top-level member, holding a finite number, bare or quoted. Of two scores under one key, the first counts.
+
+Reading documents is the largest cost of most jobs. Nearly all are *plain*: each member is a scalar,
+or a flat object that starts with a numeric score. One pattern proves that, and their scores are cut
+straight from the text, in half the time of Spark's JSON parser, which reads all the others.
 """
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -14,8 +20,18 @@ from scorevigil.config import Settings
 from scorevigil.functions.sql import literal
 from scorevigil.functions.text import read_number
 
+# The form of a plain document. Its numbers are finite. Its strings are printable ASCII without escapes,
+# so a quote always starts or ends a string.
+_NUMBER = r"-?+(?:0|[1-9]\d{0,99}+)(?:\.\d++)?+(?:[eE]-\d++)?+"
+_STRING = r'"[ !#-\[\]-~]*+"'
+_SCALAR = f"(?:{_STRING}|{_NUMBER}|true|false|null)"
+_SCORED = rf'\{{"score": ?+(?:{_NUMBER}|"{_NUMBER}")(?:, ?+(?!"score"){_STRING}: ?+{_SCALAR})*+\}}'
+_MEMBER = f"{_STRING}: ?+(?:{_SCORED}|{_SCALAR})"
+_PLAIN = rf"\A\{{{_MEMBER}(?:, ?+{_MEMBER}){{0,63}}+\}}\z"
+_SCORE_AFTER_KEY = r': ?+\{"score": ?+"?+([^",}]++)'
+
 # Spark's parsers stop after the first value. Parsing "[<document>, <end mark>]" exposes any text after it.
-_END_MARK = '{"end of document":true}'
+_END_MARK = "end of document"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -24,13 +40,15 @@ def read_scores(rows: DataFrame, keys: Mapping[str, str], column: str = "model_s
 
     A score of "NaN" stays NaN, because it still hides the score under a key of lower priority.
     """
-    texts = {name: f"try_variant_get(_document, {_score_path(key)}, 'string')" for name, key in keys.items()}
-    numbers = _parsed(rows, column).selectExpr("*", *(f"{read_number(text)} AS _{name}" for name, text in texts.items()))
-    fields = ["_document IS NOT NULL AS readable"]
-    fields += [f"IF(abs(_{name}) = DOUBLE('Infinity'), NULL, _{name}) AS {name}" for name in keys]
-    # Behind a generator, a filter on a score cannot be pushed down as a second copy of the parsing.
-    scores = numbers.selectExpr("*", f"inline(array(struct({', '.join(fields)})))")
-    return scores.drop("_document", *(f"_{name}" for name in keys))
+    cuts, fields = {}, ["_plain IS TRUE OR _parsed IS NOT NULL AS readable"]
+    for name, key in keys.items():
+        pattern = literal(re.escape(json.dumps(key)) + _SCORE_AFTER_KEY)
+        cuts[f"_{name}"] = f"regexp_extract({column}, {pattern})"
+        fields.append(f"IF(_{name} != '', DOUBLE(_{name}), _parsed[{literal(key)}]) AS {name}")
+    # Behind a generator, a filter on a score cannot be pushed down as a second copy of the reading.
+    return _opened(rows, column, cuts).selectExpr(
+        f"* EXCEPT (_plain, _parsed, {', '.join(cuts)})", f"inline(array(struct({', '.join(fields)})))"
+    )
 
 
 def read_model_scores(rows: DataFrame, settings: Settings, previous_model: bool = False) -> DataFrame:
@@ -39,46 +57,57 @@ def read_model_scores(rows: DataFrame, settings: Settings, previous_model: bool
     With ``previous_model`` there is also ``score_4``, in which NaN counts as null.
     """
     keys = {"score_5_old": settings.old_score_key, "score_5_new": settings.new_score_key}
-    derived = ["coalesce(score_5_old, score_5_new) AS score_5"]
+    columns = ["*", "coalesce(score_5_old, score_5_new) AS score_5"]
     if previous_model:
-        keys["raw_score_4"] = settings.previous_model_key
-        derived.append("nanvl(raw_score_4, NULL) AS score_4")
-    return read_scores(rows, keys).selectExpr("*", *derived).drop("raw_score_4")
+        keys["score_4"] = settings.previous_model_key
+        columns = ["* EXCEPT (score_4)", "nanvl(score_4, NULL) AS score_4", columns[1]]
+    return read_scores(rows, keys).selectExpr(*columns)
 
 
 def flatten_scores(rows: DataFrame, column: str = "model_scores") -> DataFrame:
     """Replace each document by one row per ``model_key`` with a finite ``score``, whatever keys occur."""
-    members = _parsed(rows, column).selectExpr(
-        "* EXCEPT (_document)", "explode(CAST(_document AS MAP<STRING, VARIANT>)) AS (model_key, _member)"
+    pattern = literal(f'"([^"]*+)"{_SCORE_AFTER_KEY}')
+    cuts = {"_keys": f"regexp_extract_all({column}, {pattern}, 1)", "_texts": f"regexp_extract_all({column}, {pattern}, 2)"}
+    listed = _opened(rows, column, cuts).selectExpr(
+        "* EXCEPT (_plain, _parsed, _keys, _texts)",
+        "IF(_plain, _keys, map_keys(_parsed)) AS _keys",
+        "IF(_plain, CAST(_texts AS ARRAY<DOUBLE>), map_values(_parsed)) AS _scores",
+    )
+    members = listed.selectExpr("*", "explode(array_distinct(_keys)) AS model_key")
+    score = "element_at(_scores, INT(array_position(_keys, model_key)))"
+    return members.selectExpr("* EXCEPT (_keys, _scores)", f"{score} AS score").dropna(subset="score")
+
+
+def _opened(rows: DataFrame, column: str, cuts: Mapping[str, str]) -> DataFrame:
+    """Replace a ``_plain`` document by the ``cuts`` from its text, and any other by its ``_parsed`` scores."""
+    return rows.selectExpr("*", f"{column} RLIKE {literal(_PLAIN)} AS _plain").selectExpr(
+        f"* EXCEPT ({column})",
+        f"IF(_plain, NULL, {_parsed_scores(column)}) AS _parsed",
+        *(f"IF(_plain, {cut}, NULL) AS {name}" for name, cut in cuts.items()),
     )
-    score = read_number("try_variant_get(_member, '$.score', 'string')")
-    scores = members.selectExpr("* EXCEPT (_member)", f"explode(array({score})) AS score")
-    return scores.where("abs(score) < DOUBLE('Infinity')")
-
-
-def _score_path(key: str) -> str:
-    if '"' in key:
-        raise ValueError(f"a model key cannot hold a double quote: {key!r}")
-    return literal(f'$["{key}"].score')
-
-
-def _parsed(rows: DataFrame, column: str) -> DataFrame:
-    """Replace the text in ``column`` by the variant ``_document``, which is null unless it is readable."""
-    marked = f"concat('[', {column}, ',', '{_END_MARK}', ']')"
-    # Variants refuse an object that repeats a member name, though it is valid JSON. Such a
-    # document is rebuilt from its top-level members, of which the first of each name counts.
-    end_marks = f"from_json({marked}, 'ARRAY<STRUCT<`end of document`: BOOLEAN>>', {_STRICT_JSON}).`end of document`"
-    rebuilt = f"""
-        transform(array(from_json({column}, 'MAP<STRING, STRING>')), members -> to_variant_object(map_from_entries(
-            transform(
-                array_distinct(map_keys(members)),
-                name -> struct(name, named_struct('score', get_json_object(members[name], '$.score')))
+
+
+def _parsed_scores(text: str) -> str:
+    """The map from the top-level keys of any document to their scores; null if it is unreadable."""
+    marked = f"""concat('[', {text}, ',{{"{_END_MARK}":true}}]')"""
+    by_variant = f"""
+        transform(
+            array(try_variant_get(try_parse_json({marked}), '$', 'ARRAY<MAP<STRING, VARIANT>>')),
+            parts -> IF(
+                map_contains_key(get(parts, 1), '{_END_MARK}'),
+                transform_values(parts[0], (key, member) -> try_variant_get(member, '$.score', 'STRING')),
+                NULL
             )
-        )))[0]"""
-    document = f"""
-        CASE WHEN NOT {column} RLIKE r'\\A\\s*\\{{' THEN NULL
-             WHEN _marked IS NULL THEN IF({end_marks} = array(NULL, TRUE), {rebuilt}, NULL)
-             WHEN try_variant_get(_marked, '$[1]["end of document"]', 'boolean') THEN try_variant_get(_marked, '$[0]')
-        END"""
-    parsed = rows.selectExpr("*", f"try_parse_json({marked}) AS _marked")
-    return parsed.selectExpr(f"* EXCEPT ({column}, _marked)", f"{document} AS _document")
+        )[0]"""
+    # Variants refuse an object that repeats a name, though it is valid JSON.
+    with_repeats = f"""
+        IF(
+            from_json({marked}, 'ARRAY<STRUCT<`{_END_MARK}`: BOOLEAN>>', {_STRICT_JSON}).`{_END_MARK}` = array(NULL, TRUE)
+                AND {text} RLIKE r'\\A\\s*\\{{',
+            transform(array(from_json({text}, 'MAP<STRING, STRING>')), members -> map_from_entries(transform(
+                array_distinct(map_keys(members)), key -> struct(key, get_json_object(members[key], '$.score'))
+            )))[0],
+            NULL
+        )"""
+    numbers = f"transform_values(coalesce({by_variant}, {with_repeats}), (key, score) -> {read_number('score')})"
+    return f"map_filter({numbers}, (key, score) -> abs(score) != DOUBLE('Infinity'))"

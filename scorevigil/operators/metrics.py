@@ -30,9 +30,10 @@ TOTALS = {
 }
 
 # What one distinct score adds to the areas under the two curves, going down from the highest score.
+# A score without fraud adds nothing to either.
 AREAS = {
     "precision_area": "fraud_rows * try_divide(fraud_rows_through, fraud_rows_through + clean_rows_through)",
-    "roc_area": "clean_rows * (fraud_rows_through - fraud_rows / 2)",
+    "roc_area": "fraud_rows * (clean_rows_total - clean_rows_through + clean_rows / 2)",
 }
 
 # All of these are null for a group without rows, whose totals are null. Only its row count is 0.
@@ -87,9 +88,12 @@ def evaluate(
     if RANKING_METRICS.isdisjoint(metrics):
         return metrics_of(group_totals(rows, keys, roles, sums), keys, metrics)
     others = {name: value for name, value in {**TOTALS, **(sums or {})}.items() if name not in CLASS_COUNTS}
-    curve = running_by_score(in_roles(rows, roles), keys, "_score", CLASS_COUNTS, others, descending=True)
-    carried = {name: name for name in (*CLASS_COUNTS, *others)}
-    return metrics_of(_sum_by(curve, keys, {**carried, **AREAS}), keys, metrics)
+    curve = running_by_score(
+        in_roles(rows, roles), keys, "_score", CLASS_COUNTS, others, descending=True, only="fraud_rows > 0"
+    )
+    totals = {name: f"IF(_score IS NULL, {name}, NULL)" for name in (*CLASS_COUNTS, *others)}
+    areas = {name: f"IF(_score IS NULL, NULL, {area})" for name, area in AREAS.items()}
+    return metrics_of(_sum_by(curve, keys, {**totals, **areas}), keys, metrics)
 
 
 def group_totals(

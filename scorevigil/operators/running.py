@@ -19,6 +19,7 @@ def running_totals(
     counts: Mapping[str, str],
     sums: Mapping[str, str] | None = None,
     descending: bool = False,
+    only: str | None = None,
 ) -> DataFrame:
     """Sum rows per group and position, and accumulate the sums along each group's order.
 
@@ -33,6 +34,8 @@ def running_totals(
         band: an expression that cuts the order into stretches and never falls along it.
         counts: expressions to sum and accumulate, by name.
         sums: expressions that are only summed per position, by name.
+        only: a condition on the sums. Positions that fail it are counted but not returned, which spares
+            them the last shuffle. The subtotals are then returned too, as rows with a null position.
 
     Returns:
         One row per group and position with every sum and, for each of ``counts``,
@@ -60,6 +63,8 @@ def running_totals(
     def of_subtotal(value: str) -> str:
         return f"max(IF(_subtotal, {value}, NULL)) OVER (PARTITION BY {', '.join(in_band)})"
 
+    if only:
+        accumulated = accumulated.where(f"_subtotal OR {only}")
     shifted = accumulated.selectExpr(
         "_subtotal",
         *group,
@@ -68,7 +73,7 @@ def running_totals(
         *(f"_{name}_run + {of_subtotal(f'_{name}_run - {name}')} AS {name}_through" for name in counts),
         *(f"{of_subtotal(f'_{name}_all')} AS {name}_total" for name in counts),
     )
-    return shifted.where("NOT _subtotal").drop("_subtotal")
+    return (shifted if only else shifted.where("NOT _subtotal")).drop("_subtotal")
 
 
 def running_by_score(
@@ -78,10 +83,11 @@ def running_by_score(
     counts: Mapping[str, str],
     sums: Mapping[str, str] | None = None,
     descending: bool = False,
+    only: str | None = None,
 ) -> DataFrame:
     """``running_totals`` along a score, with bands that get narrower as the session's shuffles get wider."""
     band = odds_band(quoted(score), max(8, shuffle_width(rows.sparkSession)))
-    return running_totals(rows, keys, [score], band, counts, sums, descending)
+    return running_totals(rows, keys, [score], band, counts, sums, descending, only)
 
 
 def in_slices(rows: DataFrame, *order: str) -> DataFrame:

@@ -51,7 +51,7 @@ def hold(summary: DataFrame, max_rows: int = MAX_ROWS_HELD) -> DataFrame:
     first_rows = summary.limit(max_rows + 1).toArrow()
     if first_rows.num_rows > max_rows:
         return snapshot(summary)
-    return summary.sparkSession.createDataFrame(first_rows, summary.schema)
+    return summary.sparkSession.createDataFrame(first_rows, summary.schema).coalesce(1)
 
 
 @contextmanager
