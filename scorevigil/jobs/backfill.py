@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
@@ -40,8 +41,8 @@ def backfill_period_reports(
     history = Folder(spark, output or new_folder(spark, "period-history"))
     first_run, last_run = first_run or settings.model_start, last_run or settings.as_of
     finished = set(history.names()) if resume else set()
-    mondays = (first_run + timedelta(days) for days in range(-first_run.weekday() % 7, (last_run - first_run).days + 1, 7))
-    pending = [monday for monday in mondays if f"run_date={monday}" not in finished]
+    days = (first_run + timedelta(offset) for offset in range((last_run - first_run).days + 1))
+    pending = [day for day in days if day.weekday() == calendar.MONDAY and f"run_date={day}" not in finished]
 
     loans = scored_loans(spark, source, settings, LABEL_TIME, COPIES)
     if len(pending) > runs_per_commit:

@@ -36,7 +36,7 @@ def typed_extracts(records: DataFrame) -> DataFrame:
              WHEN created_date IS NULL THEN 'bad_created_date'
              WHEN loan_amount IS NULL AND raw_loan_amount IS NOT NULL THEN 'bad_loan_amount'
         END"""
-    return typed.selectExpr("*", f"{bucket_start('created_date', 'week')} AS created_week", f"{reason} AS reject_reason")
+    return typed.select("*", *named(created_week=bucket_start("created_date", "week"), reject_reason=reason))
 
 
 def load_extracts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -52,10 +52,8 @@ def load_extracts(spark: SparkSession, source: Source, output: str | None = None
     }
     for name, rows in outputs.items():
         rows.distinct().write.parquet(f"{output}/{name}", mode="overwrite")
-    accepted, quarantine = (spark.read.schema(rows.schema).parquet(f"{output}/{name}") for name, rows in outputs.items())
-    return accepted.unionByName(quarantine, allowMissingColumns=True).select(
-        "id", "loan_id", "created_date", "created_week", "status", "loan_amount", "reject_reason"
-    )
+    written = spark.read.schema(records.schema).parquet(*(f"{output}/{name}" for name in outputs))
+    return written.select("id", "loan_id", "created_date", "created_week", "status", "loan_amount", "reject_reason")
 
 
 def stored_loans(spark: SparkSession, path: str) -> StoredTable:
@@ -71,8 +69,9 @@ def merge_extracts(table: StoredTable, records: DataFrame) -> None:
     accepted = typed_extracts(records).where("reject_reason IS NULL")
     record = f"max(struct(extracted_at, id AS extract_id, {', '.join(LOAN_VALUES)}))"
     newest = snapshot(accepted.groupBy("loan_id").agg(*named(record=record)).select("loan_id", "record.*"))
-    held = table.read(matching=newest.select("loan_id")).selectExpr("loan_id", "struct(extracted_at, extract_id) AS held")
-    winners = newest.join(held, "loan_id", "left").where("held IS NULL OR struct(extracted_at, extract_id) > held")
+    recency = "struct(extracted_at, extract_id)"
+    held = table.read(matching=newest.select("loan_id")).selectExpr("loan_id", f"{recency} AS held")
+    winners = newest.join(held, "loan_id", "left").where(f"held IS NULL OR {recency} > held")
     table.commit(winners, table.next_version())
 
 

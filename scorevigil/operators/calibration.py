@@ -35,7 +35,10 @@ def fit_logistic(rows: DataFrame, keys: Sequence[str], score: str, label: str) -
         rows.selectExpr(*group, f"{log_odds(quoted(score))} AS _x", f"{quoted(label)} AS _y")
         .selectExpr("*", f"floor(_x * {_BINS_PER_LOG_ODDS}) AS _bin")
         .groupBy(*group, "_bin")
-        .agg(*named(_rows="count(*)", _frauds="sum(_y)", _fraud_x="sum(_y * _x)", _mean="avg(_x)", _spread="stddev_pop(_x)"))
+        .agg(
+            *named(_rows="count(*)", _mean="avg(_x)", _spread="stddev_pop(_x)"),
+            *named(_frauds="sum(_y)", _fraud_x="sum(_y * _x)"),
+        )
     )
 
     def fit(cells: pd.DataFrame) -> pd.DataFrame:

@@ -67,15 +67,13 @@ def read_model_scores(rows: DataFrame, settings: Settings, previous_model: bool
 def flatten_scores(rows: DataFrame, column: str = "model_scores") -> DataFrame:
     """Replace each document by one row per ``model_key`` with a finite ``score``, whatever keys occur."""
     pattern = literal(f'"([^"]*+)"{_SCORE_AFTER_KEY}')
-    cuts = {"_keys": f"regexp_extract_all({column}, {pattern}, 1)", "_texts": f"regexp_extract_all({column}, {pattern}, 2)"}
-    listed = _opened(rows, column, cuts).selectExpr(
-        "* EXCEPT (_plain, _parsed, _keys, _texts)",
-        "IF(_plain, _keys, map_keys(_parsed)) AS _keys",
-        "IF(_plain, CAST(_texts AS ARRAY<DOUBLE>), map_values(_parsed)) AS _scores",
+    cuts = {name: f"regexp_extract_all({column}, {pattern}, {group})" for name, group in (("_keys", 1), ("_texts", 2))}
+    keys, scores = "coalesce(_keys, map_keys(_parsed))", "coalesce(CAST(_texts AS ARRAY<DOUBLE>), map_values(_parsed))"
+    members = _opened(rows, column, cuts).selectExpr(
+        "* EXCEPT (_plain, _parsed, _texts)", f"posexplode(arrays_zip({keys}, {scores})) AS (_at, _member)"
     )
-    members = listed.selectExpr("*", "explode(array_distinct(_keys)) AS model_key")
-    score = "element_at(_scores, INT(array_position(_keys, model_key)))"
-    return members.selectExpr("* EXCEPT (_keys, _scores)", f"{score} AS score").dropna(subset="score")
+    counted = members.where("NOT isnan(_member.`1`) AND (_keys IS NULL OR array_position(_keys, _member.`0`) > _at)")
+    return counted.selectExpr("* EXCEPT (_keys, _at, _member)", "_member.`0` AS model_key", "_member.`1` AS score")
 
 
 def _opened(rows: DataFrame, column: str, cuts: Mapping[str, str]) -> DataFrame:
@@ -100,10 +98,10 @@ def _parsed_scores(text: str) -> str:
             )
         )[0]"""
     # Variants refuse an object that repeats a name, though it is valid JSON.
+    end_marks = f"from_json({marked}, 'ARRAY<STRUCT<`{_END_MARK}`: BOOLEAN>>', {_STRICT_JSON}).`{_END_MARK}`"
     with_repeats = f"""
         IF(
-            from_json({marked}, 'ARRAY<STRUCT<`{_END_MARK}`: BOOLEAN>>', {_STRICT_JSON}).`{_END_MARK}` = array(NULL, TRUE)
-                AND {text} RLIKE r'\\A\\s*\\{{',
+            {end_marks} = array(NULL, TRUE) AND {text} RLIKE r'\\A\\s*\\{{',
             transform(array(from_json({text}, 'MAP<STRING, STRING>')), members -> map_from_entries(transform(
                 array_distinct(map_keys(members)), key -> struct(key, get_json_object(members[key], '$.score'))
             )))[0],

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from scorevigil.functions.scores import odds_band
 from scorevigil.functions.sql import named, quoted
 from scorevigil.session import shuffle_width
+from scorevigil.storage import snapshot
 
 
 def running_totals(
@@ -94,6 +95,7 @@ def in_slices(rows: DataFrame, *order: str) -> DataFrame:
     """Cut rows into consecutive stretches of about equal size along any order, numbered in ``slice``.
 
     The cuts follow a sample of the data, so a group that holds most of the rows spans most of the
-    slices. They differ between runs: use the result once, or take a snapshot of it.
+    slices. Sampling takes a pass of its own, which is why the rows are stored first. The cuts differ
+    between executions, so a plan must use the result only once.
     """
-    return rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS slice")
+    return snapshot(rows).repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS slice")

@@ -80,9 +80,8 @@ def rescoring_flips(spark: SparkSession, source: Source, settings: Settings = DE
     """
     dated = _distinct_decisions(spark, source).where(f"{APPLICATION} IS NOT NULL AND created_at IS NOT NULL")
     scored = read_model_scores(dated, settings).selectExpr(APPLICATION, "created_at", "id", "score_5")
-    runs = in_slices(scored.dropna(), APPLICATION, "created_at", "id").selectExpr(
-        "*", "1 AS decision_count", "score_5 AS first_score", "score_5 AS last_score", "0 AS flips", "0D AS largest_jump"
-    )
+    single = named(decision_count="1", first_score="score_5", last_score="score_5", flips="0", largest_jump="0D")
+    runs = in_slices(scored.dropna(), APPLICATION, "created_at", "id").select("*", *single)
     slices = _chain_runs(runs, [APPLICATION, "slice"], "created_at, id", settings.threshold)
     return _chain_runs(slices, [APPLICATION], "slice", settings.threshold).where("decision_count >= 2")
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from scorevigil.config import DEFAULTS, LAUNCH, Settings
 from scorevigil.functions.scores import edges_below
 from scorevigil.functions.sql import literal, named
-from scorevigil.functions.times import bucket_start
 from scorevigil.operators.joins import join_groups
+from scorevigil.operators.periods import with_bucket
 from scorevigil.operators.running import running_by_score
 from scorevigil.plans.scoring import PARTNER, scored_loans
 from scorevigil.sources.tables import Source
@@ -53,8 +53,8 @@ def score_shift_distance(spark: SparkSession, source: Source, settings: Settings
     The gap between the two distributions peaks at, or just below, one of the month's own scores. So
     the launch distribution is looked up there, and need not be repeated for every month.
     """
-    month = f"{bucket_start('created_date', 'month')} AS created_month"
-    loans = snapshot(_with_launch_flag(spark, source, settings).selectExpr("product_type", month, "score_5", "at_launch"))
+    loans = with_bucket(_with_launch_flag(spark, source, settings), "created_month", "month")
+    loans = snapshot(loans.select("product_type", "created_month", "score_5", "at_launch"))
     launch = running_by_score(loans, ["product_type"], "score_5", {"launch": "at_launch"})
     months = running_by_score(loans, ["product_type", "created_month"], "score_5", {"loans": "1"})
     gap_at = "abs(loans_through / loans_total - try_divide(launch_through, launch_total))"

@@ -52,11 +52,11 @@ def approx_distinct_customers(spark: SparkSession, source: Source, settings: Set
     Each month is reduced to HyperLogLog sketches of fixed size, which are merged for the longer spans.
     """
     populations = {
-        "scored_customers": "TRUE",
-        "flagged_customers": "prediction = 1",
-        "wrongly_flagged_customers": f"prediction = 1 AND {LABEL} = 0",
+        "scored_customers": "customer_id",
+        "flagged_customers": "IF(prediction = 1, customer_id, NULL)",
+        "wrongly_flagged_customers": f"IF(prediction = 1 AND {LABEL} = 0, customer_id, NULL)",
     }
-    sketches = {name: f"hll_sketch_agg(IF({test}, customer_id, NULL), {SKETCH_BITS})" for name, test in populations.items()}
+    sketches = {name: f"hll_sketch_agg({member}, {SKETCH_BITS})" for name, member in populations.items()}
     loans = with_bucket(scored_loans(spark, source, settings, LABEL), "month", "month")
     months = snapshot(loans.groupBy("month").agg(*named(loans="count(*)", **sketches)))
     all_months = months.selectExpr("collect_list(month)").scalar().alias("all_months")

@@ -77,12 +77,13 @@ def missed_fraud_rules(
     passed = _with_identity_tier(scored_loans(spark, tables, settings, LABEL, PARTNER).where("prediction = 0"), tables)
     # All amounts between two cuts satisfy the same rules, so one of them stands for the rest.
     stand_ins = ", ".join(map(str, [*AMOUNT_CUTS, AMOUNT_CUTS[-1] + 1]))
+    stand_in = f"array({stand_ins})[{edges_below('loan_amount', AMOUNT_CUTS)}]"
     cells = snapshot(
         passed.selectExpr(
             *categories,
             LABEL,
             f"IF({LABEL} = 1, loan_amount, NULL) AS missed_amount",
-            f"IF(loan_amount IS NULL, NULL, array({stand_ins})[{edges_below('loan_amount', AMOUNT_CUTS)}]) AS loan_amount",
+            f"IF(loan_amount IS NULL, NULL, {stand_in}) AS loan_amount",
             f"pmod(xxhash64({int(seed)}L, loan_id), 4) = 0 AS held_out",
         )
         .groupBy(*categories, "loan_amount", "held_out")

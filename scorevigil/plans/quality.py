@@ -68,7 +68,7 @@ def source_quality_checks(spark: SparkSession, source: Source, settings: Setting
     )
     applications, customers = _known_ids(frames["customer_applications"], frames["customers"])
     decisions = frames["fraud_decisions"]
-    newest_risk = f"IF(row_num_recent = 1, {APPLICATION}, NULL)"
+    checked = f"IF(row_num_recent = 1, {APPLICATION}, NULL)"
     checks = [
         _count_faults(
             frames["loans"].join(applications, APPLICATION, "left").join(customers, "customer_id", "left"),
@@ -93,7 +93,7 @@ def source_quality_checks(spark: SparkSession, source: Source, settings: Setting
             reason_without_customer="count_if(has_customer IS NULL)",
         ),
         _count_faults(frames["confirmed_fraud_logs"], extra_log="count(customer_id) - count(DISTINCT customer_id)"),
-        _count_faults(frames["identity_risk"], extra_newest_risk=f"count({newest_risk}) - count(DISTINCT {newest_risk})"),
+        _count_faults(frames["identity_risk"], extra_newest_risk=f"count({checked}) - count(DISTINCT {checked})"),
     ]
     return reduce(DataFrame.union, checks)
 

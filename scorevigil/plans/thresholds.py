@@ -14,7 +14,6 @@ from scorevigil.operators.periods import with_bucket
 from scorevigil.operators.running import in_slices, running_totals
 from scorevigil.plans.scoring import COPIES, LABEL, PARTNER, scored_loans
 from scorevigil.sources.tables import Source
-from scorevigil.storage import snapshot
 
 
 def roc_points(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -147,7 +146,7 @@ def review_queue_capture(
     )
     order = ["calmness", "loan_id"]
     sums = {"frauds": LABEL, "fraud_amount": f"IF({LABEL} = 1, loan_amount, NULL)"}
-    sliced = in_slices(snapshot(queue), "created_day", *order)
+    sliced = in_slices(queue, "created_day", *order)
     positions = running_totals(sliced, ["created_day"], order, "slice", {"loans": "1"}, sums)
     checked = f"loans_through <= (loans_total * {capacity_percent} + 99) DIV 100"
     return positions.groupBy("created_day").agg(

@@ -13,6 +13,9 @@ RECOMMENDED = {
     # Split a hot join key even where a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Reports share most of their generated code, of which Spark keeps only 100 pieces by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

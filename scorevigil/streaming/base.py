@@ -26,8 +26,12 @@ class StreamJob(ABC):
     Batch ``n`` reads the tables as they were before version ``n`` and writes version ``n``. After a
     stop, Spark repeats the unfinished batch with the same rows, and the versions that it had already
     committed stay as they are. So every row takes effect once, in every table.
+
+    Attributes:
+        reads: the source tables whose streams ``start`` takes, in order.
     """
 
+    reads: tuple[str, ...] = ("fraud_decisions",)
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):

@@ -160,7 +160,8 @@ class TrailingFlagRate(StreamJob):
         sums = named(**{name: f"sum({name})" for name in self.windows.values})
         partners = self._tables.read("customer_applications", "id", "partner").withColumnRenamed("id", APPLICATION)
         # Summing first leaves one row per day of a hot application for the join, and few rows for the overlap.
-        days = batch.groupBy(APPLICATION, "day").agg(*sums).join(partners, APPLICATION).groupBy("partner", "day").agg(*sums)
+        applications = batch.groupBy(APPLICATION, "day").agg(*sums)
+        days = applications.join(partners, APPLICATION).groupBy("partner", "day").agg(*sums)
         ends = f"explode(sequence(day + 1, day + {self.window_days})) AS window_end"
         self.windows.add(days.selectExpr("*", ends), version)
 
@@ -222,7 +223,7 @@ class RescoringBursts(StreamJob):
                 f"sum(decision_count) {run} AS decision_count",
                 f"NOT bool_and(stored) {run} AS changed",
                 "opens",
-                "stored AND NOT opens AND first_at > min(first_at) " + run + " AS absorbed",
+                f"stored AND first_at > min(first_at) {run} AS absorbed",
             )
         )
         return merged.where("changed AND (opens OR absorbed)")

@@ -30,6 +30,8 @@ class WeeklyConfusion(StreamJob):
     The weeks are corrected by the difference between the old and new state of the loans concerned.
     """
 
+    reads = ("fraud_decisions", "customer_fraud_reasons")
+
     def __init__(self, spark: SparkSession, folder: str, source: Source, settings: Settings = DEFAULTS):
         super().__init__(spark, folder, settings)
         self._tables = open_tables(spark, source)
@@ -115,6 +117,8 @@ class UndecidedLoans(StreamJob):
     start of the next, so it is enough to remember each application's first and last decision per date.
     """
 
+    reads = ("loans", "fraud_decisions")
+
     @cached_property
     def answers(self) -> StoredTable:
         """For an application and a loan's date: the last decision on that date, and the first on the next."""
@@ -162,6 +166,7 @@ class MissedFraudAlerts(StreamJob):
     It reads the stream of fraud reasons; the other tables of ``source`` must not change.
     """
 
+    reads = ("customer_fraud_reasons",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, source: Source, settings: Settings = DEFAULTS):

@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB's answers over the same Parquet tables."""
+"""Looking at Spark results, and comparing them with what DuckDB computes from the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -42,3 +42,12 @@ def _close(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(found) and math.isnan(wanted))
     return found == wanted
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text of the physical plan; once the rows were collected, of the plan that adaptive execution ended with."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def records(rows: DataFrame) -> list[dict]:
+    return rows.toArrow().to_pylist()
