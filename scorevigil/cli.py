@@ -67,6 +67,7 @@ REPORTS = (
     reports.confirmed_label_report,
     reports.weekly_report_per_loan,
     reports.weekly_confusion,
+    reports.label_cardinality,
     reports.single_class_weeks,
     reports.bucket_reports,
     reports.date_range_report,
@@ -85,6 +86,7 @@ REPORTS = (
     thresholds.roc_points,
     thresholds.threshold_sweep,
     thresholds.best_threshold_by_segment,
+    thresholds.best_threshold_by_savings,
     thresholds.recall_at_false_positive_budget,
     thresholds.score_decile_gains,
     thresholds.review_queue_capture,
@@ -98,6 +100,7 @@ REPORTS = (
     drift.population_mix_drift,
     labels.label_maturity_curve,
     labels.label_agreement,
+    labels.hindsight_report,
     labels.matured_fraud_rate,
     labels.unlabelled_fraud_rate,
     casework.loan_fraud_reasons,

@@ -1,6 +1,4 @@
-WITH scored AS (
-    FROM $scored_rows LEFT JOIN (FROM identity_risk WHERE row_num_recent = 1) USING (customer_application_id)
-),
+WITH scored AS $trial_rows,
 layout AS (SELECT 'Charts Data' AS weekly_output, TRUE AS blank_zeros, TRUE AS dollar_set),
 periods (period, first_at, end_at) AS (VALUES
     ('current_values', DATE '2019-12-16', DATE '2020-01-15'),

@@ -103,6 +103,18 @@ def metric_rows(
     return figures.agg(*named(**vectors)).selectExpr(f"inline(array({', '.join(f'struct({x})' for x in lines)}))")
 
 
+def side_by_side(
+    figures: DataFrame, key: str, column: str, sides: Sequence[str], metrics: Mapping[str, str]
+) -> DataFrame:
+    """One row per ``key`` with ``<name>_<side>`` for each metric (name to column) and each value of ``column``."""
+    cells = {
+        f"{name}_{side}": f"max({metric}) FILTER (WHERE {column} = {literal(side)})"
+        for name, metric in metrics.items()
+        for side in sides
+    }
+    return figures.groupBy(key).agg(*named(**cells))
+
+
 def baseline_beside_weeks(figures: DataFrame, week_column: str, metrics: Sequence[str]) -> DataFrame:
     """Repeat the figures of the period ``BASELINE`` for each week of ``by_period(..., weeks=True)``, ascending."""
     summary = figures.agg(*named(weeks=f"sort_array(collect_list({WEEK}))", baseline=_figures_of(BASELINE, metrics)))

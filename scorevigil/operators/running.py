@@ -87,7 +87,7 @@ def running_by_score(
     only: str | None = None,
 ) -> DataFrame:
     """``running_totals`` along a score, with bands that get narrower as the session's shuffles get wider."""
-    band = odds_band(quoted(score), max(8, shuffle_width(rows.sparkSession)))
+    band = odds_band(quoted(score), min(max(shuffle_width(rows.sparkSession) // 2, 8), 4096))
     return running_totals(rows, keys, [score], band, counts, sums, descending, only)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scorevigil.config import DEFAULTS, WITH_COPIES, Settings
 from scorevigil.functions.times import DATE_UNITS, require_unit
 from scorevigil.operators.metrics import Evaluator, evaluate_with, with_verdict
-from scorevigil.plans.decisions import decision_scores
+from scorevigil.plans.decisions import decision_scores, scored_decisions
 from scorevigil.plans.scoring import COPIES, LABEL, scored_loans
 from scorevigil.sources.sql import query_tables
 from scorevigil.sources.tables import Source, open_tables, require_columns
@@ -27,19 +27,17 @@ def caller_query_scoring(
 ) -> DataFrame:
     """Run a caller's query, drop its rows without a ``score`` and add the model's ``prediction``.
 
-    The query may name every source table, and ``decision_scores`` for the flattened score documents.
-    ``:start_date`` (the model start), ``:bucket_unit``, ``:previous_model_key`` and the caller's own
-    ``parameters`` are bound as values, never pasted into the text.
+    The query may name every source table, and ``scored_decisions`` or ``decision_scores`` to have the
+    score documents read for it. ``:start_date`` (the model start), ``:bucket_unit`` and the caller's
+    own ``parameters`` are bound as values, never pasted into the text.
     """
     require_unit(bucket_unit, DATE_UNITS)
     tables = open_tables(spark, source)
-    values = {
-        "start_date": settings.model_start,
-        "bucket_unit": bucket_unit,
-        "previous_model_key": settings.previous_model_key,
-        **(parameters or {}),
+    values = {"start_date": settings.model_start, "bucket_unit": bucket_unit, **(parameters or {})}
+    views = {
+        "scored_decisions": lambda: scored_decisions(spark, tables, settings, previous_model=True),
+        "decision_scores": lambda: decision_scores(spark, tables),
     }
-    views = {"decision_scores": decision_scores(spark, tables)} if "decision_scores" in sql.lower() else {}
     population = query_tables(tables, sql, values, views)
     require_columns(population, [score], "the query's result")
     return with_verdict(population, score, settings.threshold)

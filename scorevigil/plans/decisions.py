@@ -24,8 +24,19 @@ from scorevigil.sources.tables import Source, open_tables
 
 def decision_scores(spark: SparkSession, source: Source) -> DataFrame:
     """The score documents as a table: one row per distinct decision and model, whatever model keys occur."""
-    scores = flatten_scores(_distinct_decisions(spark, source))
-    return scores.selectExpr("id AS decision_id", "model_key", APPLICATION, "created_at", "score")
+    decisions = open_tables(spark, source).read("fraud_decisions", *DECISION_COLUMNS).distinct()
+    return flatten_scores(decisions).selectExpr("id AS decision_id", "model_key", APPLICATION, "created_at", "score")
+
+
+def scored_decisions(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, previous_model: bool = False
+) -> DataFrame:
+    """Each decision once, with the scores of ``read_model_scores`` in place of its document.
+
+    Deliveries that share an id are equal in all columns. Documents are read first, so none is shuffled.
+    """
+    deliveries = open_tables(spark, source).read("fraud_decisions", *DECISION_COLUMNS)
+    return read_model_scores(deliveries, settings, previous_model).distinct()
 
 
 def latest_decisions(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -54,7 +65,7 @@ def latest_decisions(spark: SparkSession, source: Source, settings: Settings = D
 
 def score_key_rollout(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Per week, the decisions that carry the old score key, the new one, both or neither, and how the two agree."""
-    decisions = read_model_scores(_distinct_decisions(spark, source).where("created_at IS NOT NULL"), settings)
+    decisions = scored_decisions(spark, source, settings).where("created_at IS NOT NULL")
     scores = decisions.selectExpr(
         f"{bucket_start('created_at', 'week')} AS decision_week",
         "nanvl(score_5_old, NULL) AS old",
@@ -78,8 +89,7 @@ def rescoring_flips(spark: SparkSession, source: Source, settings: Settings = DE
     An application may hold any share of all decisions, so its history is summarised slice by slice,
     and the summaries are then chained in the same way.
     """
-    dated = _distinct_decisions(spark, source).where(f"{APPLICATION} IS NOT NULL AND created_at IS NOT NULL")
-    scored = read_model_scores(dated, settings).selectExpr(APPLICATION, "created_at", "id", "score_5")
+    scored = scored_decisions(spark, source, settings).select(APPLICATION, "created_at", "id", "score_5")
     single = named(decision_count="1", first_score="score_5", last_score="score_5", flips="0", largest_jump="0D")
     runs = in_slices(scored.dropna(), APPLICATION, "created_at", "id").select("*", *single)
     slices = _chain_runs(runs, [APPLICATION, "slice"], "created_at, id", settings.threshold)
@@ -99,8 +109,3 @@ def _chain_runs(runs: DataFrame, keys: list[str], order: str, threshold: float)
             largest_jump="max(greatest(largest_jump, abs(first_score - previous)))",
         )
     )
-
-
-def _distinct_decisions(spark: SparkSession, source: Source) -> DataFrame:
-    """Each decision once. Deliveries that share an id are equal in all columns."""
-    return open_tables(spark, source).read("fraud_decisions", *DECISION_COLUMNS).distinct()

@@ -11,7 +11,7 @@ from scorevigil.functions.scores import RISK_BAND_EDGES, edges_below
 from scorevigil.functions.sql import exact_product, literal, named
 from scorevigil.functions.times import midnight
 from scorevigil.operators.metrics import evaluate
-from scorevigil.operators.periods import with_bucket
+from scorevigil.operators.periods import side_by_side, with_bucket
 from scorevigil.plans.scoring import HIGH_CONFIDENCE, LABEL, LABEL_TIME, scored_loans
 from scorevigil.sources.tables import Source
 from scorevigil.storage import snapshot
@@ -60,6 +60,20 @@ def label_agreement(spark: SparkSession, source: Source, settings: Settings = DE
     return table.selectExpr("*", f"{kappa} AS kappa")
 
 
+def hindsight_report(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per month, the model's results with and without the loans that it scored when their fraud was already known.
+
+    The reports use a loan's newest decision, however late it was made. If the model's inputs reflect
+    a recorded fraud reason, such scores flatter it; the ``_blind`` figures leave those loans out.
+    """
+    loans = with_bucket(scored_loans(spark, source, settings, LABEL, LABEL_TIME), "created_month", "month")
+    views = f"IF({LABEL_TIME} <= decided_at_local, array('all'), array('all', 'blind'))"
+    figures = {"loans": "row_count", "recall": "recall", "auc_roc": "auc_roc"}
+    viewed = loans.selectExpr("*", f"explode({views}) AS view")
+    months = evaluate(viewed, ["created_month", "view"], list(figures.values()))
+    return side_by_side(months, "created_month", "view", ["all", "blind"], figures).fillna(0, "loans_blind")
+
+
 def matured_fraud_rate(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, mature_weeks: int = 26
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from scorevigil.config import DEFAULTS, PROCESSING, STANDARD, STANDARD_METRICS, WITH_COPIES, Roles, Settings, Variant
-from scorevigil.functions.sql import literal, named
+from scorevigil.functions.sql import literal
 from scorevigil.functions.times import DATE_UNITS, DateRange, bucket_start, midnight, require_unit
 from scorevigil.operators.metrics import evaluate
 from scorevigil.operators.periods import (
@@ -93,11 +93,17 @@ def weekly_confusion(spark: SparkSession, source: Source, settings: Settings = D
     )
 
 
+def label_cardinality(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each week's rows of either class and its number of different labels, which shows where weeks are too thin."""
+    loans = scored_loans(spark, source, settings, LABEL, COPIES)
+    classes = evaluate(loans, ["created_week"], ["fraud_rows", "clean_rows"], WITH_COPIES)
+    return classes.selectExpr("*", "INT(fraud_rows > 0) + INT(clean_rows > 0) AS label_count")
+
+
 def single_class_weeks(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The weeks whose loans are all fraud or all clean, which is where ROC AUC is undefined."""
-    weeks = scored_loans(spark, source, settings, LABEL, COPIES).groupBy("created_week")
-    labels = weeks.agg(*named(only_label=f"min({LABEL})", top_label=f"max({LABEL})", row_count=f"sum({COPIES})"))
-    return labels.where("only_label = top_label").drop("top_label")
+    weeks = label_cardinality(spark, source, settings).where("label_count = 1")
+    return weeks.selectExpr("created_week", "INT(fraud_rows > 0) AS only_label", "fraud_rows + clean_rows AS row_count")
 
 
 def bucket_reports(

@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorevigil.config import DEFAULTS, OPERATIONAL, PROCESSING, STANDARD, Settings, Variant
+from scorevigil.config import DEFAULTS, OPERATIONAL, PROCESSING, STANDARD, TRIAL, Settings, Variant
 from scorevigil.functions.sql import literal, named
 from scorevigil.functions.times import bucket_start, midnight
 from scorevigil.operators.decisions import (
@@ -188,3 +188,8 @@ def scored_table_by_processing_time(spark: SparkSession, source: Source, setting
 def scored_table_operational(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The scored table from the operational system's own creation time and its amounts in cents."""
     return scored_table(spark, source, settings, OPERATIONAL)
+
+
+def scored_table_trial(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The scored table with loans dated by their creation, and their identity-risk flags."""
+    return scored_table(spark, source, settings, TRIAL)

@@ -11,7 +11,7 @@ from scorevigil.functions.scores import edges_below
 from scorevigil.functions.sql import dollar_total, named
 from scorevigil.operators.metrics import FORMULAS, group_totals, metrics_of, score_curve
 from scorevigil.operators.periods import with_bucket
-from scorevigil.operators.running import in_slices, running_totals
+from scorevigil.operators.running import in_slices, running_by_score, running_totals
 from scorevigil.plans.scoring import COPIES, LABEL, PARTNER, scored_loans
 from scorevigil.sources.tables import Source
 
@@ -85,6 +85,35 @@ def best_threshold_by_segment(
     )
 
 
+def best_threshold_by_savings(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, cost_per_flag: int = 150
+) -> DataFrame:
+    """Per product, the cutoff that saves the most money, beside what the threshold in use saves.
+
+    Flagging a loan costs ``cost_per_flag`` dollars in checks and lost business, and saves its amount if
+    it is fraud. Each loan counts once. Among equals the highest cutoff wins; it is null if flagging
+    nothing is best.
+    """
+    saving = f"IF({LABEL} = 1, coalesce(loan_amount, 0), 0) - {int(cost_per_flag)}"
+    curve = running_by_score(
+        scored_loans(spark, source, settings, LABEL),
+        ["product_type"],
+        "score_5",
+        counts={"saving": saving, "loans": "1"},
+        sums={"saving_in_use": f"IF(prediction = 1, {saving}, 0)"},
+        descending=True,
+    )
+    best = "max(struct(saving_through, score_5, loans_through)) FILTER (WHERE saving_through > 0)"
+    products = curve.groupBy("product_type").agg(*named(best=best, net_savings_in_use=dollar_total("saving_in_use")))
+    return products.selectExpr(
+        "product_type",
+        "best.score_5 AS cutoff",
+        "coalesce(best.loans_through, 0) AS flagged_loans",
+        "CAST(coalesce(best.saving_through, 0) AS DECIMAL(28, 2)) AS net_savings",
+        "net_savings_in_use",
+    )
+
+
 def recall_at_false_positive_budget(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, budget_percents: Sequence[int] = (1, 5, 10)
 ) -> DataFrame:

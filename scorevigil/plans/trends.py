@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorevigil.config import DEFAULTS, LAST_30_DAYS, LAUNCH, PREVIOUS_30_DAYS, STANDARD_METRICS, WITH_COPIES, Settings
 from scorevigil.functions.sql import literal, named
 from scorevigil.operators.metrics import RANKING_METRICS, evaluate, group_totals, merge_totals, metrics_of
-from scorevigil.operators.periods import BASELINE, by_period, metric_rows, with_bucket
+from scorevigil.operators.periods import BASELINE, by_period, metric_rows, side_by_side, with_bucket
 from scorevigil.plans.scoring import COPIES, LABEL, scored_loans
 from scorevigil.sources.tables import Source, open_tables
 
@@ -106,12 +106,7 @@ def weekly_restatement(
         scored_loans(spark, known, settings, LABEL, COPIES).selectExpr("*", f"{literal(version)} AS version")
         for version, known in (("before", tables.known_before(published_on)), ("now", tables))
     )
-    counts = {"rows": "row_count", "fraud": "fraud_rows"}
-    figures = {**counts, "precision": "precision", "recall": "recall", "auc_roc": "auc_roc"}
-    side_by_side = {
-        f"{name}_{version}": f"max(IF(version = {literal(version)}, {metric}, {0 if name in counts else 'NULL'}))"
-        for name, metric in figures.items()
-        for version in ("before", "now")
-    }
+    figures = {"rows": "row_count", "fraud": "fraud_rows"} | {name: name for name in ("precision", "recall", "auc_roc")}
     weeks = evaluate(before.unionByName(now), ["version", "created_week"], list(figures.values()), WITH_COPIES)
-    return weeks.groupBy("created_week").agg(*named(**side_by_side)).where("rows_before > 0")
+    compared = side_by_side(weeks, "created_week", "version", ["before", "now"], figures)
+    return compared.where("rows_before > 0").fillna(0, ["rows_now", "fraud_now"])

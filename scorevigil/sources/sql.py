@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -12,15 +12,16 @@ from scorevigil.sources.tables import Tables
 
 
 def query_tables(
-    tables: Tables, sql: str, parameters: Mapping[str, object], views: Mapping[str, DataFrame] | None = None
+    tables: Tables, sql: str, parameters: Mapping[str, object], views: Mapping[str, Callable[[], DataFrame]]
 ) -> DataFrame:
     """Run a Spark SQL query that names source tables or ``views``, with ``:name`` markers bound to ``parameters``.
 
-    The names exist for this statement only, so the session's own views are neither used nor replaced.
+    Only what the text mentions is opened. The names exist for this statement alone, so no view of the
+    session is replaced.
     """
     words = set(re.findall(r"\w+", sql.lower()))
     frames = tables.read_all({table: [] for table in SCHEMAS if table in words})
-    frames.update({name: rows for name, rows in (views or {}).items() if name in words})
+    frames.update({name: build() for name, build in views.items() if name in words})
     if not frames:
         return tables.spark.sql(sql, dict(parameters))
     definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in frames)

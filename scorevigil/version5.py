@@ -23,11 +23,11 @@ LAST_PUBLISHED = date(2019, 12, 1)
 
 # Every decision since the start date, as the previous model scored it.
 PREVIOUS_MODEL_DECISIONS = """
-    SELECT decision_id,
+    SELECT id AS decision_id,
            IF(:bucket_unit = 'day', DATE(created_at), trunc(DATE(created_at), :bucket_unit)) AS bucket_start,
-           score
-    FROM decision_scores
-    WHERE created_at > CAST(:start_date AS TIMESTAMP_NTZ) AND model_key = :previous_model_key
+           score_4 AS score
+    FROM scored_decisions
+    WHERE created_at > CAST(:start_date AS TIMESTAMP_NTZ)
 """
 
 
