@@ -23,38 +23,46 @@ def compare_aucs(rows: DataFrame, keys: Sequence[str], label: str, first: str, s
         ``standard_error`` of their difference and its ``z_score``, which is null if the error is 0.
     """
     group = [quoted(key) for key in keys]
-    scores = f"DOUBLE({quoted(first)}) AS first_score", f"DOUBLE({quoted(second)}) AS second_score"
-    cases = snapshot(rows.selectExpr(*group, f"{quoted(label)} = 1 AS is_fraud", *scores))
+    alike = named(is_fraud=f"{quoted(label)} = 1", first_score=quoted(first), second_score=quoted(second))
+    cases = snapshot(rows.groupBy(*group, *alike).agg(*named(size="count(*)")))
+    class_sizes = {"fraud": "IF(is_fraud, size, 0)", "clean": "IF(is_fraud, 0, size)"}
     placed = cases
     for side in ("first", "second"):
-        curve = running_by_score(cases, keys, f"{side}_score", {"fraud": "INT(is_fraud)", "clean": "INT(NOT is_fraud)"})
         # Wins are counted in halves, a tie being one half, so that they and their differences stay whole numbers.
-        wins = curve.selectExpr(
+        wins = running_by_score(cases, keys, f"{side}_score", class_sizes).selectExpr(
             *group,
             f"{side}_score",
             "2 * clean_through - clean AS as_fraud",
             "2 * (fraud_total - fraud_through) + fraud AS as_clean",
         )
         placed = join_groups(placed, wins, [*keys, f"{side}_score"]).selectExpr(
-            "* EXCEPT (as_fraud, as_clean)", f"IF(is_fraud, as_fraud, as_clean) AS {side}_wins"
+            "* EXCEPT (as_fraud, as_clean)", f"DOUBLE(IF(is_fraud, as_fraud, as_clean)) AS {side}_wins"
         )
-    moments = placed.groupBy(*group).agg(
+
+    gain = "(second_wins - first_wins)"
+    squares = f"sum(size * {gain} * {gain}) - pow(sum(size * {gain}), 2) / sum(size)"
+    classes = placed.groupBy(*group, "is_fraud").agg(
         *named(
-            fraud_rows="count_if(is_fraud)",
-            clean_rows="count_if(NOT is_fraud)",
-            first_mean="avg(first_wins) FILTER (WHERE is_fraud)",
-            second_mean="avg(second_wins) FILTER (WHERE is_fraud)",
-            fraud_variance="var_samp(second_wins - first_wins) FILTER (WHERE is_fraud)",
-            clean_variance="var_samp(second_wins - first_wins) FILTER (WHERE NOT is_fraud)",
+            size="sum(size)",
+            first_mean="sum(size * first_wins) / sum(size)",
+            second_mean="sum(size * second_wins) / sum(size)",
+            variance=f"IF(min({gain}) = max({gain}), 0, greatest({squares}, 0) / (sum(size) - 1))",
         )
     )
-    test = moments.where("fraud_rows >= 2 AND clean_rows >= 2").selectExpr(
-        *group,
-        "fraud_rows",
-        "clean_rows",
-        "first_mean / (2 * clean_rows) AS first_auc",
-        "second_mean / (2 * clean_rows) AS second_auc",
-        "sqrt(fraud_variance / pow(2 * clean_rows, 2) / fraud_rows"
-        " + clean_variance / pow(2 * fraud_rows, 2) / clean_rows) AS standard_error",
+    moments = "max(struct(size, first_mean, second_mean, variance))"
+    both = named(fraud=f"{moments} FILTER (WHERE is_fraud)", clean=f"{moments} FILTER (WHERE NOT is_fraud)")
+    test = (
+        classes.groupBy(*group)
+        .agg(*both)
+        .where("fraud.size >= 2 AND clean.size >= 2")
+        .selectExpr(
+            *group,
+            "fraud.size AS fraud_rows",
+            "clean.size AS clean_rows",
+            "fraud.first_mean / (2 * clean.size) AS first_auc",
+            "fraud.second_mean / (2 * clean.size) AS second_auc",
+            "sqrt(fraud.variance / pow(2 * clean.size, 2) / fraud.size"
+            " + clean.variance / pow(2 * fraud.size, 2) / clean.size) AS standard_error",
+        )
     )
     return test.selectExpr("*", "try_divide(second_auc - first_auc, standard_error) AS z_score")

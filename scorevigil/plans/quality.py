@@ -66,32 +66,26 @@ def source_quality_checks(spark: SparkSession, source: Source, settings: Setting
             "identity_risk": [APPLICATION, "row_num_recent"],
         }
     )
-    applications, customers = _known_ids(frames["customer_applications"], frames["customers"])
-    decisions = frames["fraud_decisions"]
+    loans, decisions = frames["loans"], frames["fraud_decisions"]
+    applications, customers = frames["customer_applications"], frames["customers"]
     checked = f"IF(row_num_recent = 1, {APPLICATION}, NULL)"
     checks = [
+        _count_orphans("loan_without_application", loans, APPLICATION, applications),
+        _count_orphans("loan_without_customer", loans, "customer_id", customers),
         _count_faults(
-            frames["loans"].join(applications, APPLICATION, "left").join(customers, "customer_id", "left"),
-            loan_without_application="count_if(has_application IS NULL)",
-            loan_without_customer="count_if(has_customer IS NULL)",
+            loans,
             loan_undated="count_if(created_date IS NULL)",
             amount_mismatch="count_if(100 * loan_amount != amount_cents)",
         ),
         _count_faults(decisions, decision_repeated="count(*) - count(DISTINCT id)"),
-        _count_faults(
-            decisions.join(applications, APPLICATION, "left"),
-            decision_without_application="count_if(has_application IS NULL)",
-        ),
+        _count_orphans("decision_without_application", decisions, APPLICATION, applications),
         _count_faults(
             read_model_scores(decisions, settings),
             decision_undated="count_if(created_at IS NULL)",
             document_unreadable="count_if(NOT readable)",
             score_out_of_range="count_if(isnan(score_5) OR score_5 < 0 OR score_5 > 1)",
         ),
-        _count_faults(
-            frames["customer_fraud_reasons"].join(customers, "customer_id", "left"),
-            reason_without_customer="count_if(has_customer IS NULL)",
-        ),
+        _count_orphans("reason_without_customer", frames["customer_fraud_reasons"], "customer_id", customers),
         _count_faults(frames["confirmed_fraud_logs"], extra_log="count(customer_id) - count(DISTINCT customer_id)"),
         _count_faults(frames["identity_risk"], extra_newest_risk=f"count({checked}) - count(DISTINCT {checked})"),
     ]
@@ -111,7 +105,8 @@ def scoring_coverage_funnel(spark: SparkSession, source: Source, settings: Setti
             "fraud_decisions": DECISION_COLUMNS,
         }
     )
-    applications, customers = _known_ids(frames["customer_applications"], frames["customers"])
+    applications = frames["customer_applications"].selectExpr(f"id AS {APPLICATION}", "TRUE AS has_application")
+    customers = frames["customers"].selectExpr("id AS customer_id", "TRUE AS has_customer")
     decisions = read_model_scores(since_model_start(frames["fraud_decisions"], settings), settings).selectExpr(
         "id", APPLICATION, "created_at", "nanvl(score_5, NULL) IS NOT NULL AS has_score"
     )
@@ -135,10 +130,13 @@ def scoring_coverage_funnel(spark: SparkSession, source: Source, settings: Setti
     return known.selectExpr("*", f"{stage} AS stage").groupBy("created_week").agg(*counts)
 
 
-def _known_ids(applications: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return (
-        applications.selectExpr(f"id AS {APPLICATION}", "TRUE AS has_application"),
-        customers.selectExpr("id AS customer_id", "TRUE AS has_customer"),
+def _count_orphans(check: str, rows: DataFrame, key: str, parents: DataFrame) -> DataFrame:
+    """Count the rows whose ``key`` is null or no ``id`` of ``parents``. A hot key reaches the join as one row."""
+    keys = rows.groupBy(key).agg(*named(uses="count(*)"))
+    return keys.join(parents, keys[key] == parents["id"], "left").selectExpr(
+        f"{literal(check)} AS check_name",
+        "coalesce(sum(uses), 0) AS checked_rows",
+        "coalesce(sum(uses) FILTER (WHERE id IS NULL), 0) AS failed_rows",
     )
 
 
