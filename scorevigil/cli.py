@@ -144,7 +144,7 @@ def build_parser() -> ArgumentParser:
     report_names = commands.add_parser("report", help="Compute a report.").add_subparsers(required=True, metavar="name")
     for report in REPORTS:
         command = _add_command(report_names, report.__name__.replace("_", "-"), report, _run_report)
-        command.add_argument("--output", help="a Parquet folder to replace; without it the first rows are shown")
+        command.add_argument("--output", help=f"write Parquet to OUTPUT/{report.__name__}, instead of showing rows")
 
     stream_names = commands.add_parser("stream", help="Run a stream.").add_subparsers(required=True, metavar="name")
     for name, job in STREAMS.items():
@@ -155,7 +155,7 @@ def build_parser() -> ArgumentParser:
 
     command = _add_command(commands, "import-loans", imports.import_loans, _run_report)
     command.add_argument("--connection", required=True, type=Path, help='JSON file: {"url": ..., "properties": {...}}')
-    command.add_argument("--output", required=True, help="a Parquet folder to replace")
+    command.add_argument("--output", required=True, help="write Parquet to OUTPUT/import_loans")
     return parser
 
 
@@ -225,7 +225,7 @@ def _run_job(spark: SparkSession, options: Namespace) -> None:
 def _run_report(spark: SparkSession, options: Namespace) -> None:
     report: DataFrame = _call_target(spark, options)
     if options.output:
-        report.write.parquet(options.output, mode="overwrite")
+        report.write.parquet(f"{options.output}/{options.target.__name__}", mode="overwrite")
     else:
         report.show(100, truncate=False)
 

@@ -21,11 +21,11 @@ _STORED_SCORES = f"loan_id bigint, score_5 double, {LABEL} int, {HIGH_CONFIDENCE
 
 
 def export_decision_scores(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Replace the table at ``output`` with one row per decision and model, and return it as read back."""
-    output = output or new_folder(spark, "decision-scores")
+    """Replace ``<output>/decision_scores`` with one row per decision and model, and return it as read back."""
+    path = f"{output or new_folder(spark, 'export')}/decision_scores"
     scores = decision_scores(spark, source)
-    scores.write.parquet(output, mode="overwrite")
-    return spark.read.schema(scores.schema).parquet(output)
+    scores.write.parquet(path, mode="overwrite")
+    return spark.read.schema(scores.schema).parquet(path)
 
 
 def stored_scores(spark: SparkSession, path: str) -> StoredTable:

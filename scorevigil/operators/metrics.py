@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from scorevigil.config import PER_LOAN, STANDARD_METRICS, Roles
@@ -65,7 +66,7 @@ Evaluator = Callable[[DataFrame], Mapping[str, Column]]
 def with_verdict(rows: DataFrame, score: str, threshold: float) -> DataFrame:
     """Drop the rows whose score is null or NaN, and add the model's ``prediction`` to the others."""
     scored = rows.where(f"{quoted(score)} IS NOT NULL AND NOT isnan({quoted(score)})")
-    return scored.selectExpr("*", f"{verdict(quoted(score), threshold)} AS prediction")
+    return scored.withColumn("prediction", F.expr(verdict(quoted(score), threshold)))
 
 
 def evaluate(
@@ -85,6 +86,8 @@ def evaluate(
         metrics: names from ``FORMULAS``, ``TOTALS`` or ``sums``, in the order of the result.
         sums: the caller's own expressions over ``rows`` to sum per group, by name.
     """
+    if unknown := set(metrics) - {*FORMULAS, *TOTALS, *(sums or {})}:
+        raise ValueError(f"unknown metric {', '.join(sorted(unknown))}; choose from {', '.join(FORMULAS)}")
     if RANKING_METRICS.isdisjoint(metrics):
         return metrics_of(group_totals(rows, keys, roles, sums), keys, metrics)
     others = {name: value for name, value in {**TOTALS, **(sums or {})}.items() if name not in CLASS_COUNTS}

@@ -68,7 +68,7 @@ def tag_periods(
         rows = _dated(rows, roles)
     else:
         rows = rows.where(" OR ".join(dates.holds(time) for dates in periods.values()))
-    tagged = rows.selectExpr("*", f"explode(array({', '.join(tags)})) AS period").where("period IS NOT NULL")
+    tagged = rows.withColumn("period", F.expr(f"explode(array({', '.join(tags)}))")).where("period IS NOT NULL")
     if not weeks:
         return tagged
     return tagged.withColumn(WEEK, F.expr(f"IF(period = {literal(WEEK)}, {bucket_start(time, 'week')}, NULL)"))

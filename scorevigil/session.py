@@ -12,6 +12,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Shuffled rows are narrow and costly to process, so even small partitions deserve a task of their own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Reports share most of their generated code, of which Spark keeps only 100 pieces by default.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from scorevigil.functions.sql import named
+from scorevigil.operators.joins import join_groups
+from scorevigil.operators.sampling import first_rows
 from scorevigil.storage import Folder
 
 _VERSION_FOLDER = re.compile(r"(\d+)-(changes|whole)")
@@ -46,20 +48,21 @@ class StoredTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a version.
 
-        ``matching`` has some of the key columns and limits the work to the rows that agree with it.
+        ``matching`` has some of the key columns, and limits the work to the rows with its non-null values.
         """
         folders = self._folders(before)
-        rows = self._load(folders)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if self.keys and len(folders) > 1:
-            age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _version DESC)"
-            rows = rows.selectExpr("*", f"{age} AS _age").where("_age = 1")
-        return rows.where("NOT _deleted").selectExpr(*self._types)
+            return self._newest(self._load(folders).join(matching, matching.columns, "left_semi"))
+        if not self.keys or len(folders) < 2:
+            return self._live(self._load(folders))
+        # The oldest folder usually holds most of the rows. It is not shuffled while the changes are few.
+        changes, oldest = self._load(folders[:-1]), self._load(folders[-1:])
+        untouched = join_groups(oldest, changes.select(*self.keys), self.keys, "left_anti")
+        return self._live(untouched).union(self._newest(changes))
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that ``commit`` inserted or updated in a version."""
-        return self._load([f"{version}-changes"]).where("NOT _deleted").selectExpr(*self._types)
+        return self._live(self._load([f"{version}-changes"]))
 
     def commit(self, rows: DataFrame, version: int, delete_where: str = "FALSE") -> None:
         """Insert or update rows, at most one per key, or delete those that meet a condition."""
@@ -103,10 +106,16 @@ class StoredTable:
                     break
         return folders
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return self._live(first_rows(rows, self.keys, "_version DESC", 1, "_age"))
+
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.where("NOT _deleted").selectExpr(*self._types)
+
     def _load(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in self._types.items())
-            return self._spark.sql(f"SELECT {', '.join(nulls)}, FALSE AS _deleted WHERE FALSE")
+            return self._spark.sql(f"SELECT {', '.join(nulls)}, 0L AS _version, FALSE AS _deleted WHERE FALSE")
         reader = self._spark.read.schema(f"{self._schema}, _version bigint, _deleted boolean")
         return reader.parquet(*(self._folder / folder for folder in folders))
 

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,8 +41,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def snapshot(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, so that all later uses see the same ones."""
     spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if not spark.sparkContext.getCheckpointDir():
+    folder, in_use = shared_folder(spark), spark.sparkContext.getCheckpointDir()
+    if not in_use or urlparse(folder).path not in in_use:
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
 

@@ -33,7 +33,6 @@ class StreamJob(ABC):
     """
 
     reads: tuple[str, ...] = ("fraud_decisions",)
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
         self.spark = spark
@@ -42,7 +41,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the work, from the streams of source rows to the rows of a batch."""
+        """The streaming part of the work, from the source streams to a batch's new or changed rows."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -60,7 +59,7 @@ class StreamJob(ABC):
         try:
             for name in unset:
                 self.spark.conf.set(name, STATE_ON_DISK[name])
-            return writer.start(outputMode=self.output_mode, checkpointLocation=f"{self.folder}/checkpoint")
+            return writer.start(outputMode="update", checkpointLocation=f"{self.folder}/checkpoint")
         finally:
             for name in unset:
                 self.spark.conf.unset(name)

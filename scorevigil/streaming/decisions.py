@@ -27,9 +27,15 @@ def with_score(decisions: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def first_deliveries(decisions: DataFrame) -> DataFrame:
-    """Pass each decision id on once. A repeat may come at any time, so all ids stay in the state store."""
-    return decisions.dropDuplicates(["id"])
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """Pass each distinct row of a stream on once, however late a copy comes. Needs the output mode ``update``.
+
+    ``dropDuplicates`` would send all copies of a row to one task; an aggregate merges them before the
+    shuffle. In a stream the current time is the batch's, so it tells whether an earlier batch saw the row.
+    """
+    stamped = rows.selectExpr("*", "current_timestamp() AS _batch")
+    seen = stamped.groupBy(*rows.columns).agg(*named(_is_new="min(_batch) = max(_batch)"))
+    return seen.where("_is_new").drop("_is_new")
 
 
 class DecisionIngest(StreamJob):
@@ -53,8 +59,7 @@ class DecisionIngest(StreamJob):
                  WHEN created_at IS NULL THEN 'no_time'
                  WHEN NOT readable THEN 'bad_document'
             END"""
-        scored = with_score(first_deliveries(decisions).selectExpr("*", "model_scores AS document"), self.settings)
-        return scored.selectExpr(
+        typed = with_score(decisions.selectExpr("*", "model_scores AS document"), self.settings).selectExpr(
             "id AS decision_id",
             APPLICATION,
             "created_at",
@@ -63,6 +68,7 @@ class DecisionIngest(StreamJob):
             f"{reason} AS reject_reason",
             f"IF({reason} IS NULL, NULL, document) AS raw_document",
         )
+        return first_deliveries(typed)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         with cached(batch):
@@ -76,8 +82,6 @@ class DecisionIngest(StreamJob):
 class LatestDecision(StreamJob):
     """Keeps each application's newest decision, by time and then id, even when that one has no score."""
 
-    output_mode = "update"
-
     @cached_property
     def latest(self) -> StoredTable:
         """One row per application."""
@@ -103,7 +107,6 @@ class HourlyScores(StreamJob):
     counted in ``late_decisions`` and nowhere else.
     """
 
-    output_mode = "update"
     late_after_hours = 24
 
     @cached_property
@@ -111,31 +114,33 @@ class HourlyScores(StreamJob):
         """One row per hour, in UTC, in which decisions were made."""
         schema = (
             "hour_start timestamp_ntz, decision_count bigint, scored_decisions bigint, flagged_decisions bigint, "
-            "avg_score double, late_decisions bigint"
+            "score_sum double, late_decisions bigint"
         )
         return self.table("hours", schema, ["hour_start"])
 
     def prepare(self, decisions: DataFrame) -> DataFrame:
-        scored = with_score(first_deliveries(decisions.where("created_at IS NOT NULL")), self.settings).selectExpr(
-            "*",
-            f"{bucket_start('created_at', 'hour')} AS hour_start",
-            f"loaded_at > created_at + INTERVAL {self.late_after_hours} HOURS AS late",
-        )
-        return scored.groupBy("hour_start").agg(
-            *named(
-                decision_count="count_if(NOT late)",
-                scored_decisions="count_if(NOT late AND score IS NOT NULL)",
-                flagged_decisions="count_if(NOT late AND prediction = 1)",
-                avg_score="avg(IF(late, NULL, score))",
-                late_decisions="count_if(late)",
-            )
-        )
+        dated = with_score(decisions.where("created_at IS NOT NULL"), self.settings)
+        late = f"loaded_at > created_at + INTERVAL {self.late_after_hours} HOURS"
+        timing = named(hour_start=bucket_start("created_at", "hour"), late=late)
+        return first_deliveries(dated.select("id", "score", "prediction", *timing))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.hours.commit(batch, version)
+        increments = batch.selectExpr(
+            "hour_start",
+            "IF(late, 0, 1) AS decision_count",
+            "IF(late OR score IS NULL, 0, 1) AS scored_decisions",
+            "IF(late OR score IS NULL, 0, prediction) AS flagged_decisions",
+            "IF(late, NULL, score) AS score_sum",
+            "IF(late, 1, 0) AS late_decisions",
+        )
+        self.hours.add(increments, version)
 
     def result(self) -> DataFrame:
-        return self.hours.read()
+        return self.hours.read().selectExpr(
+            "* EXCEPT (score_sum, late_decisions)",
+            "try_divide(score_sum, scored_decisions) AS avg_score",
+            "late_decisions",
+        )
 
 
 class TrailingFlagRate(StreamJob):
@@ -151,10 +156,9 @@ class TrailingFlagRate(StreamJob):
 
     def prepare(self, decisions: DataFrame) -> DataFrame:
         usable = decisions.where(f"{APPLICATION} IS NOT NULL AND created_at IS NOT NULL")
-        scored = with_score(first_deliveries(usable), self.settings).where("score IS NOT NULL")
-        return scored.selectExpr(
-            APPLICATION, "DATE(created_at) AS day", "1 AS decision_count", "prediction AS flagged", "score AS score_sum"
-        )
+        scored = with_score(usable, self.settings).where("score IS NOT NULL")
+        once = first_deliveries(scored.selectExpr("id", APPLICATION, "DATE(created_at) AS day", "prediction", "score"))
+        return once.selectExpr(APPLICATION, "day", "1 AS decision_count", "prediction AS flagged", "score AS score_sum")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         sums = named(**{name: f"sum({name})" for name in self.windows.values})

@@ -167,7 +167,6 @@ class MissedFraudAlerts(StreamJob):
     """
 
     reads = ("customer_fraud_reasons",)
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, source: Source, settings: Settings = DEFAULTS):
         super().__init__(spark, folder, settings)

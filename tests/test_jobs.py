@@ -43,9 +43,9 @@ def test_the_monitor_command_publishes_three_ordered_sheets(spark, awkward, tmp_
 
 
 def test_the_report_command_passes_on_a_reports_own_parameters(spark, awkward, tmp_path):
-    cli.main(f"report top-missed-fraud --source {awkward} --output {tmp_path}/top --count 2".split())
+    cli.main(f"report top-missed-fraud --source {awkward} --output {tmp_path} --count 2".split())
     expected = ask_duckdb(awkward, "FROM $top_missed_fraud WHERE amount_rank <= 2")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/top"), expected)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/top_missed_fraud"), expected)
 
 
 def test_the_stream_command_catches_up_and_ends(spark, tmp_path):
