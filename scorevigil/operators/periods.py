@@ -141,7 +141,7 @@ def baseline_line(
 
 def in_report_order(report: DataFrame, *columns: str) -> DataFrame:
     """Sort a finished report whose length the calendar bounds, without the sampling pass of ``orderBy``."""
-    return report.repartition(1).sortWithinPartitions(*columns)
+    return report.coalesce(1).sortWithinPartitions(*columns)
 
 
 def _figures_of(period: str, metrics: Sequence[str]) -> str:
