@@ -129,13 +129,15 @@ _OPTION_TYPES = {"date": date.fromisoformat, "int": int, "float": float, "str":
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in a new or the current Spark session."""
     options = build_parser().parse_args(argv)
-    options.run(SparkSession.getActiveSession() or build_session(options.master), options)
+    spark_settings = dict(setting.split("=", 1) for setting in options.conf)
+    options.run(SparkSession.getActiveSession() or build_session(options.master, spark_settings), options)
 
 
 def build_parser() -> ArgumentParser:
     """The parser for all commands."""
     parser = ArgumentParser("scorevigil", description="Monitor a binary fraud model with Spark.")
     parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting; repeatable")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     for name, job in JOBS.items():

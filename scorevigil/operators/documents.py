@@ -15,6 +15,7 @@ import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scorevigil.config import Settings
 from scorevigil.functions.sql import literal
@@ -30,9 +31,7 @@ _MEMBER = f"{_STRING}: ?+(?:{_SCORED}|{_SCALAR})"
 _PLAIN = rf"\A\{{{_MEMBER}(?:, ?+{_MEMBER}){{0,63}}+\}}\z"
 _SCORE_AFTER_KEY = r': ?+\{"score": ?+"?+([^",}]++)'
 
-# Spark's parsers stop after the first value. Parsing "[<document>, <end mark>]" exposes any text after it.
 _END_MARK = "end of document"
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def read_scores(rows: DataFrame, keys: Mapping[str, str], column: str = "model_scores") -> DataFrame:
@@ -57,23 +56,28 @@ def read_model_scores(rows: DataFrame, settings: Settings, previous_model: bool
     With ``previous_model`` there is also ``score_4``, in which NaN counts as null.
     """
     keys = {"score_5_old": settings.old_score_key, "score_5_new": settings.new_score_key}
-    columns = ["*", "coalesce(score_5_old, score_5_new) AS score_5"]
+    derived = {"score_5": F.expr("coalesce(score_5_old, score_5_new)")}
     if previous_model:
         keys["score_4"] = settings.previous_model_key
-        columns = ["* EXCEPT (score_4)", "nanvl(score_4, NULL) AS score_4", columns[1]]
-    return read_scores(rows, keys).selectExpr(*columns)
+        derived["score_4"] = F.expr("nanvl(score_4, NULL)")
+    return read_scores(rows, keys).withColumns(derived)
 
 
 def flatten_scores(rows: DataFrame, column: str = "model_scores") -> DataFrame:
     """Replace each document by one row per ``model_key`` with a finite ``score``, whatever keys occur."""
-    pattern = literal(f'"([^"]*+)"{_SCORE_AFTER_KEY}')
-    cuts = {name: f"regexp_extract_all({column}, {pattern}, {group})" for name, group in (("_keys", 1), ("_texts", 2))}
-    keys, scores = "coalesce(_keys, map_keys(_parsed))", "coalesce(CAST(_texts AS ARRAY<DOUBLE>), map_values(_parsed))"
+    key_and_score = literal(f'"([^"]*+)"{_SCORE_AFTER_KEY}')
+    cuts = {
+        "_keys": f"regexp_extract_all({column}, {key_and_score}, 1)",
+        "_scores": f"CAST(regexp_extract_all({column}, {key_and_score}, 2) AS ARRAY<DOUBLE>)",
+    }
+    pairs = "arrays_zip(coalesce(_keys, map_keys(_parsed)), coalesce(_scores, map_values(_parsed)))"
     members = _opened(rows, column, cuts).selectExpr(
-        "* EXCEPT (_plain, _parsed, _texts)", f"posexplode(arrays_zip({keys}, {scores})) AS (_at, _member)"
+        "* EXCEPT (_parsed, _scores)",
+        f"posexplode(CAST({pairs} AS ARRAY<STRUCT<model_key: STRING, score: DOUBLE>>)) AS (_index, _member)",
     )
-    counted = members.where("NOT isnan(_member.`1`) AND (_keys IS NULL OR array_position(_keys, _member.`0`) > _at)")
-    return counted.selectExpr("* EXCEPT (_keys, _at, _member)", "_member.`0` AS model_key", "_member.`1` AS score")
+    is_repeat = "_plain AND array_position(_keys, _member.model_key) != _index + 1"
+    counted = members.where(f"NOT isnan(_member.score) AND NOT ({is_repeat})")
+    return counted.selectExpr("* EXCEPT (_plain, _keys, _index, _member)", "_member.*")
 
 
 def _opened(rows: DataFrame, column: str, cuts: Mapping[str, str]) -> DataFrame:
@@ -85,27 +89,40 @@ def _opened(rows: DataFrame, column: str, cuts: Mapping[str, str]) -> DataFrame:
     )
 
 
-def _parsed_scores(text: str) -> str:
+def _parsed_scores(document: str) -> str:
     """The map from the top-level keys of any document to their scores; null if it is unreadable."""
-    marked = f"""concat('[', {text}, ',{{"{_END_MARK}":true}}]')"""
-    by_variant = f"""
+    texts = f"coalesce({_score_texts(document)}, {_score_texts_despite_repeats(document)})"
+    numbers = f"transform_values({texts}, (key, text) -> {read_number('text')})"
+    return f"map_filter({numbers}, (key, score) -> abs(score) != DOUBLE('Infinity'))"
+
+
+def _score_texts(document: str) -> str:
+    """Each top-level member's score as text. The document is parsed once, into a variant."""
+    return f"""
         transform(
-            array(try_variant_get(try_parse_json({marked}), '$', 'ARRAY<MAP<STRING, VARIANT>>')),
+            array(try_variant_get(try_parse_json({_with_end_mark(document)}), '$', 'ARRAY<MAP<STRING, VARIANT>>')),
             parts -> IF(
                 map_contains_key(get(parts, 1), '{_END_MARK}'),
                 transform_values(parts[0], (key, member) -> try_variant_get(member, '$.score', 'STRING')),
                 NULL
             )
         )[0]"""
-    # Variants refuse an object that repeats a name, though it is valid JSON.
-    end_marks = f"from_json({marked}, 'ARRAY<STRUCT<`{_END_MARK}`: BOOLEAN>>', {_STRICT_JSON}).`{_END_MARK}`"
-    with_repeats = f"""
+
+
+def _score_texts_despite_repeats(document: str) -> str:
+    """The same for an object that repeats a name, which is valid JSON but cannot be a variant."""
+    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    parts = f"from_json({_with_end_mark(document)}, 'ARRAY<STRUCT<`{_END_MARK}`: BOOLEAN>>', {strict})"
+    return rf"""
         IF(
-            {end_marks} = array(NULL, TRUE) AND {text} RLIKE r'\\A\\s*\\{{',
-            transform(array(from_json({text}, 'MAP<STRING, STRING>')), members -> map_from_entries(transform(
+            {document} RLIKE r'\A\s*\{{' AND {parts}.`{_END_MARK}` = array(NULL, TRUE),
+            transform(array(from_json({document}, 'MAP<STRING, STRING>')), members -> map_from_entries(transform(
                 array_distinct(map_keys(members)), key -> struct(key, get_json_object(members[key], '$.score'))
             )))[0],
             NULL
         )"""
-    numbers = f"transform_values(coalesce({by_variant}, {with_repeats}), (key, score) -> {read_number('score')})"
-    return f"map_filter({numbers}, (key, score) -> abs(score) != DOUBLE('Infinity'))"
+
+
+def _with_end_mark(document: str) -> str:
+    """``[<document>, <end mark>]``, which exposes trailing text. Spark's parsers stop after the first value."""
+    return f"""concat('[', {document}, ',{{"{_END_MARK}":true}}]')"""

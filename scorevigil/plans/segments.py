@@ -84,19 +84,21 @@ def weakest_slices(
 
     slices = (f"struct({side(1, first)}, {side(2, second)})" for first, second in combinations([*attributes, None], 2))
     slice_key = ["attribute_1", "value_1", "attribute_2", "value_2"]
-    # The excess times the number of all frauds is a whole number, which makes ties exact.
-    scaled_excess = f"{exact_product('sum(misses)', str(all_frauds))} - {exact_product('sum(frauds)', str(all_misses))}"
+    # The shortfall in misses times the number of all frauds is a whole number, which makes ties exact.
+    shortfall = f"{exact_product('sum(frauds)', str(all_misses))} - {exact_product('sum(misses)', str(all_frauds))}"
     weakest = (
         cells.selectExpr("frauds", "misses", f"inline(array({', '.join(slices)}))")
         .groupBy(*slice_key)
-        .agg(*named(fraud_loans="sum(frauds)", missed_loans="sum(misses)", scaled_excess=scaled_excess))
-        .orderBy(F.desc("scaled_excess"), *slice_key)
+        .agg(*named(fraud_loans="sum(frauds)", missed_loans="sum(misses)", shortfall=shortfall))
+        .orderBy("shortfall", *slice_key)
         .limit(count)
     )
-    return weakest.selectExpr(
-        f"row_number() OVER (ORDER BY scaled_excess DESC, {', '.join(slice_key)}) AS slice_rank",
-        "* EXCEPT (scaled_excess)",
-        f"try_divide(DOUBLE(scaled_excess), {all_frauds}) AS excess_missed",
+    columns = [*slice_key, "fraud_loans", "missed_loans"]
+    ranking = weakest.selectExpr(f"sort_array(collect_list(struct(shortfall, {', '.join(columns)}))) AS slices")
+    return ranking.selectExpr("posexplode(slices) AS (position, slice)").selectExpr(
+        "position + 1 AS slice_rank",
+        *(f"slice.{column}" for column in columns),
+        f"try_divide(DOUBLE(-slice.shortfall), {all_frauds}) AS excess_missed",
     )
 
 

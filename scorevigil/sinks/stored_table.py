@@ -28,10 +28,12 @@ class StoredTable:
     Args:
         schema: the columns, as DDL text.
         keys: the columns that identify a row. Without keys, rows are only ever added.
-        compact_after: write the whole table again after this many versions of changes.
+        compact_after: write the whole table again after this many versions of changes, or never.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), compact_after: int = 64):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), compact_after: int | None = 64
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
@@ -67,7 +69,7 @@ class StoredTable:
     def commit(self, rows: DataFrame, version: int, delete_where: str = "FALSE") -> None:
         """Insert or update rows, at most one per key, or delete those that meet a condition."""
         self._write(rows, version, "changes", delete_where)
-        if self.keys and len(self._folders(version + 1)) > self._compact_after:
+        if self._compact_after and len(self._folders(version + 1)) > self._compact_after:
             self.replace(self.read(before=version + 1), version)
 
     def replace(self, rows: DataFrame, version: int) -> None:

@@ -68,6 +68,6 @@ class StreamJob(ABC):
         """Process what has arrived since the last run, and stop."""
         self.start(*streams).awaitTermination()
 
-    def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> StoredTable:
-        """One of the job's tables."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys)
+    def table(self, name: str, schema: str, keys: Sequence[str] = (), **options) -> StoredTable:
+        """One of the job's tables; ``options`` are those of ``StoredTable``."""
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys, **options)

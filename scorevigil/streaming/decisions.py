@@ -46,12 +46,13 @@ class DecisionIngest(StreamJob):
     @cached_property
     def accepted(self) -> StoredTable:
         """Decisions with an application, a time and a readable document, whether or not that holds a score."""
-        return self.table("accepted", self._COLUMNS)
+        return self.table("accepted", self._COLUMNS, compact_after=None)
 
     @cached_property
     def quarantine(self) -> StoredTable:
         """The other decisions, with the first reason against them and their raw document."""
-        return self.table("quarantine", f"{self._COLUMNS}, reject_reason string, raw_document string")
+        schema = f"{self._COLUMNS}, reject_reason string, raw_document string"
+        return self.table("quarantine", schema, compact_after=None)
 
     def prepare(self, decisions: DataFrame) -> DataFrame:
         reason = f"""

@@ -131,15 +131,17 @@ def test_raking_on_the_cluster_equals_raking_in_memory(spark):
     assert [row.kind for row in in_memory.collect() if row.weight == 0] == ["new"]
 
 
-def test_approximate_aucs_keep_their_bounds(spark, data_dir):
+@pytest.mark.parametrize("tables", ["awkward", "sample"])
+def test_approximate_aucs_keep_their_bounds(spark, awkward, data_dir, tables):
+    folder = awkward if tables == "awkward" else data_dir / "sf0.01"
     exact = """
         WITH cases AS (
             SELECT *, struct_pack(name) AS g
             FROM (SELECT *, unnest([year(t) || '-Q' || quarter(t), 'all']) AS name FROM $scored_rows)
         )
         SELECT name, row_count, round(row_count * fraud_rate), auc_roc, auc_pr FROM $group_metrics"""
-    expected = [tuple(row.values()) for row in ask_duckdb(data_dir / "sf0.01", exact).to_pylist()]
-    assert sorted(map(tuple, estimates.approx_auc(spark, data_dir / "sf0.01").collect())) == [
+    expected = [tuple(row.values()) for row in ask_duckdb(folder, exact).to_pylist()]
+    assert sorted(map(tuple, estimates.approx_auc(spark, folder).collect())) == [
         (*counts, pytest.approx(roc, abs=0.005), pytest.approx(pr, abs=0.02)) for *counts, roc, pr in sorted(expected)
     ]
 

@@ -11,8 +11,10 @@ from pathlib import Path
 import pytest
 
 from scorevigil import cli
+from scorevigil.config import OPERATIONAL, PROCESSING, TRIAL
 from scorevigil.jobs import backfill, extracts, scores
-from scorevigil.sinks.workbook import Workbook
+from scorevigil.plans import reports
+from scorevigil.sinks.workbook import Workbook, blank_zeros
 from scorevigil.sources.tables import Tables
 from scorevigil.streaming.decisions import LatestDecision
 from scorevigil.version5 import LAST_PUBLISHED, SETTINGS
@@ -121,3 +123,23 @@ def test_exported_scores_replace_an_earlier_table(spark, awkward, data_dir, tmp_
     scores.export_decision_scores(spark, data_dir / "sf0.001", str(tmp_path))
     exported = scores.export_decision_scores(spark, awkward, str(tmp_path))
     assert_same_rows(exported, ask_duckdb(awkward, "FROM $decision_scores"))
+
+
+@pytest.mark.parametrize(
+    ("variant", "statement"),
+    [
+        (PROCESSING, "monitoring_job_by_processing_time"),
+        (OPERATIONAL, "monitoring_job_operational"),
+        (TRIAL, "monitoring_job_trial"),
+    ],
+)
+def test_the_single_reports_of_a_variant_are_those_that_the_job_publishes(spark, awkward, tmp_path, variant, statement):
+    weekly = reports.weekly_report(spark, awkward, SETTINGS, variant)
+    single = {
+        variant.weekly_output: blank_zeros(weekly) if variant.blank_weekly_zeros else weekly,
+        "Tables Data": reports.period_report(spark, awkward, SETTINGS, variant),
+        "Baselines Data": reports.baseline_report(spark, awkward, SETTINGS, variant),
+    }
+    workbook = Workbook(spark, str(tmp_path))
+    workbook.publish(single.items())
+    assert_same_rows(workbook.cells(), ask_duckdb(awkward, f"FROM ${statement}"))

@@ -11,7 +11,7 @@ from scorevigil.operators.learning import candidate_rules, cross_fit, learn_rule
 from scorevigil.plans.learning import missed_fraud_rules
 from scorevigil.sources.tables import Tables
 from tests.brute_force import auc_roc
-from tests.compare import ask_duckdb
+from tests.compare import ask_duckdb, assert_same_rows
 
 
 def test_the_challenger_outranks_the_model_on_later_loans(spark, data_dir):
@@ -38,12 +38,19 @@ def test_the_challenger_scores_every_later_loan_without_seeing_its_label(spark,
 
 def test_the_drift_classifier_separates_the_periods_and_is_calibrated(spark, data_dir):
     judged = version5.drift_classifier(spark, data_dir / "sf0.01").collect()
-    periods = "FROM $scored_loans WHERE t < '2018-11-14' OR t >= '2019-12-16' AND t < '2020-01-15' ORDER BY loan_id"
-    assert sorted(row.loan_id for row in judged) == ask_duckdb(data_dir / "sf0.01", periods)["loan_id"].to_pylist()
     assert auc_roc([(row.is_recent, row.recent_chance) for row in judged]) >= 0.6
     assert mean(row.recent_chance for row in judged) == pytest.approx(mean(row.is_recent for row in judged), abs=0.05)
 
 
+def test_the_drift_classifier_judges_every_loan_of_both_periods(spark, awkward):
+    judged = version5.drift_classifier(spark, awkward)
+    expected = """
+        SELECT loan_id, (t >= '2019-12-16')::INT AS is_recent, TRUE AS is_chance
+        FROM $scored_loans WHERE t < '2018-11-14' OR t >= '2019-12-16' AND t < '2020-01-15'"""
+    found = judged.selectExpr("loan_id", "is_recent", "recent_chance BETWEEN 0 AND 1 AS is_chance")
+    assert_same_rows(found, ask_duckdb(awkward, expected))
+
+
 def test_cross_fitting_cannot_memorise_a_row(spark):
     rows = spark.range(400).selectExpr("id", "STRING(id) AS name", "INT(hash(id) > 0) AS label")
     memorised = train_classifier(rows, "label", ["name"])(rows, "chance")
@@ -92,6 +99,22 @@ def test_rules_for_missed_fraud_count_what_they_say_and_hold_on_held_out_loans(s
     assert all(row.held_out_lift > 1 for row in rules)
 
 
+def test_a_rule_over_null_and_odd_values_is_found(spark, awkward):
+    tables = Tables.in_folder(spark, awkward)
+    applications = tables.read("customer_applications").withColumnRenamed("id", "customer_application_id")
+    loans = tables.read("loans").selectExpr("* EXCEPT (customer_id)", "id AS customer_id")
+    planted = "partner = 'ñandú' AND payment_method IS NULL OR product_type = 'CARD'"
+    source = tables.replacing(
+        loans=loans,
+        customers=loans,
+        customer_fraud_reasons=loans.join(applications, "customer_application_id").where(planted),
+    )
+    rules = sorted(missed_fraud_rules(spark, source, min_missed=1).collect())
+    assert [row.rule for row in rules] == planted.split(" OR ")[::-1]
+    assert [row.fraud_rate for row in rules] == [1, 1]
+    assert sum(row.share_of_missed for row in rules) == pytest.approx(1)
+
+
 @pytest.mark.parametrize("query", [version5.challenger_model, version5.drift_classifier, missed_fraud_rules])
 def test_empty_tables_give_no_rows(spark, empty, query):
     assert query(spark, empty).collect() == []
