@@ -1,10 +1,9 @@
-"""Small learners: a logistic classifier over mixed columns, and readable rules."""
+"""A logistic classifier over numbers and categories, trained with MLlib."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
-from itertools import combinations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -12,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorevigil.functions.sql import literal, named, quoted
+from scorevigil.functions.sql import quoted
 
 _FEATURE_SLOTS = 2**13
 
@@ -60,55 +59,3 @@ def cross_fit(
         predict = train_classifier(rows.where(f"{fold} != {number}"), label, features)
         predictions.append(predict(rows.where(f"{fold} = {number}"), name))
     return reduce(DataFrame.union, predictions)
-
-
-def candidate_rules(categories: Sequence[str], cuts: Mapping[str, Sequence[float]], max_conditions: int) -> str:
-    """An expression for the array of all rules that a row satisfies, each written as a SQL condition.
-
-    A rule has up to ``max_conditions`` conditions on different columns: a category equals the row's
-    value, or a number lies on the row's side of one of its ``cuts``.
-    """
-    conditions = [[f"coalesce('{column} = ' || quote({column}), '{column} IS NULL')"] for column in categories]
-    conditions += [
-        [
-            f"CASE WHEN {column} > {cut} THEN '{column} > {cut}' WHEN {column} <= {cut} THEN '{column} <= {cut}' END"
-            for cut in points
-        ]
-        for column, points in cuts.items()
-    ]
-    rules = []
-    for size in range(1, max_conditions + 1):
-        for columns in combinations(conditions, size):
-            rules += reduce(lambda left, right: [f"{a} || ' AND ' || {b}" for a in left for b in right], columns)
-    return f"array_compact(array({', '.join(rules)}))"
-
-
-def learn_rules(cells: DataFrame, max_rules: int, min_targets: int, min_z_score: float = 3.0) -> list[str]:
-    """Choose rules one by one, each among the rows that no earlier rule covers (sequential covering).
-
-    The best rule is the one whose share of targets exceeds the remaining rows' by the most standard
-    errors. Learning stops when none reaches ``min_z_score`` with at least ``min_targets`` targets.
-
-    Args:
-        cells: ``rules`` (see ``candidate_rules``) with the ``row_count`` and the ``targets`` they stand for.
-    """
-    chosen: list[str] = []
-    while len(chosen) < max_rules:
-        share = cells.selectExpr("try_divide(sum(targets), sum(row_count))").first()[0]
-        if share is None or not 0 < share < 1:
-            break
-        expected = f"sum(row_count) * {literal(share)}"
-        z_score = f"try_divide(sum(targets) - {expected}, sqrt({expected} * {literal(1 - share)}))"
-        best = (
-            cells.selectExpr("explode(rules) AS rule", "row_count", "targets")
-            .groupBy("rule")
-            .agg(*named(found="sum(targets)", z_score=z_score))
-            .where(f"found >= {min_targets} AND z_score >= {literal(min_z_score)}")
-            .orderBy(F.desc("z_score"), F.length("rule"), "rule")
-            .first()
-        )
-        if best is None:
-            break
-        chosen.append(best.rule)
-        cells = cells.where(~F.array_contains("rules", best.rule))
-    return chosen

@@ -92,15 +92,12 @@ def metric_rows(
 
     The shape is fixed: a period without rows gives a column of nulls.
     """
-    vectors = {name: _figures_of(name, metrics) for name in periods}
-    lines = (
-        ", ".join(
-            [f"{literal(spelling.get(metric, metric))} AS metric"]
-            + [f"DOUBLE({quoted(name)}.{metric}) AS {quoted(name)}" for name in vectors]
-        )
-        for metric in metrics
-    )
-    return figures.agg(*named(**vectors)).selectExpr(f"inline(array({', '.join(f'struct({x})' for x in lines)}))")
+    one_row = figures.agg(*named(**{period: _figures_of(period, metrics) for period in periods}))
+    columns = [quoted(period) for period in one_row.columns]
+    cells = []
+    for metric in metrics:
+        cells += [literal(spelling.get(metric, metric)), *(f"DOUBLE({column}.{metric})" for column in columns)]
+    return one_row.selectExpr(f"stack({len(metrics)}, {', '.join(cells)}) AS (metric, {', '.join(columns)})")
 
 
 def side_by_side(

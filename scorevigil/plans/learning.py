@@ -5,15 +5,15 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scorevigil.config import DEFAULTS, LAST_30_DAYS, LAUNCH, Settings
-from scorevigil.functions.scores import edges_below, log_odds
+from scorevigil.functions.scores import log_odds
 from scorevigil.functions.sql import dollar_total, literal, named
 from scorevigil.functions.times import midnight
 from scorevigil.operators.decisions import APPLICATION
 from scorevigil.operators.joins import look_up
-from scorevigil.operators.learning import candidate_rules, cross_fit, learn_rules, train_classifier
+from scorevigil.operators.learning import cross_fit, train_classifier
+from scorevigil.operators.rules import between_cuts, candidate_rules, first_matches, learn_rules
 from scorevigil.plans.scoring import IDENTITY_COLUMNS, IDENTITY_TIER, LABEL, PARTNER, PREVIOUS_SCORE, scored_loans
 from scorevigil.sources.schemas import IDENTITY_FLAGS
 from scorevigil.sources.tables import Source, Tables, open_tables
@@ -24,6 +24,9 @@ CATEGORIES = ("state", "payment_method", "product_type", PARTNER)
 # The dollar amounts at which a rule may split loans.
 AMOUNT_CUTS = (1000, 2500, 5000, 10000, 20000)
 
+# Log odds are centred on those of a usual score, about 0.05, which also stands in for a missing one.
+_TYPICAL_LOG_ODDS = -3
+
 
 def challenger_model(
     spark: SparkSession, source: Source, trained_before: date, settings: Settings = DEFAULTS
@@ -73,33 +76,17 @@ def missed_fraud_rules(
     ``held_out_lift`` is the lift among those, which shows whether a rule is more than chance.
     """
     tables = open_tables(spark, source)
-    categories = [PARTNER, "product_type", "payment_method", "identity_tier"]
-    passed = _with_identity_tier(scored_loans(spark, tables, settings, LABEL, PARTNER).where("prediction = 0"), tables)
-    # All amounts between two cuts satisfy the same rules, so one of them stands for the rest.
-    stand_ins = ", ".join(map(str, [*AMOUNT_CUTS, AMOUNT_CUTS[-1] + 1]))
-    stand_in = f"array({stand_ins})[{edges_below('loan_amount', AMOUNT_CUTS)}]"
-    cells = snapshot(
-        passed.selectExpr(
-            *categories,
-            LABEL,
-            f"IF({LABEL} = 1, loan_amount, NULL) AS missed_amount",
-            f"IF(loan_amount IS NULL, NULL, {stand_in}) AS loan_amount",
-            f"pmod(xxhash64({int(seed)}L, loan_id), 4) = 0 AS held_out",
-        )
-        .groupBy(*categories, "loan_amount", "held_out")
-        .agg(*named(row_count="count(*)", targets=f"sum({LABEL})", missed_amount="sum(missed_amount)"))
-        .selectExpr("*", f"{candidate_rules(categories, {'loan_amount': AMOUNT_CUTS}, max_conditions)} AS rules")
-    )
-    rules = F.lit(learn_rules(cells.where("NOT held_out"), max_rules, min_missed)).cast("array<string>")
+    passed = scored_loans(spark, tables, settings, LABEL, PARTNER).where("prediction = 0")
+    cells = snapshot(_rule_cells(_with_identity_tier(passed, tables), max_conditions, seed))
+    rules = learn_rules(cells.where("NOT held_out"), max_rules, min_missed)
 
     fraud_rate = "try_divide(sum(targets), sum(row_count))"
     held_out_rate = "try_divide(sum(IF(held_out, targets, 0)), sum(IF(held_out, row_count, 0)))"
     overall = cells.selectExpr("sum(targets)", fraud_rate, held_out_rate).first()
     all_missed, overall_rate, overall_held_out_rate = (literal(float(value or 0)) for value in overall)
     return (
-        cells.withColumn("rule", F.get(F.array_intersect(rules, "rules"), 0))
-        .where("rule IS NOT NULL")
-        .groupBy(F.array_position(rules, F.col("rule")).cast("int").alias("rule_number"), "rule")
+        first_matches(cells, rules)
+        .groupBy("rule_number", "rule")
         .agg(
             *named(
                 passed_loans="sum(row_count)",
@@ -114,13 +101,24 @@ def missed_fraud_rules(
     )
 
 
+def _rule_cells(loans: DataFrame, max_conditions: int, seed: int) -> DataFrame:
+    """The loans summed per combination of the values that rules can tell apart, held-out ones on their own."""
+    categories = [PARTNER, "product_type", "payment_method", "identity_tier"]
+    alike = named(
+        amount=between_cuts("loan_amount", AMOUNT_CUTS), held_out=f"pmod(xxhash64({int(seed)}L, loan_id), 4) = 0"
+    )
+    sums = named(row_count="count(*)", targets=f"sum({LABEL})", missed_amount=f"sum({LABEL} * loan_amount)")
+    cells = loans.groupBy(*categories, *alike).agg(*sums).withColumnRenamed("amount", "loan_amount")
+    return cells.select("*", *named(rules=candidate_rules(categories, {"loan_amount": AMOUNT_CUTS}, max_conditions)))
+
+
 def _loan_features(*scores: str) -> dict[str, str]:
     """Classifier inputs by name. A score outside (0, 1) is a fault, not a chance, and counts as missing."""
     features = {category: category for category in CATEGORIES}
     features["amount_class"] = "STRING(floor(log2(loan_amount)))"
     for score in scores:
         is_chance = f"{score} > 0 AND {score} < 1"
-        features[f"{score}_log_odds"] = f"IF({is_chance}, {log_odds(score)} - {log_odds('0.05D')}, 0)"
+        features[f"{score}_log_odds"] = f"IF({is_chance}, {log_odds(score)} - ({_TYPICAL_LOG_ODDS}), 0)"
         features[f"{score}_missing"] = f"IF({is_chance}, 0, 1)"
     return features
 

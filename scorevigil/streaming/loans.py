@@ -153,7 +153,7 @@ class UndecidedLoans(StreamJob):
         opened = batch.where("loan_id IS NOT NULL").join(self.answers.read(before=version + 1), answered, "left_anti")
         cleared = self.waiting.read(before=version).join(self.answers.written_in(version), answered, "left_semi")
         changes = opened.selectExpr("* EXCEPT (decided)", "FALSE AS cleared").union(cleared.selectExpr("*", "TRUE"))
-        self.waiting.commit(changes, version, delete_where="cleared")
+        self.waiting.commit(changes.distinct(), version, delete_where="cleared")
 
     def result(self) -> DataFrame:
         """The waiting loans whose day was over by the run date."""

@@ -7,7 +7,8 @@ from statistics import mean
 import pytest
 
 from scorevigil import version5
-from scorevigil.operators.learning import candidate_rules, cross_fit, learn_rules, train_classifier
+from scorevigil.operators.learning import cross_fit, train_classifier
+from scorevigil.operators.rules import candidate_rules, learn_rules
 from scorevigil.plans.learning import missed_fraud_rules
 from scorevigil.sources.tables import Tables
 from tests.brute_force import auc_roc

@@ -43,7 +43,8 @@ def run(spark, tmp_path, monkeypatch):
     def run_job(job_type, *source):
         def deliver(number):
             for table in job_type.reads:
-                write_file(tmp_path / table / f"{number}.parquet", table, ROWS[table][number::3])
+                always_repeated = ROWS[table][:40]
+                write_file(tmp_path / table / f"{number}.parquet", table, ROWS[table][number::3] + always_repeated)
 
         def resume():
             job = job_type(spark, str(tmp_path / "job"), *source, SETTINGS)
