@@ -26,7 +26,8 @@ def log_odds(score: str) -> str:
 
 
 def edges_below(value: str, edges: Sequence[float]) -> str:
-    """How many of the ascending ``edges`` lie strictly below a value, by binary search."""
+    """How many of the ``edges`` lie strictly below a value, by binary search."""
+    edges = sorted(edges)
 
     def search(low: int, high: int) -> str:
         if low == high:

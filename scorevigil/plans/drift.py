@@ -85,6 +85,7 @@ def population_mix_drift(
     """
     counts = snapshot(
         _with_launch_flag(spark, source, settings, PARTNER)
+        .selectExpr("created_week", "at_launch", *(f"STRING({name}) AS {name}" for name in attributes))
         .unpivot(["created_week", "at_launch"], list(attributes), "attribute_name", "value")
         .groupBy("created_week", "attribute_name", "value")
         .agg(*named(loans="count(*)", launch_loans="sum(at_launch)"))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field, fields, replace
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from scorevigil.config import DEFAULTS, Settings
 from scorevigil.sinks.stored_table import StoredTable
+from scorevigil.storage import Folder
 
 # State that never expires belongs on disk. These apply to a job unless the session sets its own.
 STATE_ON_DISK = {
@@ -21,6 +25,7 @@ STATE_ON_DISK = {
 }
 
 
+@dataclass
 class StreamJob(ABC):
     """A streaming query that maintains stored tables, all under one ``folder`` on shared storage.
 
@@ -32,12 +37,11 @@ class StreamJob(ABC):
         reads: the source tables whose streams ``start`` takes, in order.
     """
 
-    reads: tuple[str, ...] = ("fraud_decisions",)
+    reads: ClassVar[tuple[str, ...]] = ("fraud_decisions",)
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
-        self.spark = spark
-        self.folder = folder
-        self.settings = settings
+    spark: SparkSession
+    folder: str
+    settings: Settings = field(default=DEFAULTS, kw_only=True)
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -53,6 +57,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. It polls at an interval such as "1 minute", or else ends when caught up."""
+        self._require_same_definition()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.foreachBatch(self.apply).trigger(**trigger)
         unset = [name for name in STATE_ON_DISK if self.spark.conf.get(name, None) is None]
@@ -71,3 +76,15 @@ class StreamJob(ABC):
     def table(self, name: str, schema: str, keys: Sequence[str] = (), **options) -> StoredTable:
         """One of the job's tables; ``options`` are those of ``StoredTable``."""
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys, **options)
+
+    def _require_same_definition(self) -> None:
+        """Refuse to resume under another threshold or the like, which would mix two meanings in the same tables."""
+        options = (option.name for option in fields(self) if option.name not in ("spark", "folder", "source"))
+        values = {name: getattr(self, name) for name in options}
+        values.update(job=type(self).__name__, settings=asdict(replace(self.settings, run_date=None)))
+        definition = json.dumps(values, indent=2, sort_keys=True, default=str)
+        folder = Folder(self.spark, self.folder)
+        if not folder.has("checkpoint"):
+            folder.write_text("_definition.json", definition)
+        elif (earlier := folder.read_text("_definition.json")) != definition:
+            raise ValueError(f"start in a new folder, because {self.folder} was built as {earlier}")

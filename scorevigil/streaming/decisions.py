@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from scorevigil.config import DEFAULTS, Settings
+from scorevigil.config import Settings
 from scorevigil.functions.scores import verdict
 from scorevigil.functions.sql import named
 from scorevigil.functions.times import bucket_start
@@ -101,6 +102,7 @@ class LatestDecision(StreamJob):
         return self.latest.read()
 
 
+@dataclass
 class HourlyScores(StreamJob):
     """Keeps scoring volume, missing scores and flags per hour.
 
@@ -108,7 +110,7 @@ class HourlyScores(StreamJob):
     counted in ``late_decisions`` and nowhere else.
     """
 
-    late_after_hours = 24
+    late_after_hours: int = 24
 
     @cached_property
     def hours(self) -> StoredTable:
@@ -144,16 +146,21 @@ class HourlyScores(StreamJob):
         )
 
 
+@dataclass
 class TrailingFlagRate(StreamJob):
-    """Keeps each partner's flag rate and mean score over the ``window_days`` before every midnight."""
+    """Keeps each partner's flag rate and mean score over the ``window_days`` before every midnight.
 
-    window_days = 30
+    Partners come from the applications in ``source``, which must be there before their decisions arrive.
+    """
+
+    source: Source
+    window_days: int = 30
 
-    def __init__(self, spark: SparkSession, folder: str, source: Source, settings: Settings = DEFAULTS):
-        super().__init__(spark, folder, settings)
-        self._tables = open_tables(spark, source)
+    @cached_property
+    def windows(self) -> StoredTable:
+        """The totals of each partner and window."""
         schema = "partner string, window_end date, decision_count bigint, flagged bigint, score_sum double"
-        self.windows = self.table("windows", schema, ["partner", "window_end"])
+        return self.table("windows", schema, ["partner", "window_end"])
 
     def prepare(self, decisions: DataFrame) -> DataFrame:
         usable = decisions.where(f"{APPLICATION} IS NOT NULL AND created_at IS NOT NULL")
@@ -163,7 +170,8 @@ class TrailingFlagRate(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         sums = named(**{name: f"sum({name})" for name in self.windows.values})
-        partners = self._tables.read("customer_applications", "id", "partner").withColumnRenamed("id", APPLICATION)
+        known = open_tables(self.spark, self.source).read("customer_applications", "id", "partner")
+        partners = known.withColumnRenamed("id", APPLICATION)
         # Summing first leaves one row per day of a hot application for the join, and few rows for the overlap.
         applications = batch.groupBy(APPLICATION, "day").agg(*sums)
         days = applications.join(partners, APPLICATION).groupBy("partner", "day").agg(*sums)
@@ -180,14 +188,15 @@ class TrailingFlagRate(StreamJob):
         )
 
 
+@dataclass
 class RescoringBursts(StreamJob):
     """Finds bursts: at least ``min_decisions`` for one application, each under ``gap_minutes`` after the last.
 
     Shorter runs are stored too, since a late decision can extend one or join two.
     """
 
-    gap_minutes = 5
-    min_decisions = 3
+    gap_minutes: int = 5
+    min_decisions: int = 3
 
     @cached_property
     def runs(self) -> StoredTable:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorevigil.config import DEFAULTS, Settings
 from scorevigil.functions.sql import dollar_total, named
 from scorevigil.functions.times import local_time, midnight
 from scorevigil.operators.decisions import APPLICATION, governing_decisions, governs, since_model_start
@@ -21,7 +21,10 @@ from scorevigil.storage import cached, snapshot
 from scorevigil.streaming.base import StreamJob
 from scorevigil.streaming.decisions import with_score
 
+_LOAN = ("loan_id", "created_week", COPIES)
 
+
+@dataclass
 class WeeklyConfusion(StreamJob):
     """Keeps the weekly confusion counts current from two streams, decisions and fraud reasons.
 
@@ -32,70 +35,50 @@ class WeeklyConfusion(StreamJob):
 
     reads = ("fraud_decisions", "customer_fraud_reasons")
 
-    def __init__(self, spark: SparkSession, folder: str, source: Source, settings: Settings = DEFAULTS):
-        super().__init__(spark, folder, settings)
-        self._tables = open_tables(spark, source)
-        self.states = self.table(
-            "loans",
+    source: Source
+
+    @cached_property
+    def states(self) -> StoredTable:
+        """Each loan's newest decision, verdict and label, and what the last two were before its latest change."""
+        schema = (
             "loan_id bigint, created_week date, copies bigint, decided_at timestamp_ntz, decision_id bigint, "
-            "prediction int, fraud int, old_prediction int, old_fraud int",
-            ["loan_id"],
-        )
-        self.weeks = self.table(
-            "weeks",
-            "created_week date, fraud_rows bigint, clean_rows bigint, true_positives bigint, false_positives bigint",
-            ["created_week"],
+            "prediction int, fraud int, old_prediction int, old_fraud int"
         )
+        return self.table("loans", schema, ["loan_id"])
+
+    @cached_property
+    def weeks(self) -> StoredTable:
+        """The totals of each week."""
+        totals = "fraud_rows bigint, clean_rows bigint, true_positives bigint, false_positives bigint"
+        return self.table("weeks", f"created_week date, {totals}", ["created_week"])
 
     def prepare(self, decisions: DataFrame, reasons: DataFrame) -> DataFrame:
         customers = reasons.select("customer_id").dropna()
         return since_model_start(decisions, self.settings).unionByName(customers, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        loan = ["loan_id", "created_week", COPIES]
-        verdicts = with_score(governing_decisions(batch, self.settings.loan_zone), self.settings)
-        decided = look_up(self._loans, verdicts, APPLICATION, where=governs("created_date"))
-        labelled = look_up(self._loans, batch.select("customer_id").distinct(), "customer_id")
-        news = decided.selectExpr(*loan, "decided_at", "decision_id", "prediction", "0 AS fraud").unionByName(
-            labelled.selectExpr(*loan, "1 AS fraud"), allowMissingColumns=True
-        )
-        with cached(news):
-            stored = self.states.read(before=version, matching=news.select("loan_id")).selectExpr("*", "TRUE AS stored")
-            merged = (
-                stored.unionByName(news, allowMissingColumns=True)
-                .groupBy(*loan)
-                .agg(
-                    *named(
-                        newest="max(struct(decided_at, decision_id, prediction))",
-                        fraud="max(fraud)",
-                        old_prediction="max(IF(stored, prediction, NULL))",
-                        old_fraud="max(IF(stored, fraud, NULL))",
-                    )
-                )
-            )
-            self.states.commit(merged.select("*", "newest.*"), version)
-
-        moves = self.states.written_in(version).selectExpr(
-            "created_week",
-            f"stack(2, fraud, prediction, {COPIES}, old_fraud, old_prediction, -{COPIES}) AS (fraud, flag, change)",
-        )
-        corrections = moves.where("flag IS NOT NULL").selectExpr(
-            "created_week",
-            "change * fraud AS fraud_rows",
-            "change * (1 - fraud) AS clean_rows",
-            "change * fraud * flag AS true_positives",
-            "change * (1 - fraud) * flag AS false_positives",
-        )
-        self.weeks.add(corrections, version)
+        with cached(self._news(batch)) as news:
+            stored = self.states.read(before=version, matching=news.select("loan_id"))
+            self.states.commit(_next_states(stored, news), version)
+        self.weeks.add(_weekly_corrections(self.states.written_in(version)), version)
 
     def result(self) -> DataFrame:
         metrics = ["true_positives", "false_positives", "false_negatives", "true_negatives", "precision", "recall"]
         return metrics_of(self.weeks.read().where("fraud_rows + clean_rows > 0"), ["created_week"], metrics)
 
+    def _news(self, batch: DataFrame) -> DataFrame:
+        """What a batch says about each loan: a row for its newest qualifying decision, and one if it is fraud."""
+        verdicts = with_score(governing_decisions(batch, self.settings.loan_zone), self.settings)
+        decided = look_up(self._loans, verdicts, APPLICATION, where=governs("created_date"))
+        labelled = look_up(self._loans, batch.select("customer_id").distinct(), "customer_id")
+        return decided.selectExpr(*_LOAN, "decided_at", "decision_id", "prediction", "0 AS fraud").unionByName(
+            labelled.selectExpr(*_LOAN, "1 AS fraud"), allowMissingColumns=True
+        )
+
     @cached_property
     def _loans(self) -> DataFrame:
         """The monitored loans with a known application and customer, worked out once per run."""
-        frames = self._tables.read_all(
+        frames = open_tables(self.spark, self.source).read_all(
             {
                 "loans": loan_columns(),
                 "customer_applications": ["id"],
@@ -110,6 +93,35 @@ class WeeklyConfusion(StreamJob):
         return snapshot(loans.select("loan_id", APPLICATION, "customer_id", "created_date", "created_week", COPIES))
 
 
+def _next_states(stored: DataFrame, news: DataFrame) -> DataFrame:
+    """The newer decision wins, and a fraud label stays."""
+    known = stored.selectExpr("*", "TRUE AS stored").unionByName(news, allowMissingColumns=True)
+    merged = known.groupBy(*_LOAN).agg(
+        *named(
+            newest="max(struct(decided_at, decision_id, prediction))",
+            fraud="max(fraud)",
+            old_prediction="max(IF(stored, prediction, NULL))",
+            old_fraud="max(IF(stored, fraud, NULL))",
+        )
+    )
+    return merged.select("*", "newest.*")
+
+
+def _weekly_corrections(states: DataFrame) -> DataFrame:
+    """Add each loan to the totals of its new state and take it from those of its old one, where it has a verdict."""
+    moves = states.selectExpr(
+        "created_week",
+        f"stack(2, fraud, prediction, {COPIES}, old_fraud, old_prediction, -{COPIES}) AS (fraud, flag, change)",
+    )
+    return moves.where("flag IS NOT NULL").selectExpr(
+        "created_week",
+        "change * fraud AS fraud_rows",
+        "change * (1 - fraud) AS clean_rows",
+        "change * fraud * flag AS true_positives",
+        "change * (1 - fraud) * flag AS false_positives",
+    )
+
+
 class UndecidedLoans(StreamJob):
     """Matches two streams, loans and decisions, and keeps the loans that got no decision within a day.
 
@@ -160,6 +172,7 @@ class UndecidedLoans(StreamJob):
         return self.waiting.read().where(f"created_date < {midnight(self.settings.as_of - timedelta(days=1))}")
 
 
+@dataclass
 class MissedFraudAlerts(StreamJob):
     """Keeps one alert per customer with a fraud reason whose issued loans the model had let through.
 
@@ -168,11 +181,13 @@ class MissedFraudAlerts(StreamJob):
 
     reads = ("customer_fraud_reasons",)
 
-    def __init__(self, spark: SparkSession, folder: str, source: Source, settings: Settings = DEFAULTS):
-        super().__init__(spark, folder, settings)
-        self._source = source
+    source: Source
+
+    @cached_property
+    def alerts(self) -> StoredTable:
+        """One row per alerted customer. An earlier reason that arrives late corrects its time."""
         schema = "customer_id bigint, first_reason_at timestamp_ntz, passed_loans bigint, exposed_amount decimal(28,2)"
-        self.alerts = self.table("alerts", schema, ["customer_id"])
+        return self.table("alerts", schema, ["customer_id"])
 
     def prepare(self, reasons: DataFrame) -> DataFrame:
         attributed = reasons.where("customer_id IS NOT NULL")
@@ -187,6 +202,6 @@ class MissedFraudAlerts(StreamJob):
     @cached_property
     def _exposure(self) -> DataFrame:
         """Each customer's issued, unflagged loans, worked out once per run."""
-        passed = scored_loans(self.spark, self._source, self.settings).where("issued = 1 AND prediction = 0")
+        passed = scored_loans(self.spark, self.source, self.settings).where("issued = 1 AND prediction = 0")
         totals = named(passed_loans="count(*)", exposed_amount=dollar_total("loan_amount"))
         return snapshot(passed.groupBy("customer_id").agg(*totals))

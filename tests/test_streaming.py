@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 from statistics import mean
 
@@ -47,7 +48,7 @@ def run(spark, tmp_path, monkeypatch):
                 write_file(tmp_path / table / f"{number}.parquet", table, ROWS[table][number::3] + always_repeated)
 
         def resume():
-            job = job_type(spark, str(tmp_path / "job"), *source, SETTINGS)
+            job = job_type(spark, str(tmp_path / "job"), *source, settings=SETTINGS)
             job.catch_up(*(read_arrivals(spark, name, str(tmp_path / name), files_per_batch=1) for name in job.reads))
             return job
 
@@ -150,3 +151,17 @@ def test_missed_fraud_alerts(run, awkward):
         for customer, loans in grouped(passed.to_pylist(), lambda loan: loan["customer_id"]).items()
     ]
     assert_result(run(MissedFraudAlerts, awkward), expected)
+
+
+def test_a_job_resumes_only_as_it_was_started(spark, tmp_path):
+    write_file(tmp_path / "in" / "first.parquet", "fraud_decisions", ROWS["fraud_decisions"][:10])
+    decisions, folder = read_arrivals(spark, "fraud_decisions", str(tmp_path / "in")), str(tmp_path / "job")
+    HourlyScores(spark, folder).catch_up(decisions)
+    HourlyScores(spark, folder, settings=SETTINGS).catch_up(decisions)
+    for other in (
+        HourlyScores(spark, folder, settings=replace(SETTINGS, threshold=0.1)),
+        HourlyScores(spark, folder, late_after_hours=1),
+        LatestDecision(spark, folder),
+    ):
+        with pytest.raises(ValueError, match="start in a new folder"):
+            other.catch_up(decisions)
