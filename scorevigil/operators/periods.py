@@ -46,7 +46,7 @@ def place_periods(
     """
     first_day: date | None = None
     if any(period.depends_on_data for period in periods.values()):
-        require_columns(rows, roles.columns, "the scored input")
+        require_columns(rows.columns, roles.columns, "the scored input")
         rows = snapshot(rows.selectExpr(*map(quoted, roles.columns)))
         scored = rows.where(f"nanvl({quoted(roles.score)}, NULL) IS NOT NULL")
         first_day = scored.selectExpr(f"CAST(min({quoted(roles.time)}) AS DATE)").first()[0]
@@ -146,5 +146,5 @@ def _figures_of(period: str, metrics: Sequence[str]) -> str:
 
 
 def _dated(rows: DataFrame, roles: Roles) -> DataFrame:
-    require_columns(rows, [roles.time], "the scored input")
+    require_columns(rows.columns, [roles.time], "the scored input")
     return rows.where(f"{quoted(roles.time)} IS NOT NULL")

@@ -39,7 +39,7 @@ def caller_query_scoring(
         "decision_scores": lambda: decision_scores(spark, tables),
     }
     population = query_tables(tables, sql, values, views)
-    require_columns(population, [score], "the query's result")
+    require_columns(population.columns, [score], "the query's result")
     return with_verdict(population, score, settings.threshold)
 
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+import pyarrow.dataset
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,17 +21,17 @@ class MissingColumnError(ValueError):
     """An input lacks a column that the requested work needs."""
 
 
-def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
+def require_columns(present: Iterable[str], needed: Iterable[str], what: str) -> None:
     """Stop with a message that names every missing column."""
-    present = {column.lower() for column in rows.columns}
-    missing = [column for column in columns if column.lower() not in present]
+    names = {column.lower() for column in present}
+    missing = [column for column in needed if column.lower() not in names]
     if missing:
         raise MissingColumnError(f"{what} has no column {', '.join(missing)}")
 
 
 def conform(rows: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     """The named columns of a table in their declared types, so times and amounts may arrive as text."""
-    require_columns(rows, columns, table)
+    require_columns(rows.columns, columns, table)
     return rows.selectExpr(*(f"CAST({column} AS {SCHEMAS[table][column]}) AS {column}" for column in columns))
 
 
@@ -56,7 +57,7 @@ class Tables:
             if file_format == "csv":
                 return conform(spark.read.csv(path, header=True, escape='"', multiLine=True), table, columns)
             # A declared column that the files lack would be read as nulls, so the footer is checked first.
-            require_columns(spark.read.load(path, file_format), columns, table)
+            require_columns(_stored_columns(spark, path, file_format), columns, table)
             return spark.read.schema(declared_schema(table, columns)).load(path, file_format).selectExpr(*columns)
 
         return cls(spark, read)
@@ -106,6 +107,13 @@ class Tables:
         return Tables(self.spark, lambda table, columns: (others if table in frames else self).read(table, *columns))
 
 
+def _stored_columns(spark: SparkSession, path: str, file_format: str) -> list[str]:
+    """The columns that a table's files hold. On a single machine the footer is read directly, which saves a job."""
+    if spark.sparkContext.master.startswith("local") and os.path.exists(path):
+        return pyarrow.dataset.dataset(path, format=file_format, partitioning="hive").schema.names
+    return spark.read.load(path, file_format).columns
+
+
 Source = str | os.PathLike | Tables
 
 
