@@ -9,6 +9,7 @@ from enum import Enum
 
 from scorevigil.functions.times import DateRange
 
+# The sets of metrics that are published, in report order.
 CORE_METRICS = ("precision", "recall", "f1score", "auc_pr", "auc_roc", "fraud_rate", "avg_score")
 STANDARD_METRICS = (*CORE_METRICS, "false_positive_rate", "fraudmissed_dollar", "fraudmissed_dollar_rate")
 DOLLAR_METRICS = (*CORE_METRICS, "fraudrate_dollar", "fraudmissed_dollar")
@@ -49,14 +50,15 @@ DEFAULTS = Settings()
 class Roles:
     """Which column of a scored DataFrame plays which part in the metrics.
 
-    A row counts ``weight`` times, or once when no weight column is named.
+    A row counts ``weight`` times, or once when no weight column is named. Without an ``amount``
+    column, all amounts count as null.
     """
 
     label: str = "suspected_fraud"
     prediction: str = "prediction"
     score: str = "score_5"
     time: str = "created_date"
-    amount: str = "loan_amount"
+    amount: str | None = "loan_amount"
     weight: str | None = None
 
     @property
@@ -145,6 +147,7 @@ class Variant:
         return replace(WITH_COPIES, time=self.time_column)
 
 
+# Loans by their creation in the warehouse, against everything after the model's first 30 days.
 STANDARD = Variant(
     time_column="created_date",
     week_column="created_week",
@@ -153,6 +156,7 @@ STANDARD = Variant(
     blank_weekly_zeros=True,
 )
 
+# Loans by the start of their processing, with their identity checks.
 PROCESSING = Variant(
     time_column="loan_processing_start_time",
     week_column="entered_lp_week",
@@ -160,6 +164,7 @@ PROCESSING = Variant(
     identity_risk=True,
 )
 
+# Loans as the operational database has them, against the model's first 30 days.
 OPERATIONAL = Variant(
     time_column="created_at",
     week_column="entered_lp_week",
@@ -175,6 +180,7 @@ OPERATIONAL = Variant(
     shows_high_confidence=False,
 )
 
+# For a model on trial: against its second 30 days, and a baseline that ends with them.
 TRIAL = replace(
     STANDARD,
     periods={"current_values": LAST_30_DAYS, "initial_values": SECOND_30_DAYS, "prev30_values": PREVIOUS_30_DAYS},

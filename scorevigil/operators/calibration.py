@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -94,12 +95,16 @@ def fit_isotonic(rows: DataFrame, score: str, label: str, fan_in: int = 64) -> D
         .mapInPandas(_pool_batches, _STEP_SCHEMA)
         .selectExpr("*", "spark_partition_id() AS part")
     )
-    while True:
-        merging = steps.selectExpr(*_STEP_COLUMNS, f"part DIV {fan_in} AS part").groupBy("part")
-        steps = merging.applyInPandas(_pool_ranges, f"step_number int, {_STEP_SCHEMA}, part bigint")
-        ranges = -(-ranges // fan_in)
-        if ranges == 1:
-            return steps.drop("part")
+    while ranges > fan_in:
+        steps = _merge_ranges(steps, f"part DIV {fan_in}")
+        ranges = math.ceil(ranges / fan_in)
+    return _merge_ranges(steps, "0L").drop("part")
+
+
+def _merge_ranges(steps: DataFrame, part: str) -> DataFrame:
+    """Pool the steps of all the ranges that share a new ``part`` number."""
+    parts = steps.selectExpr(*_STEP_COLUMNS, f"{part} AS part").groupBy("part")
+    return parts.applyInPandas(_pool_ranges, f"step_number int, {_STEP_SCHEMA}, part bigint")
 
 
 def _pool_batches(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -147,7 +147,7 @@ def in_roles(rows: DataFrame, roles: Roles) -> DataFrame:
     """The scored rows, with their role columns checked and repeated under the names that ``TOTALS`` uses."""
     needed = (roles.label, roles.prediction, roles.score, roles.amount, roles.weight)
     require_columns(rows.columns, filter(None, needed), "the scored input")
-    amount = quoted(roles.amount)
+    amount = quoted(roles.amount) if roles.amount else "DOUBLE(NULL)"
     if any(field.name == roles.amount and isinstance(field.dataType, IntegralType) for field in rows.schema):
         amount = f"CAST({amount} AS DECIMAL(20, 0))"
     return rows.selectExpr(

@@ -24,7 +24,7 @@ from tests import brute_force
 from tests.brute_force import grouped
 from tests.compare import ask_duckdb, assert_same_rows, records
 
-ROLES = Roles(label="y", score="s", amount="y")
+ROLES = Roles(label="y", score="s", amount=None)
 
 
 @pytest.fixture(scope="module")

@@ -50,6 +50,15 @@ def test_the_report_command_passes_on_a_reports_own_parameters(spark, awkward, t
     assert_same_rows(spark.read.parquet(f"{tmp_path}/top_missed_fraud"), expected)
 
 
+def test_every_command_explains_itself(capsys):
+    names = [f"report {report.__name__.replace('_', '-')}" for report in cli.REPORTS]
+    parser = cli.build_parser()
+    for command in [*cli.JOBS, "import-loans", *names, *(f"stream {name}" for name in cli.STREAMS)]:
+        with pytest.raises(SystemExit, match="0"):
+            parser.parse_args([*command.split(), "--help"])
+        assert f"usage: scorevigil {command}" in capsys.readouterr().out
+
+
 def test_the_stream_command_catches_up_and_ends(spark, tmp_path):
     decisions = awkward_rows(20)["fraud_decisions"]
     write_file(tmp_path / "in" / "fraud_decisions" / "first.parquet", "fraud_decisions", decisions)

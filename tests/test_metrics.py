@@ -169,6 +169,11 @@ def test_a_missing_role_column_is_named(loans):
         evaluate(loans, roles=replace(ROLES, label="truth"))
 
 
+def test_an_unknown_metric_is_named(loans):
+    with pytest.raises(ValueError, match="unknown metric accuracy"):
+        evaluate(loans, [], ["recall", "accuracy"], ROLES)
+
+
 def test_a_callers_evaluator_sees_the_exact_distribution(loans):
     def lowest_fraud(curve):
         return {"alarms_to_catch_all": F.max(F.when(curve.fraud_rows > 0, curve.clean_rows_through))}

@@ -10,6 +10,7 @@ from scorevigil.operators.running import in_slices
 from scorevigil.plans import casework, decisions, reports
 from scorevigil.plans.scoring import LABEL, scored_loans
 from scorevigil.sources.tables import Tables
+from scorevigil.streaming.decisions import first_deliveries
 from scorevigil.version5 import SETTINGS
 from tests.compare import physical_plan
 
@@ -73,6 +74,24 @@ def test_many_loans_and_decisions_of_one_application_are_never_paired(large, hot
     assert counted == hot * (hot + 1) // 2 + ROWS - hot
 
 
+def test_no_window_of_the_metrics_holds_a_whole_group(large, awkward):
+    plan = physical_plan(reports.weekly_report(large, awkward))
+    partitions = re.findall(r"\+- Window \[.*?\], \[([^\]]*)\]", plan)
+    assert len(partitions) == 2
+    assert all(len(columns.split(", ")) == 2 for columns in partitions)
+
+
+def test_copies_in_a_stream_are_merged_before_the_shuffle(spark, tmp_path):
+    spark.range(ROWS, numPartitions=3).selectExpr("IF(id % 3 = 0, 0, id % 10) AS id").write.parquet(f"{tmp_path}/in")
+    once = first_deliveries(spark.readStream.schema("id bigint").parquet(f"{tmp_path}/in"))
+    writer = once.writeStream.format("noop").outputMode("update").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    below_the_shuffle = query._jsq.explainInternal(False).split("Exchange hashpartitioning")[1]
+    assert "partial_min" in below_the_shuffle
+    assert query.lastProgress["sink"]["numOutputRows"] == 10
+
+
 def test_slices_spread_a_single_key(large):
     rows = large.range(ROWS).selectExpr("0 AS key", "xxhash64(id) AS position")
     assert in_slices(rows, "key", "position").groupBy("slice").count().agg({"count": "max"}).first()[0] < ROWS / 6
