@@ -25,12 +25,36 @@ def compare_aucs(rows: DataFrame, keys: Sequence[str], label: str, first: str, s
     group = [quoted(key) for key in keys]
     alike = named(is_fraud=f"{quoted(label)} = 1", first_score=quoted(first), second_score=quoted(second))
     cases = snapshot(rows.groupBy(*group, *alike).agg(*named(size="count(*)")))
+    classes = _class_moments(_with_wins(cases, keys), group)
+    moments = "max(struct(size, first_mean, second_mean, variance))"
+    both = named(fraud=f"{moments} FILTER (WHERE is_fraud)", clean=f"{moments} FILTER (WHERE NOT is_fraud)")
+    test = (
+        classes.groupBy(*group)
+        .agg(*both)
+        .where("fraud.size >= 2 AND clean.size >= 2")
+        .selectExpr(
+            *group,
+            "fraud.size AS fraud_rows",
+            "clean.size AS clean_rows",
+            "fraud.first_mean / (2 * clean.size) AS first_auc",
+            "fraud.second_mean / (2 * clean.size) AS second_auc",
+            "sqrt(fraud.variance / pow(2 * clean.size, 2) / fraud.size"
+            " + clean.variance / pow(2 * fraud.size, 2) / clean.size) AS standard_error",
+        )
+    )
+    return test.selectExpr("*", "try_divide(second_auc - first_auc, standard_error) AS z_score")
+
+
+def _with_wins(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``first_wins`` and ``second_wins``: how many rows of the other class a case outranks under each score.
+
+    They are counted in halves, a tie being one half, so that they and their differences are whole numbers.
+    """
     class_sizes = {"fraud": "IF(is_fraud, size, 0)", "clean": "IF(is_fraud, 0, size)"}
     placed = cases
     for side in ("first", "second"):
-        # Wins are counted in halves, a tie being one half, so that they and their differences stay whole numbers.
         wins = running_by_score(cases, keys, f"{side}_score", class_sizes).selectExpr(
-            *group,
+            *map(quoted, keys),
             f"{side}_score",
             "2 * clean_through - clean AS as_fraud",
             "2 * (fraud_total - fraud_through) + fraud AS as_clean",
@@ -38,10 +62,14 @@ def compare_aucs(rows: DataFrame, keys: Sequence[str], label: str, first: str, s
         placed = join_groups(placed, wins, [*keys, f"{side}_score"]).selectExpr(
             "* EXCEPT (as_fraud, as_clean)", f"DOUBLE(IF(is_fraud, as_fraud, as_clean)) AS {side}_wins"
         )
+    return placed
+
 
+def _class_moments(placed: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group and class, the mean wins under each score and the sample variance of their difference."""
     gain = "(second_wins - first_wins)"
     squares = f"sum(size * {gain} * {gain}) - pow(sum(size * {gain}), 2) / sum(size)"
-    classes = placed.groupBy(*group, "is_fraud").agg(
+    return placed.groupBy(*group, "is_fraud").agg(
         *named(
             size="sum(size)",
             first_mean="sum(size * first_wins) / sum(size)",
@@ -49,20 +77,3 @@ def compare_aucs(rows: DataFrame, keys: Sequence[str], label: str, first: str, s
             variance=f"IF(min({gain}) = max({gain}), 0, greatest({squares}, 0) / (sum(size) - 1))",
         )
     )
-    moments = "max(struct(size, first_mean, second_mean, variance))"
-    both = named(fraud=f"{moments} FILTER (WHERE is_fraud)", clean=f"{moments} FILTER (WHERE NOT is_fraud)")
-    test = (
-        classes.groupBy(*group)
-        .agg(*both)
-        .where("fraud.size >= 2 AND clean.size >= 2")
-        .selectExpr(
-            *group,
-            "fraud.size AS fraud_rows",
-            "clean.size AS clean_rows",
-            "fraud.first_mean / (2 * clean.size) AS first_auc",
-            "fraud.second_mean / (2 * clean.size) AS second_auc",
-            "sqrt(fraud.variance / pow(2 * clean.size, 2) / fraud.size"
-            " + clean.variance / pow(2 * fraud.size, 2) / clean.size) AS standard_error",
-        )
-    )
-    return test.selectExpr("*", "try_divide(second_auc - first_auc, standard_error) AS z_score")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorevigil.config import DEFAULTS, WITH_COPIES, Settings
 from scorevigil.functions.sql import named
-from scorevigil.operators.estimates import binned_aucs, bootstrap
+from scorevigil.operators.binned import binned_aucs
+from scorevigil.operators.bootstrap import bootstrap
 from scorevigil.operators.periods import with_bucket
 from scorevigil.plans.decisions import decision_scores
 from scorevigil.plans.scoring import COPIES, LABEL, scored_loans

@@ -15,7 +15,8 @@ import numpy as np
 import pytest
 
 from scorevigil.config import Roles
-from scorevigil.operators import estimates as estimators
+from scorevigil.operators.binned import binned_aucs
+from scorevigil.operators.bootstrap import bootstrap
 from scorevigil.operators.calibration import fit_isotonic, fit_logistic
 from scorevigil.operators.raking import rake
 from scorevigil.operators.sampling import stratified_sample
@@ -154,7 +155,7 @@ def test_groups_whose_scores_share_a_band_are_evaluated_exactly(spark):
         "tied": [(1, 0.05), (0, 0.05), (0, 0.01)],
     }
     rows = frame(spark, [(key, *case) for key, cases in groups.items() for case in cases])
-    found = {row.key: (row.auc_roc, row.auc_pr) for row in estimators.binned_aucs(rows, ["key"], ROLES).collect()}
+    found = {row.key: (row.auc_roc, row.auc_pr) for row in binned_aucs(rows, ["key"], ROLES).collect()}
     assert found == {key: (brute_force.auc_roc(cases), brute_force.auc_pr(cases)) for key, cases in groups.items()}
 
 
@@ -197,13 +198,12 @@ def test_bootstrap_intervals_surround_the_exact_estimates(spark, awkward, loans)
         assert 0 <= lower < estimate < upper <= 1
 
 
-def test_bootstrap_in_blocks_matches_theory_and_ignores_row_order(spark, monkeypatch):
-    monkeypatch.setattr(estimators, "_FRAUD_ROWS_PER_BLOCK", 40)
+def test_bootstrap_in_blocks_matches_theory_and_ignores_row_order(spark):
     chance = np.random.default_rng(4)
     fraud, clean = chance.normal(0.6, 0.2, 300).round(2), chance.normal(0.4, 0.2, 900).round(2)
     cases = [(None, 1, float(s)) for s in fraud] + [(None, 0, float(s)) for s in clean] + [("one class", 1, 0.5)]
-    found = estimators.bootstrap(frame(spark, cases), ["key"], ROLES, seed=9).toArrow()
-    assert_same_rows(estimators.bootstrap(frame(spark, cases[::-1]).repartition(3), ["key"], ROLES, seed=9), found)
+    found = bootstrap(frame(spark, cases), ["key"], ROLES, seed=9, block_size=40).toArrow()
+    assert_same_rows(bootstrap(frame(spark, cases[::-1]).repartition(3), ["key"], ROLES, seed=9, block_size=40), found)
 
     wins = (fraud[:, None] > clean) + (fraud[:, None] == clean) / 2
     errors = {
