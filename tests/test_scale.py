@@ -7,12 +7,12 @@ import re
 import pytest
 
 from scorevigil.operators.running import in_slices
-from scorevigil.plans import casework, decisions, reports
+from scorevigil.plans import casework, decisions, estimates, reports
 from scorevigil.plans.scoring import LABEL, scored_loans
 from scorevigil.sources.tables import Tables
 from scorevigil.streaming.decisions import first_deliveries
 from scorevigil.version5 import SETTINGS
-from tests.compare import physical_plan
+from tests.compare import assert_same_rows, physical_plan
 
 ROWS = 60_000
 
@@ -110,3 +110,12 @@ def test_the_weekly_report_reads_each_source_once_and_only_what_it_needs(large,
 @pytest.mark.parametrize("query", [casework.top_missed_fraud, casework.audit_sample])
 def test_first_rows_are_cut_before_the_shuffle(large, awkward, query):
     assert re.search(r"WindowGroupLimit .*Partial", physical_plan(query(large, awkward)))
+
+
+@pytest.mark.parametrize("query", [decisions.rescoring_flips, casework.audit_sample, estimates.bootstrap_intervals])
+def test_results_are_the_same_after_all_shuffle_output_is_lost(spark, awkward, query):
+    result = query(spark, awkward)
+    before = result.toArrow()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result, before)
