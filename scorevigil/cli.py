@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import json
+import logging
 import re
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -129,6 +130,8 @@ _OPTION_TYPES = {"date": date.fromisoformat, "int": int, "float": float, "str":
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in a new or the current Spark session."""
     options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("scorevigil").setLevel(logging.INFO)
     spark_settings = dict(setting.split("=", 1) for setting in options.conf)
     options.run(SparkSession.getActiveSession() or build_session(options.master, spark_settings), options)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import astuple, dataclass, replace
 from datetime import date, timedelta
@@ -37,6 +38,12 @@ class Settings:
     previous_model_key: str = "fraud/4.1.0"
     loan_zone: str = "America/Chicago"
 
+    def __post_init__(self) -> None:
+        if type(self.model_start) is not date or type(self.as_of) is not date:
+            raise TypeError("model_start and run_date must be dates, without a time of day")
+        if not math.isfinite(self.threshold):
+            raise ValueError("the threshold must be a finite number")
+
     @property
     def as_of(self) -> date:
         """The run date, or today."""
@@ -116,6 +123,7 @@ class Variant:
     """One way of dating the loans and laying out the three published reports.
 
     Attributes:
+        name: what the command line and the manifest call it.
         time_column: the column of ``loans`` that dates a loan.
         week_column: the name given to the Monday of that time's week.
         periods: the columns of the period report, in order.
@@ -129,6 +137,7 @@ class Variant:
         identity_risk: a loan counts once per newest identity check of its application.
     """
 
+    name: str
     time_column: str
     week_column: str
     periods: Mapping[str, Period]
@@ -149,6 +158,7 @@ class Variant:
 
 # Loans by their creation in the warehouse, against everything after the model's first 30 days.
 STANDARD = Variant(
+    name="standard",
     time_column="created_date",
     week_column="created_week",
     periods={"current_values": LAST_30_DAYS, "initial_values": AFTER_FIRST_30_DAYS, "prev30_values": PREVIOUS_30_DAYS},
@@ -158,6 +168,7 @@ STANDARD = Variant(
 
 # Loans by the start of their processing, with their identity checks.
 PROCESSING = Variant(
+    name="processing",
     time_column="loan_processing_start_time",
     week_column="entered_lp_week",
     periods={"last30_values": LAST_30_DAYS, "overall_values": AFTER_FIRST_30_DAYS, "prev30_values": PREVIOUS_30_DAYS},
@@ -166,6 +177,7 @@ PROCESSING = Variant(
 
 # Loans as the operational database has them, against the model's first 30 days.
 OPERATIONAL = Variant(
+    name="operational",
     time_column="created_at",
     week_column="entered_lp_week",
     periods={
@@ -183,6 +195,7 @@ OPERATIONAL = Variant(
 # For a model on trial: against its second 30 days, and a baseline that ends with them.
 TRIAL = replace(
     STANDARD,
+    name="trial",
     periods={"current_values": LAST_30_DAYS, "initial_values": SECOND_30_DAYS, "prev30_values": PREVIOUS_30_DAYS},
     baseline=replace(LAUNCH, end=(Anchor.FIRST_SCORED, 60)),
     weekly_metrics=CORE_METRICS,
@@ -190,4 +203,4 @@ TRIAL = replace(
     identity_risk=True,
 )
 
-VARIANTS = {"standard": STANDARD, "processing": PROCESSING, "operational": OPERATIONAL, "trial": TRIAL}
+VARIANTS = {variant.name: variant for variant in (STANDARD, PROCESSING, OPERATIONAL, TRIAL)}

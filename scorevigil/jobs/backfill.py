@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import calendar
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
@@ -22,6 +23,8 @@ _HISTORY_SCHEMA = ", ".join(
     ["period_name string", "row_count bigint", *(f"{metric} double" for metric in STANDARD_METRICS), "run_date date"]
 )
 
+log = logging.getLogger(__name__)
+
 
 def backfill_period_reports(
     spark: SparkSession,
@@ -54,6 +57,7 @@ def backfill_period_reports(
         rows = periods_as_known(loans, run_dates).unionByName(receipts, allowMissingColumns=True)
         writer = rows.repartition(min(len(run_dates), spark.sparkContext.defaultParallelism), "run_date").write
         writer.option("partitionOverwriteMode", "dynamic").parquet(history.path, "overwrite", partitionBy="run_date")
+        log.info("wrote the runs from %s to %s", run_dates[0], run_dates[-1])
     return read_history(spark, history.path)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 
@@ -16,6 +17,8 @@ from scorevigil.storage import Folder
 _VERSION_FOLDER = re.compile(r"(\d+)-(changes|whole)")
 _COMMITTED = "_committed"
 
+log = logging.getLogger(__name__)
+
 
 class StoredTable:
     """Numbered versions in one folder, each holding either the rows that changed or the whole table.
@@ -96,6 +99,7 @@ class StoredTable:
         stamped = rows.selectExpr(*columns, f"{version}L AS _version", f"{deleted} AS _deleted")
         stamped.write.parquet(self._folder / folder, mode="overwrite")
         self._folder.write_text(f"{folder}/{_COMMITTED}")
+        log.info("committed %s", self._folder / folder)
 
     def _folders(self, before: int | None = None) -> list[str]:
         """The committed folders that make up the table, from the newest back to the last whole one."""

@@ -41,7 +41,8 @@ def test_the_monitor_command_publishes_three_ordered_sheets(spark, awkward, tmp_
     assert [row[0] for row in sheet(tmp_path / "Tables Data")] == (
         "metric precision recall f1score auc_pr auc_roc fraudrate avg_score fraudrate_dollar fraudmissed_dollar".split()
     )
-    assert json.loads((tmp_path / "_manifest.json").read_text())["about"]["run_date"] == "2020-01-15"
+    about = json.loads((tmp_path / "_manifest.json").read_text())["about"]
+    assert (about["variant"], about["run_date"]) == ("trial", "2020-01-15")
 
 
 def test_the_report_command_passes_on_a_reports_own_parameters(spark, awkward, tmp_path):

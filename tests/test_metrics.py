@@ -117,6 +117,14 @@ def test_the_run_date_defaults_to_today():
     assert before <= as_of <= after
 
 
+@pytest.mark.parametrize(
+    "bad", [{"model_start": "2018-09-15"}, {"run_date": datetime(2020, 1, 15, 12)}, {"threshold": float("nan")}]
+)
+def test_unusable_settings_are_refused(bad):
+    with pytest.raises((TypeError, ValueError), match=next(iter(bad))):
+        Settings(**bad)
+
+
 def test_the_three_reports_can_be_built_from_any_scored_rows(loans):
     reports = build_reports(loans, SETTINGS, roles=ROLES)
     weeks = records(reports["Charts Data"])
