@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorevigil.functions.sql import quoted
+from scorevigil.session import concurrently
 
 _FEATURE_SLOTS = 2**13
 
@@ -54,8 +55,9 @@ def cross_fit(
 ) -> DataFrame:
     """Give every row the chance ``name`` from a classifier trained on the other folds. Pass a snapshot."""
     fold = f"pmod(xxhash64({int(seed)}L, {quoted(row_id)}), {folds})"
-    predictions = []
-    for number in range(folds):
+
+    def predict_fold(number: int) -> DataFrame:
         predict = train_classifier(rows.where(f"{fold} != {number}"), label, features)
-        predictions.append(predict(rows.where(f"{fold} = {number}"), name))
-    return reduce(DataFrame.union, predictions)
+        return predict(rows.where(f"{fold} = {number}"), name)
+
+    return reduce(DataFrame.union, concurrently(rows.sparkSession, predict_fold, range(folds)))

@@ -1,9 +1,12 @@
-"""A Spark session with the settings that suit this library's jobs."""
+"""A Spark session with the settings that suit this library's jobs, and helpers around it."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
@@ -17,9 +20,14 @@ RECOMMENDED = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Reports share most of their generated code, of which Spark keeps only 100 pieces by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, every stream and session compiles that code again.
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_THREADS = 8
+_Item = TypeVar("_Item")
+_Result = TypeVar("_Result")
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out under ``spark-submit``; ``options`` take precedence."""
@@ -31,3 +39,10 @@ def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions with which the session's shuffles start."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def concurrently(spark: SparkSession, work: Callable[[_Item], _Result], items: Iterable[_Item]) -> list[_Result]:
+    """Do work that mostly waits for small Spark jobs for several items at once, within the caller's job group."""
+    with ThreadPoolExecutor(_THREADS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [future.result() for future in started]

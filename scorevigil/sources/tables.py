@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pyarrow.dataset
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from scorevigil.functions.times import midnight
+from scorevigil.session import concurrently
 from scorevigil.sources.schemas import KNOWN_SINCE, SCHEMAS, declared_schema
 
 FILE_FORMATS = ("parquet", "orc", "csv")
@@ -83,12 +82,7 @@ class Tables:
         for need in needs:
             for table, names in need.items():
                 columns.setdefault(table, []).extend(names)
-        with ThreadPoolExecutor(len(SCHEMAS)) as pool:
-            opening = {
-                table: pool.submit(inheritable_thread_target(self.spark)(self.read), table, *names)
-                for table, names in columns.items()
-            }
-        return {table: future.result() for table, future in opening.items()}
+        return dict(zip(columns, concurrently(self.spark, lambda table: self.read(table, *columns[table]), columns)))
 
     def known_before(self, day: date) -> Tables:
         """The tables as they stood at the midnight that starts ``day``. Undated rows count as later."""
