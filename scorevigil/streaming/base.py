@@ -24,6 +24,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_DEFINITION = "_definition.json"
+
 
 @dataclass
 class StreamJob(ABC):
@@ -84,7 +86,11 @@ class StreamJob(ABC):
         values.update(job=type(self).__name__, settings=asdict(replace(self.settings, run_date=None)))
         definition = json.dumps(values, indent=2, sort_keys=True, default=str)
         folder = Folder(self.spark, self.folder)
-        if not folder.has("checkpoint"):
-            folder.write_text("_definition.json", definition)
-        elif (earlier := folder.read_text("_definition.json")) != definition:
-            raise ValueError(f"start in a new folder, because {self.folder} was built as {earlier}")
+        if folder.has("checkpoint"):
+            if (earlier := folder.read_text(_DEFINITION)) != definition:
+                raise ValueError(f"start in a new folder, because {self.folder} was built as {earlier}")
+        elif set(folder.names()) - {_DEFINITION}:
+            # Batches would be numbered from 0 again, and be taken for versions that the tables already have.
+            raise ValueError(f"start in a new folder, because {self.folder} holds data but no checkpoint")
+        else:
+            folder.write_text(_DEFINITION, definition)

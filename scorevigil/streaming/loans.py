@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorevigil.functions.sql import dollar_total, named
+from scorevigil.functions.sql import dollar_total, literal, named
 from scorevigil.functions.times import local_time, midnight
 from scorevigil.operators.decisions import APPLICATION, governing_decisions, governs, since_model_start
 from scorevigil.operators.joins import look_up
@@ -151,27 +151,34 @@ class UndecidedLoans(StreamJob):
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        dated = batch.where("decided IS NOT NULL").selectExpr(
-            f"{APPLICATION} AS application",
-            "stack(2, DATE(decided), decided, NULL, DATE(decided) - 1, NULL, decided) AS (loan_date, last_at, next_at)",
-        )
-        extremes = named(last_at="max(last_at)", next_at="min(next_at)")
-        self.answers.commit(dated.groupBy("application", "loan_date").agg(*extremes), version)
+        self.answers.commit(_daily_answers(batch.where("decided IS NOT NULL")), version)
+        loans = batch.where("loan_id IS NOT NULL").drop("decided")
+        # New loans are mostly recent, so the scan can skip the files of older answers by their statistics.
+        earliest = loans.selectExpr("min(DATE(created_date))").first()[0] or date.max
+        relevant = self.answers.read(before=version + 1).where(f"loan_date >= {literal(earliest)}")
 
         answered = F.expr(
             f"{APPLICATION} = application AND DATE(created_date) = loan_date"
             " AND (last_at >= created_date OR next_at <= created_date + INTERVAL 1 DAY)"
         )
-        opened = batch.where("loan_id IS NOT NULL").join(self.answers.read(before=version + 1), answered, "left_anti")
+        opened = loans.join(relevant, answered, "left_anti").selectExpr("*", "FALSE AS cleared")
         cleared = self.waiting.read(before=version).join(self.answers.written_in(version), answered, "left_semi")
-        changes = opened.selectExpr("* EXCEPT (decided)", "FALSE AS cleared").union(cleared.selectExpr("*", "TRUE"))
-        self.waiting.commit(changes.distinct(), version, delete_where="cleared")
+        self.waiting.commit(opened.distinct().union(cleared.selectExpr("*", "TRUE")), version, delete_where="cleared")
 
     def result(self) -> DataFrame:
         """The waiting loans whose day was over by the run date."""
         return self.waiting.read().where(f"created_date < {midnight(self.settings.as_of - timedelta(days=1))}")
 
 
+def _daily_answers(decisions: DataFrame) -> DataFrame:
+    """A decision can answer the loans of its own date and those of the date before."""
+    dated = decisions.selectExpr(
+        f"{APPLICATION} AS application",
+        "stack(2, DATE(decided), decided, NULL, DATE(decided) - 1, NULL, decided) AS (loan_date, last_at, next_at)",
+    )
+    return dated.groupBy("application", "loan_date").agg(*named(last_at="max(last_at)", next_at="min(next_at)"))
+
+
 @dataclass
 class MissedFraudAlerts(StreamJob):
     """Keeps one alert per customer with a fraud reason whose issued loans the model had let through.

@@ -23,7 +23,7 @@ from scorevigil.streaming.loans import MissedFraudAlerts, UndecidedLoans, Weekly
 from scorevigil.version5 import SETTINGS
 from tests.brute_force import document_scores, grouped, model_score
 from tests.compare import ask_duckdb, assert_same_rows
-from tests.lending import awkward_rows, in_chicago, write_file
+from tests.lending import awkward_rows, in_chicago, in_utc, write_file
 
 APPLICATION = "customer_application_id"
 ROWS = awkward_rows()
@@ -165,3 +165,25 @@ def test_a_job_resumes_only_as_it_was_started(spark, tmp_path):
     ):
         with pytest.raises(ValueError, match="start in a new folder"):
             other.catch_up(decisions)
+
+
+def test_tables_without_their_checkpoint_are_not_continued(spark, tmp_path):
+    write_file(tmp_path / "in" / "first.parquet", "fraud_decisions", ROWS["fraud_decisions"][:10])
+    (tmp_path / "job" / "latest").mkdir(parents=True)
+    with pytest.raises(ValueError, match="no checkpoint"):
+        LatestDecision(spark, f"{tmp_path}/job").catch_up(read_arrivals(spark, "fraud_decisions", f"{tmp_path}/in"))
+
+
+def test_a_loan_is_answered_by_a_decision_that_arrived_before_it(spark, tmp_path):
+    noon = datetime(2019, 6, 3, 12)
+    decisions = [
+        {"id": number, APPLICATION: number, "created_at": in_utc(noon + delay), "loaded_at": noon}
+        for number, delay in enumerate([timedelta(0), timedelta(days=1), timedelta(days=1, microseconds=1)])
+    ]
+    loans = [{"id": number, APPLICATION: number, "created_date": noon} for number in range(3)]
+    job = UndecidedLoans(spark, f"{tmp_path}/job", settings=SETTINGS)
+    for number, delivery in enumerate([([], decisions), (loans, [])]):
+        for table, rows in zip(job.reads, delivery):
+            write_file(tmp_path / table / f"{number}.parquet", table, rows)
+        job.catch_up(*(read_arrivals(spark, table, f"{tmp_path}/{table}") for table in job.reads))
+    assert_result(job, [(2, 2, noon)])
