@@ -37,7 +37,8 @@ def refresh_scores(table: StoredTable, tables: Tables, since: date, settings: Se
     """Apply the effect of all source rows that became known from ``since`` on, or that are undated.
 
     Only the loans that those rows can touch are scored again: new loans, the loans of an application
-    with a new decision, and all loans of a customer with a new reason or log.
+    with a new decision, and all loans of a customer with a new reason or log. ``since`` may lie before
+    the table's last refresh, but not after it.
     """
     frames = tables.read_all(
         {"loans": loan_columns(), "fraud_decisions": DECISION_COLUMNS},
