@@ -7,12 +7,12 @@ import re
 import pytest
 
 from scorevigil.operators.running import in_slices
-from scorevigil.plans import casework, decisions, estimates, reports
+from scorevigil.plans import casework, decisions, estimates, reports, thresholds
 from scorevigil.plans.scoring import LABEL, scored_loans
 from scorevigil.sources.tables import Tables
 from scorevigil.streaming.decisions import first_deliveries
 from scorevigil.version5 import SETTINGS
-from tests.compare import assert_same_rows, physical_plan
+from tests.compare import ask_duckdb, assert_same_rows, physical_plan
 
 ROWS = 60_000
 
@@ -62,6 +62,13 @@ def hot_tables(large):
     return Tables.of_frames(large, frames)
 
 
+@pytest.mark.parametrize(
+    "query", [decisions.rescoring_flips, decisions.latest_decisions, thresholds.review_queue_capture]
+)
+def test_results_hold_when_groups_span_many_slices_and_nothing_is_broadcast(large, awkward, query):
+    assert_same_rows(query(large, awkward), ask_duckdb(awkward, f"FROM ${query.__name__}"))
+
+
 def test_hot_applications_and_customers_are_split_in_the_joins(large, hot_tables):
     loans = scored_loans(large, hot_tables, SETTINGS, LABEL).selectExpr("count(loan_id)", "max(created_date)")
     assert loans.collect()[0][0] == ROWS
