@@ -1,17 +1,11 @@
 """Scores out of JSON documents such as ``{"fraud/5.0.0": {"score": 0.07}}``.
 
 A document is readable if it is exactly one valid JSON object. A score is the member ``score`` of a
-top-level member, holding a finite number, bare or quoted. Of two scores under one key, the first counts.
-
-Reading documents is the largest cost of most jobs. Nearly all are *plain*: each member is a scalar,
-or a flat object that starts with a numeric score. One pattern proves that, and their scores are cut
-straight from the text, in half the time of Spark's JSON parser, which reads all the others.
+top-level object, holding a finite number, bare or quoted. Of members with the same name, the first counts.
 """
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -21,17 +15,7 @@ from scorevigil.config import Settings
 from scorevigil.functions.sql import literal
 from scorevigil.functions.text import read_number
 
-# The form of a plain document. Its numbers are finite. Its strings are printable ASCII without escapes,
-# so a quote always starts or ends a string.
-_NUMBER = r"-?+(?:0|[1-9]\d{0,99}+)(?:\.\d++)?+(?:[eE]-\d++)?+"
-_STRING = r'"[ !#-\[\]-~]*+"'
-_SCALAR = f"(?:{_STRING}|{_NUMBER}|true|false|null)"
-_SCORED = rf'\{{"score": ?+(?:{_NUMBER}|"{_NUMBER}")(?:, ?+(?!"score"){_STRING}: ?+{_SCALAR})*+\}}'
-_MEMBER = f"{_STRING}: ?+(?:{_SCORED}|{_SCALAR})"
-_PLAIN = rf"\A\{{{_MEMBER}(?:, ?+{_MEMBER}){{0,63}}+\}}\z"
-_SCORE_AFTER_KEY = r': ?+\{"score": ?+"?+([^",}]++)'
-
-_END_MARK = "end of document"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def read_scores(rows: DataFrame, keys: Mapping[str, str], column: str = "model_scores") -> DataFrame:
@@ -39,15 +23,13 @@ def read_scores(rows: DataFrame, keys: Mapping[str, str], column: str = "model_s
 
     A score of "NaN" stays NaN, because it still hides the score under a key of lower priority.
     """
-    cuts, fields = {}, ["_plain IS TRUE OR _parsed IS NOT NULL AS readable"]
-    for name, key in keys.items():
-        pattern = literal(re.escape(json.dumps(key)) + _SCORE_AFTER_KEY)
-        cuts[f"_{name}"] = f"regexp_extract({column}, {pattern})"
-        fields.append(f"IF(_{name} != '', DOUBLE(_{name}), _parsed[{literal(key)}]) AS {name}")
+    numbers = (f"{_number(f'_members[{literal(key)}]')} AS {name}" for name, key in keys.items())
+    opened = _parsed(rows, column).selectExpr(f"* EXCEPT ({column}, _parts)", f"{_members(column)} AS _members")
     # Behind a generator, a filter on a score cannot be pushed down as a second copy of the reading.
-    return _opened(rows, column, cuts).selectExpr(
-        f"* EXCEPT (_plain, _parsed, {', '.join(cuts)})", f"inline(array(struct({', '.join(fields)})))"
+    read = opened.selectExpr(
+        "* EXCEPT (_members)", f"inline(array(struct(_members IS NOT NULL AS readable, {', '.join(numbers)})))"
     )
+    return read.withColumns({name: F.expr(f"IF(abs({name}) = DOUBLE('Infinity'), NULL, {name})") for name in keys})
 
 
 def read_model_scores(rows: DataFrame, settings: Settings, previous_model: bool = False) -> DataFrame:
@@ -65,64 +47,58 @@ def read_model_scores(rows: DataFrame, settings: Settings, previous_model: bool
 
 def flatten_scores(rows: DataFrame, column: str = "model_scores") -> DataFrame:
     """Replace each document by one row per ``model_key`` with a finite ``score``, whatever keys occur."""
-    key_and_score = literal(f'"([^"]*+)"{_SCORE_AFTER_KEY}')
-    cuts = {
-        "_keys": f"regexp_extract_all({column}, {key_and_score}, 1)",
-        "_scores": f"CAST(regexp_extract_all({column}, {key_and_score}, 2) AS ARRAY<DOUBLE>)",
-    }
-    pairs = "arrays_zip(coalesce(_keys, map_keys(_parsed)), coalesce(_scores, map_values(_parsed)))"
-    members = _opened(rows, column, cuts).selectExpr(
-        "* EXCEPT (_parsed, _scores)",
-        f"posexplode(CAST({pairs} AS ARRAY<STRUCT<model_key: STRING, score: DOUBLE>>)) AS (_index, _member)",
+    members = _parsed(rows, column).selectExpr(
+        f"* EXCEPT ({column}, _parts)", f"explode({_members(column)}) AS (model_key, _member)"
     )
-    is_repeat = "_plain AND array_position(_keys, _member.model_key) != _index + 1"
-    counted = members.where(f"NOT isnan(_member.score) AND NOT ({is_repeat})")
-    return counted.selectExpr("* EXCEPT (_plain, _keys, _index, _member)", "_member.*")
+    numbers = members.selectExpr("* EXCEPT (_member)", f"explode(array({_number('_member')})) AS score")
+    return numbers.where("abs(score) < DOUBLE('Infinity')")
 
 
-def _opened(rows: DataFrame, column: str, cuts: Mapping[str, str]) -> DataFrame:
-    """Replace a ``_plain`` document by the ``cuts`` from its text, and any other by its ``_parsed`` scores."""
-    return rows.selectExpr("*", f"{column} RLIKE {literal(_PLAIN)} AS _plain").selectExpr(
-        f"* EXCEPT ({column})",
-        f"IF(_plain, NULL, {_parsed_scores(column)}) AS _parsed",
-        *(f"IF(_plain, {cut}, NULL) AS {name}" for name, cut in cuts.items()),
-    )
+def _number(member: str) -> str:
+    return read_number(f"try_variant_get({member}, '$.score', 'STRING')")
+
+
+def _parsed(rows: DataFrame, document: str) -> DataFrame:
+    """Parse each document once, into the ``_parts`` of ``_with_end_mark``."""
+    parts = f"try_variant_get(try_parse_json({_with_end_mark(document)}), '$', 'ARRAY<MAP<STRING, VARIANT>>')"
+    return rows.selectExpr("*", f"{parts} AS _parts")
+
 
+def _members(document: str) -> str:
+    """The map from a parsed document's top-level names to their values; null if it is unreadable."""
+    return f"IF({_is_one_object('_parts', document)}, _parts[0], {_members_despite_repeats(document)})"
 
-def _parsed_scores(document: str) -> str:
-    """The map from the top-level keys of any document to their scores; null if it is unreadable."""
-    texts = f"coalesce({_score_texts(document)}, {_score_texts_despite_repeats(document)})"
-    numbers = f"transform_values({texts}, (key, text) -> {read_number('text')})"
-    return f"map_filter({numbers}, (key, score) -> abs(score) != DOUBLE('Infinity'))"
 
+def _members_despite_repeats(document: str) -> str:
+    """The same for an object that repeats a name, which is valid JSON but cannot be a variant.
 
-def _score_texts(document: str) -> str:
-    """Each top-level member's score as text. The document is parsed once, into a variant."""
+    Its values can only be had as text. The quotes within strings are spoilt first, so that no string passes
+    for an object.
+    """
+    spoilt = rf"""regexp_replace({document}, r'(\\\\)|\\"|\\[u]0022', '$1_')"""
+    values = f"map_values(from_json({spoilt}, 'MAP<STRING, STRING>'))"
+    score = f"from_json(members.texts[INT(array_position(members.names, name)) - 1], 'MAP<STRING, STRING>', {_STRICT})"
+    parts = f"from_json({_with_end_mark(document)}, 'ARRAY<MAP<STRING, STRING>>', {_STRICT})"
     return f"""
-        transform(
-            array(try_variant_get(try_parse_json({_with_end_mark(document)}), '$', 'ARRAY<MAP<STRING, VARIANT>>')),
-            parts -> IF(
-                map_contains_key(get(parts, 1), '{_END_MARK}'),
-                transform_values(parts[0], (key, member) -> try_variant_get(member, '$.score', 'STRING')),
-                NULL
-            )
-        )[0]"""
-
-
-def _score_texts_despite_repeats(document: str) -> str:
-    """The same for an object that repeats a name, which is valid JSON but cannot be a variant."""
-    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    parts = f"from_json({_with_end_mark(document)}, 'ARRAY<STRUCT<`{_END_MARK}`: BOOLEAN>>', {strict})"
-    return rf"""
-        IF(
-            {document} RLIKE r'\A\s*\{{' AND {parts}.`{_END_MARK}` = array(NULL, TRUE),
-            transform(array(from_json({document}, 'MAP<STRING, STRING>')), members -> map_from_entries(transform(
-                array_distinct(map_keys(members)), key -> struct(key, get_json_object(members[key], '$.score'))
-            )))[0],
+        transform(array({parts}), parts -> IF(
+            {_is_one_object("parts", document)},
+            transform(array(struct(map_keys(parts[0]) AS names, {values} AS texts)), members -> map_from_entries(
+                transform(
+                    array_distinct(members.names),
+                    name -> struct(name, to_variant_object(named_struct('score', {score}['score'])))
+                )
+            ))[0],
             NULL
-        )"""
+        ))[0]"""
 
 
 def _with_end_mark(document: str) -> str:
-    """``[<document>, <end mark>]``, which exposes trailing text. Spark's parsers stop after the first value."""
-    return f"""concat('[', {document}, ',{{"{_END_MARK}":true}}]')"""
+    """``[<document>, <end mark>]``, which exposes trailing text. Spark's parsers stop after the first value.
+
+    The mark is named by the document's own hash, which the document cannot hold.
+    """
+    return f"""concat('[', {document}, ',{{"', xxhash64({document}), '":true}}]')"""
+
+
+def _is_one_object(parts: str, document: str) -> str:
+    return f"map_contains_key(get({parts}, 1), STRING(xxhash64({document})))"

@@ -39,8 +39,13 @@ def document_scores(text: str | None) -> dict[str, float] | None:
     def refuse(constant: str):
         raise ValueError(constant)
 
+    def first_of_each(pairs: list[tuple]) -> dict:
+        return dict(reversed(pairs))
+
     try:
-        members = json.loads(text or "", parse_int=str, parse_float=str, parse_constant=refuse)
+        members = json.loads(
+            text or "", parse_int=str, parse_float=str, parse_constant=refuse, object_pairs_hook=first_of_each
+        )
     except ValueError:
         return None
     if not isinstance(members, dict):

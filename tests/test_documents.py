@@ -48,6 +48,13 @@ HANDMADE = [
     "{'a/1.0':{'score':0.5}}",
     '{"note":1,"note":2,"a/1.0":{"score":0.5}}',
     '{"deep":{"x":[],"x":[]},"a/1.0":{"score":0.5}}',
+    '{"a/1.0":null,"a/1.0":{"score":0.3}}',
+    '{"a/1.0":{"score":0.1,"score":0.2},"a/1.0/b":{"score":null,"score":0.2}}',
+    '{"a/1.0":"{\\"score\\":0.9}","a":1,"a":2}',
+    '{"a/1.0":"{\\u0022score\\u0022:0.9}","a/1.0/b":"{\'score\':0.9}","a":1,"a":2}',
+    '{"ends in \\\\":{"score":"1e-3"},"\\" key":{"score":2},"a":1,"a":2}',
+    '{"a/1.0":{"score":0.5}},{"end of document":true}',
+    '{"a/1.0":{"score":0.5},"a":1,"a":2},{"0":true}]',
     json.dumps({"trace": [{"check": "velocity", "weight": 0.2}] * 3000, "a/1.0": {"score": 0.5}}),
     json.dumps({f"model/{number}": {"score": number} for number in range(200)}),
 ]
@@ -57,6 +64,7 @@ def damaged(count: int) -> list[str]:
     """Good documents with one character inserted, removed or replaced."""
     chance = random.Random(5)
     good = ['{"a/1.0":{"score":0.25,"ok":true},"n":-2,"a/1.0/b":{"score":"1e-3"}}', '{"a/1.0": {"score": 10}, "t": ""}']
+    good.append('{"n":1,"a/1.0":{"score":0.25,"t":"x"},"n":[2],"a/1.0/b":{"score":"1e-3"}}')
     texts = []
     for text in chance.choices(good, k=count):
         at = chance.randrange(len(text) + 1)
@@ -66,7 +74,10 @@ def damaged(count: int) -> list[str]:
 
 @pytest.fixture(scope="module")
 def texts():
-    return HANDMADE + damaged(3000)
+    """Each handmade object also comes with other spacing, and with a hundred more members."""
+    openings = ["{ \n", "{" + "".join(f'"member {number}":{number},' for number in range(100))]
+    padded = [opening + text[1:] for text in HANDMADE if text and text.startswith('{"') for opening in openings]
+    return HANDMADE + padded + damaged(4500)
 
 
 @pytest.fixture(scope="module")
