@@ -14,7 +14,7 @@ from scorevigil.operators.joins import join_groups
 from scorevigil.operators.sampling import first_rows
 from scorevigil.storage import Folder
 
-_VERSION_FOLDER = re.compile(r"(\d+)-(changes|whole)")
+_VERSION_FOLDER = re.compile(r"(\d+)-(changes|whole|since(\d+))")
 _COMMITTED = "_committed"
 
 log = logging.getLogger(__name__)
@@ -31,12 +31,14 @@ class StoredTable:
     Args:
         schema: the columns, as DDL text.
         keys: the columns that identify a row. Without keys, rows are only ever added.
-        compact_after: write the whole table again after this many versions of changes, or never.
+        compact_after: write the whole table again after this many versions of changes. A table without keys
+            instead merges every so many versions into one folder, every so many of those again, and so on.
+            A read then opens few folders, and a row is rewritten only a few times, however long the history.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), compact_after: int | None = 64
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), compact_after: int = 64):
+        if compact_after < 2:
+            raise ValueError("compact_after must be at least 2")
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
@@ -48,7 +50,7 @@ class StoredTable:
     def next_version(self) -> int:
         """The number after the newest committed version; 0 for a table that has none."""
         folders = self._folders()
-        return int(_VERSION_FOLDER.fullmatch(folders[0])[1]) + 1 if folders else 0
+        return _versions_in(folders[0]).stop if folders else 0
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a version.
@@ -72,7 +74,9 @@ class StoredTable:
     def commit(self, rows: DataFrame, version: int, delete_where: str = "FALSE") -> None:
         """Insert or update rows, at most one per key, or delete those that meet a condition."""
         self._write(rows, version, "changes", delete_where)
-        if self._compact_after and len(self._folders(version + 1)) > self._compact_after:
+        if not self.keys:
+            self._merge_latest(version)
+        elif len(self._folders(version + 1)) > self._compact_after:
             self.replace(self.read(before=version + 1), version)
 
     def replace(self, rows: DataFrame, version: int) -> None:
@@ -89,6 +93,17 @@ class StoredTable:
         rows = increments.selectExpr(*self._types).union(self.read(before=version))
         self.replace(rows.groupBy(*self.keys).agg(*named(**{name: f"sum({name})" for name in self.values})), version)
 
+    def _merge_latest(self, version: int) -> None:
+        """Merge the last versions: as many as the highest power of ``compact_after`` that divides their number."""
+        count = 1
+        while (version + 1) % (count * self._compact_after) == 0:
+            count *= self._compact_after
+        first = version + 1 - count
+        folders = [name for name in self._folders(version + 1) if _versions_in(name).stop > first] if count > 1 else []
+        if len(folders) > 1:
+            first = min(first, _versions_in(folders[-1]).start)
+            self._write(self._live(self._load(folders)), version, f"since{first}", "FALSE")
+
     def _write(self, rows: DataFrame, version: int, kind: str, deleted: str) -> None:
         folder = f"{version}-{kind}"
         if self._folder.has(f"{folder}/{_COMMITTED}"):
@@ -102,14 +117,13 @@ class StoredTable:
         log.info("committed %s", self._folder / folder)
 
     def _folders(self, before: int | None = None) -> list[str]:
-        """The committed folders that make up the table, from the newest back to the last whole one."""
-        found = filter(None, map(_VERSION_FOLDER.fullmatch, self._folder.names()))
+        """The fewest committed folders that make up the table, from the newest back."""
+        spans = {name: _versions_in(name) for name in self._folder.names() if _VERSION_FOLDER.fullmatch(name)}
         folders = []
-        for version, kind in sorted(((int(match[1]), match[2]) for match in found), reverse=True):
-            if (before is None or version < before) and self._folder.has(f"{version}-{kind}/{_COMMITTED}"):
-                folders.append(f"{version}-{kind}")
-                if kind == "whole":
-                    break
+        for name in sorted(spans, key=lambda name: (spans[name].stop, len(spans[name]), name), reverse=True):
+            if (before is None or spans[name].stop <= before) and self._folder.has(f"{name}/{_COMMITTED}"):
+                folders.append(name)
+                before = spans[name].start
         return folders
 
     def _newest(self, rows: DataFrame) -> DataFrame:
@@ -126,6 +140,12 @@ class StoredTable:
         return reader.parquet(*(self._folder / folder for folder in folders))
 
 
+def _versions_in(folder: str) -> range:
+    """The versions whose rows a folder holds."""
+    last, kind, first = _VERSION_FOLDER.fullmatch(folder).groups()
+    return range(0 if kind == "whole" else int(first or last), int(last) + 1)
+
+
 def compare_rows(old: DataFrame, new: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """Every key of either table with its ``new`` columns and an ``outcome``.
 

@@ -3,14 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from scorevigil.sources.schemas import declared_schema
+from scorevigil.functions.sql import literal
+from scorevigil.sources.schemas import SCHEMAS, declared_schema
+
+# For each type, a value that no source holds. Booleans have none, and no streaming job reads one.
+_ABSENT = {
+    "bigint": "-9223372036854775783L",
+    "int": "-2147483629",
+    "decimal(18,2)": "-9999999999999999.97BD",
+    "string": "'column absent 7c1f0e5a-93d2-4b68-a4e1-5d20c6b8f317'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-31 23:59:59.999983'",
+}
 
 
 def read_arrivals(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that appear in a folder or below it, with the table's declared schema."""
-    reader = spark.readStream.schema(declared_schema(table)).option("recursiveFileLookup", True)
+    """A stream of the Parquet files that appear in a folder or below it, with the table's declared schema.
+
+    A file that lacks a column which the job uses fails its batch. Spark would read that column as nulls,
+    so every column gets a default that marks its absence.
+    """
+    schema, columns = StructType.fromDDL(declared_schema(table)), []
+    for field in schema:
+        absent = _ABSENT.get(SCHEMAS[table][field.name], "NULL")
+        field.metadata = {"EXISTS_DEFAULT": absent}
+        complaint = literal(f"a file of {table} has no column {field.name}")
+        columns.append(f"IF({field.name} = {absent}, raise_error({complaint}), {field.name}) AS {field.name}")
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips a file that was last changed a week before the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    return reader.option("maxFileAge", "36500d").parquet(folder).selectExpr(*columns)

@@ -29,13 +29,14 @@ def with_score(decisions: DataFrame, settings: Settings) -> DataFrame:
 
 
 def first_deliveries(rows: DataFrame) -> DataFrame:
-    """Pass each distinct row of a stream on once, however late a copy comes. Needs the output mode ``update``.
+    """Pass each ``id`` of a narrow stream on once, however late a copy comes. Needs the output mode ``update``.
 
     ``dropDuplicates`` would send all copies of a row to one task; an aggregate merges them before the
     shuffle. In a stream the current time is the batch's, so it tells whether an earlier batch saw the row.
     """
     stamped = rows.selectExpr("*", "current_timestamp() AS _batch")
-    seen = stamped.groupBy(*rows.columns).agg(*named(_is_new="min(_batch) = max(_batch)"))
+    values = {column: f"max({column})" for column in rows.columns if column != "id"}
+    seen = stamped.groupBy("id").agg(*named(**values, _is_new="min(_batch) = max(_batch)"))
     return seen.where("_is_new").drop("_is_new")
 
 
@@ -47,13 +48,13 @@ class DecisionIngest(StreamJob):
     @cached_property
     def accepted(self) -> StoredTable:
         """Decisions with an application, a time and a readable document, whether or not that holds a score."""
-        return self.table("accepted", self._COLUMNS, compact_after=None)
+        return self.table("accepted", self._COLUMNS, compact_after=16)
 
     @cached_property
     def quarantine(self) -> StoredTable:
         """The other decisions, with the first reason against them and their raw document."""
         schema = f"{self._COLUMNS}, reject_reason string, raw_document string"
-        return self.table("quarantine", schema, compact_after=None)
+        return self.table("quarantine", schema, compact_after=16)
 
     def prepare(self, decisions: DataFrame) -> DataFrame:
         reason = f"""
@@ -70,7 +71,8 @@ class DecisionIngest(StreamJob):
             f"{reason} AS reject_reason",
             f"IF({reason} IS NULL, NULL, document) AS raw_document",
         )
-        return first_deliveries(typed)
+        # Unlike an aggregate, this keeps nothing but the id in its state, and so no rejected document.
+        return typed.dropDuplicates(["decision_id"])
 
     def apply(self, batch: DataFrame, version: int) -> None:
         with cached(batch):
@@ -216,11 +218,18 @@ class RescoringBursts(StreamJob):
         )
         with cached(slots.drop("day", "slot")) as arrived:
             stored = self.runs.read(before=version, matching=arrived.select(APPLICATION))
-            self.runs.commit(self._merge(stored, arrived), version, delete_where="absorbed")
+            self.runs.commit(self._merge(self._nearby(stored, arrived), arrived), version, delete_where="absorbed")
 
     def result(self) -> DataFrame:
         return self.runs.read().where(f"decision_count >= {self.min_decisions}")
 
+    def _nearby(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The stored runs that come within a gap of a day with arrivals. No other run can change."""
+        gap = f"INTERVAL {self.gap_minutes} MINUTES"
+        reached = stored.selectExpr("*", f"explode(sequence(DATE(first_at - {gap}), DATE(last_at + {gap}))) AS day")
+        days = arrived.selectExpr(APPLICATION, "DATE(first_at) AS day")
+        return reached.join(days, days.columns, "left_semi").select(*stored.columns).distinct()
+
     def _merge(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
         """The runs that the arrivals start or change, and the stored runs that those have ``absorbed``."""
         pieces = stored.selectExpr("*", "TRUE AS stored").unionByName(arrived.selectExpr("*", "FALSE AS stored"))

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from statistics import mean
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -187,3 +188,31 @@ def test_a_loan_is_answered_by_a_decision_that_arrived_before_it(spark, tmp_path
             write_file(tmp_path / table / f"{number}.parquet", table, rows)
         job.catch_up(*(read_arrivals(spark, table, f"{tmp_path}/{table}") for table in job.reads))
     assert_result(job, [(2, 2, noon)])
+
+
+@pytest.mark.parametrize(
+    ("job_type", "column"),
+    [(DecisionIngest, "model_scores"), (LatestDecision, "model_scores"), (LatestDecision, APPLICATION)],
+)
+def test_a_file_without_a_needed_column_stops_the_batch_before_any_commit(spark, tmp_path, job_type, column):
+    def deliver(number, missing):
+        path = tmp_path / "in" / f"{number}.parquet"
+        write_file(path, "fraud_decisions", ROWS["fraud_decisions"][number:100:2])
+        pq.write_table(pq.read_table(path).drop_columns(missing), path)
+        job.catch_up(read_arrivals(spark, "fraud_decisions", str(tmp_path / "in")))
+
+    job = job_type(spark, str(tmp_path / "job"))
+    deliver(0, missing="loaded_at")
+    before = job.result().toArrow()
+    with pytest.raises(StreamingQueryException, match=f"has no column {column}"):
+        deliver(1, missing=column)
+    assert_same_rows(job.result(), before)
+
+
+def test_a_late_decision_joins_runs_on_both_sides_of_midnight(spark, tmp_path):
+    midnight, job = datetime(2019, 6, 3), RescoringBursts(spark, f"{tmp_path}/job")
+    for number, minutes in enumerate([[-3000, -3, 5], [1]]):
+        rows = [{"id": at, APPLICATION: 1, "created_at": midnight + timedelta(minutes=at)} for at in minutes]
+        write_file(tmp_path / "in" / f"{number}.parquet", "fraud_decisions", rows)
+        job.catch_up(read_arrivals(spark, "fraud_decisions", f"{tmp_path}/in"))
+    assert_result(job, [(1, midnight - timedelta(minutes=3), midnight + timedelta(minutes=5), 3)])
