@@ -6,8 +6,10 @@ targets, and that list all the ``rules`` they satisfy.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
-from itertools import combinations, product
+from itertools import accumulate, combinations, product
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,18 @@ from scorevigil.functions.scores import edges_below
 from scorevigil.functions.sql import literal, named
 
 
+def quantile_cuts(rows: DataFrame, value: str, shares: Sequence[float]) -> list[int]:
+    """The quantiles of a column as whole numbers of two significant digits; ``[0]`` if it has no values.
+
+    Values are rounded before they are counted, so the driver gets a few thousand counts at most.
+    """
+    unit = f"pow(10, floor(log10(greatest(abs({value}), 10))) - 1)"
+    counted = rows.dropna(subset=value).groupBy(*named(cut=f"BIGINT(ceil({value} / {unit}) * {unit})")).count()
+    cuts, counts = zip(*(sorted(counted.collect()) or [(0, 1)]))
+    through = list(accumulate(counts))
+    return sorted({cuts[bisect_left(through, share * through[-1])] for share in shares})
+
+
 def between_cuts(value: str, cuts: Sequence[int]) -> str:
     """One number for all values between two neighbouring cuts. They satisfy the same rules, and so can share a cell."""
     stand_ins = ", ".join(map(str, [*cuts, cuts[-1] + 1]))
@@ -46,14 +60,15 @@ def candidate_rules(categories: Sequence[str], cuts: Mapping[str, Sequence[int]]
     return f"array_compact(array({', '.join(rules)}))"
 
 
-def learn_rules(cells: DataFrame, max_rules: int, min_targets: int, min_z_score: float = 3.0) -> list[str]:
+def learn_rules(cells: DataFrame, max_rules: int, min_targets: int, false_alarm: float = 0.05) -> list[str]:
     """Choose rules one by one, each among the rows that no earlier rule covers (sequential covering).
 
     The best rule is the one whose share of targets exceeds the remaining rows' by the most standard
-    errors. Learning stops when none reaches ``min_z_score`` with at least ``min_targets`` targets.
+    errors. It needs ``min_targets`` targets, and must pass a likelihood-ratio test whose bar rises with the number
+    of candidates, so that the best of them passes by chance with a probability of about ``false_alarm`` at most.
     """
     chosen: list[str] = []
-    while len(chosen) < max_rules and (rule := _best_rule(cells, min_targets, min_z_score)):
+    while len(chosen) < max_rules and (rule := _best_rule(cells, min_targets, false_alarm)):
         chosen.append(rule)
         cells = cells.where(~F.array_contains("rules", rule))
     return chosen
@@ -66,18 +81,20 @@ def first_matches(cells: DataFrame, rules: Sequence[str]) -> DataFrame:
     return covered.withColumn("rule_number", F.array_position(in_order, F.col("rule")).cast("int"))
 
 
-def _best_rule(cells: DataFrame, min_targets: int, min_z_score: float) -> str | None:
+def _best_rule(cells: DataFrame, min_targets: int, false_alarm: float) -> str | None:
     share = cells.selectExpr("try_divide(sum(targets), sum(row_count))").first()[0]
     if share is None or not 0 < share < 1:
         return None
-    expected = f"sum(row_count) * {literal(share)}"
-    z_score = f"try_divide(sum(targets) - {expected}, sqrt({expected} * {literal(1 - share)}))"
-    best = (
+    candidates = (
         cells.selectExpr("explode(rules) AS rule", "row_count", "targets")
         .groupBy("rule")
-        .agg(*named(found="sum(targets)", z_score=z_score))
-        .where(f"found >= {min_targets} AND z_score >= {literal(min_z_score)}")
-        .orderBy(F.desc("z_score"), F.length("rule"), "rule")
+        .agg(*named(found="sum(targets)", size="sum(row_count)", expected=f"sum(row_count) * {literal(share)}"))
+    )
+    bar = NormalDist().inv_cdf(1 - false_alarm / max(candidates.count(), 1)) ** 2 / 2
+    log_ratio = "found * ln(found / expected) + coalesce((size - found) * ln((size - found) / (size - expected)), 0)"
+    best = (
+        candidates.where(f"found >= {min_targets} AND found > expected AND {log_ratio} >= {literal(bar)}")
+        .orderBy(F.expr("(found - expected) / sqrt(expected)").desc(), F.length("rule"), "rule")
         .first()
     )
     return best and best.rule

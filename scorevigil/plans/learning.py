@@ -13,7 +13,7 @@ from scorevigil.functions.times import midnight
 from scorevigil.operators.decisions import APPLICATION
 from scorevigil.operators.joins import look_up
 from scorevigil.operators.learning import cross_fit, train_classifier
-from scorevigil.operators.rules import between_cuts, candidate_rules, first_matches, learn_rules
+from scorevigil.operators.rules import between_cuts, candidate_rules, first_matches, learn_rules, quantile_cuts
 from scorevigil.plans.scoring import IDENTITY_COLUMNS, IDENTITY_TIER, LABEL, PARTNER, PREVIOUS_SCORE, scored_loans
 from scorevigil.sources.schemas import IDENTITY_FLAGS
 from scorevigil.sources.tables import Source, Tables, open_tables
@@ -21,8 +21,8 @@ from scorevigil.storage import snapshot
 
 CATEGORIES = ("state", "payment_method", "product_type", PARTNER)
 
-# The dollar amounts at which a rule may split loans.
-AMOUNT_CUTS = (1000, 2500, 5000, 10000, 20000)
+# The quantiles of the amounts at which a rule may split loans.
+AMOUNT_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 
 # Log odds are centred on those of a usual score, about 0.05, which also stands in for a missing one.
 _TYPICAL_LOG_ODDS = -3
@@ -104,12 +104,13 @@ def missed_fraud_rules(
 def _rule_cells(loans: DataFrame, max_conditions: int, seed: int) -> DataFrame:
     """The loans summed per combination of the values that rules can tell apart, held-out ones on their own."""
     categories = [PARTNER, "product_type", "payment_method", "identity_tier"]
-    alike = named(
-        amount=between_cuts("loan_amount", AMOUNT_CUTS), held_out=f"pmod(xxhash64({int(seed)}L, loan_id), 4) = 0"
-    )
+    held_out = named(held_out=f"pmod(xxhash64({int(seed)}L, loan_id), 4) = 0")
+    loans = snapshot(loans.select(*categories, "loan_amount", LABEL, *held_out))
+    cuts = quantile_cuts(loans.where("NOT held_out"), "loan_amount", AMOUNT_QUANTILES)
     sums = named(row_count="count(*)", targets=f"sum({LABEL})", missed_amount=f"sum({LABEL} * loan_amount)")
-    cells = loans.groupBy(*categories, *alike).agg(*sums).withColumnRenamed("amount", "loan_amount")
-    return cells.select("*", *named(rules=candidate_rules(categories, {"loan_amount": AMOUNT_CUTS}, max_conditions)))
+    alike = loans.groupBy(*categories, "held_out", *named(amount=between_cuts("loan_amount", cuts)))
+    cells = alike.agg(*sums).withColumnRenamed("amount", "loan_amount")
+    return cells.select("*", *named(rules=candidate_rules(categories, {"loan_amount": cuts}, max_conditions)))
 
 
 def _loan_features(*scores: str) -> dict[str, str]:

@@ -8,7 +8,7 @@ import pytest
 
 from scorevigil import version5
 from scorevigil.operators.learning import cross_fit, train_classifier
-from scorevigil.operators.rules import candidate_rules, learn_rules
+from scorevigil.operators.rules import candidate_rules, learn_rules, quantile_cuts
 from scorevigil.plans.learning import missed_fraud_rules
 from scorevigil.sources.tables import Tables
 from tests.brute_force import auc_roc
@@ -100,6 +100,16 @@ def test_rules_for_missed_fraud_count_what_they_say_and_hold_on_held_out_loans(s
     assert all(row.held_out_lift > 1 for row in rules)
 
 
+def test_rules_from_few_loans_beat_chance_on_held_out_loans(spark, data_dir):
+    rules = missed_fraud_rules(spark, data_dir / "sf0.01").collect()
+    assert rules and all(row.held_out_lift > 1 for row in rules)
+
+
+def test_cuts_are_rounded_quantiles(spark):
+    amounts = spark.range(1, 2001).selectExpr("IF(id > 1000, NULL, id * 12.34) AS amount")
+    assert quantile_cuts(amounts, "amount", [0.001, 0.1, 0.5, 0.9]) == [13, 1300, 6200, 12000]
+
+
 def test_a_rule_over_null_and_odd_values_is_found(spark, awkward):
     tables = Tables.in_folder(spark, awkward)
     applications = tables.read("customer_applications").withColumnRenamed("id", "customer_application_id")
