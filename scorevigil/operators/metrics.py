@@ -15,8 +15,10 @@ from pyspark.sql.types import IntegralType
 from scorevigil.config import PER_LOAN, STANDARD_METRICS, Roles
 from scorevigil.functions.scores import verdict
 from scorevigil.functions.sql import literal, named, quoted
+from scorevigil.operators.joins import join_groups
 from scorevigil.operators.running import running_by_score
 from scorevigil.sources.tables import require_columns
+from scorevigil.storage import snapshot
 
 # What one row adds to each total of its group.
 TOTALS = {
@@ -128,15 +130,26 @@ def score_curve(rows: DataFrame, keys: Sequence[str] = (), roles: Roles = PER_LO
     return curve.withColumnRenamed("_score", "score")
 
 
-def evaluate_with(rows: DataFrame, keys: Sequence[str], evaluator: Evaluator, roles: Roles = PER_LOAN) -> DataFrame:
+def evaluate_with(
+    rows: DataFrame, keys: Sequence[str], evaluator: Evaluator, roles: Roles = PER_LOAN, running_counts: bool = True
+) -> DataFrame:
     """One row per group with the numbers that a caller's evaluator defines.
 
-    The evaluator receives the ``score_curve`` and returns aggregate columns over it, by name. The
-    running counts make order statistics such as medians plain aggregates, so a group of any size
-    stays spread over the cluster.
+    The evaluator receives the scored rows and returns aggregate columns over them, by name, so a group of
+    any size stays spread over the cluster. Beside its own columns, a row has its ``score``, its ``weight`` (the
+    number of copies that it stands for), and that weight by class in ``fraud_rows`` and ``clean_rows``.
+
+    With ``running_counts`` it also has the ``_through`` and ``_total`` columns of the ``score_curve``, which make
+    order statistics such as medians plain aggregates. An evaluator that needs none of them saves a join without.
     """
-    curve = score_curve(rows, keys, roles)
-    return curve.groupBy(*map(quoted, keys)).agg(*(column.alias(name) for name, column in evaluator(curve).items()))
+    scored = in_roles(rows, roles)
+    if running_counts:
+        scored = snapshot(scored)
+        curve = running_by_score(scored, keys, "_score", CLASS_COUNTS, descending=True)
+        scored = join_groups(scored, curve.drop(*CLASS_COUNTS), [*keys, "_score"])
+    own = {"score": "_score", "weight": "_weight", **CLASS_COUNTS}
+    scored = scored.withColumns({name: F.expr(value) for name, value in own.items()})
+    return scored.groupBy(*map(quoted, keys)).agg(*(column.alias(name) for name, column in evaluator(scored).items()))
 
 
 def _sum_by(rows: DataFrame, keys: Sequence[str], values: Mapping[str, str]) -> DataFrame:

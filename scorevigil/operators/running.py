@@ -6,9 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from scorevigil.functions.scores import odds_band
 from scorevigil.functions.sql import named, quoted
-from scorevigil.session import shuffle_width
 from scorevigil.storage import snapshot
 
 
@@ -86,9 +84,21 @@ def running_by_score(
     descending: bool = False,
     only: str | None = None,
 ) -> DataFrame:
-    """``running_totals`` along a score, with bands that get narrower as the session's shuffles get wider."""
-    band = odds_band(quoted(score), min(max(shuffle_width(rows.sparkSession) // 2, 8), 4096))
-    return running_totals(rows, keys, [score], band, counts, sums, descending, only)
+    """``running_totals`` along a score, in the ``score_bands`` of the rows themselves."""
+    banded = score_bands(rows, keys, score, {**counts, **(sums or {})})
+    counts, sums = ({name: name for name in measures or ()} for measures in (counts, sums))
+    return running_totals(banded, keys, [score], "_slice", counts, sums, descending, only)
+
+
+def score_bands(rows: DataFrame, keys: Sequence[str], score: str, measures: Mapping[str, str]) -> DataFrame:
+    """Sum the measures per group and score, and cut these rows into stretches of about equal size, in ``_slice``.
+
+    The cuts follow a sample of the distinct scores, so they stay even however closely the scores crowd.
+    The sample is read from the shuffled sums, and does not repeat the work behind the rows.
+    """
+    order = [*map(quoted, keys), quoted(score)]
+    cells = rows.groupBy(*order).agg(*named(**{name: f"sum({value})" for name, value in measures.items()}))
+    return cells.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _slice")
 
 
 def in_slices(rows: DataFrame, *order: str) -> DataFrame:

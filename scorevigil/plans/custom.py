@@ -44,22 +44,26 @@ def caller_query_scoring(
 
 
 def custom_weekly_metrics(
-    spark: SparkSession, source: Source, evaluator: Evaluator, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: Source,
+    evaluator: Evaluator,
+    settings: Settings = DEFAULTS,
+    running_counts: bool = True,
 ) -> DataFrame:
     """Each week's numbers from the caller's own evaluator; see ``operators.metrics.evaluate_with``."""
     loans = scored_loans(spark, source, settings, LABEL, COPIES)
-    return evaluate_with(loans, ["created_week"], evaluator, WITH_COPIES)
+    return evaluate_with(loans, ["created_week"], evaluator, WITH_COPIES, running_counts)
 
 
-def class_separation(curve: DataFrame) -> dict[str, Column]:
+def class_separation(loans: DataFrame) -> dict[str, Column]:
     """An evaluator: the Kolmogorov-Smirnov distance between the scores of the classes, and their medians."""
 
     def share(rows: str) -> Column:
-        return F.try_divide(curve[f"{rows}_through"], curve[f"{rows}_total"])
+        return F.try_divide(loans[f"{rows}_through"], loans[f"{rows}_total"])
 
     def median(rows: str) -> Column:
-        surplus = 2 * curve[f"{rows}_through"] - curve[f"{rows}_total"]
-        return F.max(F.when(surplus >= 0, curve["score"])) / 2 + F.max(F.when(surplus > 0, curve["score"])) / 2
+        surplus = 2 * loans[f"{rows}_through"] - loans[f"{rows}_total"]
+        return F.max(F.when(surplus >= 0, loans["score"])) / 2 + F.max(F.when(surplus > 0, loans["score"])) / 2
 
     return {
         "separation": F.max(F.abs(share("fraud_rows") - share("clean_rows"))),

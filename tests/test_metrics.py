@@ -189,6 +189,21 @@ def test_a_callers_evaluator_sees_the_exact_distribution(loans):
     assert records(evaluate_with(loans, [], lowest_fraud, ROLES)) == [{"alarms_to_catch_all": 5}]
 
 
+@pytest.mark.parametrize("running_counts", [True, False])
+def test_a_callers_evaluator_sees_the_rows_and_their_copies(spark, running_counts):
+    def paid_out(rows):
+        return {
+            "issued_share": F.sum(rows.issued * rows.weight) / F.sum(rows.weight),
+            "largest_missed": F.max(F.when((rows.y == 1) & (rows.prediction == 0), rows.a)),
+        }
+
+    rows = [("w", 1, 0.05, 700, 1, 3), ("w", 1, 0.05, 200, 0, 1), ("w", 1, 0.9, 900, 0, 1), (None, 0, 0.01, 50, 1, 2)]
+    frame = spark.createDataFrame(rows, "week string, y int, s double, a int, issued int, copies int")
+    scored, roles = with_verdict(frame, "s", 0.05), replace(ROLES, weight="copies")
+    found = evaluate_with(scored, ["week"], paid_out, roles, running_counts)
+    assert set(map(tuple, found.collect())) == {("w", 3 / 5, 700), (None, 1, None)}
+
+
 @pytest.mark.parametrize("band", ["0", "position", "position DIV 7", "slice"])
 def test_running_totals_do_not_depend_on_the_bands(spark, band):
     rows = spark.range(300).selectExpr("nullif(id % 3, 0) AS key", "id * id % 50 AS position", "id AS amount")
