@@ -158,9 +158,13 @@ def build_parser() -> ArgumentParser:
         command.add_argument("--every", help='poll at an interval such as "1 minute"; without it, stop when caught up')
         command.add_argument("--files-per-batch", type=int)
 
-    command = _add_command(commands, "import-loans", imports.import_loans, _run_report)
-    command.add_argument("--connection", required=True, type=Path, help='JSON file: {"url": ..., "properties": {...}}')
-    command.add_argument("--output", required=True, help="write Parquet to OUTPUT/import_loans")
+    for name, job, run, output in (
+        ("import-loans", imports.import_loans, _run_report, "write Parquet to OUTPUT/import_loans"),
+        ("monitor-database", monitoring.monitor_database, _run_job, "where to write"),
+    ):
+        command = _add_command(commands, name, job, run)
+        command.add_argument("--connection", required=True, type=Path, help='JSON: {"url": ..., "properties": {...}}')
+        command.add_argument("--output", required=True, help=output)
     return parser
 
 

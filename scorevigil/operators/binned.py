@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 
@@ -11,7 +12,7 @@ from scorevigil.functions.scores import odds_band
 from scorevigil.functions.sql import literal, named, quoted
 from scorevigil.operators.joins import join_groups
 from scorevigil.operators.metrics import CLASS_COUNTS, evaluate, in_roles
-from scorevigil.storage import hold
+from scorevigil.storage import snapshot
 
 _BANDS_PER_LOG_ODDS = 64
 _METRICS = ["row_count", "fraud_rows", "auc_roc", "auc_pr"]
@@ -28,10 +29,13 @@ def binned_aucs(
 
     Only counts per score band are shuffled, and their number does not grow with the rows. The counts
     also limit how wrong the estimates can be, whatever the order inside the bands. A group for which
-    that limit exceeds a tolerance is evaluated exactly. There must be at least one key.
+    that limit exceeds a tolerance is evaluated exactly. The few columns that this needs are stored first,
+    so the work behind the rows is done once either way. There must be at least one key.
     """
     group = [quoted(key) for key in keys]
-    estimates = hold(_bands(rows, group, roles).groupBy(*group).agg(*_estimates_and_errors()))
+    needed = dict.fromkeys(filter(None, [*keys, roles.label, roles.prediction, roles.score, roles.weight]))
+    rows, roles = snapshot(rows.select(*map(quoted, needed))), replace(roles, amount=None)
+    estimates = snapshot(_bands(rows, group, roles).groupBy(*group).agg(*_estimates_and_errors()))
     is_rough = f"(roc_error > {literal(roc_tolerance)} OR pr_error > {literal(pr_tolerance)}) IS TRUE"
     close_enough, too_rough = estimates.where(f"NOT {is_rough}").select(*group, *_METRICS), estimates.where(is_rough)
     if too_rough.isEmpty():

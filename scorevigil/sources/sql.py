@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame
 from scorevigil.sources.schemas import SCHEMAS
 from scorevigil.sources.tables import Tables
 
+# A quoted name is matched first, and kept, because it may hold the characters that begin the others.
+_COMMENTS_AND_STRINGS = re.compile(r"""(`[^`]*`)|--[^\n]*|/\*.*?\*/|\br(['"]).*?\2|(['"])(?:\\.|[^\\])*?\3""", re.S)
+
 
 def query_tables(
     tables: Tables, sql: str, parameters: Mapping[str, object], views: Mapping[str, Callable[[], DataFrame]]
 ) -> DataFrame:
     """Run a Spark SQL query that names source tables or ``views``, with ``:name`` markers bound to ``parameters``.
 
-    Only what the text mentions is opened. The names exist for this statement alone, so no view of the
-    session is replaced.
+    Only what the text mentions outside comments and strings is opened. The names exist for this statement
+    alone, so no view of the session is replaced.
     """
-    words = set(re.findall(r"\w+", sql.lower()))
+    words = set(re.findall(r"\w+", _COMMENTS_AND_STRINGS.sub(r" \1 ", sql.lower())))
     frames = tables.read_all({table: [] for table in SCHEMAS if table in words})
     frames.update({name: build() for name, build in views.items() if name in words})
     if not frames:

@@ -13,7 +13,6 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_ROWS_HELD = 10_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,12 +46,15 @@ def snapshot(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def hold(summary: DataFrame, max_rows: int = MAX_ROWS_HELD) -> DataFrame:
-    """``snapshot`` for an aggregate that is usually tiny: up to ``max_rows`` narrow rows are kept in memory instead."""
-    first_rows = summary.limit(max_rows + 1).toArrow()
-    if first_rows.num_rows > max_rows:
-        return snapshot(summary)
-    return summary.sparkSession.createDataFrame(first_rows, summary.schema).coalesce(1)
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write rows to a new Parquet table in the shared folder, and read them back.
+
+    Unlike a snapshot, a table tells the planner its true size, so Spark broadcasts it where its own
+    threshold allows and spares the other side of a join the shuffle. The table outlives the session.
+    """
+    path = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import date
 from types import SimpleNamespace
 
@@ -9,9 +10,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from scorevigil.sinks.stored_table import StoredTable
-from scorevigil.sinks.workbook import REPORT_FORMATS, UnfinishedRunError, Workbook, save_as_tables
-from scorevigil.storage import hold, new_folder, shared_folder
-from tests.compare import assert_same_rows, physical_plan
+from scorevigil.sinks.workbook import REPORT_FORMATS, LeftoverReportError, UnfinishedRunError, Workbook, save_as_tables
+from scorevigil.storage import new_folder, shared_folder
+from tests.compare import assert_same_rows
 
 SCHEMA = "id bigint, name string"
 
@@ -55,6 +56,20 @@ def test_a_half_published_workbook_is_not_read(spark, report, tmp_path):
         workbook.cells()
 
 
+@pytest.mark.parametrize("stopped", [False, True])
+def test_a_run_that_would_leave_a_stale_report_is_refused_before_it_writes(spark, report, tmp_path, stopped):
+    def stop():
+        if stopped:
+            raise InterruptedError
+
+    with suppress(InterruptedError):
+        Workbook(spark, str(tmp_path)).publish([("Charts Data", report), ("Tables Data", report)], after_each=stop)
+    files = sorted(tmp_path.rglob("*"))
+    with pytest.raises(LeftoverReportError, match="Charts Data"):
+        Workbook(spark, str(tmp_path)).publish([("Raw Data", report), ("Tables Data", report)])
+    assert sorted(tmp_path.rglob("*")) == files
+
+
 def test_reports_as_catalog_tables(spark, report):
     for _ in range(2):
         save_as_tables({"Charts Data": report}, "default")
@@ -101,11 +116,14 @@ def test_compaction_keeps_the_rows_and_shortens_reads(table, rows):
     assert content(table.read(before=2)) == [(0, "0"), (1, "1")]
 
 
-def test_a_summary_is_held_in_memory_only_up_to_its_limit(spark):
-    summary = spark.range(10)
-    small, large = hold(summary, max_rows=10), hold(summary, max_rows=9)
-    assert content(small) == content(large) == content(summary)
-    assert "LocalTableScan" in physical_plan(small) and "LocalTableScan" not in physical_plan(large)
+def test_a_table_without_keys_stays_in_few_folders_however_many_batches_it_takes(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint", compact_after=3)
+    for version in [*range(18), *range(17, 29)]:
+        table.commit(spark.range(version, version + 1, numPartitions=1), version)
+        assert len({path.split("/")[-2] for path in table.read().inputFiles()}) <= 6
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"26-since0", "27-changes", "28-changes"}
+    for before in (29, 27, 14):
+        assert content(table.read(before=before)) == content(spark.range(before))
 
 
 def test_scratch_folders_lie_in_the_sessions_shared_folder(spark):
