@@ -108,18 +108,27 @@ def _merge_ranges(steps: DataFrame, part: str) -> DataFrame:
 
 
 def _pool_batches(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pool steps that come in ascending order until their rates rise strictly, comparing whole numbers."""
-    steps: list[tuple[float, float, int, int]] = []
+    """Pool steps that come in ascending order, holding only one batch and the steps before it."""
+    pooled = []
     for batch in batches:
-        for low, high, count, frauds in zip(*(batch[column].tolist() for column in _STEP_COLUMNS)):
-            while steps and steps[-1][3] * count >= frauds * steps[-1][2]:
-                low, _, earlier_count, earlier_frauds = steps.pop()
-                count, frauds = count + earlier_count, frauds + earlier_frauds
-            steps.append((low, high, count, frauds))
-    if steps:
-        yield pd.DataFrame(steps, columns=_STEP_COLUMNS)
+        pooled = [_pool(pd.concat([*pooled, batch[_STEP_COLUMNS]]))]
+    yield from pooled
+
+
+def _pool(steps: pd.DataFrame) -> pd.DataFrame:
+    """Merge all runs of steps whose rates do not rise at once, until they all rise. Rates compare as whole numbers."""
+    low, high, counts, frauds = (steps[column].to_numpy() for column in _STEP_COLUMNS)
+    while True:
+        # The products may wrap around. Their difference is still exact wherever floats are too rough to give its sign.
+        rough = frauds[1:].astype(float) * counts[:-1] - frauds[:-1].astype(float) * counts[1:]
+        exact = frauds[1:] * counts[:-1] - frauds[:-1] * counts[1:]
+        starts = np.flatnonzero(np.append(True, np.where(np.abs(rough) < 2.0**62, exact > 0, rough > 0)))
+        if len(starts) == len(low):
+            return pd.DataFrame(dict(zip(_STEP_COLUMNS, (low, high, counts, frauds))))
+        low, high = low[starts], np.maximum.reduceat(high, starts)
+        counts, frauds = np.add.reduceat(counts, starts), np.add.reduceat(frauds, starts)
 
 
 def _pool_ranges(steps: pd.DataFrame) -> pd.DataFrame:
-    pooled = next(_pool_batches([steps.sort_values("min_score")]))
+    pooled = _pool(steps.sort_values("min_score"))
     return pooled.assign(step_number=pooled.index + 1, part=steps["part"].iloc[0])

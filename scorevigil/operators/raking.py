@@ -2,61 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 
-from scorevigil.functions.sql import named
+from scorevigil.functions.sql import named, quoted
 from scorevigil.operators.joins import join_groups
-from scorevigil.storage import snapshot
+from scorevigil.storage import store
 
-MAX_CELLS_IN_MEMORY = 200_000
 
-
-def rake(
-    cells: DataFrame, attributes: Sequence[str], sweeps: int = 20, max_cells_in_memory: int = MAX_CELLS_IN_MEMORY
-) -> DataFrame:
+def rake(cells: DataFrame, attributes: Sequence[str], sweeps: int = 20) -> DataFrame:
     """The ``weight`` for each row of a cell, for every cell that has rows to be weighted.
 
     Each sweep takes the attributes in turn and scales the weights so that every value's total weight
     equals its target count. A value that the target lacks gets weight 0.
 
+    A weight is the product of one factor per attribute. So the cells are stored once, and a step
+    writes only one attribute's factors, one row per value.
+
     Args:
         cells: one row per combination of ``attributes``, with the number of rows to be weighted
-            (``sample_rows``) and of rows in the population to imitate (``target_rows``). It is read
-            several times, so pass a snapshot.
-        max_cells_in_memory: up to this many cells are raked in memory, which saves a shuffle per
-            step. More are raked on the cluster, with the same result.
+            (``sample_rows``) and of rows in the population to imitate (``target_rows``).
     """
-    counts = cells.select(*attributes, "sample_rows", "target_rows")
-    first_cells = counts.limit(max_cells_in_memory + 1).toArrow()
-    if first_cells.num_rows > max_cells_in_memory:
-        weighted = _rake_on_cluster(counts, attributes, sweeps)
-    else:
-        weights = _rake_in_memory(first_cells.to_pandas(), attributes, sweeps)
-        weighted = cells.sparkSession.createDataFrame(first_cells.append_column("weight", [weights.to_numpy()]))
-    return weighted.where("sample_rows > 0").select(*attributes, "weight")
-
-
-def _rake_in_memory(cells: pd.DataFrame, attributes: Sequence[str], sweeps: int) -> pd.Series:
-    values = [pd.factorize(cells[attribute])[0] for attribute in attributes]
-    targets = [cells["target_rows"].groupby(value).transform("sum") for value in values]
-    weights = pd.Series(1.0, index=cells.index)
-    for _ in range(sweeps):
-        for value, target in zip(values, targets):
-            total = (weights * cells["sample_rows"]).groupby(value).transform("sum")
-            weights = (weights * target / total).where(total > 0, 0.0)
-    return weights
-
-
-def _rake_on_cluster(cells: DataFrame, attributes: Sequence[str], sweeps: int) -> DataFrame:
+    cells = store(cells.select(*map(quoted, attributes), "sample_rows", "target_rows"), "raking-cells")
+    factor = named(_factor="coalesce(try_divide(sum(target_rows), sum(weight * sample_rows)), 0)")
+    factors: dict[str, DataFrame] = {}
+    for attribute in list(attributes) * sweeps:
+        factors.pop(attribute, None)
+        factors[attribute] = store(_weighted(cells, factors).groupBy(quoted(attribute)).agg(*factor), "raking-factors")
+    return _weighted(cells, factors).where("sample_rows > 0").select(*map(quoted, attributes), "weight")
+
+
+def _weighted(cells: DataFrame, factors: Mapping[str, DataFrame]) -> DataFrame:
     weighted = cells.selectExpr("*", "1D AS weight")
-    for _ in range(sweeps):
-        for attribute in attributes:
-            sums = named(target="sum(target_rows)", total="sum(weight * sample_rows)")
-            scaled = join_groups(weighted, weighted.groupBy(attribute).agg(*sums), [attribute]).selectExpr(
-                "* EXCEPT (weight, target, total)", "IF(total > 0, weight * target / total, 0) AS weight"
-            )
-            weighted = snapshot(scaled)
+    for attribute, table in factors.items():
+        joined = join_groups(weighted, table, [attribute])
+        weighted = joined.selectExpr("* EXCEPT (weight, _factor)", "weight * _factor AS weight")
     return weighted

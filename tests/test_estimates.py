@@ -124,12 +124,21 @@ def test_unlabelled_fraud_rate_maximises_the_likelihood(spark, awkward, loans):
         assert observed_rate == sum(loan["suspected_fraud"] for loan in weeks[week]) / loan_count
 
 
-def test_raking_on_the_cluster_equals_raking_in_memory(spark):
-    counts = [("a", "x", 5, 1), ("a", None, 2, 4), (None, "x", 1, 0), (None, None, 0, 3), ("new", "x", 2, 0)]
+def test_raking_equals_twenty_rounds_on_single_rows(spark):
+    chance = random.Random(3)
+    values = [["a\0x", "a\0y", "a", None], ["x", "X", None]]
+    sample = [tuple(map(chance.choice, values)) for _ in range(25)] + [("only now", "x")]
+    target = [tuple(map(chance.choice, values)) for _ in range(60)] + [("a", "only then")]
+    weights = [1.0] * len(sample)
+    for side in [0, 1] * 20:
+        wanted, totals = Counter(row[side] for row in target), Counter()
+        for row, weight in zip(sample, weights):
+            totals[row[side]] += weight
+        weights = [weight and weight * wanted[row[side]] / totals[row[side]] for row, weight in zip(sample, weights)]
+    counts = [(*cell, sample.count(cell), target.count(cell)) for cell in {*sample, *target}]
     cells = spark.createDataFrame(counts, "kind string, way string, sample_rows bigint, target_rows bigint")
-    in_memory = rake(cells, ["kind", "way"], sweeps=2)
-    assert_same_rows(rake(cells, ["kind", "way"], sweeps=2, max_cells_in_memory=4), in_memory)
-    assert [row.kind for row in in_memory.collect() if row.weight == 0] == ["new"]
+    found = {(kind, way): weight for kind, way, weight in rake(cells, ["kind", "way"]).collect()}
+    assert found == pytest.approx(dict(zip(sample, weights)), rel=1e-12) and found["only now", "x"] == 0
 
 
 @pytest.mark.parametrize("tables", ["awkward", "sample"])
