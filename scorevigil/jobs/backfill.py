@@ -19,6 +19,7 @@ from scorevigil.plans.scoring import COPIES, LABEL_TIME, scored_loans
 from scorevigil.sources.tables import Source
 from scorevigil.storage import Folder, new_folder, snapshot
 
+_REACH = timedelta(60)
 _HISTORY_SCHEMA = ", ".join(
     ["period_name string", "row_count bigint", *(f"{metric} double" for metric in STANDARD_METRICS), "run_date date"]
 )
@@ -47,7 +48,7 @@ def backfill_period_reports(
     days = (first_run + timedelta(offset) for offset in range((last_run - first_run).days + 1))
     pending = [day for day in days if day.weekday() == calendar.MONDAY and f"run_date={day}" not in finished]
 
-    loans = scored_loans(spark, source, settings, LABEL_TIME, COPIES)
+    loans = scored_loans(spark, source, settings, LABEL_TIME, COPIES, since=min(pending, default=last_run) - _REACH)
     if len(pending) > runs_per_commit:
         loans = snapshot(loans.select("created_week", *replace(WITH_COPIES, label=LABEL_TIME).columns))
     for start in range(0, len(pending), runs_per_commit):
@@ -63,7 +64,7 @@ def backfill_period_reports(
 
 def periods_as_known(loans: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """Metrics of the ``current`` and ``prev30`` periods of each Monday, with only the labels recorded before it."""
-    reach = DateRange(min(run_dates) - timedelta(60), max(run_dates))
+    reach = DateRange(min(run_dates) - _REACH, max(run_dates))
     runs = (
         loans.where(reach.holds("created_date"))
         .selectExpr("*", "explode(sequence(7, datediff(created_date, created_week) + 60, 7)) AS days_on")

@@ -7,7 +7,7 @@ loan's wall clock, is not before the loan.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -21,9 +21,9 @@ APPLICATION = "customer_application_id"
 DECISION_COLUMNS = ("id", APPLICATION, "created_at", "model_scores")
 
 
-def since_model_start(decisions: DataFrame, settings: Settings) -> DataFrame:
-    """Leave out, at the scan, decisions that can qualify for no monitored loan in any time zone."""
-    earliest = midnight(settings.model_start - timedelta(days=1))
+def since_model_start(decisions: DataFrame, settings: Settings, since: date | None = None) -> DataFrame:
+    """Leave out, at the scan, decisions that can qualify in no time zone for a monitored loan from ``since`` on."""
+    earliest = midnight(max(settings.model_start, since or date.min) - timedelta(days=1))
     return decisions.where(f"{APPLICATION} IS NOT NULL AND created_at > {earliest}")
 
 

@@ -23,9 +23,12 @@ from scorevigil.sources.tables import Source, open_tables
 
 
 def decision_scores(spark: SparkSession, source: Source) -> DataFrame:
-    """The score documents as a table: one row per distinct decision and model, whatever model keys occur."""
-    decisions = open_tables(spark, source).read("fraud_decisions", *DECISION_COLUMNS).distinct()
-    return flatten_scores(decisions).selectExpr("id AS decision_id", "model_key", APPLICATION, "created_at", "score")
+    """The score documents as a table: one row per distinct decision and model, whatever model keys occur.
+
+    Documents are read first, so repeated deliveries are removed on narrow rows and no document is shuffled.
+    """
+    scores = flatten_scores(open_tables(spark, source).read("fraud_decisions", *DECISION_COLUMNS))
+    return scores.selectExpr("id AS decision_id", "model_key", APPLICATION, "created_at", "score").distinct()
 
 
 def scored_decisions(

@@ -137,7 +137,7 @@ def date_range_report(
 
     The range limits the loans only: their decisions and labels count whenever they were made.
     """
-    loans = scored_loans(spark, source, settings, LABEL, COPIES, variant=variant)
+    loans = scored_loans(spark, source, settings, LABEL, COPIES, variant=variant, since=start)
     # A loan has one row per distinct set of identity flags, of which the first stands for the loan.
     in_range = loans.where(DateRange(start, end).holds(variant.time_column)).selectExpr(
         "*", f"row_number() OVER (PARTITION BY loan_id ORDER BY {COPIES}) AS occurrence"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,7 +112,12 @@ def newest_identity_checks(identity_risk: DataFrame) -> DataFrame:
 
 
 def scored_loans(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *extras: str, variant: Variant = STANDARD
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    *extras: str,
+    variant: Variant = STANDARD,
+    since: date | None = None,
 ) -> DataFrame:
     """One row per monitored loan that has a known application and customer and a usable score.
 
@@ -126,6 +132,9 @@ def scored_loans(
       per distinct set of newest identity flags, weighted by the number of such checks.
     * ``PARTNER``: who brought the application.
     * ``PREVIOUS_SCORE``: the previous model's score in the same decision.
+
+    ``since`` leaves out the loans before that day, and with them, at the scan, the decisions that are too old for
+    any later loan.
     """
     with_identity = variant.identity_risk and COPIES in extras
     frames = open_tables(spark, source).read_all(
@@ -138,7 +147,10 @@ def scored_loans(
         {"identity_risk": IDENTITY_COLUMNS} if with_identity else {},
         *(EXTRA_NEEDS[extra] for extra in extras),
     )
-    governing = governing_decisions(since_model_start(frames["fraud_decisions"], settings), settings.loan_zone)
+    loans = monitored_loans(frames["loans"], settings, variant)
+    if since:
+        loans = loans.where(f"{variant.time_column} >= {midnight(since)}")
+    governing = governing_decisions(since_model_start(frames["fraud_decisions"], settings, since), settings.loan_zone)
     scores = read_model_scores(governing, settings, previous_model=PREVIOUS_SCORE in extras)
     applications = with_verdict(scores, "score_5", settings.threshold).join(
         frames["customer_applications"].withColumnRenamed("id", APPLICATION), APPLICATION
@@ -146,7 +158,6 @@ def scored_loans(
     if with_identity:
         applications = applications.join(newest_identity_checks(frames["identity_risk"]), APPLICATION, "left")
 
-    loans = monitored_loans(frames["loans"], settings, variant)
     loans = look_up(loans, applications, APPLICATION, where=governs(variant.time_column))
     loans = look_up(loans, customer_facts(frames, *extras), "customer_id")
     if with_identity:

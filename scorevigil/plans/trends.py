@@ -18,7 +18,7 @@ from scorevigil.sources.tables import Source, open_tables
 
 QUALITY_METRICS = ("precision", "recall", "f1score", "auc_pr", "auc_roc")
 
-# Equal metrics can differ by this much when their sums were added up in another order.
+# Equal areas can differ by this much when they were added up in another order. Ratios of counts compare exactly.
 _SUMMATION_NOISE = 1e-13
 
 
@@ -30,7 +30,8 @@ def period_report_lagged(
     day = min(settings.as_of.day, calendar.monthrange(year, month + 1)[1])
     earlier = replace(settings, run_date=date(year, month + 1, day))
     periods = {"current_values": LAST_30_DAYS.dates(earlier), "prev30_values": PREVIOUS_30_DAYS.dates(earlier)}
-    figures = by_period(scored_loans(spark, source, settings, LABEL, COPIES), periods, roles=WITH_COPIES)
+    loans = scored_loans(spark, source, settings, LABEL, COPIES, since=periods["prev30_values"].start)
+    figures = by_period(loans, periods, roles=WITH_COPIES)
     return metric_rows(figures, periods, STANDARD_METRICS).selectExpr(
         "*", "current_values - prev30_values AS difference"
     )
@@ -76,10 +77,11 @@ def degradation_alerts(
     """
     loans = scored_loans(spark, source, settings, LABEL, COPIES)
     figures = by_period(loans, {BASELINE: LAUNCH.dates(settings)}, metrics, WITH_COPIES, weeks=True)
+    noise = f"IF(metric IN ({', '.join(map(literal, sorted(RANKING_METRICS)))}), {literal(_SUMMATION_NOISE)}, 0)"
     low_weeks = (
         figures.unpivot("week", list(metrics), "metric", "value")
         .selectExpr("*", "max(IF(week IS NULL, value, NULL)) OVER (PARTITION BY metric) AS baseline_value")
-        .where(f"value < baseline_value - {literal(_SUMMATION_NOISE)}")
+        .where(f"value < baseline_value - {noise}")
     )
     streaks = (
         low_weeks.selectExpr("*", "week - 7 * row_number() OVER (PARTITION BY metric ORDER BY week) AS streak")

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
+import numpy as np
 import pytest
 
-from scorevigil.operators.running import in_slices
+from scorevigil import Roles, version5
+from scorevigil.jobs import backfill
+from scorevigil.operators.binned import binned_aucs
+from scorevigil.operators.metrics import evaluate
+from scorevigil.operators.running import in_slices, score_bands
 from scorevigil.plans import casework, decisions, estimates, reports, thresholds
 from scorevigil.plans.scoring import LABEL, scored_loans
 from scorevigil.sources.tables import Tables
@@ -104,6 +110,45 @@ def test_slices_spread_a_single_key(large):
     assert in_slices(rows, "key", "position").groupBy("slice").count().agg({"count": "max"}).first()[0] < ROWS / 6
 
 
+def test_a_million_scores_within_a_millionth_spread_evenly_and_rank_exactly(large):
+    count = 1_000_000
+    crowded = large.range(count).selectExpr(
+        "0.02D + id / 1E12 AS score_5", "INT(id * 7919 % 1000 < id / 5000) AS suspected_fraud", "0 AS prediction"
+    )
+    bands = score_bands(crowded, [], "score_5", {"loans": "1"}).groupBy("_slice").count()
+    assert bands.agg({"count": "max"}).first()[0] < 2 * count / 16
+    ids = np.arange(count)[::-1]
+    is_fraud = ids * 7919 % 1000 < ids / 5000
+    caught, alarms = np.cumsum(is_fraud)[is_fraud], np.cumsum(~is_fraud)[is_fraud]
+    expected = 1 - alarms.mean() / np.sum(~is_fraud), np.mean(caught / (caught + alarms))
+    found = evaluate(crowded, [], ["auc_roc", "auc_pr"], Roles(amount=None)).first()
+    assert tuple(found) == pytest.approx(expected, rel=1e-12)
+
+
+def earliest_decision_read(rows) -> str:
+    return re.search(r"fraud_decisions\.parquet.*GreaterThan\(created_at,([\d-]+)", physical_plan(rows))[1]
+
+
+def test_reports_on_recent_loans_skip_old_decisions_at_the_scan(large, awkward, tmp_path, monkeypatch):
+    assert earliest_decision_read(version5.date_range_report(large, awkward)) == "2019-09-14"
+    assert earliest_decision_read(version5.period_report_lagged(large, awkward)) == "2019-09-15"
+    scanned, evaluate_runs = [], backfill.periods_as_known
+    monkeypatch.setattr(backfill, "periods_as_known", lambda *given: scanned.append(given[0]) or evaluate_runs(*given))
+    backfill.backfill_period_reports(large, awkward, str(tmp_path), SETTINGS, first_run=date(2020, 1, 13))
+    assert list(map(earliest_decision_read, scanned)) == ["2019-11-13"]
+
+
+def test_flattening_shuffles_no_document(large, awkward):
+    above_the_shuffle, shuffle = physical_plan(decisions.decision_scores(large, awkward)).split("Exchange")
+    assert "model_scores" not in above_the_shuffle + "".join(shuffle.splitlines()[:2])
+
+
+def test_estimates_that_fall_back_do_not_read_their_source_again(large):
+    rows = large.range(100).selectExpr("0 AS key", "0.3D + id / 1E9 AS s", "INT(id >= 90) AS y", "0 AS prediction")
+    estimates = binned_aucs(rows, ["key"], Roles(label="y", score="s", amount=None))
+    assert estimates.first().auc_roc == 1 and "Range" not in physical_plan(estimates)
+
+
 def test_the_weekly_report_reads_each_source_once_and_only_what_it_needs(large, awkward):
     plan = physical_plan(reports.weekly_report(large, awkward))
     scans = re.findall(r"FileScan parquet .*/(\w+)\.parquet.*PushedFilters: (.*), ReadSchema: struct<(.*)>", plan)
