@@ -20,9 +20,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from scorevigil.functions.sql import named
-from scorevigil.llm.corpus import DOC_KEY, drop_documents, map_texts, store
+from scorevigil.llm.corpus import DOC_KEY, drop_documents, map_texts
 from scorevigil.llm.words import Words, scramble, shingle_hashes
-from scorevigil.storage import snapshot
+from scorevigil.storage import snapshot, store
 
 MAX_FILTER_BYTES = 32 << 20
 _FILTER_PROBES = 4

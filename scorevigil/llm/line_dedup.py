@@ -15,10 +15,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from scorevigil.functions.sql import named
-from scorevigil.llm.corpus import DOC_KEY, store
+from scorevigil.llm.corpus import DOC_KEY
 from scorevigil.llm.patience import common_blocks
 from scorevigil.llm.units import Units, remove_units, unit_digests
-from scorevigil.storage import snapshot
+from scorevigil.storage import snapshot, store
 
 # A partner is sent as the sections that hold the shared lines, each with a margin, however long it is.
 SECTION_LINES = 64

@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorevigil.functions.sql import named
-from scorevigil.llm.corpus import bounded_sample, store
+from scorevigil.llm.corpus import bounded_sample
 from scorevigil.llm.permutations import Effort, Pivots, choose_pivots, lengths_of, needed_effort, rerank
-from scorevigil.storage import snapshot
+from scorevigil.storage import snapshot, store
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
 

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorevigil.functions.sql import named, quoted
-from scorevigil.llm.corpus import bounded_sample, drop_documents, store
+from scorevigil.llm.corpus import bounded_sample, drop_documents
 from scorevigil.llm.quality_features import describe, views
-from scorevigil.storage import snapshot
+from scorevigil.storage import snapshot, store
 
 _RIDGE = 0.01
 _NEWTON_STEPS = 50

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from scorevigil.functions.sql import named
 from scorevigil.llm.components import connected_components
-from scorevigil.llm.corpus import DOC_KEY, drop_documents, map_texts, store
+from scorevigil.llm.corpus import DOC_KEY, drop_documents, map_texts
 from scorevigil.llm.golay import MAX_DISTANCE, fuzzy_keys
-from scorevigil.storage import snapshot
+from scorevigil.storage import snapshot, store
 
 HASH_SEED = 42
 MAX_BUCKET = 16

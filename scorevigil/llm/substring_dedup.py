@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from scorevigil.functions.sql import named
-from scorevigil.llm.corpus import DOC_KEY, store
+from scorevigil.llm.corpus import DOC_KEY
 from scorevigil.llm.units import Units, consecutive, remove_units, unit_digests
-from scorevigil.storage import snapshot
+from scorevigil.storage import snapshot, store
 
 
 def remove_repeated_passages(docs: DataFrame, unit: str = "line", min_words: int = 50, rank: str = "0") -> DataFrame:

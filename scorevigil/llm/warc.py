@@ -22,11 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from scorevigil.functions.sql import named
-from scorevigil.llm.corpus import store
 from scorevigil.llm.warc_records import DamagedRecord, Record, gzip_record, labelled_sha1, read_records
 from scorevigil.operators.joins import repeat_rows
 from scorevigil.operators.sampling import first_rows
-from scorevigil.storage import Folder, snapshot
+from scorevigil.storage import Folder, snapshot, store
 
 PAGE_ID_HEADER = "Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
