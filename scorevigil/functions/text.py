@@ -12,7 +12,7 @@ TIMESTAMP = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-
 
 def _read(text: str, form: str, sql_type: str) -> str:
     whole_text = literal(rf"\A(?:{form})\z")
-    return f"try_cast(regexp_extract({text}, {whole_text}, 0) AS {sql_type})"
+    return f"try_cast(regexp_substr({text}, {whole_text}) AS {sql_type})"
 
 
 def read_number(text: str) -> str:

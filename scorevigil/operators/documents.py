@@ -66,7 +66,11 @@ def _parsed(rows: DataFrame, document: str) -> DataFrame:
 
 def _members(document: str) -> str:
     """The map from a parsed document's top-level names to their values; null if it is unreadable."""
-    return f"IF({_is_one_object('_parts', document)}, _parts[0], {_members_despite_repeats(document)})"
+    return rf"""
+        CASE WHEN {_is_one_object("_parts", document)} THEN _parts[0]
+             WHEN _parts IS NULL AND endswith(btrim({document}, ' \t\r\n'), '}}')
+             THEN {_members_despite_repeats(document)}
+        END"""
 
 
 def _members_despite_repeats(document: str) -> str:
