@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from scorevigil.functions.sql import named
 from scorevigil.llm.bins import best_fit, improve
 from scorevigil.llm.corpus import map_texts
-from scorevigil.llm.tokens import ByteLevelEncoder, Encoder, load_encoder
+from scorevigil.llm.tokens import Encoder, load_encoder
 from scorevigil.storage import snapshot
 
 GROUP_PIECES = 8192
@@ -43,7 +43,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIEC
     """Give every row, by its ``length``, a ``sequence_id`` and an ``offset`` in that sequence, gapless from 0.
 
     Rows are dealt at random into groups of about ``group_pieces``, whatever their values. Each group is packed by
-    best fit and improved by local search, and costs less than one sequence through being packed on its own.
+    best fit and improved by local search, so every group may end in a sequence that is not full.
     All columns are kept, except earlier ones of the two new names. A length that is null or not between 1 and
     ``capacity`` is an error.
     """
@@ -79,7 +79,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _pieces(encoder: Encoder | ByteLevelEncoder, capacity: int, end_id: int, texts: list[bytes]) -> dict:
+def _pieces(encoder: Encoder, capacity: int, end_id: int, texts: list[bytes]) -> dict:
     ids, ends = encoder.encode(texts)
     ids, totals = np.insert(ids, ends, end_id).astype(_ID_TYPE, copy=False), np.diff(ends, prepend=0) + 1
     counts = -(-totals // capacity)

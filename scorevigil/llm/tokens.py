@@ -19,7 +19,7 @@ _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
-def load_encoder(path: str | Path) -> Encoder | ByteLevelEncoder:
+def load_encoder(path: str | Path) -> Encoder:
     """The quickest encoder that gives a tokenizer file's ids. Only the driver needs to see the file."""
     definition = Path(path).read_text(encoding="utf-8")
     return ByteLevelEncoder(definition) if ByteLevelEncoder.suits(definition) else Encoder(definition)
@@ -29,19 +29,21 @@ class Encoder:
     """Any tokenizer, without the special tokens, truncation or padding that its file would add."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition, self._tokenizer = definition, None
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's ids end in it."""
+        if self._tokenizer is None:
+            self._tokenizer = Tokenizer.from_str(self._definition)
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
         decoded = [text.decode(errors="replace") for text in texts]
         encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         ids = [np.array(encoding.ids, np.uint32) for encoding in encodings]
         return np.concatenate(ids), np.cumsum([len(part) for part in ids])
 
 
-class ByteLevelEncoder:
+class ByteLevelEncoder(Encoder):
     """The same ids for a plain byte-level BPE, about ten times as fast.
 
     No token reaches across the space before a word, so each distinct word of a block is encoded only once.
@@ -49,6 +51,7 @@ class ByteLevelEncoder:
     """
 
     def __init__(self, definition: str):
+        super().__init__(definition)
         parts = json.loads(definition)
         hidden = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
         as_bytes = {0x100 + number: byte for number, byte in enumerate(hidden)}
@@ -93,7 +96,11 @@ class ByteLevelEncoder:
         edges = np.flatnonzero(cut)
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(content)]
         words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
+        try:
+            encoded = self._encode_words(words.dictionary).take(words.indices)
+        except ValueError:
+            # The pattern matcher of tiktoken runs out of stack on about a million white-space characters in a row.
+            return super().encode(texts)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(edges, text_ends)]
 
     def _word_starts(self, content: bytes) -> np.ndarray:
