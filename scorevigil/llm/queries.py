@@ -102,7 +102,7 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``packing_plan`` of all documents."""
+    """The sequence of 2048 tokens, and the place in it, of every piece of every document."""
     return packing_plan(read_table(spark, folder, "documents"))
 
 
