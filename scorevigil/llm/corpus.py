@@ -17,6 +17,7 @@ from scorevigil.storage import store
 
 # Tells documents apart and orders them from the earliest to the latest.
 DOC_KEY = "named_struct('unnumbered', doc_id IS NULL, 'doc_id', BIGINT(doc_id), 'text_hash', xxhash64(text)) AS doc_key"
+TEXT_BYTES = "BINARY(coalesce(STRING(text), ''))"
 BLOCK_BYTES = 2 << 20
 
 TextWork = Callable[[list[bytes]], Mapping[str, Sequence]]
@@ -39,16 +40,16 @@ def map_texts(rows: DataFrame, work: TextWork, columns: str, block_bytes: int =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in _blocks(batch, block_bytes):
+            for block in text_blocks(batch, block_bytes):
                 found, carried = work(block["text"].to_pylist()), block.drop_columns("text").columns
                 if "row" in found:
                     carried = [column.take(pa.array(found["row"], pa.int64())) for column in carried]
                 yield pa.record_batch([*carried, *(pa.array(found[field.name], field.type) for field in fields)], names)
 
-    return rows.withColumn("text", F.expr("BINARY(coalesce(STRING(text), ''))")).mapInArrow(run, result)
+    return rows.withColumn("text", F.expr(TEXT_BYTES)).mapInArrow(run, result)
 
 
-def _blocks(batch: pa.RecordBatch, block_bytes: int) -> Iterator[pa.RecordBatch]:
+def text_blocks(batch: pa.RecordBatch, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch between rows, so that a block holds at most ``block_bytes`` beside its last text."""
     sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
     firsts = np.unique((np.cumsum(sizes) - sizes) // block_bytes, return_index=True)[1]

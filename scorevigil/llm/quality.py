@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorevigil.functions.sql import named, quoted
-from scorevigil.llm.corpus import bounded_sample, drop_documents
-from scorevigil.llm.quality_features import describe, views
+from scorevigil.llm.corpus import TEXT_BYTES, bounded_sample
+from scorevigil.llm.quality_features import describe, describe_batch, metadata_categories, views
 from scorevigil.storage import snapshot, store
 
 _RIDGE = 0.01
@@ -89,8 +89,17 @@ def score_quality(docs: DataFrame, labels: DataFrame, training: CoTraining = CoT
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, training: CoTraining = CoTraining(), min_score: float = 0.5
 ) -> DataFrame:
-    """The rows that score at least ``min_score``, with all their columns."""
-    return drop_documents(docs, score_quality(docs, labels, training).where(F.col("score") < min_score))
+    """The rows to which ``score_quality`` gives at least ``min_score``, with all their columns.
+
+    The trained model is applied as a filter. That measures each text a second time, and shuffles none.
+    """
+    models, blend = co_train(describe(docs, training.metadata).where("n_words > 0"), labels, training)
+
+    def score(texts: pa.Array, categories: pa.Array) -> pa.Array:
+        return pa.array(np.hstack([_chances(models, blend, block)[-1] for block in describe_batch(texts, categories)]))
+
+    inputs = F.expr(TEXT_BYTES), F.expr(metadata_categories(docs, training.metadata))
+    return docs.where(F.arrow_udf(score, "double")(*inputs) >= min_score)
 
 
 def co_train(described: DataFrame, labels: DataFrame, training: CoTraining) -> tuple[list[View], np.ndarray]:
@@ -189,9 +198,14 @@ def _chance(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
+def _chances(models: list[View], blend: np.ndarray, described: pa.RecordBatch) -> list[np.ndarray]:
+    """The chances by the text view, by the page view and by both."""
+    text, page = (model.log_odds(matrix) for model, matrix in zip(models, views(described)))
+    has_words = described["n_words"].to_numpy() > 0
+    return [_chance(odds) * has_words for odds in (text, page, blend[0] * text + blend[1] * page + blend[2])]
+
+
 def _scores(models: list[View], blend: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        text, page = (model.log_odds(matrix) for model, matrix in zip(models, views(batch)))
-        has_words = batch["n_words"].to_numpy() > 0
-        chances = [_chance(odds) * has_words for odds in (text, page, blend[0] * text + blend[1] * page + blend[2])]
+        chances = _chances(models, blend, batch)
         yield pa.record_batch([batch["doc_key"], *chances], ["doc_key", "text_score", "metadata_score", "score"])

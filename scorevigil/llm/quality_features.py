@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from scorevigil.functions.sql import quoted
-from scorevigil.llm.corpus import DOC_KEY, map_texts
+from scorevigil.llm.corpus import DOC_KEY, map_texts, text_blocks
 from scorevigil.llm.words import Words, shingle_hashes
 
 WORD_BUCKETS = 96
@@ -22,18 +22,26 @@ _IN_CLASS = np.array([[chr(byte) in members for members in _CLASSES] for byte in
 
 
 def describe(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
-    """For every row, its ``doc_key``, ``n_words`` and both views in about 300 bytes, which ``views`` unpacks.
+    """For every row, its ``doc_key``, ``n_words`` and both views in about 300 bytes, which ``views`` unpacks."""
+    rows = docs.selectExpr(DOC_KEY, f"{metadata_categories(docs, metadata)} AS categories", "text")
+    return map_texts(rows, _measure, "n_words bigint, content binary, layout binary")
+
+
+def describe_batch(texts: pa.Array, categories: pa.Array) -> Iterator[pa.RecordBatch]:
+    """The same within a task, block by block and without keys."""
+    for block in text_blocks(pa.record_batch({"text": texts, "categories": categories})):
+        yield pa.record_batch({"categories": block["categories"], **_measure(block["text"].to_pylist())})
 
-    A ``metadata`` value is a category, and so is null. A number counts by its order of magnitude.
-    """
+
+def metadata_categories(docs: DataFrame, metadata: Sequence[str]) -> str:
+    """An expression for the buckets of a row's metadata. Null is a value, and a number counts by its magnitude."""
     buckets = []
     for number, field in enumerate(docs.select(*map(quoted, metadata)).schema):
         value = quoted(field.name)
         if isinstance(field.dataType, NumericType):
             value = f"rint(log2(1 + abs(DOUBLE({value}))))"
         buckets.append(f"pmod(xxhash64({number}, {value}), {METADATA_BUCKETS})")
-    rows = docs.selectExpr(DOC_KEY, f"CAST(array({', '.join(buckets)}) AS ARRAY<INT>) AS categories", "text")
-    return map_texts(rows, _measure, "n_words bigint, content binary, layout binary")
+    return f"CAST(array({', '.join(buckets)}) AS ARRAY<INT>)"
 
 
 def views(described: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -9,6 +9,7 @@ import pytest
 from scorevigil.llm.corpus import read_table
 from scorevigil.llm.quality import CoTraining, co_train, drop_low_quality, score_quality
 from scorevigil.llm.quality_features import describe
+from tests.compare import physical_plan
 from tests.llm.corpora import frame, odd_docs, prose, tally, words_of
 
 COLUMNS = "doc_id bigint, text string, source string"
@@ -59,7 +60,7 @@ def test_odd_rows_without_words_or_with_junk_go(spark):
     odd = [doc for doc in odd_docs(shouting(-1)) if doc[0] != -(2**63)]
     docs = frame(spark, [(*doc, None) for doc in known + odd], COLUMNS)
     kept = drop_low_quality(docs, frame(spark, [(n, n % 2) for n in range(200)], LABELS), BY_SOURCE)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and "Join" not in physical_plan(kept)
     assert tally(kept, "doc_id", "text") == Counter([*known[1::2], *odd[-2:]])
 
 
