@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 class StoredTable:
     """Numbered versions in one folder, each holding either the rows that changed or the whole table.
 
-    A change costs as much as the rows it touches, however large the table is. A version counts from
+    A change writes only the rows that it touches, however large the table is. A version counts from
     the moment its marker file exists, so a write that stopped halfway is invisible and can simply be
     repeated. There must be one writer at a time. Versions are never removed; those before the newest
     ``whole`` one only serve reads of the past, and can be left to the storage's retention rules.
