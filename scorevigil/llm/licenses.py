@@ -30,7 +30,7 @@ _CANDIDATES_AT_ONCE = 4096
 
 
 def license_word_idf(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> dict[str, float]:
-    """The smoothed IDF of the templates' words over all rows. The driver gets one count per word."""
+    """The smoothed IDF of the templates' words over all rows. One count per word is collected."""
     vocabulary = _vocabulary(templates)
     counted = map_texts(docs.select("text"), partial(_frequencies, vocabulary), "word int, texts bigint")
     texts = defaultdict(int, counted.groupBy("word").sum("texts").collect())

@@ -36,7 +36,7 @@ class Indexing:
 
     Pivots are drawn from ``sample_size`` vectors: twice the square root of the number of all, up to ``max_pivots``.
     ``trial_queries`` are first answered by brute force against all vectors, and the search then makes the effort
-    with which they reach ``recall``. Only the sample, those queries and their answers reach the driver. Files are
+    with which they reach ``recall``. Only the sample, those queries and their answers are collected. Files are
     searched in cells of about ``cell_postings`` by ``cell_queries``, so a hot pivot spreads over many tasks.
     """
 

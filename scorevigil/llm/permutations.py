@@ -46,9 +46,10 @@ class Pivots:
         """How far the footrule lies below that of unrelated vectors, times the candidate's length.
 
         For candidates of one length this is the order of the footrule; a longer one has a larger inner product.
+        Equal signatures always promise something, so length still decides where all vectors point the same way.
         """
         by_chance = self.prefix * (self.prefix + 1) * (1 - (2 * self.prefix + 1) / (3 * len(self.directions)))
-        return (by_chance - self.footrule(queries, candidates)) * lengths
+        return (max(by_chance, 1) - self.footrule(queries, candidates)) * lengths
 
 
 def unit_length(vectors: np.ndarray) -> np.ndarray:

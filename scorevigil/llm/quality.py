@@ -31,7 +31,7 @@ _HELD_OUT_ONE_IN = 4
 class CoTraining:
     """How the classifier is trained.
 
-    At most ``max_labelled`` labelled documents are fitted on the driver, and a quarter of them is held out for
+    At most ``max_labelled`` labelled documents are collected for the fit, and a quarter of them is held out for
     calibration. A view passes a label on if it gives it a chance of ``confidence`` or more. All passed labels
     together weigh at most ``pseudo_weight`` times the real ones, however large the corpus is.
     """

@@ -20,7 +20,7 @@ _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 def load_encoder(path: str | Path) -> Encoder:
-    """The quickest encoder that gives a tokenizer file's ids. Only the driver needs to see the file."""
+    """The quickest encoder that gives a tokenizer file's ids. Executors need not see the file."""
     definition = Path(path).read_text(encoding="utf-8")
     return ByteLevelEncoder(definition) if ByteLevelEncoder.suits(definition) else Encoder(definition)
 

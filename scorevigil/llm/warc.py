@@ -6,7 +6,6 @@ Tasks stream the files themselves through PyArrow's file systems, so a folder mu
 
 from __future__ import annotations
 
-import hashlib
 import io
 import uuid
 from collections.abc import Iterator
