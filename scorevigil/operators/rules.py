@@ -21,7 +21,7 @@ from scorevigil.functions.sql import literal, named
 def quantile_cuts(rows: DataFrame, value: str, shares: Sequence[float]) -> list[int]:
     """The quantiles of a column as whole numbers of two significant digits; ``[0]`` if it has no values.
 
-    Values are rounded before they are counted, so the driver gets a few thousand counts at most.
+    Values are rounded before they are counted, so a few thousand counts at most are collected.
     """
     unit = f"pow(10, floor(log10(greatest(abs({value}), 10))) - 1)"
     counted = rows.dropna(subset=value).groupBy(*named(cut=f"BIGINT(ceil({value} / {unit}) * {unit})")).count()
