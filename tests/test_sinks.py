@@ -9,8 +9,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from scorevigil.sinks.catalog import ForeignTableError, publish_tables
 from scorevigil.sinks.stored_table import StoredTable
-from scorevigil.sinks.workbook import REPORT_FORMATS, LeftoverReportError, UnfinishedRunError, Workbook, save_as_tables
+from scorevigil.sinks.workbook import REPORT_FORMATS, LeftoverReportError, UnfinishedRunError, Workbook
 from scorevigil.storage import new_folder, shared_folder
 from tests.compare import assert_same_rows
 
@@ -72,10 +73,35 @@ def test_a_run_that_would_leave_a_stale_report_is_refused_before_it_writes(spark
 
 def test_reports_as_catalog_tables(spark, report):
     for _ in range(2):
-        save_as_tables({"Charts Data": report}, "default")
+        publish_tables(spark, {"Charts Data": report}, "default")
     assert_same_rows(spark.table("default.charts_data"), report)
 
 
+def test_a_catalog_run_retires_earlier_reports_but_no_file_and_no_other_table(spark, report, tmp_path):
+    def listed():
+        return {table.name for table in spark.catalog.listTables("boards") if not table.isTemporary}
+
+    spark.sql(f"CREATE DATABASE boards LOCATION '{tmp_path}/our boards'")
+    report.write.saveAsTable("boards.budget")
+    publish_tables(spark, {"Raw Data": report, "Tables Data": report}, "boards")
+    files = set((tmp_path / "our boards").rglob("*.parquet"))
+    assert len(files) == 3
+
+    narrower = report.select("week", "recall").where("recall > 0.1")
+    with pytest.raises(ForeignTableError, match="budget"):
+        publish_tables(spark, {"Budget": narrower}, "boards")
+    with pytest.raises(Exception, match="broken"):
+        publish_tables(spark, {"Tables Data": narrower, "Other": report.where("raise_error('broken')")}, "boards")
+    assert listed() == {"budget", "raw_data", "tables_data"}
+    assert_same_rows(spark.table("boards.tables_data"), report)
+
+    publish_tables(spark, {"Charts Data": report, "Tables Data": narrower}, "boards")
+    assert listed() == {"budget", "charts_data", "tables_data"}
+    assert_same_rows(spark.table("boards.tables_data"), narrower)
+    assert_same_rows(spark.table("boards.budget"), report)
+    assert files < set(tmp_path.rglob("*.parquet"))
+
+
 def test_inserts_updates_deletes_and_reads_of_the_past(table, rows):
     assert content(table.read()) == []
     table.commit(rows((1, "a"), (2, "b"), (3, "c")), 0)
