@@ -88,6 +88,7 @@ REPORTS = (
     thresholds.threshold_sweep,
     thresholds.best_threshold_by_segment,
     thresholds.best_threshold_by_savings,
+    thresholds.threshold_backtest,
     thresholds.recall_at_false_positive_budget,
     thresholds.score_decile_gains,
     thresholds.review_queue_capture,
@@ -107,8 +108,10 @@ REPORTS = (
     casework.loan_fraud_reasons,
     casework.recall_by_fraud_reason,
     casework.top_missed_fraud,
+    casework.missed_fraud_waves,
     casework.audit_sample,
     decisions.latest_decisions,
+    decisions.first_decision_report,
     decisions.score_key_rollout,
     decisions.rescoring_flips,
     quality.data_freshness,

@@ -36,6 +36,11 @@ def exact_product(left: str, right: str) -> str:
     return f"CAST({left} AS DECIMAL(18, 0)) * CAST({right} AS DECIMAL(18, 0))"
 
 
+def exact_ratio(part: str, whole: str) -> str:
+    """The ratio of two counts below a trillion to 25 decimals, which tells any two unequal ones apart."""
+    return f"CAST({part} AS DECIMAL(24, 12)) / CAST({whole} AS DECIMAL(12, 0))"
+
+
 def dollar_total(amount: str) -> str:
     """Aggregate: the exact sum of amounts, where nulls and an empty group count as zero."""
     return f"CAST(coalesce(sum({amount}), 0) AS DECIMAL(28, 2))"

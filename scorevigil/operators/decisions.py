@@ -16,6 +16,7 @@ from scorevigil.functions.sql import named
 from scorevigil.functions.times import clocks_go_back_soon, epoch_seconds, local_time, midnight
 from scorevigil.operators.joins import look_up
 from scorevigil.operators.running import running_totals
+from scorevigil.storage import snapshot
 
 APPLICATION = "customer_application_id"
 DECISION_COLUMNS = ("id", APPLICATION, "created_at", "model_scores")
@@ -87,15 +88,55 @@ def qualifying_counts(loans: DataFrame, decisions: DataFrame, loan_time: str, zo
     backwards along it. Those after an application's last loan are first moved onto that loan's time,
     so the usual application, which has one loan, takes a single row. Times without a loan may appear.
     """
-    spans = loans.groupBy(APPLICATION).agg(*named(first_loan=f"min({loan_time})", last_loan=f"max({loan_time})"))
     distinct = decisions.select("id", APPLICATION, "created_at").distinct()
-    timed = distinct.selectExpr(APPLICATION, f"{local_time('created_at', zone)} AS decided")
-    events = look_up(timed, spans, APPLICATION, where="decided >= first_loan").selectExpr(
-        APPLICATION, f"least(decided, last_loan) AS {loan_time}", "1 AS decisions"
-    )
+    events = _on_time_line(loans, distinct, loan_time, zone).selectExpr(APPLICATION, loan_time, "1 AS decisions")
     stops = loans.where(f"{APPLICATION} IS NOT NULL").selectExpr(APPLICATION, loan_time, "0 AS decisions")
     minute = f"{epoch_seconds(loan_time)} DIV 60"
     line = running_totals(
         events.unionByName(stops), [APPLICATION], [loan_time], minute, {"decisions": "decisions"}, descending=True
     )
     return line.selectExpr(APPLICATION, loan_time, "decisions_through AS decision_count")
+
+
+def first_and_newest_decisions(
+    loans: DataFrame, decisions: DataFrame, loan_time: str, zone: str, carry: str
+) -> DataFrame:
+    """The ``first`` and ``newest`` qualifying decision for each application and loan time; null if none qualifies.
+
+    Both are structs of ``created_at``, ``id`` and the column ``carry``, and are ordered in that way. They are a running
+    minimum and maximum backwards along the application's time line. That line is cut into slices of equal size, which
+    hand on only their extremes, so one application may hold any share of the loans and of the decisions.
+    """
+    decision = f"struct(created_at, id, {carry}) AS decision"
+    events = _on_time_line(loans, decisions, loan_time, zone).selectExpr(APPLICATION, loan_time, decision)
+    stops = loans.where(f"{APPLICATION} IS NOT NULL").selectExpr(APPLICATION, loan_time, "TRUE AS has_loan")
+    moments = (
+        events.unionByName(stops, allowMissingColumns=True)
+        .groupBy(APPLICATION, loan_time)
+        .agg(*named(first="min(decision)", newest="max(decision)", has_loan="bool_or(has_loan)"))
+    )
+    line = snapshot(moments.repartitionByRange(APPLICATION, loan_time).selectExpr("*", "spark_partition_id() AS slice"))
+
+    later = f"OVER (PARTITION BY {APPLICATION} ORDER BY slice DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    handed_on = (
+        line.groupBy(APPLICATION, "slice")
+        .agg(*named(first="min(first)", newest="max(newest)"))
+        .selectExpr(APPLICATION, "slice", f"min(first) {later} AS later_first", f"max(newest) {later} AS later_newest")
+    )
+    in_slice = f"OVER (PARTITION BY {APPLICATION}, slice ORDER BY {loan_time} DESC)"
+    reached = line.join(handed_on, [APPLICATION, "slice"]).selectExpr(
+        APPLICATION,
+        loan_time,
+        "has_loan",
+        f"least(min(first) {in_slice}, later_first) AS first",
+        f"greatest(max(newest) {in_slice}, later_newest) AS newest",
+    )
+    return reached.where("has_loan").drop("has_loan")
+
+
+def _on_time_line(loans: DataFrame, decisions: DataFrame, loan_time: str, zone: str) -> DataFrame:
+    """The decisions that qualify for some loan, with their local time, or at most the last loan's, in ``loan_time``."""
+    spans = loans.groupBy(APPLICATION).agg(*named(first_loan=f"min({loan_time})", last_loan=f"max({loan_time})"))
+    timed = decisions.selectExpr("*", f"{local_time('created_at', zone)} AS decided")
+    placed = look_up(timed, spans, APPLICATION, where="decided >= first_loan")
+    return placed.selectExpr(*decisions.columns, f"least(decided, last_loan) AS {loan_time}")

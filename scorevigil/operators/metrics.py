@@ -6,7 +6,7 @@ ranking metrics add a pass over each group's distinct scores, which is skipped w
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from scorevigil.functions.sql import literal, named, quoted
 from scorevigil.operators.joins import join_groups
 from scorevigil.operators.running import running_by_score
 from scorevigil.sources.tables import require_columns
-from scorevigil.storage import snapshot
+from scorevigil.storage import snapshot, store
 
 # What one row adds to each total of its group.
 TOTALS = {
@@ -63,6 +63,7 @@ RANKING_METRICS = frozenset({"auc_pr", "auc_roc"})
 CLASS_COUNTS = {name: TOTALS[name] for name in ("fraud_rows", "clean_rows")}
 
 Evaluator = Callable[[DataFrame], Mapping[str, Column]]
+RowEvaluator = Callable[[DataFrame, Sequence[str]], Iterable[DataFrame]]
 
 
 def with_verdict(rows: DataFrame, score: str, threshold: float) -> DataFrame:
@@ -152,6 +153,23 @@ def evaluate_with(
     return scored.groupBy(*map(quoted, keys)).agg(*(column.alias(name) for name, column in evaluator(scored).items()))
 
 
+def evaluate_rows(rows: DataFrame, keys: Sequence[str], evaluator: RowEvaluator) -> DataFrame:
+    """One row per group with a caller's numbers, where these take more than one aggregation.
+
+    The evaluator receives all rows, with every column, and the names of the keys. It yields any number of DataFrames,
+    each with the keys, some named numbers and at most one row per group. A group that one of them lacks has nulls
+    there. The rows are computed once, however often the evaluator reads them.
+    """
+    rows = store(rows, "evaluated-rows")
+    report = rows.select(*map(quoted, keys)).distinct()
+    for numbers in evaluator(rows, keys):
+        require_columns(numbers.columns, keys, "the evaluator's result")
+        if repeated := set(numbers.columns) & set(report.columns) - set(keys):
+            raise ValueError(f"the evaluator returns {', '.join(sorted(repeated))} more than once")
+        report = join_groups(report, numbers, keys, "left")
+    return report
+
+
 def _sum_by(rows: DataFrame, keys: Sequence[str], values: Mapping[str, str]) -> DataFrame:
     return rows.groupBy(*map(quoted, keys)).agg(*named(**{name: f"sum({value})" for name, value in values.items()}))
 

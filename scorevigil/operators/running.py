@@ -90,6 +90,17 @@ def running_by_score(
     return running_totals(banded, keys, [score], "_slice", counts, sums, descending, only)
 
 
+def exact_medians(rows: DataFrame, keys: Sequence[str], column: str, name: str = "median") -> DataFrame:
+    """The median of each group's non-null values, as a double; a group without any gets no row.
+
+    Spark's own ``median`` gathers all distinct values of a group in one task, which this does not.
+    """
+    value = quoted(column)
+    curve = running_by_score(rows.where(f"{value} IS NOT NULL"), keys, column, {"_values": "1"})
+    lower, upper = (f"min(IF(2 * _values_through {reaches} _values_total, {value}, NULL))" for reaches in (">=", ">"))
+    return curve.groupBy(*map(quoted, keys)).agg(*named(**{name: f"DOUBLE({lower} / 2 + {upper} / 2)"}))
+
+
 def score_bands(rows: DataFrame, keys: Sequence[str], score: str, measures: Mapping[str, str]) -> DataFrame:
     """Sum the measures per group and score, and cut these rows into stretches of about equal size, in ``_slice``.
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scorevigil.config import DEFAULTS, Settings
-from scorevigil.functions.sql import dollar_total, named
+from scorevigil.functions.sql import dollar_total, exact_product, named
 from scorevigil.operators.joins import look_up
 from scorevigil.operators.periods import with_bucket
 from scorevigil.operators.sampling import first_rows, stratified_sample
-from scorevigil.plans.scoring import LABEL, scored_loans
+from scorevigil.plans.scoring import LABEL, PARTNER, scored_loans
 from scorevigil.sources.tables import Source, Tables, open_tables
 
 
@@ -59,6 +59,57 @@ def top_missed_fraud(spark: SparkSession, source: Source, settings: Settings = D
     return largest.select("created_week", "amount_rank", "loan_id", "customer_id", "loan_amount", "score_5", "issued")
 
 
+def missed_fraud_waves(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each partner's worst wave of missed fraud: the run of days that most exceeds the partner's own miss rate.
+
+    ``excess_missed`` is the number of missed loans beyond what that rate leads one to expect, and ``outside_rate`` the
+    missed share of the partner's other loans. Among equal waves the one that ends first wins, then the shortest. A
+    partner without any excess gets no row. Each loan counts once, and a null partner is one of its own.
+
+    Loans shrink to daily totals. The best wave that ends on a day starts where the running excess was lowest.
+    """
+    missed = f"{LABEL} = 1 AND prediction = 0"
+    totals = {
+        "loan_count": "count(*)",
+        "missed_loans": f"count_if({missed})",
+        "missed_amount": dollar_total(f"IF({missed}, loan_amount, NULL)"),
+    }
+    loans = with_bucket(scored_loans(spark, source, settings, LABEL, PARTNER), "day", "day")
+    so_far = f"OVER (PARTITION BY {PARTNER} ORDER BY day)"
+    running = (
+        loans.groupBy(PARTNER, "day")
+        .agg(*named(**totals))
+        .selectExpr(
+            "*",
+            *(f"sum({name}) {so_far} AS {name}_through" for name in totals),
+            *(f"sum({name}) {so_far} - {name} AS {name}_before" for name in totals),
+            *(f"sum({name}) OVER (PARTITION BY {PARTNER}) AS {name}_total" for name in totals),
+        )
+    )
+
+    def excess(edge: str) -> str:
+        """The running excess times the partner's number of loans, which is whole and so compares exactly."""
+        found = exact_product(f"missed_loans_{edge}", "loan_count_total")
+        return f"({found} - {exact_product(f'loan_count_{edge}', 'missed_loans_total')})"
+
+    start = f"struct(-{excess('before')} AS depth, day, {', '.join(f'{name}_before' for name in totals)})"
+    waves = running.selectExpr("*", f"max({start}) {so_far} AS start").selectExpr(
+        "*", f"{excess('through')} + start.depth AS gain"
+    )
+    ranked = waves.selectExpr("*", f"row_number() OVER (PARTITION BY {PARTNER} ORDER BY gain DESC, day) AS place")
+    loan_count, missed_loans, missed_amount = (f"({name}_through - start.{name}_before)" for name in totals)
+    return ranked.where("place = 1 AND gain > 0").selectExpr(
+        PARTNER,
+        "start.day AS first_day",
+        "day AS last_day",
+        f"{loan_count} AS loan_count",
+        f"{missed_loans} AS missed_loans",
+        "DOUBLE(gain) / loan_count_total AS excess_missed",
+        f"CAST({missed_amount} AS DECIMAL(28, 2)) AS missed_amount",
+        f"(missed_loans_total - {missed_loans}) / (loan_count_total - {loan_count}) AS outside_rate",
+    )
+
+
 def audit_sample(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, size: int = 25, seed: int = 0
 ) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorevigil.config import DEFAULTS, WITH_COPIES, Settings
+from scorevigil.functions.sql import named
 from scorevigil.functions.times import DATE_UNITS, require_unit
-from scorevigil.operators.metrics import Evaluator, evaluate_with, with_verdict
+from scorevigil.operators.metrics import Evaluator, RowEvaluator, evaluate_rows, evaluate_with, with_verdict
+from scorevigil.operators.running import exact_medians
 from scorevigil.plans.decisions import decision_scores, scored_decisions
-from scorevigil.plans.scoring import COPIES, LABEL, scored_loans
+from scorevigil.plans.scoring import COPIES, LABEL, scored_loans, scored_table
 from scorevigil.sources.sql import query_tables
 from scorevigil.sources.tables import Source, open_tables, require_columns
 
@@ -70,3 +72,24 @@ def class_separation(loans: DataFrame) -> dict[str, Column]:
         "median_fraud_score": median("fraud_rows"),
         "median_clean_score": median("clean_rows"),
     }
+
+
+def custom_row_metrics(
+    spark: SparkSession, source: Source, evaluator: RowEvaluator, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each week's numbers from an evaluator over the scored table; see ``operators.metrics.evaluate_rows``.
+
+    The evaluator sees every column of that table, and each copy as a row of its own.
+    """
+    return evaluate_rows(scored_table(spark, source, settings), ["created_week"], evaluator)
+
+
+def exposure(loans: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """A row evaluator: the share paid out, the median amount, the largest miss, and one state's share of the misses."""
+    missed = f"{LABEL} = 1 AND prediction = 0"
+    yield loans.groupBy(*keys).agg(*named(issued_share="avg(issued)"))
+    yield exact_medians(loans, keys, "loan_amount", "median_amount")
+    states = loans.where(missed).groupBy(*keys, "state").agg(*named(misses="count(*)", largest="max(loan_amount)"))
+    yield states.groupBy(*keys).agg(
+        *named(largest_missed_amount="DOUBLE(max(largest))", top_state_missed_share="max(misses) / sum(misses)")
+    )

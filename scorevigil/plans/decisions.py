@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorevigil.config import DEFAULTS, Settings
+from scorevigil.config import DEFAULTS, STANDARD_METRICS, WITH_COPIES, Settings
 from scorevigil.functions.scores import verdict
 from scorevigil.functions.sql import named
 from scorevigil.functions.times import bucket_start, midnight
 from scorevigil.operators.decisions import (
     APPLICATION,
     DECISION_COLUMNS,
+    first_and_newest_decisions,
     governing_decisions,
     governs,
     qualifying_counts,
@@ -18,7 +19,9 @@ from scorevigil.operators.decisions import (
 )
 from scorevigil.operators.documents import flatten_scores, read_model_scores
 from scorevigil.operators.joins import look_up
+from scorevigil.operators.metrics import evaluate, with_verdict
 from scorevigil.operators.running import in_slices
+from scorevigil.plans.scoring import COPIES, EXTRA_NEEDS, LABEL, customer_facts, loan_columns, monitored_loans
 from scorevigil.sources.tables import Source, open_tables
 
 
@@ -66,6 +69,35 @@ def latest_decisions(spark: SparkSession, source: Source, settings: Settings = D
     )
 
 
+def first_decision_report(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The weekly metrics under each loan's first decision, which the lender acted on, and under its newest.
+
+    ``decision_used`` is "first" or "newest". A loan is left out wherever that decision has no usable score, so it may
+    count under only one of them. ``shared_rows`` are those that count under both, and ``changed_verdicts`` those among
+    them that one decision flags and the other does not. Copies count throughout. Each document is read once.
+    """
+    frames = open_tables(spark, source).read_all(
+        {"loans": loan_columns(), "customer_applications": ["id"], "customers": ["id"]},
+        {"fraud_decisions": DECISION_COLUMNS},
+        EXTRA_NEEDS[LABEL],
+        EXTRA_NEEDS[COPIES],
+    )
+    loans = monitored_loans(frames["loans"], settings)
+    scores = read_model_scores(since_model_start(frames["fraud_decisions"], settings), settings)
+    chosen = first_and_newest_decisions(loans, scores, "created_date", settings.loan_zone, "score_5")
+    known = chosen.join(frames["customer_applications"].toDF(APPLICATION), APPLICATION)
+    decided = loans.join(known, [APPLICATION, "created_date"])
+    first, newest = (verdict(f"{decision}.score_5", settings.threshold) for decision in ("first", "newest"))
+    both = look_up(decided, customer_facts(frames, LABEL, COPIES), "customer_id").selectExpr(
+        "*",
+        f"INT({first} != {newest}) AS changed",
+        "stack(2, 'first', first.score_5, 'newest', newest.score_5) AS (decision_used, score_5)",
+    )
+    sums = {"shared_rows": f"IF(changed IS NULL, 0, {COPIES})", "changed_verdicts": f"coalesce(changed, 0) * {COPIES}"}
+    rows, metrics = with_verdict(both, "score_5", settings.threshold), ["row_count", *STANDARD_METRICS, *sums]
+    return evaluate(rows, ["created_week", "decision_used"], metrics, WITH_COPIES, sums)
+
+
 def score_key_rollout(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Per week, the decisions that carry the old score key, the new one, both or neither, and how the two agree."""
     decisions = scored_decisions(spark, source, settings).where("created_at IS NOT NULL")

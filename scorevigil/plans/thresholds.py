@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scorevigil.config import DEFAULTS, WITH_COPIES, Settings
 from scorevigil.functions.scores import edges_below
-from scorevigil.functions.sql import dollar_total, named
-from scorevigil.operators.metrics import FORMULAS, group_totals, metrics_of, score_curve
+from scorevigil.functions.sql import dollar_total, exact_ratio, literal, named
+from scorevigil.functions.times import bucket_start
+from scorevigil.operators.metrics import FORMULAS, evaluate, group_totals, metrics_of, score_curve
 from scorevigil.operators.periods import with_bucket
 from scorevigil.operators.running import in_slices, running_by_score, running_totals
-from scorevigil.plans.scoring import COPIES, LABEL, PARTNER, scored_loans
+from scorevigil.plans.scoring import COPIES, LABEL, LABEL_TIME, PARTNER, scored_loans
 from scorevigil.sources.tables import Source
+from scorevigil.storage import store
 
 
 def roc_points(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -114,6 +117,47 @@ def best_threshold_by_savings(
     )
 
 
+def threshold_backtest(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, lag_months: int = 2
+) -> DataFrame:
+    """Per month, how a cutoff tuned on the labels known at its start would have done, beside the threshold in use.
+
+    The history of a month ends ``lag_months`` before it, as newer labels are incomplete, and only reasons recorded
+    before the month count as fraud there. The ``cutoff`` is the highest score with the best F1 on that history, and
+    flags scores at least as high. The month itself is judged by today's labels. Months whose history holds no known
+    fraud get no row. Copies count throughout.
+    """
+    if lag_months < 0:
+        raise ValueError("lag_months must not be negative")
+    loans = with_bucket(scored_loans(spark, source, settings, LABEL, LABEL_TIME, COPIES), "created_month", "month")
+    label_month = f"{bucket_start(LABEL_TIME, 'month')} AS label_month"
+    loans = store(loans.selectExpr("created_month", label_month, *WITH_COPIES.columns), "backtest-loans")
+    tuned = loans.join(store(_tuned_cutoffs(loans, lag_months), "backtest-cutoffs"), "created_month")
+
+    keys = ["created_month", "history_rows", "cutoff"]
+    metrics = ["precision", "recall", "f1score", "fraudmissed_dollar"]
+    flagged = tuned.selectExpr("*", "INT(score_5 >= cutoff) AS retuned")
+    retuned = evaluate(flagged, keys, ["row_count", *metrics], replace(WITH_COPIES, prediction="retuned"))
+    names = [f"{metric}_in_use" for metric in metrics]
+    in_use = evaluate(loans, ["created_month"], metrics, WITH_COPIES).toDF("created_month", *names)
+    compared = retuned.join(in_use, "created_month")
+    return compared.select("created_month", "history_rows", "row_count", "cutoff", *metrics, *names)
+
+
+def _tuned_cutoffs(loans: DataFrame, lag_months: int) -> DataFrame:
+    """Each month's ``cutoff`` and ``history_rows``. Only sums per score are repeated for the months that see them."""
+    months = [literal(row.created_month) for row in loans.select("created_month").distinct().collect()]
+    later = f"filter(CAST(array({', '.join(months)}) AS ARRAY<DATE>), m -> m > add_months(created_month, {lag_months}))"
+    cells = loans.groupBy("created_month", "label_month", "score_5").agg(*named(weight=f"sum({COPIES})"))
+    histories = cells.selectExpr("label_month", "score_5", "weight", f"explode({later}) AS created_month")
+    counts = {"fraud": "IF(label_month < created_month, weight, 0)", "flagged": "weight"}
+    # Lowering a cutoff to a score without known fraud never raises F1, so only the others are candidates.
+    curve = running_by_score(histories, ["created_month"], "score_5", counts, descending=True, only="fraud > 0")
+    half_f1 = exact_ratio("fraud_through", "fraud_total + flagged_through")
+    best = named(cutoff=f"max(struct({half_f1}, score_5)).score_5", history_rows="max(flagged_total)")
+    return curve.dropna(subset="score_5").groupBy("created_month").agg(*best)
+
+
 def recall_at_false_positive_budget(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, budget_percents: Sequence[int] = (1, 5, 10)
 ) -> DataFrame:

@@ -96,6 +96,11 @@ def weekly_class_separation(spark: SparkSession, source: Source) -> DataFrame:
     return custom.custom_weekly_metrics(spark, source, custom.class_separation, SETTINGS)
 
 
+def weekly_exposure(spark: SparkSession, source: Source) -> DataFrame:
+    """How much money each week put at risk, and where its misses gather, through a custom evaluator over its rows."""
+    return custom.custom_row_metrics(spark, source, custom.exposure, SETTINGS)
+
+
 def previous_model_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     """What version 4 would have flagged since the model start, by month, through a custom query."""
     return custom.caller_query_scoring(spark, source, PREVIOUS_MODEL_DECISIONS, SETTINGS, bucket_unit="month")

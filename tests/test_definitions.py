@@ -492,6 +492,67 @@ def source_quality_checks():
     return ((name, len(failed), sum(failed)) for name, failed in failures.items())
 
 
+@defines(decisions.first_decision_report)
+def first_decision_report():
+    frauds = {reason.customer_id for reason in TABLES["customer_fraud_reasons"]}
+    logs, rows = Counter(log.customer_id for log in TABLES["confirmed_fraud_logs"]), []
+    for loan in plain.monitored():
+        if loan.fate in ("scored", "no_score"):
+            both = {"first": loan.decisions[0].score, "newest": loan.decisions[-1].score}
+            scores = {used: score for used, score in both.items() if score is not None}
+            verdicts = [score > 0.05 for score in scores.values()]
+            loan = changed(loan, fraud=int(loan.customer_id in frauds), copies=max(logs[loan.customer_id], 1))
+            rows += [changed(loan, used=used, score=score, verdicts=verdicts) for used, score in scores.items()]
+    for week, used, members in by(plain.with_copies(rows), "week", "used"):
+        shared = [row.verdicts for row in members if len(row.verdicts) == 2]
+        yield week, used, len(members), *metrics(members), len(shared), sum(old != new for old, new in shared)
+
+
+@defines(thresholds.threshold_backtest)
+def threshold_backtest():
+    names = ["precision", "recall", "f1score", "fraudmissed_dollar"]
+    for month, rows in by(ROWS, "month"):
+        end = (month - timedelta(45)).replace(day=1)
+        history = [row for row in ROWS if row.time.date() < end]
+        if known := [row for row in history if row.fraud_since.date() < month]:
+            _, cutoff = max(
+                (Fraction(2 * at_least(known, score), len(known) + at_least(history, score)), score)
+                for score in {row.score for row in history}
+            )
+            retuned = metrics(rows, names, lambda row: row.score >= cutoff)
+            yield month, len(history), len(rows), cutoff, *retuned, *metrics(rows, names)
+
+
+@defines(casework.missed_fraud_waves)
+def missed_fraud_waves():
+    def missed(loans):
+        return [loan for loan in loans if loan.fraud and not loan.flagged]
+
+    for partner, loans in by(LOANS, "partner"):
+        days, usual = grouped(loans, lambda loan: loan.time.date()), Fraction(len(missed(loans)), len(loans))
+        best, wave = 0, None
+        for last in sorted(days):
+            span = []
+            for first in sorted((day for day in days if day <= last), reverse=True):
+                span += days[first]
+                misses = missed(span)
+                if (excess := len(misses) - len(span) * usual) > best:
+                    outside = ratio(len(missed(loans)) - len(misses), len(loans) - len(span))
+                    best, wave = excess, (first, last, len(span), len(misses), float(excess), dollars(misses), outside)
+        if wave:
+            yield partner, *wave
+
+
+@defines(version5.weekly_exposure)
+def weekly_exposure():
+    for week, rows in by(ROWS, "week"):
+        missed = [row for row in rows if row.fraud and not row.flagged]
+        amounts, lost = ([float(r.loan_amount) for r in some if r.loan_amount is not None] for some in (rows, missed))
+        top_share = ratio(max(Counter(row.state for row in missed).values(), default=0), len(missed))
+        middle = median(amounts) if amounts else None
+        yield week, fmean(row.issued for row in rows), middle, max(lost, default=None), top_share
+
+
 @pytest.fixture(scope="module")
 def outcomes(request, spark, awkward):
     """The rows of each selected query. On small tables a query mostly waits, so several run side by side."""
