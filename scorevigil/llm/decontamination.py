@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 
 from scorevigil.functions.sql import named
 from scorevigil.llm.corpus import DOC_KEY, drop_documents, map_texts
+from scorevigil.llm.salting import salted_join
 from scorevigil.llm.words import Words, scramble, shingle_hashes
 from scorevigil.storage import snapshot, store
 
@@ -58,7 +59,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, matching: Matching
     columns = "n_words bigint, position bigint, shingle binary, context binary, lead int, before int, after int"
     scanned = snapshot(map_texts(docs.selectExpr(DOC_KEY, "text"), scan, columns))
     shingles = scanned.where("shingle IS NOT NULL")
-    occurrences = _verified(shingles.join(_prefixes(windows, shingles, matching), "shingle"))
+    prefixes = store(_prefixes(windows, shingles, matching), "window-prefixes")
+    occurrences = store(_verified(salted_join(shingles, prefixes, ["shingle"], "frequency")), "window-occurrences")
     found = store(_by_document(occurrences, windows), "benchmark-overlap")
     return (
         scanned.where("shingle IS NULL")
@@ -193,14 +195,23 @@ def _verified(candidates: DataFrame) -> DataFrame:
 
 
 def _by_document(occurrences: DataFrame, windows: DataFrame) -> DataFrame:
-    """Merge each document's occurrences into spans, and list the items behind them."""
-    owned = occurrences.distinct().join(windows, "window")
-    in_order = "OVER (PARTITION BY doc_key ORDER BY start, end, window ROWS BETWEEN UNBOUNDED PRECEDING AND {})"
-    numbered = owned.selectExpr("*", f"start > max(end) {in_order.format('1 PRECEDING')} AS opens").selectExpr(
-        "*", f"count_if(opens) {in_order.format('CURRENT ROW')} AS span"
+    """Merge each document's occurrences into spans, and list the items behind them.
+
+    A window's items meet a document once, however often the window occurs in it.
+    """
+    in_order = "OVER (PARTITION BY doc_key ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND {})"
+    numbered = (
+        occurrences.select("doc_key", "start", "end")
+        .distinct()
+        .selectExpr("*", f"start > max(end) {in_order.format('1 PRECEDING')} AS opens")
+        .selectExpr("*", f"count_if(opens) {in_order.format('CURRENT ROW')} AS span")
     )
-    all_items = "array_sort(array_distinct(flatten(collect_set(item_ids))))"
-    spans = numbered.groupBy("doc_key", "span").agg(*named(start="min(start)", end="max(end)", item_ids=all_items))
-    return spans.groupBy("doc_key").agg(
-        *named(n_hit="sum(end - start)", spans="sort_array(collect_list(struct(start, end)))", item_ids=all_items)
+    spans = numbered.groupBy("doc_key", "span").agg(*named(start="min(start)", end="max(end)"))
+    hits = spans.groupBy("doc_key").agg(
+        *named(n_hit="sum(end - start)", spans="sort_array(collect_list(struct(start, end)))")
     )
+    counts = occurrences.groupBy("window").agg(*named(frequency="count(*)"))
+    occurring = store(windows.join(counts, "window"), "occurring-windows")
+    owned = salted_join(occurrences.select("doc_key", "window").distinct(), occurring, ["window"], "frequency")
+    items = owned.selectExpr("doc_key", "explode(item_ids) AS item_id").groupBy("doc_key")
+    return hits.join(items.agg(*named(item_ids="sort_array(collect_set(item_id))")), "doc_key", "left")

@@ -19,6 +19,7 @@ from scorevigil.functions.sql import named
 from scorevigil.llm.components import connected_components
 from scorevigil.llm.corpus import DOC_KEY, drop_documents, map_texts
 from scorevigil.llm.golay import MAX_DISTANCE, fuzzy_keys
+from scorevigil.llm.salting import salted_join
 from scorevigil.storage import snapshot, store
 
 HASH_SEED = 42
@@ -57,8 +58,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     components = connected_components(close_links(classes, max_distance)).withColumnRenamed("node", "fingerprint")
     shared = classes.join(components, "fingerprint", "left").where("copies > 1 OR component IS NOT NULL")
     shared = store(shared.withColumn("component", F.coalesce("component", "fingerprint")), "shared-fingerprints")
-    leaders = store(shared.groupBy("component").agg(*named(leader="min(first)")), "group-leaders")
-    led = rows.join(shared.join(leaders, "component").select("fingerprint", "leader"), "fingerprint", "left")
+    leaders = store(shared.groupBy("component").agg(*named(leader="min(first)", members="count(*)")), "group-leaders")
+    followers = salted_join(shared, leaders, ["component"], "members").select("fingerprint", "leader", "copies")
+    led = salted_join(rows, store(followers, "led-fingerprints"), ["fingerprint"], "copies", "left")
     return led.withColumn("leader", F.coalesce("leader", "doc_key")).selectExpr(
         "doc_key", "doc_key.doc_id", "fingerprint", "leader.doc_id AS component_id", "leader = doc_key AS is_first"
     )
