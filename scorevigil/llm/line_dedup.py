@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from scorevigil.functions.sql import named
 from scorevigil.llm.corpus import DOC_KEY
 from scorevigil.llm.patience import common_blocks
-from scorevigil.llm.units import Units, remove_units, unit_digests
+from scorevigil.llm.salting import salted_join
+from scorevigil.llm.units import Span, Units, remove_units, unit_digests
 from scorevigil.storage import snapshot, store
 
 # A partner is sent as the sections that hold the shared lines, each with a margin, however long it is.
@@ -42,25 +43,26 @@ def remove_aligned_blocks(docs: DataFrame, min_block_chars: int = 10) -> DataFra
     earliest = f"min(struct(doc_key AS source, INT(index DIV {SECTION_LINES}) AS section))"
     grouped = occurrences.groupBy("digest").agg(*named(first=earliest, frequency="count(*)", last="max(doc_key)"))
     shared = store(grouped.where("last <> first.source").select("digest", "frequency", "first.*"), "shared-lines")
-    pairs = occurrences.join(shared, "digest").where("doc_key <> source")
+    pairs = salted_join(occurrences, shared, ["digest"], "frequency").where("doc_key <> source")
     partners = pairs.groupBy("doc_key", "source", "section").agg(*named(frequency="min(frequency)"))
     rarest_first = "sort_array(collect_list(struct(frequency, source, section, digests)))"
-    with_lines = partners.join(_sections(lines, shared), ["source", "section"])
+    with_lines = salted_join(partners, _sections(lines, shared), ["source", "section"], "demand")
     evidence = with_lines.groupBy("doc_key").agg(*named(evidence=rarest_first))
     return remove_units(docs, evidence, "line", partial(_aligned_lines, min_block_chars))
 
 
 def _sections(lines: DataFrame, shared: DataFrame) -> DataFrame:
-    """The line hashes of the sections in which a shared line first occurs."""
+    """The line hashes of the sections in which a shared line first occurs, and the commonest one's ``demand``."""
     start = f"greatest(section * {SECTION_LINES} - {MARGIN_LINES}, 0) + 1"
     numbers = f"sequence(0, INT((size(digests) - 1) DIV {SECTION_LINES}))"
     cut = f"transform({numbers}, section -> slice(digests, {start}, {SECTION_LINES + 2 * MARGIN_LINES}))"
     sections = lines.selectExpr("doc_key AS source", f"posexplode({cut}) AS (section, digests)")
-    wanted = sections.dropDuplicates(["source", "section"]).join(shared, ["source", "section"], "left_semi")
+    demands = shared.groupBy("source", "section").agg(*named(demand="max(frequency)"))
+    wanted = sections.dropDuplicates(["source", "section"]).join(demands, ["source", "section"])
     return store(wanted, "shared-sections")
 
 
-def _aligned_lines(min_block_chars: int, units: Units, partners: list[dict]) -> dict[int, int | None]:
+def _aligned_lines(min_block_chars: int, units: Units, partners: list[dict]) -> list[Span]:
     later, sources, remaining = units.digests(), {}, defaultdict(list)
     for index, digest in enumerate(later):
         remaining[digest].append(index)
@@ -79,4 +81,4 @@ def _aligned_lines(min_block_chars: int, units: Units, partners: list[dict]) ->
                 sources[index] = partner["source"]["doc_id"]
                 places = remaining[later[index]]
                 del places[bisect_left(places, index)]
-    return sources
+    return units.spans(sources)

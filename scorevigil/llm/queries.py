@@ -22,6 +22,7 @@ from scorevigil.storage import new_folder
 
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
+PASSAGE_WORDS = 50
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -87,7 +88,8 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the passages of 50 words or more that occur earlier, and the spans that were cut."""
-    return _with_cuts(remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text")))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return _with_cuts(remove_repeated_passages(docs, min_words=PASSAGE_WORDS, window_words=PASSAGE_WORDS))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

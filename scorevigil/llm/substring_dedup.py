@@ -8,43 +8,70 @@ from pyspark.sql import DataFrame
 
 from scorevigil.functions.sql import named
 from scorevigil.llm.corpus import DOC_KEY
-from scorevigil.llm.units import Units, consecutive, remove_units, unit_digests
+from scorevigil.llm.salting import salted_join
+from scorevigil.llm.units import Span, Units, consecutive, remove_units, unit_digests
+from scorevigil.llm.windows import window_digests, with_word_spans
 from scorevigil.storage import snapshot, store
 
 
-def remove_repeated_passages(docs: DataFrame, unit: str = "line", min_words: int = 50, rank: str = "0") -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, unit: str = "line", min_words: int = 50, rank: str = "0", window_words: int | None = None
+) -> DataFrame:
     """Keep the first occurrence of every normalised unit in the corpus, and cut out passages that repeat it.
 
     Occurrences are ranked by the SQL expression ``rank`` (smallest first, null last), then by document, then by
     their place in it, so repeats within one text count too. A passage is a run of repeated units. It goes if it has
     at least ``min_words`` words, which spares a lone heading or formula; 0 removes every repeat.
 
+    Whole units miss a passage that was pasted into a line or wrapped anew. With ``window_words``, an exact check of
+    what they leave follows: every stretch of so many words that a document of earlier rank holds goes as well.
+
     Returns every row with all its columns. ``text`` is what is left, which may be empty; null stays null.
     ``removed`` lists the cuts by ``start`` and ``end`` in characters of the original text, each with the
-    ``source_doc_id`` that keeps the passage. It replaces a column of that name.
+    ``source_doc_id`` that holds the passage first. It replaces a column of that name.
 
     Only digests are grouped, and a frequent one shrinks to one row per task before the shuffle.
     """
+    if window_words is not None and window_words < 1:
+        raise ValueError("window_words must be at least 1")
     ranked = docs.selectExpr(DOC_KEY, f"struct(({rank}) IS NULL AS unranked, ({rank}) AS value) AS rank", "text")
-    occurrences = (
-        snapshot(unit_digests(ranked, unit))
-        .selectExpr("doc_key", "rank", "posexplode(digests) AS (index, digest)")
-        .selectExpr("digest", "struct(rank, doc_key, index) AS place")
-    )
-    grouped = occurrences.groupBy("digest").agg(*named(first="min(place)", copies="count(*)")).where("copies > 1")
-    repeated = grouped.selectExpr("digest", "first.doc_key AS source", "first.index AS source_index")
-    later = occurrences.join(store(repeated, "first-occurrences"), "digest").where(
-        "place.doc_key <> source OR place.index <> source_index"
-    )
-    evidence = later.groupBy("place.doc_key").agg(*named(evidence="collect_set(struct(place.index, source.doc_id))"))
-    return remove_units(docs, evidence, unit, partial(_long_runs, min_words))
-
-
-def _long_runs(min_words: int, units: Units, repeats: list[dict]) -> dict[int, int | None]:
-    sources = {repeat["index"]: repeat["doc_id"] for repeat in repeats}
-    return {
+    units = snapshot(unit_digests(ranked, unit)).selectExpr("doc_key", "rank", "posexplode(digests) AS (index, digest)")
+    repeats = _later(units).selectExpr("doc_key", "source.doc_id", "index", "INT(NULL) AS last_word")
+    choose = partial(_passages, min_words)
+    if window_words:
+        repeats = store(repeats, "later-units")
+        windows = _later(window_digests(ranked, window_words, _by_document(repeats), unit, choose))
+        # Windows that start less than their width apart overlap, so they are handed on as one stretch.
+        nearby = windows.where("doc_key <> source").groupBy(
+            "doc_key", "source.doc_id", *named(block=f"index DIV {window_words}")
+        )
+        stretches = nearby.agg(*named(index="min(index)", last_word=f"max(index) + {window_words - 1}"))
+        repeats = repeats.unionByName(stretches.drop("block"))
+    return remove_units(docs, _by_document(repeats), unit, choose)
+
+
+def _later(occurrences: DataFrame) -> DataFrame:
+    """All occurrences of each digest but the first, with the document of that one in ``source``."""
+    earliest = "min(struct(rank, doc_key AS source, index AS source_index))"
+    grouped = occurrences.groupBy("digest").agg(*named(first=earliest, copies="count(*)")).where("copies > 1")
+    firsts = store(grouped.select("digest", "copies", "first.source", "first.source_index"), "first-occurrences")
+    paired = salted_join(occurrences.drop("rank"), firsts, ["digest"], "copies")
+    return paired.where("doc_key <> source OR index <> source_index")
+
+
+def _by_document(repeats: DataFrame) -> DataFrame:
+    """A repeat is the unit ``index`` or, if it has a ``last_word``, the words from ``index`` to that."""
+    return repeats.groupBy("doc_key").agg(*named(evidence="collect_set(struct(index, last_word, doc_id))"))
+
+
+def _passages(min_words: int, units: Units, repeats: list[dict]) -> list[Span]:
+    sources = {repeat["index"]: repeat["doc_id"] for repeat in repeats if repeat["last_word"] is None}
+    long_runs = {
         index: sources[index]
         for run in consecutive(sorted(sources))
         if sum(len(units.normalised(index).split()) for index in run) >= min_words
         for index in run
     }
+    spans = units.spans(long_runs) if long_runs else []
+    stretches = [tuple(repeat.values()) for repeat in repeats if repeat["last_word"] is not None]
+    return with_word_spans(units.text, spans, stretches) if stretches else spans

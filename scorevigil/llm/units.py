@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from scorevigil.llm.corpus import map_texts, store, wrapped
+from scorevigil.llm.corpus import map_texts, wrapped
+from scorevigil.storage import store
 
 _LINE = r"^[^\S\n]*\S.*"
 UNIT_PATTERNS = {"line": re.compile(_LINE, re.M), "paragraph": re.compile(rf"{_LINE}(?:\n{_LINE})*", re.M)}
@@ -22,6 +23,9 @@ UNIT_PATTERNS = {"line": re.compile(_LINE, re.M), "paragraph": re.compile(rf"{_L
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("source_doc_id", pa.int64())])
 _CUT = pa.struct([("text", pa.binary()), ("removed", pa.list_(_SPAN))])
 
+# A stretch of characters from its start up to its end, and the id of the document that holds it earlier.
+Span = tuple[int, int, int | None]
+
 
 class Units:
     """The lines of a text, or its paragraphs, which blank lines separate. Blank lines are not units."""
@@ -40,8 +44,8 @@ class Units:
         units = (self.normalised(index) for index in range(len(self.bounds)))
         return [xxhash.xxh3_128_digest(unit.encode(errors="surrogateescape")) for unit in units]
 
-    def without(self, sources: Mapping[int, int | None]) -> tuple[bytes, list[tuple[int, int, int | None]]]:
-        """The text without the units that ``sources`` names, and the character spans that were cut from it.
+    def spans(self, sources: Mapping[int, int | None]) -> list[Span]:
+        """The characters to cut for the units that ``sources`` maps to the documents that hold them earlier.
 
         A unit takes the line breaks after it along. Units at the end take those before them instead.
         """
@@ -50,16 +54,19 @@ class Units:
         edges = [start for start, _ in self.bounds[:kept]] + [end for _, end in self.bounds[max(kept - 1, 0) :]]
         if not kept:
             edges = [0, *edges[:-1], len(self.text)]
-        spans = [
+        return [
             (edges[indices[0]], edges[indices[-1] + 1], source)
             for run in consecutive(sorted(sources))
             for source, indices in ((source, list(group)) for source, group in groupby(run, sources.get))
         ]
+
+    def without(self, spans: list[Span]) -> bytes:
+        """The text without the given spans, which are in order and do not overlap."""
         between = zip([0, *(end for _, end, _ in spans)], [*(start for start, _, _ in spans), len(self.text)])
-        return "".join(self.text[start:end] for start, end in between).encode(errors="surrogateescape"), spans
+        return "".join(self.text[start:end] for start, end in between).encode(errors="surrogateescape")
 
 
-Choice = Callable[[Units, list[dict]], Mapping[int, int | None]]
+Choice = Callable[[Units, list[dict]], list[Span]]
 
 
 def consecutive(indices: list[int]) -> list[list[int]]:
@@ -81,15 +88,15 @@ def _digests(unit: str, texts: list[bytes]) -> dict:
 def remove_units(docs: DataFrame, evidence: DataFrame, unit: str, choose: Choice) -> DataFrame:
     """Cut units out of the documents for whose ``doc_key`` there is a list of ``evidence``.
 
-    ``choose`` gets a document's units and its evidence, and maps each unit that must go to the document that
-    holds it earlier. All columns are kept, ``text`` is the rest, and ``removed`` lists the cut spans.
+    ``choose`` gets a document's units and its evidence, and returns the spans that must go. All columns are kept,
+    ``text`` is the rest, and ``removed`` lists the cut spans.
     """
 
     def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
         results = []
         for text, found in zip(texts, lists):
-            sources = choose(units := Units(text.as_py(), unit), found.as_py()) if found.is_valid else None
-            results.append(units.without(sources) if sources else (None, []))
+            spans = choose(units := Units(text.as_py(), unit), found.as_py()) if found.is_valid else None
+            results.append((units.without(spans), spans) if spans else (None, []))
         return pa.array(results, _CUT)
 
     cutting = F.arrow_udf(cut, from_arrow_type(_CUT))

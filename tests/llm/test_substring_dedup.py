@@ -2,7 +2,8 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import groupby
+from collections.abc import Iterator
+from itertools import compress, groupby
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,21 +19,52 @@ from tests.llm.corpora import frame, odd_docs, prose, tally
 PASSAGE = prose("passage", 60)
 
 
-def one_by_one(docs: list[tuple], min_words: int) -> Counter:
-    """What is left of texts without blank lines, if they are read in order with a set of the lines seen."""
-    seen, left = set(), Counter()
+def marked_lines(docs: list[tuple], min_words: int) -> Iterator[tuple[int, list[tuple[str, bool]]]]:
+    """The lines of texts without blank ones, and whether each stays, if they are read in order with a set."""
+    seen = set()
     for doc_id, text in sorted(docs):
-        marked, kept = [], []
+        marked, fates = [], []
         for line in text.split("\n"):
             marked.append((tuple(line.casefold().split()) in seen, line))
             seen.add(tuple(line.casefold().split()))
         for repeated, run in groupby(marked, lambda pair: pair[0]):
             lines = [line for _, line in run]
-            kept += [] if repeated and len(" ".join(lines).split()) >= min_words else lines
-        left[doc_id, "\n".join(kept)] += 1
+            stays = not repeated or len(" ".join(lines).split()) < min_words
+            fates += [(line, stays) for line in lines]
+        yield doc_id, fates
+
+
+def one_by_one(docs: list[tuple], min_words: int) -> Counter:
+    marked = marked_lines(docs, min_words)
+    return Counter((doc_id, "\n".join(line for line, stays in fates if stays)) for doc_id, fates in marked)
+
+
+def word_by_word(docs: list[tuple], width: int) -> dict[int, list[str]]:
+    """The words that are left if, beside the lines, every single window is looked up in a set of the earlier ones."""
+    seen, left = set(), {}
+    for doc_id, fates in marked_lines(docs, width):
+        words = [word for line, _ in fates for word in line.split()]
+        stays = [stays for line, stays in fates for _ in line.split()]
+        starts = [start for start in range(len(words) - width + 1) if any(stays[start : start + width])]
+        windows = [" ".join(words[start : start + width]).casefold() for start in starts]
+        for start, window in zip(starts, windows):
+            if window in seen:
+                stays[start : start + width] = [False] * width
+        seen.update(windows)
+        left[doc_id] = list(compress(words, stays))
     return left
 
 
+def assert_words_left(found, docs: list[tuple], width: int) -> None:
+    rows, texts = records(found), dict(docs)
+    assert {row["doc_id"]: row["text"].split() for row in rows} == word_by_word(docs, width) and len(rows) == len(docs)
+    for row in rows:
+        text = texts[row["doc_id"]]
+        edges = [0, *(span[edge] for span in row["removed"] for edge in ("start", "end")), len(text)]
+        assert edges == sorted(edges)
+        assert row["text"] == "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+
+
 @pytest.mark.parametrize("min_words", [0, 12])
 def test_random_lines_match_a_plain_loop(spark, min_words):
     draw = random.Random(4)
@@ -45,9 +77,31 @@ def test_random_lines_match_a_plain_loop(spark, min_words):
 def test_the_query_matches_a_plain_loop_on_the_sample(spark, data_dir):
     table = pq.read_table(data_dir / "sf0.01/documents.parquet")
     texts = dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
-    expected = [(doc_id, left, len(texts[doc_id]) - len(left)) for doc_id, left in one_by_one(list(texts.items()), 50)]
     found = deduplicated_passages(spark, str(data_dir / "sf0.01"))
-    assert tally(found, "doc_id", "text", "removed_chars") == Counter(expected)
+    assert_words_left(found.withColumnRenamed("removed_spans", "removed"), list(texts.items()), 50)
+    for doc_id, left, removed_chars in tally(found, "doc_id", "text", "removed_chars"):
+        assert len(left) + removed_chars == len(texts[doc_id])
+
+
+def test_random_passages_inside_lines_match_a_plain_loop(spark):
+    draw = random.Random(5)
+    phrases = [prose(number, number % 19 + 1) for number in range(60)] + ["la " * 30 + "la"]
+    parts = (draw.choices(phrases, k=draw.randint(1, 9)) for _ in range(150))
+    docs = list(enumerate("".join(part + draw.choice("  \n") for part in some).strip() for some in parts))
+    assert_words_left(remove_repeated_passages(frame(spark, docs), min_words=12, window_words=12), docs, 12)
+
+
+def test_a_pasted_or_rewrapped_passage_goes_among_odd_rows_and_a_shorter_one_stays(spark):
+    words = PASSAGE.split()
+    pasted = (9100, f"né {' '.join(words[3:53]).upper()}  after")
+    rewrapped = (9101, "before\n" + "\n".join(words) + " after")
+    docs = [*odd_docs(PASSAGE), pasted, rewrapped, (9102, f"ahead {' '.join(words[:49])} after")]
+    long = docs[-4]
+    changed = {docs[4]: "", long: long[1].removesuffix("\n" + PASSAGE), pasted: "né after", rewrapped: "before\nafter"}
+    found = records(remove_repeated_passages(frame(spark, docs), window_words=50))
+    assert Counter((row["doc_id"], row["text"]) for row in found) == Counter((d[0], changed.get(d, d[1])) for d in docs)
+    (cuts,) = (row["removed"] for row in found if row["doc_id"] == pasted[0])
+    assert cuts == [{"start": 3, "end": len(pasted[1]) - 5, "source_doc_id": 9004}]
 
 
 @given(st.text("aé \r\n", max_size=30), st.sampled_from(["line", "paragraph"]), st.data())
@@ -55,7 +109,8 @@ def test_cutting_leaves_exactly_the_other_units(text, unit, data):
     units = Units(text.encode(), unit)
     indices = range(len(units.bounds))
     sources = {index: source for index in indices if (source := data.draw(st.integers(0, 2)))}
-    rest, spans = units.without(sources)
+    spans = units.spans(sources)
+    rest = units.without(spans)
     cut = {offset for start, end, _ in spans for offset in range(start, end)}
     assert rest.decode() == "".join(char for offset, char in enumerate(text) if offset not in cut)
     assert Units(rest, unit).digests() == [units.digests()[index] for index in indices if index not in sources]
@@ -85,4 +140,4 @@ def test_bytes_that_are_not_text_survive(spark):
 
 
 def test_no_documents_give_no_rows(spark):
-    assert records(remove_repeated_passages(frame(spark, []))) == []
+    assert records(remove_repeated_passages(frame(spark, []), window_words=50)) == []
