@@ -37,7 +37,8 @@ class Indexing:
     Pivots are drawn from ``sample_size`` vectors: twice the square root of the number of all, up to ``max_pivots``.
     ``trial_queries`` are first answered by brute force against all vectors, and the search then makes the effort
     with which they reach ``recall``. Only the sample, those queries and their answers are collected. Files are
-    searched in cells of about ``cell_postings`` by ``cell_queries``, so a hot pivot spreads over many tasks.
+    searched in cells of about ``cell_postings`` by ``cell_queries``: a hot pivot spreads over many tasks, and small
+    files share a *shelf*, to which a query or a vector travels only once.
     """
 
     recall: float = 0.96
@@ -46,8 +47,8 @@ class Indexing:
     max_pivots: int = 8192
     prefix: int = 96
     postings: int = 4
-    cell_postings: int = 4096
-    cell_queries: int = 1024
+    cell_postings: int = 16_384
+    cell_queries: int = 4096
 
     def __post_init__(self):
         if not 0 < self.recall <= 1:
@@ -79,10 +80,10 @@ def nearest_neighbours(
 
     postings = _filed(vectors, partial(_post, pivots))
     sizes = np.zeros(len(pivots.directions), np.int64)
-    for pivot, size in postings.groupBy("pivot").count().collect():
+    for pivot, size in postings.selectExpr("explode(files) AS pivot").groupBy("pivot").count().collect():
         sizes[pivot] = size
     visits = _filed(queries, partial(_route, pivots, effort.probes, sizes, count))
-    cells = _cells(postings, visits, indexing).groupBy("pivot", "posting_slice", "query_slice")
+    cells = _cells(postings, visits, sizes, indexing).groupBy("shelf", "posting_slice", "query_slice")
 
     def search(cell: pa.Table) -> pa.Table:
         return _search(pivots, effort, count, cell)
@@ -107,7 +108,7 @@ def _brute_force(vectors: DataFrame, asked: pa.Table, count: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(asked):
-                everything = np.broadcast_to(np.arange(len(batch)), (len(asked), len(batch)))
+                everything = np.broadcast_to(True, (len(asked), len(batch)))
                 yield from _best(asked, batch.sort_by("vec_id"), everything, count).to_batches()
 
     return store(_nearest_first(vectors.mapInArrow(compare, _FOUND), count), "true-neighbours")
@@ -129,7 +130,7 @@ def _matrix(rows: pa.Table | pa.RecordBatch, column: str = "embedding", dtype: t
 
 
 def _filed(rows: DataFrame, choose_files: partial) -> DataFrame:
-    """One row for each vector and each ``pivot`` whose file it goes to, with its ``signature``."""
+    """Each vector with its ``signature``, and the pivots to whose ``files`` it goes."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,7 +138,7 @@ def _filed(rows: DataFrame, choose_files: partial) -> DataFrame:
             yield pa.record_batch([*batch.columns, *lists], [*batch.column_names, "signature", "files"])
 
     signed = rows.mapInArrow(sign, f"{rows.schema.toDDL()}, signature array<smallint>, files array<smallint>")
-    return snapshot(signed).selectExpr("vec_id", "embedding", "signature", "explode(files) AS pivot")
+    return snapshot(signed)
 
 
 def _post(pivots: Pivots, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -153,16 +154,30 @@ def _route(pivots: Pivots, probes: int, sizes: np.ndarray, count: int, queries:
     return orders[:, : pivots.prefix], files
 
 
-def _cells(postings: DataFrame, visits: DataFrame, indexing: Indexing) -> DataFrame:
-    """Deal each file's postings and queries into slices, and let every two slices meet in a cell."""
-    rows = postings.withColumn("is_query", F.lit(False)).union(visits.withColumn("is_query", F.lit(True)))
-    slices = rows.groupBy("pivot").agg(
+def _shelve(sizes: np.ndarray, capacity: int) -> Iterator[int]:
+    """The shelf of each file. A shelf holds more than ``capacity`` postings only if they are all of one file."""
+    shelf = load = 0
+    for size in sizes:
+        shelf, load = (shelf, load + size) if load + size <= capacity else (shelf + 1, size)
+        yield shelf
+
+
+def _cells(postings: DataFrame, visits: DataFrame, sizes: np.ndarray, indexing: Indexing) -> DataFrame:
+    """Deal each shelf's postings and queries into slices, and let every two slices meet in a cell."""
+    shelf = f"array({', '.join(map(str, _shelve(sizes, indexing.cell_postings)))})[pivot]"
+    rows = (
+        postings.withColumn("is_query", F.lit(False))
+        .union(visits.withColumn("is_query", F.lit(True)))
+        .selectExpr("*", f"explode(array_distinct(transform(files, pivot -> {shelf}))) AS shelf")
+        .withColumn("files", F.expr(f"filter(files, pivot -> {shelf} = shelf)"))
+    )
+    slices = rows.groupBy("shelf").agg(
         *named(
             posting_slices=f"ceil(count_if(NOT is_query) / {indexing.cell_postings})",
             query_slices=f"ceil(count_if(is_query) / {indexing.cell_queries})",
         )
     )
-    dealt = rows.join(F.broadcast(slices.where("posting_slices > 0 AND query_slices > 0")), "pivot").selectExpr(
+    dealt = rows.join(F.broadcast(slices.where("posting_slices > 0 AND query_slices > 0")), "shelf").selectExpr(
         "*",
         "pmod(xxhash64(vec_id), IF(is_query, query_slices, posting_slices)) AS own",
         "explode(sequence(0, IF(is_query, posting_slices, query_slices) - 1)) AS other",
@@ -176,18 +191,30 @@ def _search(pivots: Pivots, effort: Effort, count: int, cell: pa.Table) -> pa.Ta
     queries, postings = cell.filter(cell["is_query"]), cell.filter(pc.invert(cell["is_query"])).sort_by("vec_id")
     if not (len(queries) and len(postings)):
         return pa.table({"query_id": np.int64([]), "vec_id": np.int64([]), "score": np.float64([])})
-    signatures = [_matrix(side, "signature", np.intp) for side in (queries, postings)]
-    promise = pivots.promise(*signatures, lengths_of(_matrix(postings)))
-    shortlist = math.ceil(effort.rerank_share * len(postings)) + count + 1
-    return _best(queries, postings, np.argsort(-promise, axis=1, kind="stable")[:, :shortlist], count)
+    asked, posted = (_matrix(side, "signature", np.intp) for side in (queries, postings))
+    lengths, files = lengths_of(_matrix(postings)), _inverted(postings)
+    chosen = np.zeros((len(queries), len(postings)), bool)
+    for pivot, readers in _inverted(queries).items():
+        if (file := files.get(pivot)) is not None:
+            wanted = math.ceil(effort.rerank_share * len(file)) + count + 1
+            reader, posting = np.nonzero(pivots.shortlist(asked[readers], posted[file], lengths[file], wanted))
+            chosen[readers[reader], file[posting]] = True
+    return _best(queries, postings, chosen, count)
+
+
+def _inverted(rows: pa.Table) -> dict[int, np.ndarray]:
+    """For each pivot, the rows that name it among their ``files``."""
+    lists = rows["files"].combine_chunks()
+    pivots, owners = np.asarray(lists.flatten()), np.asarray(pc.list_parent_indices(lists))
+    named_pivots, counts = np.unique(pivots, return_counts=True)
+    return dict(zip(named_pivots.tolist(), np.split(owners[np.argsort(pivots, kind="stable")], np.cumsum(counts))))
 
 
 def _best(queries: pa.Table, postings: pa.Table | pa.RecordBatch, chosen: np.ndarray, count: int) -> pa.Table:
     """The best of each query's chosen postings; one more than ``count``, as the query itself may be among them."""
-    rows, scores = rerank(_matrix(queries), _matrix(postings), chosen, count + 1)
-    query_ids = np.repeat(np.asarray(queries["vec_id"]), rows.shape[1])
-    vec_ids = np.asarray(postings["vec_id"])[rows.ravel()]
-    return pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": scores.ravel()}).filter(query_ids != vec_ids)
+    askers, rows, scores = rerank(_matrix(queries), _matrix(postings), chosen, count + 1)
+    query_ids, vec_ids = np.asarray(queries["vec_id"])[askers], np.asarray(postings["vec_id"])[rows]
+    return pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": scores}).filter(query_ids != vec_ids)
 
 
 def _nearest_first(found: DataFrame, count: int) -> DataFrame:

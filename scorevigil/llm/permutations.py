@@ -39,7 +39,8 @@ class Pivots:
         in_query[queries, np.arange(len(queries))[:, None]] = heights
         shared = np.zeros((len(candidates), len(queries)), np.uint16)
         for pivots, height in zip(candidates.T, heights):
-            shared += np.minimum(in_query[pivots], height)
+            # NumPy takes minima twice as fast against a row as against a scalar.
+            shared += np.minimum(in_query.take(pivots, axis=0), np.full(len(queries), height))
         return self.prefix * (self.prefix + 1) - 2 * shared.T.astype(np.int32)
 
     def promise(self, queries: np.ndarray, candidates: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -51,6 +52,14 @@ class Pivots:
         by_chance = self.prefix * (self.prefix + 1) * (1 - (2 * self.prefix + 1) / (3 * len(self.directions)))
         return (max(by_chance, 1) - self.footrule(queries, candidates)) * lengths
 
+    def shortlist(self, queries: np.ndarray, candidates: np.ndarray, lengths: np.ndarray, count: int) -> np.ndarray:
+        """Mark each query's ``count`` most promising candidates, and those that tie with the last of them."""
+        last, marks = max(len(candidates) - count, 0), []
+        for block in np.array_split(queries, 1 + len(queries) * len(candidates) // _SCORES_AT_ONCE):
+            promise = np.ascontiguousarray(self.promise(block, candidates, lengths))
+            marks.append(promise >= np.partition(promise, last, axis=1)[:, [last]])
+        return np.vstack(marks)
+
 
 def unit_length(vectors: np.ndarray) -> np.ndarray:
     """Non-zero vectors scaled to length 1, without overflow on the way."""
@@ -96,12 +105,16 @@ def needed_effort(
     return Effort(probes, float(np.quantile(best_shares[np.isfinite(best_shares)], enough)))
 
 
-def rerank(queries: np.ndarray, vectors: np.ndarray, chosen: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of the rows of ``vectors`` chosen for each query, the ``count`` with the largest inner products, and these.
+def rerank(queries: np.ndarray, vectors: np.ndarray, chosen: np.ndarray, count: int) -> list[np.ndarray]:
+    """Of the vectors that ``chosen`` marks for each query, the ``count`` with the largest inner products.
 
-    Ties go to the earlier row. Every product is summed in the same order, so equal vectors tie exactly.
+    Returns the query's row, the vector's row and the product of each such pair. Ties go to the earlier row. Every
+    product is summed in the same order, so equal vectors tie exactly.
     """
-    chosen = np.sort(chosen, axis=1)
-    scores = np.array([(vectors[rows] * query).sum(axis=1) for query, rows in zip(queries, chosen)])
-    best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-    return np.take_along_axis(chosen, best, axis=1), np.take_along_axis(scores, best, axis=1)
+    found = []
+    for number, (query, marks) in enumerate(zip(queries, chosen)):
+        rows = np.flatnonzero(marks)
+        scores = np.einsum("ij,j->i", vectors.take(rows, axis=0), query)
+        best = np.argsort(-scores, kind="stable")[:count]
+        found.append((np.full(len(best), number), rows[best], scores[best]))
+    return [np.concatenate(column) for column in zip(*found)]
