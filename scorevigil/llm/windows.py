@@ -9,14 +9,13 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -25,11 +24,14 @@ from scorevigil.functions.sql import named
 from scorevigil.llm.corpus import TEXT_BYTES, map_texts
 from scorevigil.llm.salting import salted_join
 from scorevigil.llm.units import Choice, Span, Units
+from scorevigil.llm.words import scramble
 from scorevigil.storage import store
 
-_WORD = re.compile(r"\S+")
+# Whether a code point is white space. None is beyond U+3000, so the last entry stands for all later ones.
+_IS_SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
 _BLANKS = re.compile(r"[^\S\r\n]*")
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+# The arrays of a block this small stay in the processor's cache.
+_BLOCK_BYTES = 1 << 17
 _RUNS = pa.list_(pa.struct([("anchor", pa.int64()), ("start", pa.int32()), ("hashes", pa.list_(pa.int64()))]))
 
 
@@ -39,7 +41,8 @@ def window_digests(ranked: DataFrame, width: int, evidence: DataFrame, unit: str
     ``index`` counts the words before the window. Windows that lie wholly in what ``choose`` cuts, given the
     document's ``evidence``, are left out, so copies of whole lines and documents add none.
     """
-    anchors = store(map_texts(ranked.select("doc_key", "text"), partial(_anchors, width), "anchor bigint"), "anchors")
+    texts = ranked.select("doc_key", "text")
+    anchors = store(map_texts(texts, partial(_anchors, width), "anchor bigint", _BLOCK_BYTES), "anchors")
     suspects = _with_shared_anchor(anchors).groupBy("doc_key").agg(*named(anchors="collect_set(anchor)"))
     suspects = store(suspects.join(evidence, "doc_key", "left"), "shared-anchors")
 
@@ -58,20 +61,13 @@ def window_digests(ranked: DataFrame, width: int, evidence: DataFrame, unit: str
 
 def anchored_windows(text: str, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The anchor and the hash of every window. White space separates words, which are normalised like units."""
-    words = text.split()
-    if len(words) < width:
-        return np.int64([]), np.int64([])
-    folded = unicodedata.normalize("NFKC", "\n".join(words)).casefold().encode(errors="surrogateescape")
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, folded.split(b"\n")), np.uint64, len(words))
-    powers, half = np.full(width, _BASE).cumprod(), (width + 1) // 2
-    anchors = sliding_window_view(np.correlate(hashes, powers[:half]), len(words) - width + 1).min(axis=0)
-    return anchors.view(np.int64), np.correlate(hashes, powers).view(np.int64)
+    return _windows(_word_hashes(text), width)
 
 
 def with_word_spans(text: str, spans: list[Span], stretches: Iterable[tuple[int, int, int | None]]) -> list[Span]:
     """Add stretches of words (first, last, source), with the blanks after them, where ``spans`` leave them standing."""
-    bounds = _word_bounds(text).tolist()
-    added = [(bounds[first][0], _BLANKS.match(text, bounds[last][1]).end(), doc) for first, last, doc in stretches]
+    starts, ends = _word_bounds(text).T
+    added = [(int(starts[first]), _BLANKS.match(text, ends[last]).end(), doc) for first, last, doc in stretches]
     merged, reached = [], 0
     for start, end, source in sorted([*spans, *added], key=lambda span: (span[0], -span[1], str(span[2]))):
         if end > reached:
@@ -81,9 +77,44 @@ def with_word_spans(text: str, spans: list[Span], stretches: Iterable[tuple[int,
     return merged
 
 
+def _word_hashes(text: str) -> np.ndarray:
+    if text.isascii():
+        words = text.lower().split()
+    else:
+        folded = unicodedata.normalize("NFKC", "\n".join(text.split())).casefold()
+        words = folded.encode(errors="surrogateescape").splitlines()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def _windows(word_hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    def chained(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return scramble(left) + right
+
+    half = (width + 1) // 2
+    halves = _widened(word_hashes, 1, half, chained)
+    anchors = _widened(halves.view(np.int64), 1, width - half + 1, np.minimum)
+    return anchors, _widened(halves, half, width, chained).view(np.int64)
+
+
+def _widened(values: np.ndarray, covered: int, width: int, combine: Callable) -> np.ndarray:
+    """From a value for every stretch of ``covered`` places to one for every stretch of ``width``, by doubling."""
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
 def _anchors(width: int, texts: list[bytes]) -> dict:
-    found = [np.unique(anchored_windows(text.decode(errors="surrogateescape"), width)[0]) for text in texts]
-    return {"row": np.repeat(np.arange(len(texts)), list(map(len, found))), "anchor": np.concatenate(found)}
+    """The distinct anchors of each text. The texts are worked end to end, and windows across two are then left out."""
+    words = [_word_hashes(text.decode(errors="surrogateescape")) for text in texts]
+    anchors, _ = _windows(np.concatenate(words), width)
+    rows = np.repeat(np.arange(len(texts)), list(map(len, words)))
+    inside = np.flatnonzero(rows[: len(anchors)] == rows[width - 1 :])
+    rows, anchors = rows[inside], anchors[inside]
+    changes = (np.diff(rows, prepend=-1) != 0) | (np.diff(anchors, prepend=0) != 0)
+    found = pa.table({"row": rows[changes], "anchor": anchors[changes]})
+    distinct = found.group_by(found.column_names, use_threads=False).aggregate([])
+    return {name: distinct[name].to_numpy() for name in found.column_names}
 
 
 def _with_shared_anchor(rows: DataFrame) -> DataFrame:
@@ -108,4 +139,7 @@ def _runs(text: str, width: int, shared: np.ndarray, cuts: list[Span]) -> list[t
 
 
 def _word_bounds(text: str) -> np.ndarray:
-    return np.fromiter((word.span() for word in _WORD.finditer(text)), np.dtype((np.int64, 2)))
+    """The character at which each word starts, and the one after its end."""
+    points = np.frombuffer(f" {text} ".encode("utf-32-le", errors="surrogatepass"), "<u4")
+    is_space = _IS_SPACE.take(points, mode="clip")
+    return np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2)

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from scorevigil.llm.queries import deduplicated_passages
 from scorevigil.llm.substring_dedup import remove_repeated_passages
 from scorevigil.llm.units import Units
+from scorevigil.llm.windows import anchored_windows, with_word_spans
 from tests.compare import records
 from tests.llm.corpora import frame, odd_docs, prose, tally
 
@@ -116,6 +117,17 @@ def test_cutting_leaves_exactly_the_other_units(text, unit, data):
     assert Units(rest, unit).digests() == [units.digests()[index] for index in indices if index not in sources]
 
 
+@given(st.text("aAé¨🙂 \u3000\x1c\n", max_size=40), st.integers(1, 7))
+def test_windows_hash_alike_exactly_if_their_words_are_alike(text, width):
+    words, (anchors, hashes) = text.split(), anchored_windows(text, width)
+    windows = [tuple(word.lower() for word in words[start : start + width]) for start in range(len(words) - width + 1)]
+    assert len(set(zip(windows, anchors, hashes, strict=True))) == len(set(windows)) == len(set(hashes))
+    assert anchored_windows(text + " é", width)[1][:-1].tolist() == hashes.tolist()
+    for index, word in enumerate(words):
+        ((start, end, _),) = with_word_spans(text, [], [(index, index, None)])
+        assert text[start:end].rstrip() == word
+
+
 def test_paragraphs_are_normalised_and_the_best_ranked_one_stays(spark):
     docs = [(1, "né\n\nOne ﬁne\nday\n\nend", 0.1), (2, "one  fine day", 0.9), (0, "ONE FINE DAY\r\n", None)]
     rows = frame(spark, docs, "doc_id bigint, text string, score double")
