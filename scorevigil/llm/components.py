@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from scorevigil.functions.sql import named
+from scorevigil.llm.salting import counted_join, salted_join
 from scorevigil.storage import store
 
 
@@ -13,19 +14,22 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each round, a node takes the name of the luckiest among itself and its neighbours, and nodes of one
     name merge. That removes a fixed share of the nodes on average, so even a long chain needs only a
-    logarithmic number of rounds. A round is two aggregates and two joins, and none gathers a node's neighbours.
+    logarithmic number of rounds. A round is two aggregates and two joins, and none gathers a node's neighbours:
+    the links of a hub, and the members of a large component, are salted over many tasks.
     """
     links, renamings = _simplified(links), []
     while not renamings or not links.isEmpty():
         ends = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         luckiest = f"min_by(neighbour, xxhash64({len(renamings)}, neighbour))"
-        names = store(ends.groupBy("node").agg(*named(component=luckiest)), "contraction")
-        renamings.append(names)
-        renamed = links.join(names.toDF("a", "new_a"), "a").join(names.toDF("b", "new_b"), "b")
-        links = _simplified(renamed.selectExpr("new_a AS a", "new_b AS b"))
+        names = store(ends.groupBy("node").agg(*named(component=luckiest, degree="count(*) DIV 2")), "contraction")
+        renamings.append(names.drop("degree"))
+        for end, other in ("ab", "ba"):
+            renamed = salted_join(links, names.withColumnRenamed("node", end), [end], "degree")
+            links = renamed.selectExpr(f"component AS {end}", other)
+        links = _simplified(links)
     final = renamings.pop()
     for names in reversed(renamings):
-        followed = names.join(final.toDF("component", "final"), "component", "left")
+        followed = counted_join(names, final.toDF("component", "final"), ["component"], "left")
         final = followed.selectExpr("node", "coalesce(final, component) AS component")
     return final
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorevigil.functions.sql import named
+from scorevigil.storage import store
 
 SHARES = 4096
 MIN_SHARE_ROWS = 1000
@@ -31,3 +32,10 @@ def salted_join(rows: DataFrame, details: DataFrame, keys: Sequence[str], count:
     dealt = with_piece(rows, f"IF(pieces IS NULL, 0, pmod(xxhash64({', '.join(rows.columns)}), pieces))")
     repeated = with_piece(details, "explode(sequence(0, coalesce(pieces, 1) - 1))")
     return dealt.join(repeated, [*keys, "piece"], how).drop("piece")
+
+
+def counted_join(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``salted_join`` for details that come without counts. The ``rows`` are read twice, so they should be stored."""
+    demands = rows.groupBy(*keys).agg(*named(demand="count(*)"))
+    wanted = store(details.join(demands, list(keys)), "wanted-details")
+    return salted_join(rows, wanted, keys, "demand", how).drop("demand")

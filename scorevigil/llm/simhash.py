@@ -76,13 +76,14 @@ def close_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, max_bucke
     """Links (``a``, ``b``) that connect exactly what the pairs of fingerprints within ``max_distance`` bits connect.
 
     Fingerprints that share a fuzzy key are joined and verified. Those in a bucket of more than ``max_bucket``
-    are linked through midpoints instead, which is as exact and never pairs up a bucket.
+    are linked through midpoints instead, which is as exact and never pairs up a bucket. Buckets are counted within
+    each task first, so no task has to hold a crowded one.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must lie between 0 and {MAX_DISTANCE}")
     keys = distinct.select("fingerprint").mapInArrow(_keyed, "fingerprint bigint, key bigint")
-    sized = keys.selectExpr("*", "count(*) OVER (PARTITION BY key) AS members")
-    buckets = store(sized.where("members > 1"), "fuzzy-buckets")
+    sizes = store(keys.groupBy("key").agg(*named(members="count(*)")).where("members > 1"), "bucket-sizes")
+    buckets = store(salted_join(keys, sizes, ["key"], "members"), "fuzzy-buckets")
     small = buckets.where(f"members <= {max_bucket}").select("key", "fingerprint")
     crowded = buckets.where(f"members > {max_bucket}").select("fingerprint").distinct()
     pairs = small.toDF("key", "a").join(small.toDF("key", "b"), "key").where("a < b").select("a", "b")

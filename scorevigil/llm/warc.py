@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from scorevigil.functions.sql import named
+from scorevigil.llm.salting import counted_join, salted_join
 from scorevigil.llm.warc_records import DamagedRecord, Record, gzip_record, labelled_sha1, read_records
 from scorevigil.operators.joins import repeat_rows
 from scorevigil.operators.sampling import first_rows
@@ -116,7 +117,7 @@ def restore_pages(records: DataFrame) -> DataFrame:
     pages = snapshot(pages.selectExpr(page_id, *kept, "record_id", "refers_to", content))
     responses = pages.where("record_type = 'response'")
     originals = responses.selectExpr("record_id AS refers_to", "page_id AS original_page_id", "content")
-    revisits = pages.where("record_type = 'revisit'").drop("content").join(originals, "refers_to", "left")
+    revisits = counted_join(pages.where("record_type = 'revisit'").drop("content"), originals, ["refers_to"], "left")
     everything = revisits.unionByName(responses, allowMissingColumns=True)
     return everything.select("page_id", *kept, "content.*", "original_page_id")
 
@@ -125,7 +126,7 @@ def _revisits(rows: DataFrame) -> DataFrame:
     """All rows but the first of each digest, without their payloads."""
     counted = snapshot(rows.groupBy("page", "digest", "size").agg(*named(copies="count(*)")))
     groups = counted.groupBy("digest").agg(*named(first="min(page)", members="sum(copies)"))
-    shared = counted.join(store(groups.where("members > 1"), "shared-payloads"), "digest")
+    shared = salted_join(counted, store(groups.where("members > 1"), "shared-payloads"), ["digest"], "members")
     later = shared.withColumn("copies", F.expr("copies - INT(page = first)")).where("copies > 0")
     return repeat_rows(later, "copies", "page").selectExpr("page", "digest", "size", "BINARY(NULL) AS payload")
 

@@ -3,18 +3,47 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from scorevigil.llm.salting import salted_join
+from scorevigil.llm.components import connected_components
+from scorevigil.llm.salting import counted_join, salted_join
+from scorevigil.llm.warc import read_archives, restore_pages, write_archives
 from tests.llm.corpora import tally
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_a_key_with_a_third_of_the_rows_is_spread_and_no_row_changes(spark, how):
+@pytest.fixture(scope="module")
+def unaided(spark):
+    """A session in which Spark neither splits a hot key nor broadcasts on its own."""
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "16")
-    rows = session.range(120_000).selectExpr("id", "IF(id % 3 = 0, 0, nullif(id % 5000, 7)) AS key")
+    return session
+
+
+def largest_task(rows) -> int:
+    return max(tally(rows.withColumn("task", F.spark_partition_id()), "task").values())
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_key_with_a_third_of_the_rows_is_spread_and_no_row_changes(unaided, how):
+    rows = unaided.range(120_000).selectExpr("id", "IF(id % 3 = 0, 0, nullif(id % 5000, 7)) AS key")
     details = rows.where("key < 4900").groupBy("key").count()
-    found = salted_join(rows, details, ["key"], "count", how)
-    assert tally(found, *found.columns) == tally(rows.join(details, "key", how), *found.columns)
-    assert max(tally(found.withColumn("task", F.spark_partition_id()), "task").values()) < 15_000
+    for found in salted_join(rows, details, ["key"], "count", how), counted_join(rows, details, ["key"], how):
+        assert tally(found, *found.columns) == tally(rows.join(details, "key", how), *found.columns)
+        assert largest_task(found) < 15_000
+
+
+def test_the_leaves_of_linked_hubs_form_one_component_over_many_tasks(unaided):
+    links = unaided.range(1, 60_000).selectExpr("IF(id < 3, id - 1, id % 3) AS a", "id AS b")
+    found = connected_components(links)
+    assert list(tally(found, "component").values()) == [60_000]
+    assert largest_task(found) < 12_000
+
+
+def test_the_revisits_of_one_payload_are_written_and_restored_by_many_tasks(unaided, tmp_path):
+    pages = unaided.range(20_000).selectExpr("id AS page_id", "STRING(NULL) AS url", "'<p>Not found</p>' AS html")
+    write_archives(pages, str(tmp_path))
+    records = read_archives(unaided, str(tmp_path))
+    restored = restore_pages(records)
+    found = tally(restored, "record_type", "original_page_id", "payload_bytes")
+    assert found == {("response", None, 16): 1, ("revisit", 0, 16): 19_999}
+    assert max(tally(records, "archive").values()) < 6000 and largest_task(restored) < 6000
