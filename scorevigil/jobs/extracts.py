@@ -42,16 +42,16 @@ def typed_extracts(records: DataFrame) -> DataFrame:
 def load_extracts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write each distinct record to ``<output>/accepted`` or, with its raw text, to ``<output>/quarantine``.
 
-    Both tables are replaced, so a rerun adds nothing. Returns the two as read back.
+    Each record is read and parsed once. Both tables are replaced, so a rerun adds nothing. Returns them as read back.
     """
     output = output or new_folder(spark, "loan-extracts")
-    records = typed_extracts(open_tables(spark, source).read("loan_extracts"))
+    records = snapshot(typed_extracts(open_tables(spark, source).read("loan_extracts").distinct()))
     outputs = {
         "accepted": records.where("reject_reason IS NULL").drop("raw_created_date", "raw_loan_amount", "reject_reason"),
         "quarantine": records.where("reject_reason IS NOT NULL"),
     }
     for name, rows in outputs.items():
-        rows.distinct().write.parquet(f"{output}/{name}", mode="overwrite")
+        rows.write.parquet(f"{output}/{name}", mode="overwrite")
     written = spark.read.schema(records.schema).parquet(*(f"{output}/{name}" for name in outputs))
     return written.select("id", "loan_id", "created_date", "created_week", "status", "loan_amount", "reject_reason")
 

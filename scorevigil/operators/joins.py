@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scorevigil.functions.sql import quoted
 
+COPIES_IN_PLACE = 16
 COPIES_PER_BLOCK = 65_536
 
 
@@ -31,8 +32,14 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
 
 def repeat_rows(rows: DataFrame, copies: str, key: str) -> DataFrame:
-    """Repeat every row ``copies`` times (at least 1), in blocks that are spread over the cluster by ``key``."""
-    blocks = rows.selectExpr("*", f"explode(sequence(0, {copies} - 1, {COPIES_PER_BLOCK})) AS _made")
-    block_size = f"INT(least({copies} - _made, {COPIES_PER_BLOCK}))"
-    spread = blocks.repartition(key, "_made").selectExpr("*", f"explode(array_repeat(TRUE, {block_size})) AS _copy")
-    return spread.drop(copies, "_made", "_copy")
+    """Repeat every row ``copies`` times (at least 1).
+
+    A row's first ``COPIES_IN_PLACE`` are made where it lies, so the usual row is not shuffled and no task grows by
+    more than that factor. Further copies are made in blocks, which are spread over the cluster by ``key``.
+    """
+    in_place = rows.selectExpr("*", f"least({copies}, {COPIES_IN_PLACE}) AS _block")
+    starts = f"explode(sequence({COPIES_IN_PLACE}, {copies} - 1, {COPIES_PER_BLOCK})) AS _made"
+    spread = rows.where(f"{copies} > {COPIES_IN_PLACE}").selectExpr("*", starts).repartition(key, "_made")
+    further = spread.selectExpr("* EXCEPT (_made)", f"least({copies} - _made, {COPIES_PER_BLOCK}) AS _block")
+    repeated = in_place.union(further).selectExpr("*", "explode(array_repeat(TRUE, INT(_block))) AS _copy")
+    return repeated.drop(copies, "_block", "_copy")

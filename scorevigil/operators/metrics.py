@@ -93,11 +93,19 @@ def evaluate(
         raise ValueError(f"unknown metric {', '.join(sorted(unknown))}; choose from {', '.join(FORMULAS)}")
     if RANKING_METRICS.isdisjoint(metrics):
         return metrics_of(group_totals(rows, keys, roles, sums), keys, metrics)
-    others = {name: value for name, value in {**TOTALS, **(sums or {})}.items() if name not in CLASS_COUNTS}
-    curve = running_by_score(
-        in_roles(rows, roles), keys, "_score", CLASS_COUNTS, others, descending=True, only="fraud_rows > 0"
-    )
-    totals = {name: f"IF(_score IS NULL, {name}, NULL)" for name in (*CLASS_COUNTS, *others)}
+    return _ranked_metrics(in_roles(rows, roles), keys, metrics, {**TOTALS, **(sums or {})})
+
+
+def evaluate_totals(totals: DataFrame, keys: Sequence[str], score: str, metrics: Sequence[str]) -> DataFrame:
+    """``evaluate`` for rows that ``group_totals`` has already summed per ``score`` and any finer groups."""
+    return _ranked_metrics(totals.withColumnRenamed(score, "_score"), keys, metrics, {name: name for name in TOTALS})
+
+
+def _ranked_metrics(rows: DataFrame, keys: Sequence[str], metrics: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
+    counts = {name: sums[name] for name in CLASS_COUNTS}
+    others = {name: value for name, value in sums.items() if name not in CLASS_COUNTS}
+    curve = running_by_score(rows, keys, "_score", counts, others, descending=True, only="fraud_rows > 0")
+    totals = {name: f"IF(_score IS NULL, {name}, NULL)" for name in sums}
     areas = {name: f"IF(_score IS NULL, NULL, {area})" for name, area in AREAS.items()}
     return metrics_of(_sum_by(curve, keys, {**totals, **areas}), keys, metrics)
 

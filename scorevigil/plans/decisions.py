@@ -23,6 +23,7 @@ from scorevigil.operators.metrics import evaluate, with_verdict
 from scorevigil.operators.running import in_slices
 from scorevigil.plans.scoring import COPIES, EXTRA_NEEDS, LABEL, customer_facts, loan_columns, monitored_loans
 from scorevigil.sources.tables import Source, open_tables
+from scorevigil.storage import snapshot
 
 
 def decision_scores(spark: SparkSession, source: Source) -> DataFrame:
@@ -53,7 +54,8 @@ def latest_decisions(spark: SparkSession, source: Source, settings: Settings = D
     frames = open_tables(spark, source).read_all(
         {"loans": ["id", APPLICATION, "created_date"], "fraud_decisions": DECISION_COLUMNS}
     )
-    loans = frames["loans"].where(f"created_date > {midnight(settings.model_start)}").withColumnRenamed("id", "loan_id")
+    monitored = frames["loans"].where(f"created_date > {midnight(settings.model_start)}")
+    loans = snapshot(monitored.withColumnRenamed("id", "loan_id"))
     decisions = since_model_start(frames["fraud_decisions"], settings)
     newest = read_model_scores(governing_decisions(decisions, settings.loan_zone), settings, previous_model=True)
     counts = qualifying_counts(loans, decisions, "created_date", settings.loan_zone)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,22 @@ SOURCE_TIMES = {
     "confirmed_fraud_logs": "created_at",
 }
 
+# Each source check: whose tallies it adds up, the tally of the rows that it checks, and how many of those fail.
+SOURCE_CHECKS = {
+    "loan_without_application": ("application", "loans", "IF(known = 1, 0, loans)"),
+    "loan_without_customer": ("customer", "loans", "IF(known = 1, 0, loans)"),
+    "loan_undated": ("application", "loans", "undated_loans"),
+    "amount_mismatch": ("application", "loans", "mismatches"),
+    "decision_repeated": ("application", "deliveries", "deliveries - decisions"),
+    "decision_without_application": ("application", "deliveries", "IF(known = 1, 0, deliveries)"),
+    "decision_undated": ("application", "deliveries", "undated"),
+    "document_unreadable": ("application", "deliveries", "unreadable"),
+    "score_out_of_range": ("application", "deliveries", "out_of_range"),
+    "reason_without_customer": ("customer", "reasons", "IF(known = 1, 0, reasons)"),
+    "extra_log": ("customer", "logs", "IF(owner_id IS NULL, 0, logs - 1)"),
+    "extra_newest_risk": ("application", "risks", "IF(owner_id IS NULL, 0, greatest(newest_risks - 1, 0))"),
+}
+
 
 def data_freshness(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The earliest and latest time of the scored table and of each dated source, and its days behind the run date."""
@@ -54,7 +71,11 @@ def data_freshness(spark: SparkSession, source: Source, settings: Settings = DEF
 
 
 def source_quality_checks(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count the source faults that silently drop, repeat or distort rows in the reports: one row per check."""
+    """Count the source faults that silently drop, repeat or distort rows in the reports: one row per check.
+
+    Every table is read once. Its rows are tallied under the application or customer that they name, all in one
+    aggregation, so nothing is joined and a hot id shrinks to one row per task.
+    """
     frames = open_tables(spark, source).read_all(
         {
             "customer_applications": ["id"],
@@ -66,30 +87,13 @@ def source_quality_checks(spark: SparkSession, source: Source, settings: Setting
             "identity_risk": [APPLICATION, "row_num_recent"],
         }
     )
-    loans, decisions = frames["loans"], frames["fraud_decisions"]
-    applications, customers = frames["customer_applications"], frames["customers"]
-    checked = f"IF(row_num_recent = 1, {APPLICATION}, NULL)"
-    checks = [
-        _count_orphans("loan_without_application", loans, APPLICATION, applications),
-        _count_orphans("loan_without_customer", loans, "customer_id", customers),
-        _count_faults(
-            loans,
-            loan_undated="count_if(created_date IS NULL)",
-            amount_mismatch="count_if(100 * loan_amount != amount_cents)",
-        ),
-        _count_faults(decisions, decision_repeated="count(*) - count(DISTINCT id)"),
-        _count_orphans("decision_without_application", decisions, APPLICATION, applications),
-        _count_faults(
-            read_model_scores(decisions, settings),
-            decision_undated="count_if(created_at IS NULL)",
-            document_unreadable="count_if(NOT readable)",
-            score_out_of_range="count_if(isnan(score_5) OR score_5 < 0 OR score_5 > 1)",
-        ),
-        _count_orphans("reason_without_customer", frames["customer_fraud_reasons"], "customer_id", customers),
-        _count_faults(frames["confirmed_fraud_logs"], extra_log="count(customer_id) - count(DISTINCT customer_id)"),
-        _count_faults(frames["identity_risk"], extra_newest_risk=f"count({checked}) - count(DISTINCT {checked})"),
-    ]
-    return reduce(DataFrame.union, checks)
+    checks = (
+        f"struct({literal(name)} AS check_name, {_total(checked, owner)} AS checked_rows, "
+        f"{_total(failed, owner)} AS failed_rows)"
+        for name, (owner, checked, failed) in SOURCE_CHECKS.items()
+    )
+    totals = _source_tallies(frames, settings).agg(*named(checks=f"array({', '.join(checks)})"))
+    return totals.selectExpr("inline(checks)")
 
 
 def scoring_coverage_funnel(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -130,20 +134,41 @@ def scoring_coverage_funnel(spark: SparkSession, source: Source, settings: Setti
     return known.selectExpr("*", f"{stage} AS stage").groupBy("created_week").agg(*counts)
 
 
-def _count_orphans(check: str, rows: DataFrame, key: str, parents: DataFrame) -> DataFrame:
-    """Count the rows whose ``key`` is null or no ``id`` of ``parents``. A hot key reaches the join as one row."""
-    keys = rows.groupBy(key).agg(*named(uses="count(*)"))
-    return keys.join(parents, keys[key] == parents["id"], "left").selectExpr(
-        f"{literal(check)} AS check_name",
-        "coalesce(sum(uses), 0) AS checked_rows",
-        "coalesce(sum(uses) FILTER (WHERE id IS NULL), 0) AS failed_rows",
-    )
+def _source_tallies(frames: Mapping[str, DataFrame], settings: Settings) -> DataFrame:
+    """The counts behind ``SOURCE_CHECKS`` for every application and customer that any table names, null included."""
+    faults = {
+        "undated": "created_at IS NULL",
+        "unreadable": "NOT readable",
+        "out_of_range": "isnan(score_5) OR score_5 < 0 OR score_5 > 1",
+    }
+    deliveries = read_model_scores(frames["fraud_decisions"], settings).select("id", APPLICATION, *named(**faults))
+    decisions = deliveries.groupBy(*deliveries.columns).agg(*named(deliveries="count(*)"))
+    faulty = {name: f"IF({name}, deliveries, 0)" for name in faults}
+    loan_faults = {"undated_loans": "created_date IS NULL", "mismatches": "100 * loan_amount != amount_cents"}
+    application, customer = {"application": APPLICATION}, {"customer": "customer_id"}
+    parts = [
+        _tallied(frames["customer_applications"], {"application": "id"}, known="id IS NOT NULL"),
+        _tallied(frames["customers"], {"customer": "id"}, known="id IS NOT NULL"),
+        _tallied(frames["loans"], application | customer, loans="1", **loan_faults),
+        _tallied(decisions, application, decisions="1", deliveries="deliveries", **faulty),
+        _tallied(frames["customer_fraud_reasons"], customer, reasons="1"),
+        _tallied(frames["confirmed_fraud_logs"], customer, logs="1"),
+        _tallied(frames["identity_risk"], application, risks="1", newest_risks="row_num_recent = 1"),
+    ]
+    rows = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
+    sums = {name: f"sum({name})" for name in rows.drop("owner", "owner_id", "known").columns}
+    return rows.groupBy("owner", "owner_id").agg(*named(known="max(known)", **sums))
+
+
+def _tallied(rows: DataFrame, owners: Mapping[str, str], **counts: str) -> DataFrame:
+    """What each row adds to the ``counts`` of its ``owners``, which map a kind of owner to the column with its id."""
+    pairs = ", ".join(f"{literal(owner)}, {column}" for owner, column in owners.items())
+    added = (f"BIGINT({count}) AS {name}" for name, count in counts.items())
+    return rows.selectExpr(f"stack({len(owners)}, {pairs}) AS (owner, owner_id)", *added)
 
 
-def _count_faults(rows: DataFrame, **checks: str) -> DataFrame:
-    counts = rows.agg(*named(checked_rows="count(*)", **checks))
-    faults = counts.unpivot("checked_rows", list(checks), "check_name", "failed_rows")
-    return faults.select("check_name", "checked_rows", "failed_rows")
+def _total(count: str, owner: str) -> str:
+    return f"coalesce(sum({count}) FILTER (WHERE owner = {literal(owner)}), 0)"
 
 
 def _rows_named(spark: SparkSession, column: str, *names: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scorevigil.config import DEFAULTS, LAST_30_DAYS, LAUNCH, PROCESSING, STANDARD_METRICS, WITH_COPIES, Settings
 from scorevigil.functions.sql import exact_product, literal, named
 from scorevigil.operators.joins import join_groups, look_up
-from scorevigil.operators.metrics import TOTALS, evaluate, group_totals, merge_totals, metrics_of
+from scorevigil.operators.metrics import TOTALS, evaluate, evaluate_totals, group_totals, merge_totals, metrics_of
 from scorevigil.operators.periods import metric_rows, tag_periods
 from scorevigil.operators.raking import rake
 from scorevigil.plans.reports import COUNTED_METRICS
@@ -45,7 +45,8 @@ def segment_drilldown(
 ) -> DataFrame:
     """Whole-history metrics for every combination of the attributes, with all subtotals and the total.
 
-    ``grouped_by`` names the attributes that a row is split by; the others are null in it.
+    ``grouped_by`` names the attributes that a row is split by; the others are null in it. Loans are summed per finest
+    segment and score first, and only those sums are repeated for the subtotals.
     """
     subsets = [subset for size in range(len(attributes) + 1) for subset in combinations(attributes, size)]
     names = {literal("+".join(subset) or "total"): subset for subset in subsets}
@@ -56,8 +57,9 @@ def segment_drilldown(
         for attribute in attributes
     }
     loans = scored_loans(spark, source, settings, LABEL, COPIES, PARTNER)
-    grouped = loans.selectExpr("*", f"explode(array({', '.join(names)})) AS grouped_by").withColumns(masked)
-    return evaluate(grouped, ["grouped_by", *attributes], COUNTED_METRICS, WITH_COPIES)
+    cells = group_totals(loans, [*attributes, WITH_COPIES.score], WITH_COPIES)
+    grouped = cells.selectExpr("*", f"explode(array({', '.join(names)})) AS grouped_by").withColumns(masked)
+    return evaluate_totals(grouped, ["grouped_by", *attributes], WITH_COPIES.score, COUNTED_METRICS)
 
 
 def identity_tier_report(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -11,10 +11,11 @@ import pytest
 from scorevigil import Roles, version5
 from scorevigil.jobs import backfill
 from scorevigil.operators.binned import binned_aucs
+from scorevigil.operators.joins import COPIES_IN_PLACE, repeat_rows
 from scorevigil.operators.metrics import evaluate
 from scorevigil.operators.running import in_slices, score_bands
-from scorevigil.plans import casework, decisions, estimates, reports, thresholds
-from scorevigil.plans.scoring import LABEL, scored_loans
+from scorevigil.plans import casework, decisions, estimates, quality, reports, segments, thresholds
+from scorevigil.plans.scoring import LABEL, scored_loans, scored_table
 from scorevigil.sources.tables import Tables
 from scorevigil.streaming.decisions import first_deliveries
 from scorevigil.version5 import SETTINGS
@@ -159,6 +160,34 @@ def test_the_weekly_report_reads_each_source_once_and_only_what_it_needs(large,
     assert plan.count("parseJson") == 1 and "Broadcast" not in plan
 
 
+def test_the_source_checks_read_each_table_once_and_join_nothing(large, awkward):
+    plan = physical_plan(quality.source_quality_checks(large, awkward))
+    tables = re.findall(r"FileScan parquet .*/(\w+)\.parquet", plan)
+    assert len(tables) == len(set(tables)) == 7
+    assert plan.count("Exchange") == 3 and "Join" not in plan
+
+
+def test_subtotals_repeat_sums_and_not_loans(large, awkward):
+    below_the_repeat = physical_plan(segments.segment_drilldown(large, awkward)).split("Generate explode([total")[1]
+    assert "Aggregate" in below_the_repeat.splitlines()[1]
+
+
+def test_few_copies_stay_in_their_task_and_many_are_spread(large):
+    rows = large.range(100, numPartitions=1).selectExpr("id", f"IF(id = 0, 2000000, {COPIES_IN_PLACE}) AS copies")
+    placed = repeat_rows(rows, "copies", "id").selectExpr("id = 0 AS many", "spark_partition_id() AS task")
+    sizes = placed.groupBy("many", "task").count().collect()
+    assert [size for many, _, size in sizes if not many] == [99 * COPIES_IN_PLACE]
+    assert sum(size for many, _, size in sizes if many) == 2_000_000
+    assert re.search(r"Exchange hashpartitioning\(id#\w+, _made", physical_plan(placed))
+
+
+def test_the_scored_table_reads_its_decisions_once(large, awkward):
+    rows = scored_table(large, awkward)
+    rows.collect()
+    executed = physical_plan(rows)
+    assert executed.count("fraud_decisions.parquet") <= 1 and "isFinalPlan=true" in executed
+
+
 @pytest.mark.parametrize("query", [casework.top_missed_fraud, casework.audit_sample])
 def test_first_rows_are_cut_before_the_shuffle(large, awkward, query):
     assert re.search(r"WindowGroupLimit .*Partial", physical_plan(query(large, awkward)))
