@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -48,3 +50,15 @@ def awkward(tmp_path_factory) -> str:
 def empty(tmp_path_factory) -> str:
     """All tables, without rows."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def mounted(spark, tmp_path) -> Iterator[tuple[str, Path]]:
+    """A path without a scheme that only exists on the session's default file system, and the folder behind it."""
+    settings, table = spark.sparkContext._jsc.hadoopConfiguration(), uuid.uuid4().hex
+    top = Path(*tmp_path.parts[:2])
+    settings.set(f"fs.viewfs.mounttable.{table}.link./mounted", tmp_path.as_uri())
+    settings.set(f"fs.viewfs.mounttable.{table}.link.{top}", top.as_uri())
+    settings.set("fs.defaultFS", f"viewfs://{table}/")
+    yield "/mounted", tmp_path
+    settings.set("fs.defaultFS", "file:///")
