@@ -7,10 +7,3 @@ Operators on text take a DataFrame with an integer ``doc_id`` and a ``text``, an
 - A null text is treated as an empty one. Texts are always read whole.
 - Other columns never interfere, whatever their names. No rows in give no rows out.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code of this subpackage with them, so executors need no copy of it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

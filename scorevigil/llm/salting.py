@@ -1,4 +1,4 @@
-"""An exact join that splits frequent keys by their counts, whatever adaptive execution would do."""
+"""Exact joins that split frequent keys by their counts, and that spare rows without a match the shuffle."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from scorevigil.storage import store
 
 SHARES = 4096
 MIN_SHARE_ROWS = 1000
+MAX_FILTER_WORDS = 1 << 21
 
 
 def salted_join(rows: DataFrame, details: DataFrame, keys: Sequence[str], count: str, how: str = "inner") -> DataFrame:
@@ -39,3 +40,18 @@ def counted_join(rows: DataFrame, details: DataFrame, keys: Sequence[str], how:
     demands = rows.groupBy(*keys).agg(*named(demand="count(*)"))
     wanted = store(details.join(demands, list(keys)), "wanted-details")
     return salted_join(rows, wanted, keys, "demand", how).drop("demand")
+
+
+def split_by_key(rows: DataFrame, details: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be among those of the stored ``details``, and the others, whose key surely is not.
+
+    Neither part is shuffled. A Bloom filter of at most ``MAX_FILTER_WORDS`` 64-bit words decides. With more keys than
+    it can tell apart, more rows fall into the first part, and no match is ever lost.
+    """
+    words = min(details.count() // 4 + 1, MAX_FILTER_WORDS)
+    word = f"pmod(xxhash64({key}) >> 18, {words}) AS _word"
+    bits = " | ".join(f"shiftleft(1L, INT((xxhash64({key}) >> {shift}) & 63))" for shift in (0, 6, 12))
+    marks = details.groupBy(F.expr(word)).agg(*named(_marks=f"bit_or({bits})"))
+    probed = rows.selectExpr("*", word).join(F.broadcast(marks), "_word", "left")
+    unmarked = f"({bits}) & ~coalesce(_marks, 0)"
+    return tuple(probed.where(f"({unmarked}) {sign} 0").drop("_word", "_marks") for sign in ("=", "<>"))
