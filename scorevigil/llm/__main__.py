@@ -21,6 +21,9 @@ QUERIES = (
     queries.embedding_neighbours,
     queries.packed_documents,
     queries.archived_pages,
+    queries.embedding_codes,
+    queries.deduplicated_bytes,
+    queries.infilling_examples,
 )
 
 

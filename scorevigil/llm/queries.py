@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorevigil.functions.sql import literal, named
 from scorevigil.llm.corpus import read_table
 from scorevigil.llm.decontamination import benchmark_overlap
+from scorevigil.llm.fill_in_middle import fill_in_middle, restored_text
 from scorevigil.llm.licenses import scan_licenses
 from scorevigil.llm.line_dedup import remove_aligned_blocks
 from scorevigil.llm.neighbours import nearest_neighbours
 from scorevigil.llm.packing import pack_pieces, tokenize_pieces
 from scorevigil.llm.quality import score_quality
+from scorevigil.llm.salting import salted_join
 from scorevigil.llm.sharding import assign_shards
 from scorevigil.llm.simhash import near_duplicate_groups
 from scorevigil.llm.substring_dedup import remove_repeated_passages
+from scorevigil.llm.suffix_dedup import remove_repeated_bytes
+from scorevigil.llm.vector_codes import compress_vectors
 from scorevigil.llm.warc import read_archives, restore_pages, write_archives
-from scorevigil.storage import new_folder
+from scorevigil.storage import new_folder, store
 
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
@@ -28,6 +34,9 @@ QUERY_EVERY = 20
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
+REPEAT_BYTES = 200
+
+_REMOVED_LENGTH = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start)"
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,8 +120,11 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC files in the shared folder, and report what reading them back finds for each."""
     archives = new_folder(spark, "archives")
-    write_archives(read_table(spark, folder, "pages"), archives)
-    return restore_pages(read_archives(spark, archives, payloads=False)).selectExpr(
+    written = write_archives(read_table(spark, folder, "pages"), archives)
+    pages = store(restore_pages(read_archives(spark, archives, payloads=False)), "archived-pages")
+    if (found := pages.count()) != written:
+        raise RuntimeError(f"{written} records were written to {archives}, but {found} were read back")
+    return pages.selectExpr(
         "page_id",
         "payload_bytes",
         "substring_index(payload_digest, ':', -1) AS payload_digest",
@@ -121,6 +133,44 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's code of eight entries out of 16, its squared error and its label's, and the codebooks' hash."""
+    codes, codebooks = compress_vectors(read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    # Inside a struct, null labels match each other.
+    codes = store(codes.selectExpr("vec_id", "lower(hex(code)) AS code", "error", "struct(label) AS label"), "codes")
+    labels = store(codes.groupBy("label").agg(*named(label_error="sum(error)", members="count(*)")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel().tolist())).encode()).hexdigest()
+    return salted_join(codes, labels, ["label"], "members").selectExpr(
+        "vec_id", "code", "error", "label_error", f"{literal(digest)} AS codebooks_sha256"
+    )
+
+
+def deduplicated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in a string of 200 bytes that occurs twice, and the hash of the other bytes."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    cut = remove_repeated_bytes(docs, REPEAT_BYTES).selectExpr("*", f"{_REMOVED_LENGTH} AS n_removed")
+    return cut.selectExpr(
+        "doc_id",
+        "length(kept) + n_removed AS n_bytes",
+        "n_removed",
+        "BIGINT(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fill-in-the-middle form and cuts, with the hashes of its output and of the text rebuilt from it."""
+    return fill_in_middle(read_table(spark, folder, "documents").select("doc_id", "text")).selectExpr(
+        "doc_id",
+        "n_tokens AS n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        "sha2(output, 256) AS output_sha256",
+        f"sha2({restored_text('output', 'form')}, 256) AS restored_sha256",
+    )
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of the documents lies in sequences of 2048 tokens, with a checksum in place of its ids.
 
@@ -133,5 +183,4 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
 
 def _with_cuts(deduplicated: DataFrame) -> DataFrame:
-    cut_chars = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS removed_chars"
-    return deduplicated.selectExpr("doc_id", "text", cut_chars, "removed AS removed_spans")
+    return deduplicated.selectExpr("doc_id", "text", f"{_REMOVED_LENGTH} AS removed_chars", "removed AS removed_spans")
