@@ -1,7 +1,7 @@
 """Token boundaries of texts, found through content-defined chunks whose summaries are remembered.
 
-A token is a word with the white space before it, or the white space that ends a text. So tokens end wherever white space
-follows another character, and at the end of the text. White space is the ASCII kind.
+A token is a word with the white space before it, or the white space that ends a text. So tokens end wherever white
+space follows another character, and at the end of the text. White space is the ASCII kind.
 """
 
 from __future__ import annotations
@@ -112,7 +112,8 @@ def chunked(texts: list[bytes]) -> list[list[bytes]]:
     marks = np.concatenate(marks)
     bounds = np.cumsum([0, *map(len, texts)])
     cuts = np.union1d(marks[np.diff(marks, prepend=0) >= MIN_CHUNK_BYTES], bounds)
-    forced = (np.arange(cuts[at], cuts[at + 1], MAX_CHUNK_BYTES) for at in np.flatnonzero(np.diff(cuts) > MAX_CHUNK_BYTES))
+    overlong = np.flatnonzero(np.diff(cuts) > MAX_CHUNK_BYTES)
+    forced = (np.arange(cuts[at], cuts[at + 1], MAX_CHUNK_BYTES) for at in overlong)
     cuts = np.unique(np.concatenate([cuts, *forced]))
     chunks = [content[start:end] for start, end in pairwise(cuts.tolist())]
     return [chunks[first:last] for first, last in pairwise(np.searchsorted(cuts, bounds).tolist())]

@@ -116,7 +116,7 @@ def squared_lengths(vectors: np.ndarray) -> np.ndarray:
 def _in_reach(
     tree: Tree, nodes: np.ndarray, rivals: np.ndarray, lows: np.ndarray, highs: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs in which the rival's box can hold a nearest entry, or one that ties with it, for a point of the node."""
+    """The pairs in which the rival's box can hold the nearest entry, or a tie with it, for a point of the node."""
     below, above = lows[rivals] - tree.highs[nodes], tree.lows[nodes] - highs[rivals]
     at_least = squared_lengths(np.maximum(np.maximum(below, above), 0))
     at_most = squared_lengths(np.minimum(below, above))

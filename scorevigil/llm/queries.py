@@ -159,7 +159,7 @@ def deduplicated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's fill-in-the-middle form and cuts, with the hashes of its output and of the text rebuilt from it."""
+    """Each document's fill-in-the-middle form and cuts, with hashes of its output and of the text rebuilt from it."""
     return fill_in_middle(read_table(spark, folder, "documents").select("doc_id", "text")).selectExpr(
         "doc_id",
         "n_tokens AS n",

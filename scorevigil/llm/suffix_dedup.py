@@ -80,8 +80,8 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 200, bucket_bytes: int =
 def _repeats(texts: DataFrame, width: int, anchor_bytes: int, bucket_bytes: int) -> DataFrame:
     """``key``, ``copies`` and the repeated ``spans`` of each text that has any. A text counts ``copies`` times.
 
-    The pieces of a home that would overfill its bucket are texts of their own, which are cut again under longer anchors.
-    That ends at the latest when the anchor is the whole window, and a home has a single piece.
+    The pieces of a home that would overfill its bucket are texts of their own, which are cut again under longer
+    anchors. That ends at the latest when the anchor is the whole window, and a home has a single piece.
     """
     pieces = store(_pieces(texts, width, anchor_bytes), "pieces")
     distinct = pieces.groupBy("home", "digest", "text").agg(*named(copies="sum(copies * size(starts))"))
@@ -102,8 +102,9 @@ def _repeats(texts: DataFrame, width: int, anchor_bytes: int, bucket_bytes: int)
 
     repeats = store(repeats.withColumnRenamed("copies", "demand"), "repeated-pieces")
     placed = salted_join(pieces.select("key", "copies", "digest", "starts"), repeats, ["digest"], "demand")
-    shifted = "transform(starts, at -> transform(spans, span -> struct(at + span.start AS start, at + span.end AS end)))"
-    return placed.groupBy("key", "copies").agg(*named(spans=f"flatten(collect_set(flatten({shifted})))"))
+    shifted = "transform(spans, span -> struct(at + span.start AS start, at + span.end AS end))"
+    gathered = f"flatten(collect_set(flatten(transform(starts, at -> {shifted}))))"
+    return placed.groupBy("key", "copies").agg(*named(spans=gathered))
 
 
 def _pieces(texts: DataFrame, width: int, anchor_bytes: int) -> DataFrame:

@@ -34,8 +34,8 @@ def plain_lloyd(vectors: list[list[float]], length: int, size: int = 16) -> tupl
                 entries[index] = [sum(column) // len(members) for column in zip(*members)]
         found.append(nearest)
         codebooks.append(entries)
-    rows = list(zip(*found))
-    return [bytes(index for index, _ in row) for row in rows], [sum(error for _, error in row) for row in rows], codebooks
+    indexes, distances = np.array(found).T
+    return list(map(bytes, indexes.tolist())), distances.sum(axis=1).tolist(), codebooks
 
 
 @given(POINTS, POINTS, st.integers(1, 9))
@@ -60,13 +60,15 @@ def test_the_sample_equals_plain_lloyd_even_with_null_labels(spark, data_dir, tm
     rows = [(row["vec_id"], row["embedding"], row["label"] or None) for row in rows]
     frame(spark, reversed(rows), COLUMNS).write.parquet(f"{tmp_path}/embeddings.parquet")
     codes, errors, codebooks = plain_lloyd([vector for _, vector, _ in rows], 8)
-    digest = hashlib.sha256(",".join(str(x) for book in codebooks for entry in book for x in entry).encode()).hexdigest()
+    components = (str(x) for codebook in codebooks for entry in codebook for x in entry)
+    digest = hashlib.sha256(",".join(components).encode()).hexdigest()
     by_label = Counter()
     for (_, _, label), error in zip(rows, errors):
         by_label[label] += error
     found = embedding_codes(spark, str(tmp_path))
     assert tally(found, "vec_id", "code", "error", "label_error", "codebooks_sha256") == Counter(
-        (vec_id, code.hex(), error, by_label[label], digest) for (vec_id, _, label), code, error in zip(rows, codes, errors)
+        (vec_id, code.hex(), error, by_label[label], digest)
+        for (vec_id, _, label), code, error in zip(rows, codes, errors)
     )
 
 
