@@ -23,12 +23,14 @@ def remove_repeated_passages(
     their place in it, so repeats within one text count too. A passage is a run of repeated units. It goes if it has
     at least ``min_words`` words, which spares a lone heading or formula; 0 removes every repeat.
 
-    Whole units miss a passage that was pasted into a line or wrapped anew. With ``window_words``, an exact check of
-    what they leave follows: every stretch of so many words that a document of earlier rank holds goes as well.
+    Whole units miss a passage that was pasted into a line or wrapped anew. With ``window_words``, every stretch of so
+    many words in what they leave is a unit too, and goes through the same grouping under the same rule. Where a repeat
+    overlaps its own first occurrence, the words of that one stay.
 
     Returns every row with all its columns. ``text`` is what is left, which may be empty; null stays null.
     ``removed`` lists the cuts by ``start`` and ``end`` in characters of the original text, each with the
-    ``source_doc_id`` that holds the passage first. It replaces a column of that name.
+    ``source_doc_id`` that holds the passage first and the ``unit`` that showed it, which may be "window". It replaces
+    a column of that name.
 
     Only digests are grouped, and a frequent one shrinks to one row per task before the shuffle.
     """
@@ -41,12 +43,12 @@ def remove_repeated_passages(
     if window_words:
         repeats = store(repeats, "later-units")
         windows = _later(window_digests(ranked, window_words, _by_document(repeats), unit, choose))
-        # Windows that start less than their width apart overlap, so they are handed on as one stretch.
-        nearby = windows.where("doc_key <> source").groupBy(
-            "doc_key", "source.doc_id", *named(block=f"index DIV {window_words}")
-        )
-        stretches = nearby.agg(*named(index="min(index)", last_word=f"max(index) + {window_words - 1}"))
-        repeats = repeats.unionByName(stretches.drop("block"))
+        reach = f"least(IF(doc_key = source, index - source_index, NULL), {window_words})"
+        tails = windows.selectExpr("*", f"{reach} AS reach", f"index + {window_words - 1} AS last_word")
+        # Cuts that end less than their reach apart overlap, so they are handed on as one stretch.
+        nearby = tails.groupBy("doc_key", "source.doc_id", "reach", *named(block="last_word DIV reach"))
+        stretches = nearby.agg(*named(index="min(last_word - reach) + 1", last_word="max(last_word)"))
+        repeats = repeats.unionByName(stretches.drop("reach", "block"))
     return remove_units(docs, _by_document(repeats), unit, choose)
 
 

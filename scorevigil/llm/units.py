@@ -15,23 +15,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from scorevigil.llm.corpus import map_texts, wrapped
+from scorevigil.llm.salting import split_by_key
 from scorevigil.storage import store
 
 _LINE = r"^[^\S\n]*\S.*"
 UNIT_PATTERNS = {"line": re.compile(_LINE, re.M), "paragraph": re.compile(rf"{_LINE}(?:\n{_LINE})*", re.M)}
 
-_SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("source_doc_id", pa.int64())])
+_SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("source_doc_id", pa.int64()), ("unit", pa.string())])
 _CUT = pa.struct([("text", pa.binary()), ("removed", pa.list_(_SPAN))])
 
-# A stretch of characters from its start up to its end, and the id of the document that holds it earlier.
-Span = tuple[int, int, int | None]
+# A stretch of characters from its start up to its end, the id of the document that holds it earlier, and the kind
+# of unit by whose digests it was found.
+Span = tuple[int, int, int | None, str]
 
 
 class Units:
     """The lines of a text, or its paragraphs, which blank lines separate. Blank lines are not units."""
 
     def __init__(self, content: bytes, unit: str):
-        self.text = content.decode(errors="surrogateescape")
+        self.text, self.unit = content.decode(errors="surrogateescape"), unit
         self.bounds = [found.span() for found in UNIT_PATTERNS[unit].finditer(self.text)]
 
     def normalised(self, index: int) -> str:
@@ -40,9 +42,8 @@ class Units:
         return " ".join(unicodedata.normalize("NFKC", self.text[start:end]).casefold().split())
 
     def digests(self) -> list[bytes]:
-        """A 128-bit hash of each normalised unit."""
-        units = (self.normalised(index) for index in range(len(self.bounds)))
-        return [xxhash.xxh3_128_digest(unit.encode(errors="surrogateescape")) for unit in units]
+        """The digest of each normalised unit."""
+        return [digest_of(self.normalised(index)) for index in range(len(self.bounds))]
 
     def spans(self, sources: Mapping[int, int | None]) -> list[Span]:
         """The characters to cut for the units that ``sources`` maps to the documents that hold them earlier.
@@ -55,20 +56,25 @@ class Units:
         if not kept:
             edges = [0, *edges[:-1], len(self.text)]
         return [
-            (edges[indices[0]], edges[indices[-1] + 1], source)
+            (edges[indices[0]], edges[indices[-1] + 1], source, self.unit)
             for run in consecutive(sorted(sources))
             for source, indices in ((source, list(group)) for source, group in groupby(run, sources.get))
         ]
 
     def without(self, spans: list[Span]) -> bytes:
         """The text without the given spans, which are in order and do not overlap."""
-        between = zip([0, *(end for _, end, _ in spans)], [*(start for start, _, _ in spans), len(self.text)])
+        between = zip([0, *(end for _, end, *_ in spans)], [*(start for start, *_ in spans), len(self.text)])
         return "".join(self.text[start:end] for start, end in between).encode(errors="surrogateescape")
 
 
 Choice = Callable[[Units, list[dict]], list[Span]]
 
 
+def digest_of(text: str) -> bytes:
+    """A 128-bit hash."""
+    return xxhash.xxh3_128_digest(text.encode(errors="surrogateescape"))
+
+
 def consecutive(indices: list[int]) -> list[list[int]]:
     """Split ascending numbers into runs without gaps."""
     return [[index for _, index in run] for _, run in groupby(enumerate(indices), lambda pair: pair[1] - pair[0])]
@@ -89,7 +95,7 @@ def remove_units(docs: DataFrame, evidence: DataFrame, unit: str, choose: Choice
     """Cut units out of the documents for whose ``doc_key`` there is a list of ``evidence``.
 
     ``choose`` gets a document's units and its evidence, and returns the spans that must go. All columns are kept,
-    ``text`` is the rest, and ``removed`` lists the cut spans.
+    ``text`` is the rest, and ``removed`` lists the cut spans. Only texts that may have evidence are shuffled.
     """
 
     def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
@@ -100,8 +106,11 @@ def remove_units(docs: DataFrame, evidence: DataFrame, unit: str, choose: Choice
         return pa.array(results, _CUT)
 
     cutting = F.arrow_udf(cut, from_arrow_type(_CUT))
-    joined = wrapped(docs).join(store(evidence.select("doc_key", "evidence"), "repeated-units"), "doc_key", "left")
+    evidence = store(evidence.select("doc_key", "evidence"), "repeated-units")
+    suspects, others = split_by_key(wrapped(docs), evidence, "doc_key")
+    joined = suspects.join(evidence, "doc_key", "left")
     decided = joined.select("original", cutting(F.expr("BINARY(original.text)"), "evidence").alias("cut"))
+    decided = decided.union(others.select("original", F.expr("struct(NULL, array())").cast(from_arrow_type(_CUT))))
     rest = F.expr("coalesce(STRING(cut.text), original.text)")
     changed = F.col("original").withField("text", rest).withField("removed", F.col("cut.removed"))
     return decided.select(changed.alias("changed")).select("changed.*")

@@ -22,21 +22,25 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from scorevigil.functions.sql import named
 from scorevigil.llm.corpus import TEXT_BYTES, map_texts
-from scorevigil.llm.salting import salted_join
+from scorevigil.llm.salting import salted_join, split_by_key
 from scorevigil.llm.units import Choice, Span, Units
 from scorevigil.llm.words import scramble
 from scorevigil.storage import store
 
+WINDOW = "window"
+
 # Whether a code point is white space. None is beyond U+3000, so the last entry stands for all later ones.
 _IS_SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
 _BLANKS = re.compile(r"[^\S\r\n]*")
 # The arrays of a block this small stay in the processor's cache.
 _BLOCK_BYTES = 1 << 17
-_RUNS = pa.list_(pa.struct([("anchor", pa.int64()), ("start", pa.int32()), ("hashes", pa.list_(pa.int64()))]))
+_RUNS = pa.list_(
+    pa.struct({"anchor": pa.int64(), "start": pa.int32(), "hashes": pa.list_(pa.int64()), "repeats": pa.bool_()})
+)
 
 
 def window_digests(ranked: DataFrame, width: int, evidence: DataFrame, unit: str, choose: Choice) -> DataFrame:
-    """The windows of ``width`` words that another text may hold too: ``doc_key``, ``rank``, ``index``, ``digest``.
+    """The windows of ``width`` words that may occur twice: ``doc_key``, ``rank``, ``index``, ``digest``.
 
     ``index`` counts the words before the window. Windows that lie wholly in what ``choose`` cuts, given the
     document's ``evidence``, are left out, so copies of whole lines and documents add none.
@@ -54,25 +58,26 @@ def window_digests(ranked: DataFrame, width: int, evidence: DataFrame, unit: str
         return pa.array(found, _RUNS)
 
     finding = F.arrow_udf(find_runs, from_arrow_type(_RUNS))(F.expr(TEXT_BYTES), "anchors", "evidence")
-    runs = store(ranked.join(suspects, "doc_key").select("doc_key", "rank", F.inline(finding)), "window-runs")
-    windows = _with_shared_anchor(runs).selectExpr("* EXCEPT (hashes)", "posexplode(hashes) AS (step, hash)")
+    candidates = split_by_key(ranked, suspects, "doc_key")[0].join(suspects, "doc_key")
+    runs = store(candidates.select("doc_key", "rank", F.inline(finding)), "window-runs")
+    windows = _with_shared_anchor(runs, "1 + INT(repeats)").selectExpr("*", "posexplode(hashes) AS (step, hash)")
     return windows.selectExpr("doc_key", "rank", "start + step AS index", "struct(anchor, hash) AS digest")
 
 
 def anchored_windows(text: str, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The anchor and the hash of every window. White space separates words, which are normalised like units."""
-    return _windows(_word_hashes(text), width)
+    return _windows(_word_hashes(text), width)[:2]
 
 
 def with_word_spans(text: str, spans: list[Span], stretches: Iterable[tuple[int, int, int | None]]) -> list[Span]:
     """Add stretches of words (first, last, source), with the blanks after them, where ``spans`` leave them standing."""
     starts, ends = _word_bounds(text).T
-    added = [(int(starts[first]), _BLANKS.match(text, ends[last]).end(), doc) for first, last, doc in stretches]
+    added = [(int(starts[first]), _BLANKS.match(text, ends[last]).end(), doc, WINDOW) for first, last, doc in stretches]
     merged, reached = [], 0
-    for start, end, source in sorted([*spans, *added], key=lambda span: (span[0], -span[1], str(span[2]))):
+    for start, end, *origin in sorted([*spans, *added], key=lambda span: (span[0], -span[1], str(span[2]))):
         if end > reached:
-            continues = merged and start <= reached and merged[-1][2] == source
-            merged.append((merged.pop()[0] if continues else max(start, reached), end, source))
+            continues = merged and start <= reached and list(merged[-1][2:]) == origin
+            merged.append((merged.pop()[0] if continues else max(start, reached), end, *origin))
             reached = end
     return merged
 
@@ -86,14 +91,17 @@ def _word_hashes(text: str) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def _windows(word_hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _windows(word_hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each window's anchor and hash, and whether the anchor occurs at its very end, and so not in the window before."""
+
     def chained(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return scramble(left) + right
 
     half = (width + 1) // 2
     halves = _widened(word_hashes, 1, half, chained)
     anchors = _widened(halves.view(np.int64), 1, width - half + 1, np.minimum)
-    return anchors, _widened(halves, half, width, chained).view(np.int64)
+    enters = halves.view(np.int64)[width - half :] == anchors
+    return anchors, _widened(halves, half, width, chained).view(np.int64), enters
 
 
 def _widened(values: np.ndarray, covered: int, width: int, combine: Callable) -> np.ndarray:
@@ -105,37 +113,38 @@ def _widened(values: np.ndarray, covered: int, width: int, combine: Callable) ->
 
 
 def _anchors(width: int, texts: list[bytes]) -> dict:
-    """The distinct anchors of each text. The texts are worked end to end, and windows across two are then left out."""
+    """Each text's anchors, twice if they occur in it again. Texts are worked end to end, without windows across two."""
     words = [_word_hashes(text.decode(errors="surrogateescape")) for text in texts]
-    anchors, _ = _windows(np.concatenate(words), width)
+    anchors, _, enters = _windows(np.concatenate(words), width)
     rows = np.repeat(np.arange(len(texts)), list(map(len, words)))
     inside = np.flatnonzero(rows[: len(anchors)] == rows[width - 1 :])
     rows, anchors = rows[inside], anchors[inside]
-    changes = (np.diff(rows, prepend=-1) != 0) | (np.diff(anchors, prepend=0) != 0)
+    changes = (np.diff(rows, prepend=-1) != 0) | (np.diff(anchors, prepend=0) != 0) | enters[inside]
     found = pa.table({"row": rows[changes], "anchor": anchors[changes]})
-    distinct = found.group_by(found.column_names, use_threads=False).aggregate([])
-    return {name: distinct[name].to_numpy() for name in found.column_names}
+    counted = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
+    times = np.minimum(counted["count_all"].to_numpy(), 2)
+    return {name: np.repeat(counted[name].to_numpy(), times) for name in found.column_names}
 
 
-def _with_shared_anchor(rows: DataFrame) -> DataFrame:
-    shared = rows.groupBy("anchor").agg(*named(copies="count(*)")).where("copies > 1")
+def _with_shared_anchor(rows: DataFrame, times: str = "1") -> DataFrame:
+    shared = rows.groupBy("anchor").agg(*named(copies=f"sum({times})")).where("copies > 1")
     return salted_join(rows, store(shared, "anchor-counts"), ["anchor"], "copies", "left_semi")
 
 
-def _runs(text: str, width: int, shared: np.ndarray, cuts: list[Span]) -> list[tuple[int, int, np.ndarray]]:
+def _runs(text: str, width: int, shared: np.ndarray, cuts: list[Span]) -> list[tuple]:
     """The windows with a ``shared`` anchor and a word outside the ``cuts``, in runs of neighbours of one anchor."""
-    if sum(end - start for start, end, _ in cuts) == len(text):
+    if sum(end - start for start, end, *_ in cuts) == len(text):
         return []
-    anchors, hashes = anchored_windows(text, width)
+    anchors, hashes, enters = _windows(_word_hashes(text), width)
     wanted = np.isin(anchors, shared)
     if cuts:
-        edges = [edge for start, end, _ in cuts for edge in (start, end)]
+        edges = [edge for start, end, *_ in cuts for edge in (start, end)]
         standing = np.append(0, np.cumsum(np.searchsorted(edges, _word_bounds(text)[:, 0], "right") % 2 == 0))
         wanted &= standing[width:] > standing[:-width]
     places = np.flatnonzero(wanted)
     firsts = np.flatnonzero((np.diff(places, prepend=-2) > 1) | (anchors[places] != anchors[places - 1]))
     runs = (places[first:end] for first, end in pairwise([*firsts, len(places)]))
-    return [(anchors[run[0]], run[0], hashes[run]) for run in runs]
+    return [(anchors[run[0]], run[0], hashes[run], bool(enters[run[1:]].any())) for run in runs]
 
 
 def _word_bounds(text: str) -> np.ndarray:

@@ -3,8 +3,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from scorevigil.llm import salting
 from scorevigil.llm.components import connected_components
-from scorevigil.llm.salting import counted_join, salted_join
+from scorevigil.llm.salting import counted_join, salted_join, split_by_key
 from scorevigil.llm.warc import read_archives, restore_pages, write_archives
 from tests.llm.corpora import tally
 
@@ -32,6 +33,14 @@ def test_a_key_with_a_third_of_the_rows_is_spread_and_no_row_changes(unaided, ho
         assert largest_task(found) < 15_000
 
 
+@pytest.mark.parametrize(("words", "most"), [(1 << 21, 1300), (2, 20_000)])
+def test_a_split_loses_no_match_even_when_its_filter_is_full(spark, monkeypatch, words, most):
+    monkeypatch.setattr(salting, "MAX_FILTER_WORDS", words)
+    suspects, others = (tally(part, "id") for part in split_by_key(spark.range(20_000), spark.range(1000), "id"))
+    assert suspects + others == tally(spark.range(20_000), "id")
+    assert all(key >= 1000 for (key,) in others) and len(suspects) <= most
+
+
 def test_the_leaves_of_linked_hubs_form_one_component_over_many_tasks(unaided):
     links = unaided.range(1, 60_000).selectExpr("IF(id < 3, id - 1, id % 3) AS a", "id AS b")
     found = connected_components(links)

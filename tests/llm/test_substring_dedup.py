@@ -42,16 +42,16 @@ def one_by_one(docs: list[tuple], min_words: int) -> Counter:
 
 def word_by_word(docs: list[tuple], width: int) -> dict[int, list[str]]:
     """The words that are left if, beside the lines, every single window is looked up in a set of the earlier ones."""
-    seen, left = set(), {}
+    seen, left = {}, {}
     for doc_id, fates in marked_lines(docs, width):
         words = [word for line, _ in fates for word in line.split()]
         stays = [stays for line, stays in fates for _ in line.split()]
         starts = [start for start in range(len(words) - width + 1) if any(stays[start : start + width])]
         windows = [" ".join(words[start : start + width]).casefold() for start in starts]
         for start, window in zip(starts, windows):
-            if window in seen:
-                stays[start : start + width] = [False] * width
-        seen.update(windows)
+            holder, first = seen.setdefault(window, (doc_id, start))
+            for place in range(max(start, first + width) if holder == doc_id else start, start + width):
+                stays[place] = False
         left[doc_id] = list(compress(words, stays))
     return left
 
@@ -102,7 +102,15 @@ def test_a_pasted_or_rewrapped_passage_goes_among_odd_rows_and_a_shorter_one_sta
     found = records(remove_repeated_passages(frame(spark, docs), window_words=50))
     assert Counter((row["doc_id"], row["text"]) for row in found) == Counter((d[0], changed.get(d, d[1])) for d in docs)
     (cuts,) = (row["removed"] for row in found if row["doc_id"] == pasted[0])
-    assert cuts == [{"start": 3, "end": len(pasted[1]) - 5, "source_doc_id": 9004}]
+    assert cuts == [{"start": 3, "end": len(pasted[1]) - 5, "source_doc_id": 9004, "unit": "window"}]
+
+
+def test_repeats_inside_one_line_go_and_their_first_occurrence_stays(spark):
+    passage = prose("twice", 80)
+    docs = [(1, f"{passage} and again {passage} end"), (2, "ha " * 51 + "end"), (3, "one two three " * 40 + "end")]
+    found = remove_repeated_passages(frame(spark, docs), window_words=50)
+    left = [f"{passage} and again end", "ha " * 50 + "end", "one two three " * 16 + "one two end"]
+    assert tally(found, "doc_id", "text") == Counter(enumerate(left, 1))
 
 
 @given(st.text("aé \r\n", max_size=30), st.sampled_from(["line", "paragraph"]), st.data())
@@ -112,7 +120,7 @@ def test_cutting_leaves_exactly_the_other_units(text, unit, data):
     sources = {index: source for index in indices if (source := data.draw(st.integers(0, 2)))}
     spans = units.spans(sources)
     rest = units.without(spans)
-    cut = {offset for start, end, _ in spans for offset in range(start, end)}
+    cut = {offset for start, end, *_ in spans for offset in range(start, end)}
     assert rest.decode() == "".join(char for offset, char in enumerate(text) if offset not in cut)
     assert Units(rest, unit).digests() == [units.digests()[index] for index in indices if index not in sources]
 
@@ -124,7 +132,7 @@ def test_windows_hash_alike_exactly_if_their_words_are_alike(text, width):
     assert len(set(zip(windows, anchors, hashes, strict=True))) == len(set(windows)) == len(set(hashes))
     assert anchored_windows(text + " é", width)[1][:-1].tolist() == hashes.tolist()
     for index, word in enumerate(words):
-        ((start, end, _),) = with_word_spans(text, [], [(index, index, None)])
+        ((start, end, *_),) = with_word_spans(text, [], [(index, index, None)])
         assert text[start:end].rstrip() == word
 
 
@@ -133,7 +141,7 @@ def test_paragraphs_are_normalised_and_the_best_ranked_one_stays(spark):
     rows = frame(spark, docs, "doc_id bigint, text string, score double")
     found = {row["doc_id"]: row for row in records(remove_repeated_passages(rows, "paragraph", 0, rank="-score"))}
     assert [found[doc_id]["text"] for doc_id in range(3)] == ["", "né\n\nend", "one  fine day"]
-    assert found[1]["removed"] == [{"start": 4, "end": 17, "source_doc_id": 2}]
+    assert found[1]["removed"] == [{"start": 4, "end": 17, "source_doc_id": 2, "unit": "paragraph"}]
 
 
 def test_odd_rows_keep_their_columns(spark):
