@@ -1,84 +1,103 @@
 """Line deduplication by pairwise alignment.
 
-A shared line hash pairs a document with the earliest document that holds the line, so a line in a million
-documents makes a million pairs, never all pairs. A document is aligned first with the partner that its rarest
-shared line points to, as that is most likely what it was copied from. A frequent line brings in a partner only
-if no rarer one has accounted for it, so no line needs to be left out for being too frequent.
+Documents are aligned run by run. A run is a line that is long enough to be a block, or else the fewest adjacent lines
+that are, so every common block is made of common runs, and every common run is a block.
+
+A shared hash pairs a document with the earliest document that holds the run, so a line in a million documents makes a
+million pairs, never all pairs. A document is aligned first with the partner that its rarest shared run points to, as
+that is most likely what it was copied from. A frequent run brings in a partner only if no rarer one has accounted for
+it, so no line needs to be left out for being too frequent.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from scorevigil.functions.sql import named
-from scorevigil.llm.corpus import DOC_KEY
+from scorevigil.llm.corpus import DOC_KEY, map_texts
 from scorevigil.llm.patience import common_blocks
 from scorevigil.llm.salting import salted_join
-from scorevigil.llm.units import Span, Units, remove_units, unit_digests
+from scorevigil.llm.units import Span, Units, digest_of, remove_units
 from scorevigil.storage import snapshot, store
 
-# A partner is sent as the sections that hold the shared lines, each with a margin, however long it is.
-SECTION_LINES = 64
-MARGIN_LINES = 16
+# A partner is sent as the sections that hold the shared runs, however long it is. Their size changes no text.
+SECTION_RUNS = 16
 
 
 def remove_aligned_blocks(docs: DataFrame, min_block_chars: int = 10) -> DataFrame:
-    """Delete from every document the blocks of lines that patience diff aligns with an earlier document.
+    """Delete from every document the blocks of consecutive lines that any earlier document holds too.
 
     Lines are compared normalised, and blank ones are skipped. A block goes if it has ``min_block_chars``
-    characters or is the whole document. So a lone brace or "Yes." stays, unless it is part of a copied block.
-    Alignment is repeated on the remaining lines, which finds blocks that were moved or pasted twice. Lines that
+    characters or is the whole of both documents. So a lone brace or "Yes." stays, unless it is part of a copied block.
+    Patience diff is repeated on the remaining lines, which finds blocks that were moved or pasted twice. Lines that
     repeat only within one document stay.
 
     Returns every row with all its columns. ``text`` is what is left, which is empty for a copy; null stays null.
     ``removed`` lists the cuts by ``start`` and ``end`` in characters of the original text, each with the
     ``source_doc_id`` that it was aligned with. It replaces a column of that name.
     """
-    lines = snapshot(unit_digests(docs.selectExpr(DOC_KEY, "text"), "line").where("size(digests) > 0"))
-    occurrences = lines.selectExpr("doc_key", "posexplode(digests) AS (index, digest)")
-    earliest = f"min(struct(doc_key AS source, INT(index DIV {SECTION_LINES}) AS section))"
+    hashing = partial(_run_digests, min_block_chars)
+    runs = map_texts(docs.selectExpr(DOC_KEY, "text"), hashing, "digests array<binary>")
+    runs = snapshot(runs.where("size(digests) > 0"))
+    occurrences = runs.selectExpr("doc_key", "posexplode(digests) AS (index, digest)")
+    earliest = f"min(struct(doc_key AS source, INT(index DIV {SECTION_RUNS}) AS section))"
     grouped = occurrences.groupBy("digest").agg(*named(first=earliest, frequency="count(*)", last="max(doc_key)"))
     shared = store(grouped.where("last <> first.source").select("digest", "frequency", "first.*"), "shared-lines")
     pairs = salted_join(occurrences, shared, ["digest"], "frequency").where("doc_key <> source")
     partners = pairs.groupBy("doc_key", "source", "section").agg(*named(frequency="min(frequency)"))
     rarest_first = "sort_array(collect_list(struct(frequency, source, section, digests)))"
-    with_lines = salted_join(partners, _sections(lines, shared), ["source", "section"], "demand")
+    with_lines = salted_join(partners, _sections(runs, shared), ["source", "section"], "demand")
     evidence = with_lines.groupBy("doc_key").agg(*named(evidence=rarest_first))
     return remove_units(docs, evidence, "line", partial(_aligned_lines, min_block_chars))
 
 
-def _sections(lines: DataFrame, shared: DataFrame) -> DataFrame:
-    """The line hashes of the sections in which a shared line first occurs, and the commonest one's ``demand``."""
-    start = f"greatest(section * {SECTION_LINES} - {MARGIN_LINES}, 0) + 1"
-    numbers = f"sequence(0, INT((size(digests) - 1) DIV {SECTION_LINES}))"
-    cut = f"transform({numbers}, section -> slice(digests, {start}, {SECTION_LINES + 2 * MARGIN_LINES}))"
-    sections = lines.selectExpr("doc_key AS source", f"posexplode({cut}) AS (section, digests)")
+def _sections(runs: DataFrame, shared: DataFrame) -> DataFrame:
+    """The hashes of the sections in which a shared run first occurs, and the commonest one's ``demand``."""
+    numbers = f"sequence(0, INT((size(digests) - 1) DIV {SECTION_RUNS}))"
+    cut = f"transform({numbers}, section -> slice(digests, section * {SECTION_RUNS} + 1, {SECTION_RUNS}))"
+    sections = runs.selectExpr("doc_key AS source", f"posexplode({cut}) AS (section, digests)")
     demands = shared.groupBy("source", "section").agg(*named(demand="max(frequency)"))
     wanted = sections.dropDuplicates(["source", "section"]).join(demands, ["source", "section"])
     return store(wanted, "shared-sections")
 
 
+def _runs(units: Units, min_block_chars: int) -> tuple[list[tuple[int, int]], list[bytes]]:
+    """The ranges and hashes of the shortest blocks that start or end at each line. A shorter text is one run."""
+    lines = [units.normalised(index) for index in range(len(units.bounds))]
+    before, least = [0, *accumulate(map(len, lines))], max(min_block_chars, 1)
+    ranges = {(index, bisect_left(before, before[index] + least)) for index in range(len(lines))}
+    ranges |= {(bisect_right(before, before[index + 1] - least) - 1, index + 1) for index in range(len(lines))}
+    ranges = sorted((start, end) for start, end in ranges if start >= 0 and end <= len(lines))
+    if lines and not ranges:
+        ranges = [(0, len(lines))]
+    return ranges, [digest_of("\n".join(lines[start:end])) for start, end in ranges]
+
+
+def _run_digests(min_block_chars: int, texts: list[bytes]) -> dict:
+    return {"digests": [_runs(Units(text, "line"), min_block_chars)[1] for text in texts]}
+
+
 def _aligned_lines(min_block_chars: int, units: Units, partners: list[dict]) -> list[Span]:
-    later, sources, remaining = units.digests(), {}, defaultdict(list)
+    (ranges, later), remaining = _runs(units, min_block_chars), defaultdict(list)
     for index, digest in enumerate(later):
         remaining[digest].append(index)
 
-    def is_copied(block: range) -> bool:
-        return len(block) == len(later) or sum(len(units.normalised(index)) for index in block) >= min_block_chars
-
+    aligned, sources = set(), {}
     for partner in partners:
         while True:
-            aligned = common_blocks(partner["digests"], later, remaining)
-            blocks = filter(is_copied, (range(block.later, block.later + block.length) for block in aligned))
-            found = [index for block in blocks for index in block if index not in sources]
+            blocks = common_blocks(partner["digests"], later, remaining)
+            found = {block.later + step for block in blocks for step in range(block.length)} - aligned
             if not found:
                 break
+            aligned |= found
             for index in found:
-                sources[index] = partner["source"]["doc_id"]
                 places = remaining[later[index]]
                 del places[bisect_left(places, index)]
+                for line in range(*ranges[index]):
+                    sources.setdefault(line, partner["source"]["doc_id"])
     return units.spans(sources)

@@ -2,13 +2,17 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
+from os.path import commonprefix
 
+import pyarrow.parquet as pq
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from scorevigil.llm.line_dedup import remove_aligned_blocks
 from scorevigil.llm.patience import common_blocks
+from scorevigil.llm.queries import deduplicated_lines
 from tests.compare import records
 from tests.llm.corpora import frame, odd_docs, prose, tally
 
@@ -29,6 +33,27 @@ def cut(spark, docs: dict[int, list[str]]) -> dict[int, tuple[list[str], list[in
     }
 
 
+def against_all_earlier(docs: list[tuple[int, str]], min_block_chars: int) -> dict[int, list[str]]:
+    """The lines that are left if the longest match from every line is sought in every earlier document."""
+    earlier, left = [], {}
+    for doc_id, text in sorted(docs):
+        lines = [line for line in text.split("\n") if line.strip()]
+        plain = [" ".join(line.casefold().split()) for line in lines]
+        copied = set(range(len(lines)) if plain in earlier else ())
+        for other in earlier:
+            for start, at in product(range(len(plain)), range(len(other))):
+                block = commonprefix([plain[start:], other[at:]]) if plain[start] == other[at] else []
+                if sum(map(len, block)) >= min_block_chars:
+                    copied.update(range(start, start + len(block)))
+        earlier.append(plain)
+        left[doc_id] = [line for index, line in enumerate(lines) if index not in copied]
+    return left
+
+
+def lines_left(found) -> dict[int, list[str]]:
+    return {row["doc_id"]: [line for line in row["text"].split("\n") if line.strip()] for row in records(found)}
+
+
 @given(st.text("abcdef", max_size=25), st.text("abcdef", max_size=25))
 def test_blocks_are_equal_and_ordered_and_leave_no_common_line_between_them(earlier, later):
     blocks = align(earlier, later)
@@ -81,6 +106,35 @@ def test_blocks_go_to_the_partner_of_their_rarest_line_and_lone_short_lines_stay
     assert found[6] == ([long[400]], [5, 5])
 
 
+@pytest.mark.parametrize("min_block_chars", [1, 10, 2000])
+def test_random_short_lines_equal_a_search_of_all_earlier_documents(spark, min_block_chars):
+    draw = random.Random(min_block_chars)
+    stock = draw.choices([prose(number, 1)[: 1 + number % 9] for number in range(60)] + LINES[:9], k=700)
+    cuts = ([draw.randrange(700) for _ in range(draw.randint(1, 3))] for _ in range(40))
+    texts = ["\n".join(line for at in cut for line in stock[at : at + draw.choice([1, 2, 9, 250])]) for cut in cuts]
+    docs = list(enumerate([*texts, *texts[::7]]))
+    found = remove_aligned_blocks(frame(spark, docs), min_block_chars)
+    assert lines_left(found) == against_all_earlier(docs, min_block_chars)
+
+
+def test_the_query_equals_a_search_of_all_earlier_documents(spark, data_dir):
+    docs = pq.read_table(data_dir / "sf0.001" / "documents.parquet").to_pydict()
+    found = deduplicated_lines(spark, str(data_dir / "sf0.001"))
+    assert lines_left(found) == against_all_earlier(list(zip(docs["doc_id"], docs["text"])), 10)
+
+
+def test_a_copied_menu_goes_although_each_of_its_lines_is_older(spark):
+    menu = ["Home", "About us", "Contact", "Sign in"]
+    found = cut(spark, {**{number: [line, LINES[number]] for number, line in enumerate(menu, 1)}, 10: menu, 11: menu})
+    assert (found[10], found[11]) == ((menu, []), ([], [10]))
+
+
+def test_a_block_may_need_more_lines_than_a_section_holds(spark):
+    text = "\n".join(f"line {number:016d}" for number in range(300))
+    found = remove_aligned_blocks(frame(spark, [(1, text), (2, f"{text}\nmore")]), min_block_chars=2000)
+    assert tally(found, "doc_id", "text") == Counter([(1, text), (2, "more")])
+
+
 def test_a_passage_in_thousands_of_documents_stays_in_the_first_only(spark):
     found = cut(spark, {doc_id: [f"own line {doc_id}", *LINES[:2]] for doc_id in range(3000)})
     assert found.pop(0) == (["own line 0", *LINES[:2]], [])
