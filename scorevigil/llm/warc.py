@@ -1,7 +1,8 @@
 """Web archives: pages written as WARC files, and a sequential, verifying reader for such files.
 
-Tasks stream the files themselves through PyArrow's file systems, so a folder must be a mounted path or a
-``file``, ``hdfs``, ``s3``, ``s3a`` or ``gs`` location that all executors reach.
+Tasks stream the files themselves through PyArrow's file systems. A folder means what it means to Spark, under the
+session's default file system and mounts, and must lie on a ``file``, ``hdfs``, ``s3``, ``s3a`` or ``gs`` store that all
+executors reach.
 """
 
 from __future__ import annotations
@@ -11,10 +12,10 @@ import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
-from urllib.parse import quote, urlparse
+from itertools import chain
+from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from scorevigil.functions.sql import named
 from scorevigil.llm.salting import counted_join, salted_join
 from scorevigil.llm.warc_records import DamagedRecord, Record, gzip_record, labelled_sha1, read_records
+from scorevigil.locations import file_system, resolved
 from scorevigil.operators.joins import repeat_rows
 from scorevigil.operators.sampling import first_rows
 from scorevigil.storage import Folder, snapshot, store
 
 PAGE_ID_HEADER = "Page-ID"
+FILE_BYTES = 1 << 30
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _URI_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
@@ -46,7 +49,12 @@ _RECORDS = pa.schema(
 
 
 def write_archives(
-    pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captured_at: datetime | None = None, level: int = 4
+    pages: DataFrame,
+    folder: str,
+    min_revisit_bytes: int = 0,
+    captured_at: datetime | None = None,
+    level: int = 4,
+    file_bytes: int = FILE_BYTES,
 ) -> int:
     """Write one record for every row (``page_id``, ``url``, ``html``) into a new or empty folder, and count them.
 
@@ -55,8 +63,10 @@ def write_archives(
     can be the response. Null html is an empty payload, a null URL is ``about:blank``, and characters that a URL
     must not hold are percent-encoded. Other columns are ignored.
 
-    Equal payloads collapse within each task before they are shuffled. A task writes one file and names it only
-    when it is complete, so a retry replaces its own file. ``_SUCCESS`` marks a finished folder.
+    Equal payloads collapse within each task before they are shuffled. A task starts a new file after ``file_bytes``.
+    Files stay hidden until all tasks have finished, and only those of the attempts that Spark accepted are then shown,
+    so a retry adds no record. ``_SUCCESS`` marks a finished folder. A folder that the executors do not share with the
+    driver is an error.
     """
     target = Folder(pages.sparkSession, folder)
     if target.names():
@@ -70,8 +80,13 @@ def write_archives(
     if min_revisit_bytes > 0:
         records = records.union(rows.where(f"size < {min_revisit_bytes}"))
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    writing = partial(_write_archive, target.path, uuid.uuid4(), date, min_revisit_bytes, level)
-    written = records.mapInArrow(writing, "records bigint").selectExpr("coalesce(sum(records), 0)").first()[0]
+    root = resolved(pages.sparkSession, folder)
+    writing = partial(_write_files, root, uuid.uuid4(), date, min_revisit_bytes, level, file_bytes)
+    files = store(records.mapInArrow(writing, "hidden string, name string, records bigint"), "archive-files")
+    shown = files.mapInArrow(partial(_show_files, root), files.schema)
+    written, example = shown.selectExpr("coalesce(sum(records), 0)", "max(name)").first()
+    if written and not target.has(example):
+        raise FileNotFoundError(f"{example} did not arrive in {folder}, which all executors must share")
     target.write_text("_SUCCESS")
     return written
 
@@ -87,7 +102,8 @@ def read_archives(
     A damaged or oversized record stops a ``strict`` read. Otherwise it gives a row that has only its place and
     its ``damage``, and the read goes on. An empty file or folder gives no rows.
     """
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True).select("path")
+    listing = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    files = listing.load(resolved(spark, path), "binaryFile").select("path")
     records = files.mapInArrow(partial(_read_files, payloads, strict, max_record_bytes), from_arrow_schema(_RECORDS))
     return records.selectExpr(
         "archive",
@@ -131,35 +147,41 @@ def _revisits(rows: DataFrame) -> DataFrame:
     return repeat_rows(later, "copies", "page").selectExpr("page", "digest", "size", "BINARY(NULL) AS payload")
 
 
-def _open(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The file system and the path behind a location as Spark spells it."""
-    if not urlparse(location).scheme:
-        return pyarrow.fs.LocalFileSystem(), location
-    return pyarrow.fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
-
-
-def _write_archive(
-    folder: str, run: uuid.UUID, date: str, min_revisit_bytes: int, level: int, batches: Iterator[pa.RecordBatch]
+def _write_files(
+    folder: str,
+    run: uuid.UUID,
+    date: str,
+    min_revisit_bytes: int,
+    level: int,
+    file_bytes: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    task, (files, root) = TaskContext.get(), _open(folder)
-    name = f"part-{task.partitionId():05d}.warc.gz"
-    unfinished, archive, count = f"{root}/.{name}.{task.taskAttemptId()}", None, 0
+    task, (files, root) = TaskContext.get(), file_system(folder)
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for number, first in enumerate(rows):
+        name = f"part-{task.partitionId():05d}-{number:03d}.warc.gz"
+        hidden = f".{name}.{task.taskAttemptId()}"
+        files.create_dir(root)
+        with files.open_output_stream(f"{root}/{hidden}", compression=None, buffer_size=_BUFFER_BYTES) as archive:
+            for records, row in enumerate(chain([first], rows), 1):
+                # A shared response takes its id from its payload, so that revisits in other files can name it.
+                original = f"<{uuid.uuid5(run, row['digest'].hex()).urn}>"
+                is_original = row["payload"] is not None and row["size"] >= min_revisit_bytes
+                record_id = original if is_original else f"<{uuid.uuid5(run, f'{name}/{records}').urn}>"
+                block = _HTTP_HEAD % row["size"] + (row["payload"] or b"")
+                archive.write(gzip_record(_headers(row, record_id, original, date), block, level))
+                if archive.tell() >= file_bytes:
+                    break
+        yield pa.record_batch({"hidden": [hidden], "name": [name], "records": [records]})
+
+
+def _show_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, root = file_system(folder)
     for batch in batches:
-        if archive is None:
-            files.create_dir(root)
-            archive = files.open_output_stream(unfinished, compression=None, buffer_size=_BUFFER_BYTES)
-        for row in batch.to_pylist():
-            # A shared response takes its id from its payload, so that revisits in other files can name it.
-            original = f"<{uuid.uuid5(run, row['digest'].hex()).urn}>"
-            is_original = row["payload"] is not None and row["size"] >= min_revisit_bytes
-            record_id = original if is_original else f"<{uuid.uuid5(run, f'{name}/{count}').urn}>"
-            block = _HTTP_HEAD % row["size"] + (row["payload"] or b"")
-            archive.write(gzip_record(_headers(row, record_id, original, date), block, level))
-            count += 1
-    if archive is not None:
-        archive.close()
-        files.move(unfinished, f"{root}/{name}")
-    yield pa.record_batch({"records": [count]})
+        for file in batch.to_pylist():
+            if not files.get_file_info(f"{root}/{file['name']}").is_file:
+                files.move(f"{root}/{file['hidden']}", f"{root}/{file['name']}")
+        yield batch
 
 
 def _headers(row: dict, record_id: str, original: str, date: str) -> dict[str, object]:
@@ -180,7 +202,7 @@ def _read_files(
 ) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for location in (location for batch in batches for location in batch["path"].to_pylist()):
-        files, path = _open(location)
+        files, path = file_system(location)
         with io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES) as archive:
             for record in read_records(archive, max_record_bytes):
                 if record.damage and strict:

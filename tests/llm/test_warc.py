@@ -13,6 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
+from scorevigil.llm import queries
 from scorevigil.llm.queries import archived_pages
 from scorevigil.llm.warc import read_archives, restore_pages, write_archives
 from scorevigil.llm.warc_records import gzip_record, read_records
@@ -112,6 +113,28 @@ def test_the_query_reports_every_page_of_the_sample(spark, data_dir):
     assert tally(found, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to") == expected
 
 
+def test_large_tasks_write_several_files_and_failed_attempts_stay_hidden(spark, tmp_path):
+    pages = [(number, None, random.Random(number).randbytes(500).hex()) for number in range(60)]
+    assert write_archives(frame(spark, pages, COLUMNS), str(tmp_path), file_bytes=3000) == 60
+    files = sorted(tmp_path.glob("*.warc.gz"))
+    assert len(files) > 12 and max(file.stat().st_size for file in files) < 4500
+    (tmp_path / f".{files[0].name}.99").write_bytes(files[0].read_bytes()[:-5])
+    assert tally(restore_pages(read_archives(spark, str(tmp_path))), "page_id") == Counter(zip(range(60)))
+
+
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, mounted):
+    path, real = mounted
+    pages = frame(spark, [(number, None, f"<p>{number}</p>") for number in range(50)], COLUMNS)
+    assert write_archives(pages, f"{path}/archives") == read_archives(spark, f"{path}/archives").count() == 50
+    assert list((real / "archives").glob("*.warc.gz"))
+
+
+def test_the_query_stops_if_records_are_missing(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(queries, "write_archives", lambda *given: write_archives(*given) + 1)
+    with pytest.raises(RuntimeError, match="were read back"):
+        archived_pages(spark, str(data_dir / "sf0.001"))
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert write_archives(frame(spark, [], COLUMNS), f"{tmp_path}/out") == 0
     assert restore_pages(read_archives(spark, f"{tmp_path}/out")).count() == 0
