@@ -65,7 +65,7 @@ def _measure(texts: list[bytes]) -> dict:
 
 
 def _content(texts: list[bytes], words: Words) -> np.ndarray:
-    """Shares of character classes, of word lengths, of repeated words and phrases, and of hashed words."""
+    """Shares of character classes, word lengths, repeats and hashed words, and how well the text compresses."""
     rows, hashes, lengths = words.rows(), words.rough_hashes(), words.lengths()
     per_word = 1 / np.maximum(words.counts, 1)[:, None]
 
@@ -79,8 +79,12 @@ def _content(texts: list[bytes], words: Words) -> np.ndarray:
     # Tying a word's hash to its text keeps phrases that reach into the next text from ever counting as repeats.
     own = hashes + rows.astype(np.uint64)
     bytes_used = [np.bincount(np.frombuffer(text, np.uint8), minlength=256) / max(len(text), 1) for text in texts]
+    codec = pa.Codec("zstd", 1)
+    sizes, stored = np.array([(len(text), len(codec.compress(text))) for text in texts]).T + 1
+    ratio = np.minimum(stored / sizes, 1)
     return np.hstack(
         [
+            np.column_stack([ratio, ratio * np.log(sizes) / 8, np.log(ratio) / 2]),
             np.sqrt(np.array(bytes_used) @ _IN_CLASS),
             shares(np.minimum(lengths // 2, 7), 8),
             shares(np.diff(own, prepend=np.uint64(0)) == 0, 2)[:, 1:],
@@ -92,8 +96,7 @@ def _content(texts: list[bytes], words: Words) -> np.ndarray:
 
 
 def _layout(texts: list[bytes]) -> np.ndarray:
-    """What a crawler knows without reading a page: its size, its number of lines, and how well it compresses."""
-    codec = pa.Codec("zstd", 1)
-    sizes, lines, stored = np.array([(len(text), text.count(b"\n"), len(codec.compress(text))) for text in texts]).T + 1
-    size, line_length, ratio = np.log(sizes) / 8, np.log(sizes / lines) / 8, np.minimum(stored / sizes, 1)
-    return np.column_stack([size, size**2, line_length, line_length**2, ratio, ratio * size, np.log(ratio) / 2])
+    """What a page's record says without a look at its wording: its size and its number of lines."""
+    sizes, lines = np.array([(len(text), text.count(b"\n")) for text in texts]).T + 1
+    size, line_length = np.log(sizes) / 8, np.log(sizes / lines) / 8
+    return np.column_stack([size, size**2, line_length, line_length**2])

@@ -8,7 +8,8 @@ import pytest
 
 from scorevigil.llm.corpus import read_table
 from scorevigil.llm.quality import CoTraining, co_train, drop_low_quality, score_quality
-from scorevigil.llm.quality_features import describe
+from scorevigil.llm.quality_features import describe, views
+from scorevigil.llm.queries import quality_scores
 from tests.compare import physical_plan
 from tests.llm.corpora import frame, odd_docs, prose, tally, words_of
 
@@ -22,6 +23,69 @@ def shouting(seed: int, words: int = 60) -> str:
     return prose(seed, words).upper().replace(" ", "!! ")
 
 
+def newton(features: np.ndarray, truth: np.ndarray, curvature: np.ndarray, pull: np.ndarray) -> np.ndarray:
+    """Damped steps to the minimum of the log loss plus a quadratic term."""
+    weights = np.zeros(len(pull))
+    for _ in range(60):
+        chances = 1 / (1 + np.exp(-features @ weights))
+        slope = features.T @ (chances - truth) + curvature @ weights - pull
+        weights -= np.linalg.solve(features.T @ np.diag(chances * (1 - chances)) @ features + curvature, slope) / 2
+    return weights
+
+
+def plain_co_training(matrices, truth, fitted, held_out, unlabelled, rounds) -> tuple[list[np.ndarray], list[int]]:
+    """Both views' calibrated log odds for all documents, with labels passed on one document at a time."""
+    passed, margins = [{}, {}], [None, None]
+    for _ in range(rounds + 1):
+        odds, counts = [], list(map(len, passed))
+        for view, matrix in enumerate(matrices):
+            curvature, pull = 0.01 * np.eye(matrix.shape[1]), np.zeros(matrix.shape[1])
+            for doc, label in passed[view].items():
+                weight, chance = 0.25 * min(1, fitted.sum() / counts[view]), 1 / (1 + np.exp(-margins[view][doc]))
+                curvature += weight * chance * (1 - chance) * np.outer(matrix[doc], matrix[doc])
+                pull += weight * (chance * (1 - chance) * margins[view][doc] + label - chance) * matrix[doc]
+            margins[view] = matrix @ newton(matrix[fitted], truth[fitted], curvature, pull)
+            opinions = np.column_stack([margins[view], np.ones(len(matrix))])
+            odds.append(opinions @ newton(opinions[held_out], truth[held_out], np.eye(2), np.array([1.0, 0.0])))
+        sure = [np.sign(own) * (np.abs(own) >= np.log(19)) for own in odds]
+        passed = [
+            {doc: teacher[doc] > 0 for doc in unlabelled if teacher[doc] and pupil[doc] != -teacher[doc]}
+            for pupil, teacher in (sure, sure[::-1])
+        ]
+    return odds, counts
+
+
+def test_the_rounds_equal_plain_co_training(spark):
+    draw = random.Random(2)
+    good = np.array([draw.random() < 0.6 for _ in range(700)])
+    sources = [draw.choice(["press", "press", "mixed"] if is_good else ["spam", "spam", "mixed"]) for is_good in good]
+    docs = [(n, (prose if good[n] else shouting)(n, draw.randint(5, 200)), sources[n]) for n in range(700)]
+    described = describe(frame(spark, docs, COLUMNS), ["source"])
+    labels = frame(spark, [(n, int(good[n])) for n in range(300)], LABELS)
+    models, _ = co_train(described, labels, CoTraining(metadata=["source"], rounds=2))
+
+    table = described.selectExpr("*", "pmod(doc_key.text_hash, 4) = 0 AS aside").orderBy("doc_key").toArrow()
+    labelled, aside = np.arange(700) < 300, np.asarray(table["aside"])
+    odds, counts = plain_co_training(views(table), good, labelled & ~aside, labelled & aside, range(300, 700), 2)
+    assert [model.pseudo_labels for model in models] == counts and 100 < counts[0] < 400
+    for model, matrix, expected in zip(models, views(table), odds):
+        assert model.log_odds(matrix) == pytest.approx(expected, abs=0.01)
+
+
+def test_the_page_view_does_not_see_the_wording(spark):
+    text = prose("wording", 200)
+    content, page = views(describe(frame(spark, [(1, text), (2, "x" * len(text))]), []).toArrow())
+    assert (page[0] == page[1]).all() and (content[0] != content[1]).any()
+
+
+def test_the_query_keeps_what_the_labels_call_good(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    scores = quality_scores(spark, folder)
+    assert tally(scores, "doc_id") == tally(read_table(spark, folder, "documents"), "doc_id")
+    verdicts = tally(scores.join(read_table(spark, folder, "labels"), "doc_id"), "keep", "quality")
+    assert verdicts[True, 1] + verdicts[False, 0] > 0.98 * verdicts.total() and verdicts[False, 0]
+
+
 def test_held_out_documents_are_scored_well_and_the_chances_are_calibrated(spark, data_dir):
     docs, labels = (read_table(spark, data_dir / "sf0.1", table) for table in ("documents", "labels"))
     scores = score_quality(docs, labels.where("doc_id % 2 = 0"), CoTraining(max_labelled=1500))
