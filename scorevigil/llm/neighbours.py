@@ -5,8 +5,8 @@ files of its own nearest pivots. There the postings are ranked by their footrule
 signature, and the most promising ones are reranked on the original vectors.
 
 Both inputs have a ``vec_id`` and an ``embedding``. Rows take no part if the id is null, or if the vector is null,
-zero, holds a null or non-finite component, or has another length than most of the indexed ones. Of rows that
-share an id, the one with the greatest vector counts. Other columns are ignored.
+zero, or holds a null or non-finite component. Vectors of different lengths have no inner product, so each length
+is searched on its own. Of rows that share an id, the one with the greatest vector counts. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -65,7 +65,10 @@ def nearest_neighbours(
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner product in double precision.
     Ties go to the smaller id. Without usable vectors or queries there are no rows.
     """
-    vectors, queries = _usable(vectors, queries)
+    return reduce(DataFrame.union, (_indexed(*alike, count, indexing) for alike in _by_length(vectors, queries)))
+
+
+def _indexed(vectors: DataFrame, queries: DataFrame, count: int, indexing: Indexing) -> DataFrame:
     trials = bounded_sample(queries, "~vec_id", indexing.trial_queries).toArrow()
     answers = _brute_force(vectors, trials, count)
     if answers.isEmpty():
@@ -94,10 +97,10 @@ def nearest_neighbours(
 def measure_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, count: int, trials: int = 500) -> float:
     """The share of their true neighbours that up to ``trials`` random queries have in ``found``; 1 if there are none.
 
-    Those queries are compared with every vector by brute force, in one scan.
+    So many queries of each length are compared with every vector by brute force, in one scan.
     """
-    vectors, queries = _usable(vectors, queries)
-    truth = _brute_force(vectors, bounded_sample(queries, "vec_id", trials).toArrow(), count)
+    drawn = ((rows, bounded_sample(asked, "vec_id", trials).toArrow()) for rows, asked in _by_length(vectors, queries))
+    truth = reduce(DataFrame.union, (_brute_force(*pair, count) for pair in drawn))
     checked = truth.join(found.selectExpr("query_id", "vec_id", "1 AS hit"), ["query_id", "vec_id"], "left")
     return checked.selectExpr("coalesce(avg(coalesce(hit, 0)), 1)").first()[0]
 
@@ -114,15 +117,16 @@ def _brute_force(vectors: DataFrame, asked: pa.Table, count: int) -> DataFrame:
     return store(_nearest_first(vectors.mapInArrow(compare, _FOUND), count), "true-neighbours")
 
 
-def _usable(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _by_length(vectors: DataFrame, queries: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The usable vectors and queries of each length that a query has; without queries, one pair of empty tables."""
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < DOUBLE('inf'))"
     sound = f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x <> 0)"
     vectors, queries = (
         snapshot(rows.where(sound).groupBy(*named(vec_id="BIGINT(vec_id)")).agg(*named(embedding="max(embedding)")))
         for rows in (vectors.select("vec_id", "embedding"), queries.select("vec_id", "embedding"))
     )
-    usual = vectors.select(F.mode(F.size("embedding"), deterministic=True)).first()[0]
-    return vectors.where(F.size("embedding") == usual), queries.where(F.size("embedding") == usual)
+    for length in sorted(queries.selectExpr("collect_set(size(embedding))").first()[0]) or [0]:
+        yield vectors.where(F.size("embedding") == length), queries.where(F.size("embedding") == length)
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch, column: str = "embedding", dtype: type = np.float64) -> np.ndarray:
