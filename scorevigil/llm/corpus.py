@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from scorevigil.functions.sql import named
+from scorevigil.llm.salting import split_by_key
 from scorevigil.storage import store
 
 # Tells documents apart and orders them from the earliest to the latest.
@@ -61,11 +63,17 @@ def wrapped(docs: DataFrame) -> DataFrame:
     return docs.selectExpr(DOC_KEY, "struct(*) AS original")
 
 
-def drop_documents(docs: DataFrame, unwanted: DataFrame, once: bool = False) -> DataFrame:
-    """The rows whose ``doc_key`` is not in ``unwanted``; with ``once``, only one row of each document."""
-    rows = wrapped(docs).dropDuplicates(["doc_key"]) if once else wrapped(docs)
-    keys = store(unwanted.select("doc_key").distinct(), "unwanted-documents")
-    return rows.join(keys, "doc_key", "left_anti").select("original.*")
+def drop_documents(docs: DataFrame, findings: DataFrame, unwanted: str, once: bool = False) -> DataFrame:
+    """The rows whose ``findings`` do not meet the condition ``unwanted``; with ``once``, one row of each document.
+
+    ``findings`` has a ``doc_key`` for every row. Only the texts of documents that may lose a row are shuffled.
+    """
+    judged = (findings if once else findings.where(unwanted)).groupBy("doc_key")
+    verdicts = judged.agg(*named(unwanted=f"bool_or({unwanted})", copies="count(*)"))
+    verdicts = store(verdicts.where("unwanted OR copies > 1"), "unwanted-documents")
+    suspects, others = split_by_key(wrapped(docs), verdicts, "doc_key")
+    suspects = suspects.dropDuplicates(["doc_key"]) if once else suspects
+    return suspects.join(verdicts.where("unwanted"), "doc_key", "left_anti").union(others).select("original.*")
 
 
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:

@@ -78,7 +78,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows of ``docs`` in which no window of the benchmark occurs, with all their columns."""
-    return drop_documents(docs, benchmark_overlap(docs, benchmark, matching).where("n_hit > 0"))
+    return drop_documents(docs, benchmark_overlap(docs, benchmark, matching), "n_hit > 0")
 
 
 def _windows(matching: Matching, texts: list[bytes]) -> dict:

@@ -69,7 +69,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """One row of the earliest document of each group, with all its columns."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    return drop_documents(docs, groups.where("NOT is_first"), once=True)
+    return drop_documents(docs, groups, "NOT is_first", once=True)
 
 
 def close_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket: int = MAX_BUCKET) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
+from importlib import import_module
+from importlib.util import find_spec
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from tokenizers import Tokenizer
 
 # How the byte-level pre-tokenizer splits a text before any merge.
@@ -22,7 +23,8 @@ _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 def load_encoder(path: str | Path) -> Encoder:
     """The quickest encoder that gives a tokenizer file's ids. Executors need not see the file."""
     definition = Path(path).read_text(encoding="utf-8")
-    return ByteLevelEncoder(definition) if ByteLevelEncoder.suits(definition) else Encoder(definition)
+    accelerated = find_spec("tiktoken") and ByteLevelEncoder.suits(definition)
+    return ByteLevelEncoder(definition) if accelerated else Encoder(definition)
 
 
 class Encoder:
@@ -113,7 +115,7 @@ class ByteLevelEncoder(Encoder):
 
     def _encode_words(self, words: pa.LargeBinaryArray) -> pa.LargeListArray:
         """Encode words end to end. Only those that begin a text could run into the one before, and start afresh."""
-        self._merger = self._merger or tiktoken.Encoding(
+        self._merger = self._merger or import_module("tiktoken").Encoding(
             "vocabulary", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=self._ranks, special_tokens=self._added
         )
         edges = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1)
