@@ -27,21 +27,28 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def cut_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the blocks of lines that an earlier document holds, and correct ``n_chars`` where something was cut.
 
-    Every row stays. Copies become empty, and so form a single group of near duplicates in the next stage.
+    A document that loses all its text is a copy, and goes. A text that was null or empty before stays as it is.
     """
     cut = remove_aligned_blocks(docs.selectExpr("doc_id", "text", "struct(* EXCEPT (doc_id, text)) AS others"))
+    cut = cut.where("size(removed) = 0 OR text <> ''")
     n_chars = F.expr("IF(size(removed) > 0, length(text), others.n_chars)")
     updated = cut.withColumn("others", F.col("others").withField("n_chars", n_chars))
     return updated.select("doc_id", "text", "others.*").to(docs.schema.toNullable())
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the earliest document among those whose three-word SimHashes chain within two bits."""
+    """Keep one row of the earliest document among those whose three-word SimHashes chain within two bits.
+
+    Null and empty texts all have the fingerprint zero, so at most one of them stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    A null or empty text has no words, and stays.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
