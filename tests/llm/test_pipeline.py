@@ -49,10 +49,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
 
     assert ids[0] - ids[1] == Counter([*range(100, 160), 9001, 9002, 9003, None])
     before, after = (tally(result, "doc_id", "text", "n_chars", "removed") for result in results[1:3])
-    emptied = [(doc_id, "", 0, "old") for doc_id in (205, 206, None)]
-    assert ids[1] == ids[2] and (after - before).total() == 5
-    assert after - before > Counter([(201, prose(201, 50), len(prose(201, 50)), "old"), *emptied])
-    assert ids[2] - ids[3] == Counter([203, 206, None, 9004])
+    assert ids[1] - ids[2] == Counter([205, 206, None]) and (after - before).total() == 2
+    assert after - before > Counter([(201, prose(201, 50), len(prose(201, 50)), "old")])
+    assert ids[2] - ids[3] == Counter([203, 9004])
     assert ids[3] - ids[4] == Counter([204])
     assert ids[5].keys() == ids[4].keys()
 
@@ -60,6 +59,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
 def test_a_run_packs_most_of_the_sample(spark, data_dir):
     packed = corpus_pipeline.run(spark, str(data_dir / "sf0.001"))
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert packed.where("piece = 0 AND length = 1").join(packed.where("piece = 1"), "doc_id", "left_anti").isEmpty()
     assert 130 < packed.where("piece = 0").count() < 190
 
 
