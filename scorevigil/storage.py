@@ -33,8 +33,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for a job that was given no output location."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, for intermediate rows or a job that was given no output location.
+
+    All such paths of one Spark application lie in one folder, which a retention rule can expire once that has ended.
+    """
+    return f"{shared_folder(spark)}/scorevigil-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def snapshot(rows: DataFrame) -> DataFrame:
@@ -95,6 +98,13 @@ class Folder:
         finally:
             stream.close()
 
+    def commit_text(self, name: str, text: str) -> None:
+        """Create a file under a new name in one step, so that no reader ever finds a part of it."""
+        draft = f".{name}.draft"
+        self.write_text(draft, text)
+        if not self._files.rename(self._hadoop_path(self / draft), self._hadoop_path(self / name)):
+            raise OSError(f"could not commit {self / name}")
+
     def read_text(self, name: str) -> str:
         """The content of a marker file."""
         stream = self._files.open(self._hadoop_path(self / name))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
 from datetime import date
 from types import SimpleNamespace
 
@@ -10,8 +9,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from scorevigil.sinks.catalog import ForeignTableError, publish_tables
+from scorevigil.sinks.publication import TABLE_FORMATS, UnpublishedError
 from scorevigil.sinks.stored_table import StoredTable
-from scorevigil.sinks.workbook import REPORT_FORMATS, LeftoverReportError, UnfinishedRunError, Workbook
+from scorevigil.sinks.workbook import Workbook
 from scorevigil.storage import new_folder, shared_folder
 from tests.compare import assert_same_rows
 
@@ -38,42 +38,32 @@ def content(rows) -> list[tuple]:
     return sorted(map(tuple, rows.collect()))
 
 
-@pytest.mark.parametrize("file_format", REPORT_FORMATS)
+@pytest.mark.parametrize("file_format", TABLE_FORMATS)
 def test_reports_come_back_exactly_and_replace_longer_ones(spark, report, tmp_path, file_format):
     workbook = Workbook(spark, str(tmp_path), file_format)
-    workbook.publish([("Charts Data", report.union(report))])
-    workbook.publish([("Charts Data", report)])
+    workbook.publish({"Charts Data": report.union(report)})
+    workbook.publish({"Charts Data": report})
     assert Workbook(spark, str(tmp_path)).read()["Charts Data"].collect() == report.collect()
 
 
 def test_a_half_published_workbook_is_not_read(spark, report, tmp_path):
     workbook = Workbook(spark, str(tmp_path))
-    with pytest.raises(UnfinishedRunError):
-        workbook.read()
-    workbook.publish([("first", report), ("second", report)])
+    broken = {"first": report.limit(1), "second": report.where("raise_error('stop') IS NULL")}
     with pytest.raises(PySparkException):
-        workbook.publish([("first", report), ("second", report.where("raise_error('stop') IS NULL"))])
-    with pytest.raises(UnfinishedRunError):
+        workbook.publish(broken)
+    with pytest.raises(UnpublishedError):
         workbook.cells()
+    workbook.publish({"first": report, "second": report})
+    with pytest.raises(PySparkException):
+        workbook.publish(broken)
+    assert [rows.collect() for rows in workbook.read().values()] == [report.collect()] * 2
 
 
-@pytest.mark.parametrize("stopped", [False, True])
-def test_a_run_that_would_leave_a_stale_report_is_refused_before_it_writes(spark, report, tmp_path, stopped):
-    def stop():
-        if stopped:
-            raise InterruptedError
-
-    with suppress(InterruptedError):
-        Workbook(spark, str(tmp_path)).publish([("Charts Data", report), ("Tables Data", report)], after_each=stop)
-    files = sorted(tmp_path.rglob("*"))
-    with pytest.raises(LeftoverReportError, match="Charts Data"):
-        Workbook(spark, str(tmp_path)).publish([("Raw Data", report), ("Tables Data", report)])
-    assert sorted(tmp_path.rglob("*")) == files
-
-
-def test_reports_as_catalog_tables(spark, report):
-    for _ in range(2):
-        publish_tables(spark, {"Charts Data": report}, "default")
+def test_catalog_tables_stay_in_place_while_their_rows_are_replaced(spark, report, monkeypatch):
+    publish_tables(spark, {"Charts Data": report.limit(1)}, "default")
+    assert spark.table("default.charts_data").count() == 1
+    monkeypatch.setattr(spark.catalog, "createTable", None)
+    publish_tables(spark, {"Charts Data": report}, "default")
     assert_same_rows(spark.table("default.charts_data"), report)
 
 
@@ -95,7 +85,8 @@ def test_a_catalog_run_retires_earlier_reports_but_no_file_and_no_other_table(sp
     assert listed() == {"budget", "raw_data", "tables_data"}
     assert_same_rows(spark.table("boards.tables_data"), report)
 
-    publish_tables(spark, {"Charts Data": report, "Tables Data": narrower}, "boards")
+    for _ in range(2):
+        publish_tables(spark, {"Charts Data": report, "Tables Data": narrower}, "boards")
     assert listed() == {"budget", "charts_data", "tables_data"}
     assert_same_rows(spark.table("boards.tables_data"), narrower)
     assert_same_rows(spark.table("boards.budget"), report)
@@ -153,7 +144,8 @@ def test_a_table_without_keys_stays_in_few_folders_however_many_batches_it_takes
 
 
 def test_scratch_folders_lie_in_the_sessions_shared_folder(spark):
-    assert new_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir") + "/job-")
+    own = f"{spark.conf.get('spark.checkpoint.dir')}/scorevigil-{spark.sparkContext.applicationId}"
+    assert new_folder(spark, "job").startswith(f"{own}/job-")
 
 
 def test_a_cluster_must_name_its_shared_folder():
