@@ -3,23 +3,37 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 
-import pyarrow.dataset
 from pyspark.sql import DataFrame, SparkSession
 
 from scorevigil.functions.times import midnight
 from scorevigil.session import concurrently
+from scorevigil.sources.files import IN_FOLDER_NAME, SELF_DESCRIBING_FORMATS, StoredAs, stored_types
 from scorevigil.sources.schemas import KNOWN_SINCE, SCHEMAS, declared_schema
 
-FILE_FORMATS = ("parquet", "orc", "csv")
+FILE_FORMATS = (*SELF_DESCRIBING_FORMATS, "csv")
+_INTEGERS = ("tinyint", "smallint", "int", "bigint")
 
 
 class MissingColumnError(ValueError):
     """An input lacks a column that the requested work needs."""
 
 
+class MistypedColumnError(ValueError):
+    """A file holds a needed column in a type that cannot be read as the declared one without loss."""
+
+
+class Section(NamedTuple):
+    """All rows of some applications, by table. If ``colocated``, they are stored in the same buckets in each table."""
+
+    frames: Mapping[str, DataFrame]
+    colocated: bool = False
+
+
 def require_columns(present: Iterable[str], needed: Iterable[str], what: str) -> None:
     """Stop with a message that names every missing column."""
     names = {column.lower() for column in present}
@@ -47,17 +61,23 @@ class Tables:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> Tables:
-        """Tables stored as ``<folder>/<table>.<file_format>``, each a file or a folder of files."""
+        """Tables stored as ``<folder>/<table>.<file_format>``, each a file or a folder of files.
+
+        Every Parquet or ORC file is checked for the needed columns and their types when its table is opened. A CSV file
+        whose header differs from the others in those columns stops the first job that reads it.
+        """
         if file_format not in FILE_FORMATS:
             raise ValueError(f"unknown source format {file_format!r}; choose from {', '.join(FILE_FORMATS)}")
 
         def read(table: str, columns: Sequence[str]) -> DataFrame:
             path = f"{folder.rstrip('/')}/{table}.{file_format}"
             if file_format == "csv":
-                return conform(spark.read.csv(path, header=True, escape='"', multiLine=True), table, columns)
-            # A declared column that the files lack would be read as nulls, so the footer is checked first.
-            require_columns(_stored_columns(spark, path, file_format), columns, table)
-            return spark.read.schema(declared_schema(table, columns)).load(path, file_format).selectExpr(*columns)
+                rows = spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
+                return conform(rows, table, columns)
+            # The rows' files are listed first, so that none can arrive unchecked between the two steps.
+            rows = spark.read.schema(declared_schema(table, columns)).load(path, file_format).selectExpr(*columns)
+            _require_stored(table, stored_types(spark, path, file_format, list(columns)))
+            return rows
 
         return cls(spark, read)
 
@@ -84,6 +104,10 @@ class Tables:
                 columns.setdefault(table, []).extend(names)
         return dict(zip(columns, concurrently(self.spark, lambda table: self.read(table, *columns[table]), columns)))
 
+    def by_application(self, frames: Mapping[str, DataFrame]) -> list[Section]:
+        """Tables that were read from here, divided as they are stored. Joins by application stay within a section."""
+        return [Section(frames)]
+
     def known_before(self, day: date) -> Tables:
         """The tables as they stood at the midnight that starts ``day``. Undated rows count as later."""
 
@@ -101,11 +125,27 @@ class Tables:
         return Tables(self.spark, lambda table, columns: (others if table in frames else self).read(table, *columns))
 
 
-def _stored_columns(spark: SparkSession, path: str, file_format: str) -> list[str]:
-    """The columns that a table's files hold. On a single machine the footer is read directly, which saves a job."""
-    if spark.sparkContext.master.startswith("local") and os.path.exists(path):
-        return pyarrow.dataset.dataset(path, format=file_format, partitioning="hive").schema.names
-    return spark.read.load(path, file_format).columns
+def _require_stored(table: str, stored: Sequence[StoredAs]) -> None:
+    """Stop with a message that names each column at fault, how many files are affected, and one of them."""
+    faults = [found for found in stored if not _widens(found.sql_type, SCHEMAS[table][found.column])]
+    complaints = sorted(
+        f"{table} has {f'{column} as {sql_type}' if sql_type else f'no column {column}'} in {files} of its files, "
+        f"such as {example}"
+        for column, sql_type, files, example in faults
+    )
+    if faults:
+        error = MistypedColumnError if all(found.sql_type for found in faults) else MissingColumnError
+        raise error("; ".join(complaints))
+
+
+def _widens(stored: str | None, declared: str) -> bool:
+    """Whether every value of one type is also a value of the other."""
+    if stored in _INTEGERS and declared in _INTEGERS:
+        return _INTEGERS.index(stored) <= _INTEGERS.index(declared)
+    if digits := re.fullmatch(r"decimal\((\d+),(\d+)\)" * 2, f"{stored}{declared}"):
+        precision, scale, declared_precision, declared_scale = map(int, digits.groups())
+        return scale <= declared_scale and precision - scale <= declared_precision - declared_scale
+    return stored in (declared, IN_FOLDER_NAME) or (stored, declared) == ("timestamp", "timestamp_ntz")
 
 
 Source = str | os.PathLike | Tables
