@@ -58,7 +58,7 @@ def load_extracts(spark: SparkSession, source: Source, output: str | None = None
 
 def stored_loans(spark: SparkSession, path: str) -> StoredTable:
     """The table of loans, each with the extract record that last set its values."""
-    return StoredTable(spark, path, _STORED_LOANS, ["loan_id"])
+    return StoredTable(spark, path, _STORED_LOANS, ["loan_id"], partition_by="loan_id")
 
 
 def merge_extracts(table: StoredTable, records: DataFrame) -> None:

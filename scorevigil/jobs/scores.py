@@ -30,7 +30,7 @@ def export_decision_scores(spark: SparkSession, source: Source, output: str | No
 
 def stored_scores(spark: SparkSession, path: str) -> StoredTable:
     """The table with one row per scored loan: its score, its labels and its weight in the reports."""
-    return StoredTable(spark, path, _STORED_SCORES, ["loan_id"])
+    return StoredTable(spark, path, _STORED_SCORES, ["loan_id"], partition_by="loan_id")
 
 
 def refresh_scores(table: StoredTable, tables: Tables, since: date, settings: Settings = DEFAULTS) -> None:

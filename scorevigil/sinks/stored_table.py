@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from scorevigil.functions.sql import named
 from scorevigil.operators.joins import join_groups
 from scorevigil.operators.sampling import first_rows
+from scorevigil.sinks.key_buckets import paths_holding, write_by_key
 from scorevigil.storage import Folder
 
 _VERSION_FOLDER = re.compile(r"(\d+)-(changes|whole|since(\d+))")
@@ -34,9 +35,21 @@ class StoredTable:
         compact_after: write the whole table again after this many versions of changes. A table without keys
             instead merges every so many versions into one folder, every so many of those again, and so on.
             A read then opens few folders, and a row is rewritten only a few times, however long the history.
+        partition_by: the column, one of the keys if there are any, by which rows are looked up. Each version is
+            partitioned by its hash, into more buckets the larger it is, and a lookup opens only those of its values.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), compact_after: int = 64):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str] = (),
+        compact_after: int = 64,
+        partition_by: str | None = None,
+    ):
+        if keys and partition_by not in (None, *keys):
+            raise ValueError("partition_by must be a key, so that all versions of a row are found together")
         if compact_after < 2:
             raise ValueError("compact_after must be at least 2")
         self._spark = spark
@@ -44,6 +57,7 @@ class StoredTable:
         self._schema = schema
         self._types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
         self._compact_after = compact_after
+        self._partition_by = partition_by
         self.keys = list(keys)
         self.values = [column for column in self._types if column not in keys]
 
@@ -59,7 +73,7 @@ class StoredTable:
         """
         folders = self._folders(before)
         if matching is not None:
-            return self._newest(self._load(folders).join(matching, matching.columns, "left_semi"))
+            return self._newest(self._load(folders, matching).join(matching, matching.columns, "left_semi"))
         if not self.keys or len(folders) < 2:
             return self._live(self._load(folders))
         # The oldest folder usually holds most of the rows. It is not shuffled while the changes are few.
@@ -67,6 +81,10 @@ class StoredTable:
         untouched = join_groups(oldest, changes.select(*self.keys), self.keys, "left_anti")
         return self._live(untouched).union(self._newest(changes))
 
+    def candidates(self, wanted: DataFrame) -> DataFrame:
+        """For a join with a table without keys: the rows in the buckets of the ``wanted`` rows' partition column."""
+        return self._live(self._load(self._folders(), wanted))
+
     def written_in(self, version: int) -> DataFrame:
         """The rows that ``commit`` inserted or updated in a version."""
         return self._live(self._load([f"{version}-changes"]))
@@ -112,7 +130,10 @@ class StoredTable:
             return
         columns = (f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self._types.items())
         stamped = rows.selectExpr(*columns, f"{version}L AS _version", f"{deleted} AS _deleted")
-        stamped.write.parquet(self._folder / folder, mode="overwrite")
+        if self._partition_by:
+            write_by_key(stamped, self._folder / folder, self._partition_by)
+        else:
+            stamped.write.parquet(self._folder / folder, mode="overwrite")
         self._folder.write_text(f"{folder}/{_COMMITTED}")
         log.info("committed %s", self._folder / folder)
 
@@ -132,12 +153,15 @@ class StoredTable:
     def _live(self, rows: DataFrame) -> DataFrame:
         return rows.where("NOT _deleted").selectExpr(*self._types)
 
-    def _load(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _load(self, folders: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
+        paths = [self._folder / folder for folder in folders]
+        if wanted is not None and (key := self._partition_by) in wanted.columns:
+            paths = paths_holding(wanted.selectExpr(f"CAST({key} AS {self._types[key]})"), paths)
+        if not paths:
             nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in self._types.items())
             return self._spark.sql(f"SELECT {', '.join(nulls)}, 0L AS _version, FALSE AS _deleted WHERE FALSE")
         reader = self._spark.read.schema(f"{self._schema}, _version bigint, _deleted boolean")
-        return reader.parquet(*(self._folder / folder for folder in folders))
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
 
 def _versions_in(folder: str) -> range:

@@ -204,7 +204,7 @@ class RescoringBursts(StreamJob):
     def runs(self) -> StoredTable:
         """One row per unbroken run of an application's decisions."""
         schema = f"{APPLICATION} bigint, first_at timestamp_ntz, last_at timestamp_ntz, decision_count bigint"
-        return self.table("runs", schema, [APPLICATION, "first_at"])
+        return self.table("runs", schema, [APPLICATION, "first_at"], partition_by=APPLICATION)
 
     def prepare(self, decisions: DataFrame) -> DataFrame:
         return first_deliveries(decisions.select("id", APPLICATION, "created_at").dropna())

@@ -22,6 +22,10 @@ from scorevigil.streaming.base import StreamJob
 from scorevigil.streaming.decisions import with_score
 
 _LOAN = ("loan_id", "created_week", COPIES)
+_FIXED_LOANS = (
+    f"loan_id bigint, {APPLICATION} bigint, customer_id bigint, created_date timestamp_ntz, created_week date, "
+    f"{COPIES} bigint"
+)
 
 
 @dataclass
@@ -31,6 +35,7 @@ class WeeklyConfusion(StreamJob):
     The other tables of ``source`` must not change. A newer decision replaces a loan's verdict, or
     withdraws it if it has no score, and a customer's first reason turns all their loans into fraud.
     The weeks are corrected by the difference between the old and new state of the loans concerned.
+    Loans and states are stored by key, so a batch reads the buckets that it touches and not the whole history.
     """
 
     reads = ("fraud_decisions", "customer_fraud_reasons")
@@ -44,7 +49,7 @@ class WeeklyConfusion(StreamJob):
             "loan_id bigint, created_week date, copies bigint, decided_at timestamp_ntz, decision_id bigint, "
             "prediction int, fraud int, old_prediction int, old_fraud int"
         )
-        return self.table("loans", schema, ["loan_id"])
+        return self.table("loans", schema, ["loan_id"], partition_by="loan_id")
 
     @cached_property
     def weeks(self) -> StoredTable:
@@ -69,15 +74,24 @@ class WeeklyConfusion(StreamJob):
     def _news(self, batch: DataFrame) -> DataFrame:
         """What a batch says about each loan: a row for its newest qualifying decision, and one if it is fraud."""
         verdicts = with_score(governing_decisions(batch, self.settings.loan_zone), self.settings)
-        decided = look_up(self._loans, verdicts, APPLICATION, where=governs("created_date"))
-        labelled = look_up(self._loans, batch.select("customer_id").distinct(), "customer_id")
+        by_application, by_customer = (table.candidates(batch) for table in self._loans)
+        decided = look_up(by_application, verdicts, APPLICATION, where=governs("created_date"))
+        labelled = look_up(by_customer, batch.select("customer_id").distinct(), "customer_id")
         return decided.selectExpr(*_LOAN, "decided_at", "decision_id", "prediction", "0 AS fraud").unionByName(
             labelled.selectExpr(*_LOAN, "1 AS fraud"), allowMissingColumns=True
         )
 
     @cached_property
-    def _loans(self) -> DataFrame:
-        """The monitored loans with a known application and customer, worked out once per run."""
+    def _loans(self) -> list[StoredTable]:
+        """The monitored loans, stored by application and by customer when the job first runs."""
+        tables = [self.table(f"loans-by-{key}", _FIXED_LOANS, partition_by=key) for key in (APPLICATION, "customer_id")]
+        if tables[-1].next_version() == 0:
+            tables[0].replace(self._monitored_loans(), 0)
+            tables[-1].replace(tables[0].read(), 0)
+        return tables
+
+    def _monitored_loans(self) -> DataFrame:
+        """The loans since the model start that have a known application and customer."""
         frames = open_tables(self.spark, self.source).read_all(
             {
                 "loans": loan_columns(),
@@ -89,8 +103,7 @@ class WeeklyConfusion(StreamJob):
         loans = monitored_loans(frames["loans"], self.settings).join(
             frames["customer_applications"].toDF(APPLICATION), APPLICATION
         )
-        loans = look_up(loans, customer_facts(frames, COPIES), "customer_id")
-        return snapshot(loans.select("loan_id", APPLICATION, "customer_id", "created_date", "created_week", COPIES))
+        return look_up(loans, customer_facts(frames, COPIES), "customer_id")
 
 
 def _next_states(stored: DataFrame, news: DataFrame) -> DataFrame:
