@@ -13,15 +13,20 @@ COPIES_IN_PLACE = 16
 COPIES_PER_BLOCK = 65_536
 
 
-def look_up(rows: DataFrame, details: DataFrame, key: str, how: str = "inner", where: str = "TRUE") -> DataFrame:
+def look_up(
+    rows: DataFrame, details: DataFrame, key: str, how: str = "inner", where: str = "TRUE", colocated: bool = False
+) -> DataFrame:
     """Join rows to per-id details on an integer id that may be very frequent among the rows.
 
     Adaptive execution splits a hot key only if both sides are shuffled for the join itself, and
     details that were just grouped by the id would not be. Matching on the id's complement gives the
     join its own shuffle. Spark still broadcasts a side that it finds small enough.
+
+    Sides that are ``colocated`` by the id, and are known to hold no hot one, are joined where they lie.
     """
     renamed = details.withColumnRenamed(key, "_detail_key")
-    return rows.join(renamed, F.expr(f"~{key} = ~_detail_key AND ({where})"), how).drop("_detail_key")
+    same_id = f"{key} = _detail_key" if colocated else f"~{key} = ~_detail_key"
+    return rows.join(renamed, F.expr(f"{same_id} AND ({where})"), how).drop("_detail_key")
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -137,7 +137,8 @@ def scored_loans(
     any later loan.
     """
     with_identity = variant.identity_risk and COPIES in extras
-    frames = open_tables(spark, source).read_all(
+    tables = open_tables(spark, source)
+    frames = tables.read_all(
         {
             "loans": loan_columns(variant),
             "customer_applications": ["id", "product_type"],
@@ -147,18 +148,21 @@ def scored_loans(
         {"identity_risk": IDENTITY_COLUMNS} if with_identity else {},
         *(EXTRA_NEEDS[extra] for extra in extras),
     )
-    loans = monitored_loans(frames["loans"], settings, variant)
-    if since:
-        loans = loans.where(f"{variant.time_column} >= {midnight(since)}")
-    governing = governing_decisions(since_model_start(frames["fraud_decisions"], settings, since), settings.loan_zone)
-    scores = read_model_scores(governing, settings, previous_model=PREVIOUS_SCORE in extras)
-    applications = with_verdict(scores, "score_5", settings.threshold).join(
-        frames["customer_applications"].withColumnRenamed("id", APPLICATION), APPLICATION
-    )
-    if with_identity:
-        applications = applications.join(newest_identity_checks(frames["identity_risk"]), APPLICATION, "left")
 
-    loans = look_up(loans, applications, APPLICATION, where=governs(variant.time_column))
+    def with_scores(section: Mapping[str, DataFrame], colocated: bool) -> DataFrame:
+        loans = monitored_loans(section["loans"], settings, variant)
+        if since:
+            loans = loans.where(f"{variant.time_column} >= {midnight(since)}")
+        recent = since_model_start(section["fraud_decisions"], settings, since)
+        scores = read_model_scores(governing_decisions(recent, settings.loan_zone), settings, PREVIOUS_SCORE in extras)
+        applications = with_verdict(scores, "score_5", settings.threshold).join(
+            section["customer_applications"].withColumnRenamed("id", APPLICATION), APPLICATION
+        )
+        if with_identity:
+            applications = applications.join(newest_identity_checks(section["identity_risk"]), APPLICATION, "left")
+        return look_up(loans, applications, APPLICATION, where=governs(variant.time_column), colocated=colocated)
+
+    loans = reduce(DataFrame.union, (with_scores(*section) for section in tables.by_application(frames)))
     loans = look_up(loans, customer_facts(frames, *extras), "customer_id")
     if with_identity:
         loans = loans.selectExpr(f"* EXCEPT ({COPIES}, checks)", f"{COPIES} * coalesce(checks, 1) AS {COPIES}")
