@@ -12,11 +12,21 @@ from scorevigil.functions.sql import named
 from scorevigil.functions.times import DATE_UNITS, require_unit
 from scorevigil.operators.metrics import Evaluator, RowEvaluator, evaluate_rows, evaluate_with, with_verdict
 from scorevigil.operators.running import exact_medians
+from scorevigil.operators.summaries import PythonEvaluator, evaluate_in_python
+from scorevigil.plans import associations
 from scorevigil.plans.decisions import decision_scores, scored_decisions
 from scorevigil.plans.scoring import COPIES, LABEL, scored_loans, scored_table
 from scorevigil.sources.sql import query_tables
 from scorevigil.sources.tables import Source, open_tables, require_columns
 
+ASSOCIATIONS = PythonEvaluator(
+    associations.summarise,
+    associations.combine,
+    associations.finish,
+    returns="row_count bigint, matthews double, score_amount_correlation double, flagged_state_entropy double",
+    reads=(LABEL, "prediction", "score_5", "loan_amount", "state"),
+)
+
 
 def caller_query_scoring(
     spark: SparkSession,
@@ -93,3 +103,17 @@ def exposure(loans: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
     yield states.groupBy(*keys).agg(
         *named(largest_missed_amount="DOUBLE(max(largest))", top_state_missed_share="max(misses) / sum(misses)")
     )
+
+
+def python_metrics(
+    spark: SparkSession,
+    source: Source,
+    evaluator: PythonEvaluator,
+    keys: Sequence[str] = ("created_week",),
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Each group's numbers from plain Python or NumPy code; see ``operators.summaries.evaluate_in_python``.
+
+    The evaluator may read, and the keys may name, every column of the scored table. Each copy is a row of its own.
+    """
+    return evaluate_in_python(scored_table(spark, source, settings), keys, evaluator)
