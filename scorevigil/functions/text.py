@@ -8,6 +8,14 @@ from scorevigil.functions.sql import literal
 NUMBER = r"[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)?|NaN"
 AMOUNT = r"-?[0-9]{1,16}(\.[0-9]{1,2})?"
 TIMESTAMP = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}"
+# The forms in which an export writes the other types of the source tables. There, fractions of a second are optional.
+_EXPORTED = {
+    "bigint": r"[+-]?[0-9]++",
+    "int": r"[+-]?[0-9]++",
+    "boolean": "(?i:true|false)",
+    "decimal(18,2)": AMOUNT,
+    "timestamp_ntz": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?",
+}
 
 
 def _read(text: str, form: str, sql_type: str) -> str:
@@ -15,6 +23,11 @@ def _read(text: str, form: str, sql_type: str) -> str:
     return f"try_cast(regexp_substr({text}, {whole_text}) AS {sql_type})"
 
 
+def read_as(text: str, sql_type: str) -> str:
+    """A value of any type that a source table declares."""
+    return text if sql_type == "string" else _read(text, _EXPORTED[sql_type], sql_type)
+
+
 def read_number(text: str) -> str:
     """A double from decimal or exponent notation, or from ``NaN``."""
     return _read(text, NUMBER, "DOUBLE")
