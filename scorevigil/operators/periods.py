@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from scorevigil.config import PER_LOAN, STANDARD_METRICS, Period, Roles, Settings
@@ -41,15 +41,16 @@ def place_periods(
 ) -> tuple[DataFrame, dict[str, DateRange]]:
     """Put periods on the calendar, and return them with the rows to evaluate.
 
-    Where a period counts from the earliest row, finding that row takes a pass of its own. The role
-    columns are then stored first, so that the work behind the rows is done once.
+    Where a period counts from the earliest row, the role columns are stored first, so that the work behind the rows
+    is done once. The earliest day is observed while they are stored, and takes no job of its own.
     """
     first_day: date | None = None
     if any(period.depends_on_data for period in periods.values()):
         require_columns(rows.columns, roles.columns, "the scored input")
-        rows = snapshot(rows.selectExpr(*map(quoted, roles.columns)))
-        scored = rows.where(f"nanvl({quoted(roles.score)}, NULL) IS NOT NULL")
-        first_day = scored.selectExpr(f"CAST(min({quoted(roles.time)}) AS DATE)").first()[0]
+        scored = f"IF(nanvl({quoted(roles.score)}, NULL) IS NULL, NULL, CAST({quoted(roles.time)} AS DATE))"
+        earliest, narrow = Observation(), rows.selectExpr(*map(quoted, roles.columns))
+        rows = snapshot(narrow.observe(earliest, *named(day=f"min({scored})")))
+        first_day = earliest.get["day"]
     settings = replace(settings, run_date=settings.as_of)
     return rows, {name: period.dates(settings, first_day) for name, period in periods.items()}
 

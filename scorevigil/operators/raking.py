@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from scorevigil.functions.sql import named, quoted
+from scorevigil.functions.sql import literal, named, quoted
 from scorevigil.operators.joins import join_groups
 from scorevigil.storage import store
 
@@ -17,8 +18,8 @@ def rake(cells: DataFrame, attributes: Sequence[str], sweeps: int = 20) -> DataF
     Each sweep takes the attributes in turn and scales the weights so that every value's total weight
     equals its target count. A value that the target lacks gets weight 0.
 
-    A weight is the product of one factor per attribute. So the cells are stored once, and a step
-    writes only one attribute's factors, one row per value.
+    A weight is the product of one factor per attribute. So the cells are stored once, and a sweep
+    writes only its factors, one row per value of each attribute.
 
     Args:
         cells: one row per combination of ``attributes``, with the number of rows to be weighted
@@ -27,12 +28,20 @@ def rake(cells: DataFrame, attributes: Sequence[str], sweeps: int = 20) -> DataF
     cells = store(cells.select(*map(quoted, attributes), "sample_rows", "target_rows"), "raking-cells")
     factor = named(_factor="coalesce(try_divide(sum(target_rows), sum(weight * sample_rows)), 0)")
     factors: dict[str, DataFrame] = {}
-    for attribute in list(attributes) * sweeps:
-        factors.pop(attribute, None)
-        factors[attribute] = store(_weighted(cells, factors).groupBy(quoted(attribute)).agg(*factor), "raking-factors")
+    for _ in range(sweeps):
+        for attribute in attributes:
+            factors.pop(attribute, None)
+            factors[attribute] = _weighted(cells, factors).groupBy(quoted(attribute)).agg(*factor)
+        factors = _stored_together(factors)
     return _weighted(cells, factors).where("sample_rows > 0").select(*map(quoted, attributes), "weight")
 
 
+def _stored_together(factors: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    tagged = (table.selectExpr("*", f"{literal(name)} AS _attribute") for name, table in factors.items())
+    stored = store(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged), "raking-factors")
+    return {name: stored.where(f"_attribute = {literal(name)}").select(quoted(name), "_factor") for name in factors}
+
+
 def _weighted(cells: DataFrame, factors: Mapping[str, DataFrame]) -> DataFrame:
     weighted = cells.selectExpr("*", "1D AS weight")
     for attribute, table in factors.items():

@@ -9,10 +9,13 @@ import numpy as np
 import pytest
 
 from scorevigil import Roles, version5
+from scorevigil.config import FIRST_30_DAYS
 from scorevigil.jobs import backfill
+from scorevigil.operators import raking
 from scorevigil.operators.binned import binned_aucs
 from scorevigil.operators.joins import COPIES_IN_PLACE, repeat_rows
 from scorevigil.operators.metrics import evaluate
+from scorevigil.operators.periods import place_periods
 from scorevigil.operators.running import in_slices, score_bands
 from scorevigil.plans import casework, decisions, estimates, quality, reports, segments, thresholds
 from scorevigil.plans.scoring import LABEL, scored_loans, scored_table
@@ -126,6 +129,28 @@ def test_a_million_scores_within_a_millionth_spread_evenly_and_rank_exactly(larg
     assert tuple(found) == pytest.approx(expected, rel=1e-12)
 
 
+def test_the_first_scored_day_is_found_by_the_job_that_stores_the_rows(spark):
+    rows = spark.range(10).selectExpr(
+        "TIMESTAMP_NTZ '2019-01-01 23:00:00' + id * INTERVAL 1 DAY AS created_date",
+        "CASE id WHEN 0 THEN NULL WHEN 1 THEN DOUBLE('NaN') ELSE 0.5D END AS score_5",
+        "0 AS suspected_fraud",
+        "0 AS prediction",
+    )
+    spark.sparkContext.setJobGroup("first day", "")
+    _, periods = place_periods(rows, {"first": FIRST_30_DAYS}, SETTINGS, Roles(amount=None))
+    spark.sparkContext.setJobGroup("other work", "")
+    assert periods["first"].start == date(2019, 1, 3)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("first day")) == 1
+
+
+def test_raking_writes_once_per_sweep(spark, monkeypatch):
+    writes, store = [], raking.store
+    monkeypatch.setattr(raking, "store", lambda rows, purpose: writes.append(purpose) or store(rows, purpose))
+    cells = spark.range(6).selectExpr("id % 2 AS a", "STRING(id % 3) AS b", "1 AS sample_rows", "id AS target_rows")
+    raking.rake(cells, ["a", "b"], sweeps=2)
+    assert len(writes) == 3
+
+
 def earliest_decision_read(rows) -> str:
     return re.search(r"fraud_decisions\.parquet.*GreaterThan\(created_at,([\d-]+)", physical_plan(rows))[1]
 
