@@ -9,13 +9,13 @@ import re
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scorevigil.config import DEFAULTS, VARIANTS, Settings
-from scorevigil.jobs import backfill, extracts, imports, monitoring, scores
+from scorevigil.jobs import audit, backfill, exports, extracts, history, imports, monitoring, scores, warehouse
 from scorevigil.plans import (
     calibration,
     casework,
@@ -34,6 +34,7 @@ from scorevigil.plans import (
     versions,
 )
 from scorevigil.session import build_session
+from scorevigil.sources.buckets import BucketedTables
 from scorevigil.sources.database import Database
 from scorevigil.sources.streams import read_arrivals
 from scorevigil.sources.tables import FILE_FORMATS, Tables
@@ -47,8 +48,14 @@ JOBS = {
     "merge-extracts": extracts.upsert_extracts,
     "export-scores": scores.export_decision_scores,
     "refresh-scores": scores.upsert_scored_loans,
+    "record-history": history.record_history,
+    "load-export": exports.load_export,
+    "bucket-sources": warehouse.bucket_sources,
+    "restore": monitoring.restore_version,
 }
 
+AUDITS = {"audit-tables": audit.audit_tables, "audit-deliveries": audit.audit_deliveries}
+
 STREAMS = {
     "decision-ingest": decision_streams.DecisionIngest,
     "latest-decision": decision_streams.LatestDecision,
@@ -125,9 +132,11 @@ REPORTS = (
     learning.drift_classifier,
     learning.missed_fraud_rules,
     custom.caller_query_scoring,
+    history.states_at,
+    monitoring.published_versions,
 )
 
-_OPTION_TYPES = {"date": date.fromisoformat, "int": int, "float": float, "str": str}
+_OPTION_TYPES = {"date": date.fromisoformat, "datetime": datetime.fromisoformat, "int": int, "float": float, "str": str}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -149,6 +158,10 @@ def build_parser() -> ArgumentParser:
     for name, job in JOBS.items():
         _add_command(commands, name, job, _run_job).add_argument("--output", required=True, help="where to write")
 
+    for name, job in AUDITS.items():
+        command = _add_command(commands, name, job, _run_audit)
+        command.add_argument("--output", required=True, help="where to publish the list of unusable files")
+
     report_names = commands.add_parser("report", help="Compute a report.").add_subparsers(required=True, metavar="name")
     for report in REPORTS:
         command = _add_command(report_names, report.__name__.replace("_", "-"), report, _run_report)
@@ -179,7 +192,7 @@ def _add_command(commands, name: str, target: Callable, run: Callable) -> Argume
     for parameter in inspect.signature(target).parameters.values():
         if parameter.name == "source":
             command.add_argument("--source", required=True, help="a folder of tables, or a catalog namespace")
-            command.add_argument("--source-format", choices=(*FILE_FORMATS, "catalog"), default="parquet")
+            command.add_argument("--source-format", choices=(*FILE_FORMATS, "catalog", "buckets"), default="parquet")
         elif parameter.name == "settings":
             command.add_argument("--model-start", type=date.fromisoformat, help=f"default: {DEFAULTS.model_start}")
             command.add_argument("--threshold", type=float, help=f"default: {DEFAULTS.threshold}")
@@ -223,6 +236,8 @@ def _call_target(spark: SparkSession, options: Namespace):
         given["database"] = Database(**json.loads(options.connection.read_text()))
     if given.get("source_format") == "catalog":
         given["source"] = Tables.in_catalog(spark, options.source)
+    elif given.get("source_format") == "buckets":
+        given["source"] = BucketedTables(spark, options.source)
     elif "source" in given:
         given["source"] = Tables.in_folder(spark, options.source, options.source_format)
     accepted = inspect.signature(options.target).parameters
@@ -234,6 +249,14 @@ def _run_job(spark: SparkSession, options: Namespace) -> None:
     print(f"wrote {options.output}")
 
 
+def _run_audit(spark: SparkSession, options: Namespace) -> None:
+    """Show the findings, worst first, and end with a failure if any file is unusable, so that a scheduler stops."""
+    findings: DataFrame = _call_target(spark, options)
+    findings.orderBy("unusable_files", ascending=False).show(100, truncate=False)
+    if unusable := findings.selectExpr("sum(unusable_files)").first()[0]:
+        raise SystemExit(f"{unusable} unusable files are listed in {options.output}")
+
+
 def _run_report(spark: SparkSession, options: Namespace) -> None:
     report: DataFrame = _call_target(spark, options)
     if options.output:

@@ -7,14 +7,15 @@ choices are fixed, which also shows how to call them.
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scorevigil.config import OPERATIONAL, PROCESSING, TRIAL, Settings
-from scorevigil.jobs import backfill, extracts, monitoring, scores
+from scorevigil.jobs import backfill, extracts, history, monitoring, scores
 from scorevigil.plans import custom, labels, learning, quality, reports, segments, trends
 from scorevigil.sources.tables import Source
+from scorevigil.storage import new_folder
 
 SETTINGS = Settings(run_date=date(2020, 1, 15))
 NEW_KEY_START = date(2019, 4, 1)
@@ -56,6 +57,12 @@ def monitoring_job_restart(spark: SparkSession, source: Source) -> DataFrame:
     return monitoring.restart_drill(spark, source, SETTINGS, replace(SETTINGS, model_start=NEW_KEY_START))
 
 
+def versioned_publishing(spark: SparkSession, source: Source) -> DataFrame:
+    """What readers get after an abandoned move of the model start, and after a change to dating by processing time."""
+    abandoned = replace(SETTINGS, model_start=NEW_KEY_START)
+    return monitoring.versioning_drill(spark, source, SETTINGS, abandoned, PROCESSING)
+
+
 def period_report(spark: SparkSession, source: Source) -> DataFrame:
     """The last 30 days against the 30 before and the long run."""
     return reports.period_report(spark, source, SETTINGS)
@@ -101,6 +108,11 @@ def weekly_exposure(spark: SparkSession, source: Source) -> DataFrame:
     return custom.custom_row_metrics(spark, source, custom.exposure, SETTINGS)
 
 
+def weekly_associations(spark: SparkSession, source: Source) -> DataFrame:
+    """How closely verdicts go with fraud, and scores with amounts, in each week, through plain Python code."""
+    return custom.python_metrics(spark, source, custom.ASSOCIATIONS, ["created_week"], SETTINGS)
+
+
 def previous_model_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     """What version 4 would have flagged since the model start, by month, through a custom query."""
     return custom.caller_query_scoring(spark, source, PREVIOUS_MODEL_DECISIONS, SETTINGS, bucket_unit="month")
@@ -116,6 +128,13 @@ def scored_table_upsert(spark: SparkSession, source: Source) -> DataFrame:
     return scores.upsert_scored_loans(spark, source, LAST_PUBLISHED, settings=SETTINGS)
 
 
+def states_when_last_published(spark: SparkSession, source: Source) -> DataFrame:
+    """Each loan's score, verdict and label at the last publication, looked up in a newly recorded history."""
+    location = new_folder(spark, "loan-history")
+    history.record_history(spark, source, location, SETTINGS)
+    return history.states_at(spark, location, datetime.combine(LAST_PUBLISHED, time.min))
+
+
 def loan_extract_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """The stored loans after one merge of the extracts up to the last publication, and one of the rest."""
     return extracts.upsert_extracts(spark, source, run_dates=[LAST_PUBLISHED])

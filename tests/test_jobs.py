@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import csv
-import json
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -31,17 +30,18 @@ def test_the_monitor_command_publishes_three_ordered_sheets(spark, awkward, tmp_
     settings = "--model-start 2018-09-15 --threshold 0.05 --run-date 2020-01-15"
     cli.main(f"monitor --variant trial --source {awkward} --output {tmp_path} {settings}".split())
 
-    assert_same_rows(Workbook(spark, str(tmp_path)).cells(), ask_duckdb(awkward, "FROM $monitoring_job_trial"))
-    header, *weeks = sheet(tmp_path / "Charts Data")
+    workbook = Workbook(spark, str(tmp_path))
+    run, about = tmp_path / workbook.pointer()["run"], workbook.pointer()["about"]
+    assert_same_rows(workbook.cells(), ask_duckdb(awkward, "FROM $monitoring_job_trial"))
+    header, *weeks = sheet(run / "Charts Data")
     assert header == "created_week precision recall f1score auc_pr auc_roc fraud_rate avg_score".split()
     mondays = [date.fromisoformat(week[0]) for week in weeks]
     assert mondays == sorted(mondays)
     assert "" in {cell for week in weeks for cell in week} and "0.0" not in {cell for week in weeks for cell in week}
-    assert [row[0] for row in sheet(tmp_path / "Baselines Data")] == ["created_week", *map(str, mondays)]
-    assert [row[0] for row in sheet(tmp_path / "Tables Data")] == (
+    assert [row[0] for row in sheet(run / "Baselines Data")] == ["created_week", *map(str, mondays)]
+    assert [row[0] for row in sheet(run / "Tables Data")] == (
         "metric precision recall f1score auc_pr auc_roc fraudrate avg_score fraudrate_dollar fraudmissed_dollar".split()
     )
-    about = json.loads((tmp_path / "_manifest.json").read_text())["about"]
     assert (about["variant"], about["run_date"]) == ("trial", "2020-01-15")
 
 
@@ -54,7 +54,7 @@ def test_the_report_command_passes_on_a_reports_own_parameters(spark, awkward, t
 def test_every_command_explains_itself(capsys):
     names = [f"report {report.__name__.replace('_', '-')}" for report in cli.REPORTS]
     parser = cli.build_parser()
-    for command in [*cli.JOBS, "import-loans", *names, *(f"stream {name}" for name in cli.STREAMS)]:
+    for command in [*cli.JOBS, *cli.AUDITS, "import-loans", *names, *(f"stream {name}" for name in cli.STREAMS)]:
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([*command.split(), "--help"])
         assert f"usage: scorevigil {command}" in capsys.readouterr().out
@@ -151,5 +151,5 @@ def test_the_single_reports_of_a_variant_are_those_that_the_job_publishes(spark,
         "Baselines Data": reports.baseline_report(spark, awkward, SETTINGS, variant),
     }
     workbook = Workbook(spark, str(tmp_path))
-    workbook.publish(single.items())
+    workbook.publish(single)
     assert_same_rows(workbook.cells(), ask_duckdb(awkward, f"FROM ${statement}"))
