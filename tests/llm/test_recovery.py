@@ -5,8 +5,17 @@ import pytest
 from scorevigil.llm import queries
 from tests.compare import assert_same_rows
 
+QUERIES = [
+    queries.balanced_shards,
+    queries.packed_documents,
+    queries.embedding_neighbours,
+    queries.archived_pages,
+    queries.embedding_codes,
+    queries.deduplicated_bytes,
+]
 
-@pytest.mark.parametrize("query", [queries.balanced_shards, queries.packed_documents, queries.embedding_neighbours])
+
+@pytest.mark.parametrize("query", QUERIES)
 def test_results_are_the_same_after_all_shuffle_output_is_lost(spark, data_dir, query):
     result = query(spark, str(data_dir / "sf0.001"))
     before = result.toArrow()
