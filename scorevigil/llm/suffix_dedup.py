@@ -31,6 +31,8 @@ from scorevigil.llm.stretches import stretches
 from scorevigil.session import shuffle_width
 from scorevigil.storage import store
 
+# A longer text is worked in segments that hold so many windows, which bounds every row and array in between.
+SEGMENT_BYTES = 1 << 18
 # An anchor's home is the region of its first text, so that a copied passage travels as one piece.
 REGION_BYTES = 4096
 # An anchor with more sites is its own home. Its stretches travel singly, and equal ones become one before the shuffle.
@@ -39,9 +41,11 @@ BUCKET_BYTES = 1 << 18
 SHARDS_PER_BUCKET = 4
 
 _BUCKETS_PER_TASK = 16
-_REGION_BITS = 19
+_REGION_BITS = (SEGMENT_BYTES // REGION_BYTES).bit_length()
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-_PIECES = pa.schema({"home": pa.int64(), "digest": pa.binary(), "text": pa.binary(), "starts": pa.list_(pa.int32())})
+_PIECES = pa.schema(
+    {"home": pa.int64(), "digest": pa.binary(), "text": pa.binary(), "times": pa.int32(), "places": _SPANS}
+)
 _SHARD = pa.schema(
     {"bucket": pa.int64(), "transform": pa.binary(), "digests": pa.list_(pa.binary()), "copies": pa.list_(pa.int64())}
 )
@@ -63,9 +67,13 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 200, bucket_bytes: int =
     """
     if min(width, bucket_bytes) < 1:
         raise ValueError("width and bucket_bytes must be at least 1")
-    texts = docs.selectExpr(DOC_KEY, "1L AS copies", f"{TEXT_BYTES} AS text").withColumnRenamed("doc_key", "key")
-    found = _repeats(texts, width, (width + 2) // 3, bucket_bytes)
-    found = store(found.selectExpr("key AS doc_key", "spans"), "repeated-spans")
+    texts = docs.selectExpr(DOC_KEY, f"{TEXT_BYTES} AS text").where(f"length(text) >= {width}")
+    segments = texts.selectExpr("*", f"explode(sequence(0, length(text) - {width}, {SEGMENT_BYTES})) AS at").selectExpr(
+        "struct(doc_key, at) AS key", "1L AS copies", f"substring(text, at + 1, {SEGMENT_BYTES + width - 1}) AS text"
+    )
+    in_text = "transform(spans, span -> struct(key.at + span.start AS start, key.at + span.end AS end))"
+    by_document = _repeats(segments, width, (width + 2) // 3, bucket_bytes).groupBy("key.doc_key")
+    found = store(by_document.agg(*named(spans=f"flatten(collect_list({in_text}))")), "repeated-spans")
 
     suspects, others = split_by_key(wrapped(docs), found, "doc_key")
     content = F.expr("BINARY(coalesce(STRING(original.text), ''))")
@@ -84,7 +92,7 @@ def _repeats(texts: DataFrame, width: int, anchor_bytes: int, bucket_bytes: int)
     anchors. That ends at the latest when the anchor is the whole window, and a home has a single piece.
     """
     pieces = store(_pieces(texts, width, anchor_bytes), "pieces")
-    distinct = pieces.groupBy("home", "digest", "text").agg(*named(copies="sum(copies * size(starts))"))
+    distinct = pieces.groupBy("home", "digest", "text").agg(*named(copies="sum(copies * times)"))
     distinct = store(distinct, "distinct-pieces")
     limit = 2 * bucket_bytes if anchor_bytes < width else "NULL"
     loads = distinct.groupBy("home").agg(*named(load="sum(length(text))", members="count(*)"))
@@ -101,17 +109,20 @@ def _repeats(texts: DataFrame, width: int, anchor_bytes: int, bucket_bytes: int)
         repeats = _merged(distinct, width, total // bucket_bytes + 1)
 
     repeats = store(repeats.withColumnRenamed("copies", "demand"), "repeated-pieces")
-    placed = salted_join(pieces.select("key", "copies", "digest", "starts"), repeats, ["digest"], "demand")
-    shifted = "transform(spans, span -> struct(at + span.start AS start, at + span.end AS end))"
-    gathered = f"flatten(collect_set(flatten(transform(starts, at -> {shifted}))))"
+    placed = salted_join(pieces.select("key", "copies", "digest", "places"), repeats, ["digest"], "demand")
+    shifted = "transform(spans, span -> struct(at.start + span.start AS start, at.end + span.end AS end))"
+    gathered = f"flatten(collect_set(flatten(transform(places, at -> {shifted}))))"
     return placed.groupBy("key", "copies").agg(*named(spans=gathered))
 
 
 def _pieces(texts: DataFrame, width: int, anchor_bytes: int) -> DataFrame:
-    """The pieces that hold all windows whose anchor occurs more than once, each with its ``starts`` in its text."""
+    """The pieces that hold all windows whose anchor occurs more than once, with their ``times`` in each text.
+
+    Each of a piece's ``places`` gives the first and the last offset of a chain of occurrences that overlap.
+    """
     texts = texts.selectExpr("*", f"xxhash64(key) >> {_REGION_BITS} AS holder")
-    finding = partial(_sites, width, anchor_bytes)
-    sites = map_texts(texts.select("holder", "copies", "text"), finding, "anchor bigint, region int, times int")
+    finding, columns = partial(_sites, width, anchor_bytes), "anchor bigint, region int, times int"
+    sites = map_texts(texts.select("holder", "copies", "text"), finding, columns, SEGMENT_BYTES)
     sites = sites.selectExpr("anchor", f"(holder << {_REGION_BITS}) + region AS site", "copies * times AS times")
     sites = store(sites, "anchor-sites")
     home = f"IF(sum(times) > {RARE_SITES}, anchor, min(site))" if anchor_bytes < width else "anchor"
@@ -154,7 +165,7 @@ def _sites(width: int, anchor_bytes: int, texts: list[bytes]) -> dict:
 
 
 def _cut_pieces(width: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in (block for batch in batches for block in text_blocks(batch)):
+    for block in (block for batch in batches for block in text_blocks(batch, SEGMENT_BYTES)):
         texts, routes = block["text"].to_pylist(), block["routes"].flatten()
         rows, anchors, starts, ends = stretches(texts, width, anchor_bytes)
         route = pc.index_in(anchors, routes.field("anchor"))
@@ -170,12 +181,21 @@ def _cut_pieces(width: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]
             found[row, home, texts[row][start:end]].append(start)
         if found:
             rows, homes, contents = zip(*found)
-            made = [homes, list(map(xxhash.xxh3_128_digest, contents)), contents, list(found.values())]
+            digests, times = list(map(xxhash.xxh3_128_digest, contents)), list(map(len, found.values()))
+            made = [homes, digests, contents, times, list(map(_chains, found.values(), map(len, contents)))]
             carried = block.select(["key", "copies"]).take(list(rows))
             columns = [*carried.columns, *map(pa.array, made, _PIECES.types)]
             yield pa.record_batch(columns, [*carried.schema.names, *_PIECES.names])
 
 
+def _chains(starts: list[int], length: int) -> list[tuple[int, int]]:
+    """The first and last start of each run of overlapping occurrences, so that a periodic text gives one pair."""
+    chains = []
+    for start in starts:
+        chains.append((chains.pop()[0] if chains and start - chains[-1][1] <= length else start, start))
+    return chains
+
+
 def _transform_shard(pieces: pa.Table) -> pa.Table:
     """One transform, or several for a shard that is larger than one can be."""
     shards = [

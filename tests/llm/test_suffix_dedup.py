@@ -16,7 +16,7 @@ from scorevigil.llm import suffix_dedup
 from scorevigil.llm.burrows_wheeler import Merge, transform
 from scorevigil.llm.queries import deduplicated_bytes
 from scorevigil.llm.stretches import stretches
-from scorevigil.llm.suffix_dedup import remove_repeated_bytes
+from scorevigil.llm.suffix_dedup import SEGMENT_BYTES, remove_repeated_bytes
 from tests.compare import records
 from tests.llm.corpora import frame, odd_docs, prose, tally
 
@@ -112,6 +112,19 @@ def test_odd_rows_and_repeats_just_under_and_at_the_width(spark):
     assert_as_brute_force(spark, docs, 200)
 
 
+def test_repeats_across_the_seams_of_very_long_texts(spark):
+    text, seam = random.Random(1).randbytes(SEGMENT_BYTES + 150).hex(), SEGMENT_BYTES
+    docs = [(1, text), (2, text[seam - 1 : seam + 200]), (3, text[2 * seam :][:200]), (4, f"<{'-' * 3_000_000}>")]
+    found = remove_repeated_bytes(frame(spark, docs)).selectExpr("doc_id", "inline(removed)")
+    assert sorted(found.collect()) == [
+        (1, seam - 1, seam + 200),
+        (1, 2 * seam, 2 * seam + 200),
+        (2, 0, 201),
+        (3, 0, 200),
+        (4, 1, 3_000_001),
+    ]
+
+
 def test_crowded_homes_are_cut_again_until_they_fit(spark, monkeypatch):
     draw, levels, cut_pieces = random.Random(3), [], suffix_dedup._pieces
     monkeypatch.setattr(suffix_dedup, "_pieces", lambda *given: levels.append(given[2]) or cut_pieces(*given))
