@@ -1,56 +1,37 @@
 """Exact removal of every long byte string that occurs twice (Lee and others, 2022), by merging suffix orders.
 
-No machine can hold the suffix array of a large corpus, and none has to: a window can only equal windows of the same
-anchor. So the texts are cut into pieces, and all pieces with a given anchor are sent to one *home*. The homes are dealt
-into small buckets. Each shard of a bucket gets its own Burrows-Wheeler transform, the bucket's transforms are merged,
-and the intervals of the merged order whose common prefix spans a whole window are the repeats.
-
-Anchors only route the work. Two that collide cost time, and never change the result.
+No machine can hold the suffix array of a large corpus, and none has to. The texts are cut into pieces, so that all
+occurrences of a window lie in pieces of one home, and the homes are dealt into small buckets. Each shard of a bucket
+gets its own Burrows-Wheeler transform. The bucket's transforms are merged, and the intervals of the merged order whose
+common prefix spans a whole window are the repeats.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
-from pyspark.sql.types import StructType
 
 from scorevigil.functions.sql import named
 from scorevigil.llm.burrows_wheeler import MAX_SHARD_SYMBOLS, Merge, transform
-from scorevigil.llm.corpus import DOC_KEY, TEXT_BYTES, map_texts, text_blocks, wrapped
+from scorevigil.llm.corpus import DOC_KEY, TEXT_BYTES, text_blocks, wrapped
+from scorevigil.llm.pieces import SEGMENT_BYTES, SPANS, shared_pieces
 from scorevigil.llm.salting import salted_join, split_by_key
-from scorevigil.llm.stretches import stretches
 from scorevigil.session import shuffle_width
 from scorevigil.storage import store
 
-# A longer text is worked in segments that hold so many windows, which bounds every row and array in between.
-SEGMENT_BYTES = 1 << 18
-# An anchor's home is the region of its first text, so that a copied passage travels as one piece.
-REGION_BYTES = 4096
-# An anchor with more sites is its own home. Its stretches travel singly, and equal ones become one before the shuffle.
-RARE_SITES = 64
 BUCKET_BYTES = 1 << 18
 SHARDS_PER_BUCKET = 4
 
 _BUCKETS_PER_TASK = 16
-_REGION_BITS = (SEGMENT_BYTES // REGION_BYTES).bit_length()
-_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-_PIECES = pa.schema(
-    {"home": pa.int64(), "digest": pa.binary(), "text": pa.binary(), "times": pa.int32(), "places": _SPANS}
-)
 _SHARD = pa.schema(
     {"bucket": pa.int64(), "transform": pa.binary(), "digests": pa.list_(pa.binary()), "copies": pa.list_(pa.int64())}
 )
-_REPEATS = pa.schema({"digest": pa.binary(), "copies": pa.int64(), "spans": _SPANS})
-_CUT = pa.struct([("kept", pa.binary()), ("removed", _SPANS)])
+_REPEATS = pa.schema({"digest": pa.binary(), "copies": pa.int64(), "spans": SPANS})
+_CUT = pa.struct([("kept", pa.binary()), ("removed", SPANS)])
 
 
 def remove_repeated_bytes(docs: DataFrame, width: int = 200, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -78,7 +59,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 200, bucket_bytes: int =
     suspects, others = split_by_key(wrapped(docs), found, "doc_key")
     content = F.expr("BINARY(coalesce(STRING(original.text), ''))")
     cutting = F.arrow_udf(_cut, from_arrow_type(_CUT))(content, "spans")
-    whole = F.struct(content.alias("kept"), F.array().cast(from_arrow_type(_SPANS)).alias("removed"))
+    whole = F.struct(content.alias("kept"), F.array().cast(from_arrow_type(SPANS)).alias("removed"))
     decided = suspects.join(found, "doc_key", "left").select("original", cutting.alias("cut"))
     changed = F.col("original").withField("text", F.expr("make_valid_utf8(STRING(cut.kept))"))
     changed = changed.withField("kept", F.col("cut.kept")).withField("removed", F.col("cut.removed"))
@@ -91,7 +72,7 @@ def _repeats(texts: DataFrame, width: int, anchor_bytes: int, bucket_bytes: int)
     The pieces of a home that would overfill its bucket are texts of their own, which are cut again under longer
     anchors. That ends at the latest when the anchor is the whole window, and a home has a single piece.
     """
-    pieces = store(_pieces(texts, width, anchor_bytes), "pieces")
+    pieces = store(shared_pieces(texts, width, anchor_bytes), "pieces")
     distinct = pieces.groupBy("home", "digest", "text").agg(*named(copies="sum(copies * times)"))
     distinct = store(distinct, "distinct-pieces")
     limit = 2 * bucket_bytes if anchor_bytes < width else "NULL"
@@ -115,28 +96,6 @@ def _repeats(texts: DataFrame, width: int, anchor_bytes: int, bucket_bytes: int)
     return placed.groupBy("key", "copies").agg(*named(spans=gathered))
 
 
-def _pieces(texts: DataFrame, width: int, anchor_bytes: int) -> DataFrame:
-    """The pieces that hold all windows whose anchor occurs more than once, with their ``times`` in each text.
-
-    Each of a piece's ``places`` gives the first and the last offset of a chain of occurrences that overlap.
-    """
-    texts = texts.selectExpr("*", f"xxhash64(key) >> {_REGION_BITS} AS holder")
-    finding, columns = partial(_sites, width, anchor_bytes), "anchor bigint, region int, times int"
-    sites = map_texts(texts.select("holder", "copies", "text"), finding, columns, SEGMENT_BYTES)
-    sites = sites.selectExpr("anchor", f"(holder << {_REGION_BITS}) + region AS site", "copies * times AS times")
-    sites = store(sites, "anchor-sites")
-    home = f"IF(sum(times) > {RARE_SITES}, anchor, min(site))" if anchor_bytes < width else "anchor"
-    counted = sites.groupBy("anchor").agg(*named(home=home, sites="count(*)", times="sum(times)"))
-    shared = store(counted.where("times > 1").drop("times"), "shared-anchors")
-    routed = salted_join(sites.drop("times"), shared, ["anchor"], "sites")
-    by_holder = routed.groupBy(*named(holder=f"site >> {_REGION_BITS}"))
-    routes = store(by_holder.agg(*named(routes="collect_set(struct(anchor, home))")), "routes")
-
-    suspects = split_by_key(texts, routes, "holder")[0].join(routes, "holder").drop("holder")
-    schema = StructType([*texts.select("key", "copies").schema, *from_arrow_schema(_PIECES)])
-    return suspects.mapInArrow(partial(_cut_pieces, width, anchor_bytes), schema)
-
-
 def _merged(pieces: DataFrame, width: int, buckets: int) -> DataFrame:
     """Transform the shards side by side, then merge those of each bucket."""
     tasks = max(shuffle_width(pieces.sparkSession), buckets // _BUCKETS_PER_TASK)
@@ -156,46 +115,6 @@ def _merged(pieces: DataFrame, width: int, buckets: int) -> DataFrame:
     return transforms.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(merge, from_arrow_schema(_REPEATS))
 
 
-def _sites(width: int, anchor_bytes: int, texts: list[bytes]) -> dict:
-    """How many ``times`` each anchor occurs in each region of each text."""
-    rows, anchors, starts, _ = stretches(texts, width, anchor_bytes)
-    found = pa.table({"row": rows, "anchor": anchors, "region": starts // REGION_BYTES})
-    counted = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
-    return {name: counted[name].to_numpy() for name in found.column_names} | {"times": counted["count_all"].to_numpy()}
-
-
-def _cut_pieces(width: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in (block for batch in batches for block in text_blocks(batch, SEGMENT_BYTES)):
-        texts, routes = block["text"].to_pylist(), block["routes"].flatten()
-        rows, anchors, starts, ends = stretches(texts, width, anchor_bytes)
-        route = pc.index_in(anchors, routes.field("anchor"))
-        homes = routes.field("home").take(route.drop_null()).to_numpy()
-        rows, anchors, starts, ends = (values[np.asarray(route.is_valid())] for values in (rows, anchors, starts, ends))
-
-        parted = np.ones(len(rows) + 1, bool)
-        parted[1:-1] = (rows[1:] != rows[:-1]) | (starts[1:] + width - 1 != ends[:-1])
-        parted[1:-1] |= (homes[1:] != homes[:-1]) | (homes[1:] == anchors[1:])
-        firsts = (values[parted[:-1]].tolist() for values in (rows, homes, starts))
-        found = defaultdict(list)
-        for row, home, start, end in zip(*firsts, ends[parted[1:]].tolist()):
-            found[row, home, texts[row][start:end]].append(start)
-        if found:
-            rows, homes, contents = zip(*found)
-            digests, times = list(map(xxhash.xxh3_128_digest, contents)), list(map(len, found.values()))
-            made = [homes, digests, contents, times, list(map(_chains, found.values(), map(len, contents)))]
-            carried = block.select(["key", "copies"]).take(list(rows))
-            columns = [*carried.columns, *map(pa.array, made, _PIECES.types)]
-            yield pa.record_batch(columns, [*carried.schema.names, *_PIECES.names])
-
-
-def _chains(starts: list[int], length: int) -> list[tuple[int, int]]:
-    """The first and last start of each run of overlapping occurrences, so that a periodic text gives one pair."""
-    chains = []
-    for start in starts:
-        chains.append((chains.pop()[0] if chains and start - chains[-1][1] <= length else start, start))
-    return chains
-
-
 def _transform_shard(pieces: pa.Table) -> pa.Table:
     """One transform, or several for a shard that is larger than one can be."""
     shards = [

@@ -14,9 +14,10 @@ from hypothesis import strategies as st
 
 from scorevigil.llm import suffix_dedup
 from scorevigil.llm.burrows_wheeler import Merge, transform
+from scorevigil.llm.pieces import SEGMENT_BYTES, shared_pieces
 from scorevigil.llm.queries import deduplicated_bytes
 from scorevigil.llm.stretches import stretches
-from scorevigil.llm.suffix_dedup import SEGMENT_BYTES, remove_repeated_bytes
+from scorevigil.llm.suffix_dedup import remove_repeated_bytes
 from tests.compare import records
 from tests.llm.corpora import frame, odd_docs, prose, tally
 
@@ -126,8 +127,8 @@ def test_repeats_across_the_seams_of_very_long_texts(spark):
 
 
 def test_crowded_homes_are_cut_again_until_they_fit(spark, monkeypatch):
-    draw, levels, cut_pieces = random.Random(3), [], suffix_dedup._pieces
-    monkeypatch.setattr(suffix_dedup, "_pieces", lambda *given: levels.append(given[2]) or cut_pieces(*given))
+    draw, levels = random.Random(3), []
+    monkeypatch.setattr(suffix_dedup, "shared_pieces", lambda *given: levels.append(given[2]) or shared_pieces(*given))
     docs = [(number, "".join(draw.choices("ab", [9, 1], k=draw.randint(0, 90)))) for number in range(900)]
     assert_as_brute_force(spark, docs, 40, bucket_bytes=100)
     assert levels == [14, 38, 40]
