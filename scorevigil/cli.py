@@ -10,6 +10,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,13 @@ from scorevigil.sources.tables import FILE_FORMATS, Tables
 from scorevigil.streaming import decisions as decision_streams
 from scorevigil.streaming import loans as loan_streams
 
+SOURCES = {
+    **{file_format: partial(Tables.in_folder, file_format=file_format) for file_format in FILE_FORMATS},
+    "csv-lines": Tables.in_exports,
+    "catalog": Tables.in_catalog,
+    "buckets": BucketedTables,
+}
+
 JOBS = {
     "monitor": monitoring.monitoring_job,
     "backfill": backfill.backfill_period_reports,
@@ -192,7 +200,7 @@ def _add_command(commands, name: str, target: Callable, run: Callable) -> Argume
     for parameter in inspect.signature(target).parameters.values():
         if parameter.name == "source":
             command.add_argument("--source", required=True, help="a folder of tables, or a catalog namespace")
-            command.add_argument("--source-format", choices=(*FILE_FORMATS, "catalog", "buckets"), default="parquet")
+            command.add_argument("--source-format", choices=SOURCES, default="parquet")
         elif parameter.name == "settings":
             command.add_argument("--model-start", type=date.fromisoformat, help=f"default: {DEFAULTS.model_start}")
             command.add_argument("--threshold", type=float, help=f"default: {DEFAULTS.threshold}")
@@ -234,12 +242,8 @@ def _call_target(spark: SparkSession, options: Namespace):
         given["variant"] = VARIANTS[options.variant]
     if "connection" in given:
         given["database"] = Database(**json.loads(options.connection.read_text()))
-    if given.get("source_format") == "catalog":
-        given["source"] = Tables.in_catalog(spark, options.source)
-    elif given.get("source_format") == "buckets":
-        given["source"] = BucketedTables(spark, options.source)
-    elif "source" in given:
-        given["source"] = Tables.in_folder(spark, options.source, options.source_format)
+    if "source" in given:
+        given["source"] = SOURCES[options.source_format](spark, options.source)
     accepted = inspect.signature(options.target).parameters
     return options.target(spark, **{name: value for name, value in given.items() if name in accepted})
 

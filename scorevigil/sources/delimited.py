@@ -7,6 +7,8 @@ empty text for a null.
 
 from __future__ import annotations
 
+import csv
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,12 @@ from scorevigil.storage import store
 _NEXT_FIELD = literal(r'\G((?:[^,"]++|"[^"]*+")*+),')
 _WELL_FORMED = literal(r'\A(?:(?:"(?:[^"]++|"")*+"|[^,"]*+),)*+\z')
 
+log = logging.getLogger(__name__)
+
+
+class DamagedLinesError(ValueError):
+    """Files hold more damaged lines than may be left out."""
+
 
 def read_records(spark: SparkSession, location: str, columns: Mapping[str, str]) -> DataFrame:
     """One row per data line of the UTF-8 files below a location, with the ``columns`` (name to type) in file order.
@@ -65,6 +73,23 @@ def read_records(spark: SparkSession, location: str, columns: Mapping[str, str])
     )
 
 
+def read_sound_records(spark: SparkSession, location: str, types: Mapping[str, str], max_rejected: int) -> DataFrame:
+    """The accepted lines, with the columns that a file's header names. Those without an entry in ``types`` are text.
+
+    Rejected lines are counted by reason and logged. More than ``max_rejected`` of them are an error.
+    """
+    heads = spark.read.text(location, recursiveFileLookup=True).where("_metadata.file_block_start = 0").take(1)
+    names = next(csv.reader(line.value.lower() for line in heads), types)
+    records = read_records(spark, location, {name: types.get(name, "string") for name in names})
+    rejected = records.where("reject_reason IS NOT NULL").groupBy("reject_reason")
+    if reasons := sorted(rejected.agg(*named(lines="count(*)", file="min(source_file)")).collect()):
+        complaint = "; ".join(f"{lines} lines with {reason}, as in {file}" for reason, lines, file in reasons)
+        if sum(reason.lines for reason in reasons) > max_rejected:
+            raise DamagedLinesError(complaint)
+        log.warning("left out %s", complaint)
+    return records.where("reject_reason IS NULL").select(*map(quoted, names))
+
+
 def _unquoted(field: str) -> str:
     inside = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
     return f"""IF(startswith({field}, '"'), {inside}, nullif({field}, ''))"""

@@ -6,12 +6,14 @@ import os
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scorevigil.functions.times import midnight
 from scorevigil.session import concurrently
+from scorevigil.sources.delimited import read_sound_records
 from scorevigil.sources.files import IN_FOLDER_NAME, SELF_DESCRIBING_FORMATS, StoredAs, stored_types
 from scorevigil.sources.schemas import KNOWN_SINCE, SCHEMAS, declared_schema
 
@@ -81,6 +83,19 @@ class Tables:
 
         return cls(spark, read)
 
+    @classmethod
+    def in_exports(cls, spark: SparkSession, folder: str, max_rejected: int = 0) -> Tables:
+        """Tables stored as ``<folder>/<table>.csv`` with one record per line, so that many tasks share a large file.
+
+        A table is parsed once, when it is first opened. With more than ``max_rejected`` damaged lines, that fails.
+        """
+
+        @cache
+        def parsed(table: str) -> DataFrame:
+            return read_sound_records(spark, f"{folder.rstrip('/')}/{table}.csv", SCHEMAS[table], max_rejected)
+
+        return cls(spark, lambda table, columns: conform(parsed(table), table, columns))
+
     @classmethod
     def in_catalog(cls, spark: SparkSession, namespace: str | None = None) -> Tables:
         """Tables or views of a catalog namespace, or of the session's current one."""
