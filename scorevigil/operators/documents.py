@@ -23,11 +23,11 @@ def read_scores(rows: DataFrame, keys: Mapping[str, str], column: str = "model_s
 
     A score of "NaN" stays NaN, because it still hides the score under a key of lower priority.
     """
-    numbers = (f"{_number(f'_members[{literal(key)}]')} AS {name}" for name, key in keys.items())
-    opened = _parsed(rows, column).selectExpr(f"* EXCEPT ({column}, _parts)", f"{_members(column)} AS _members")
+    texts = {name: f"try_variant_get(_parsed, {_score_path(key)}, 'STRING')" for name, key in keys.items()}
+    numbers = ", ".join(f"{read_number(text)} AS {name}" for name, text in texts.items())
     # Behind a generator, a filter on a score cannot be pushed down as a second copy of the reading.
-    read = opened.selectExpr(
-        "* EXCEPT (_members)", f"inline(array(struct(_members IS NOT NULL AS readable, {', '.join(numbers)})))"
+    read = _parsed(rows, column).selectExpr(
+        "* EXCEPT (_parsed)", f"inline(array(struct(_parsed IS NOT NULL AS readable, {numbers})))"
     )
     return read.withColumns({name: F.expr(f"IF(abs({name}) = DOUBLE('Infinity'), NULL, {name})") for name in keys})
 
@@ -47,34 +47,34 @@ def read_model_scores(rows: DataFrame, settings: Settings, previous_model: bool
 
 def flatten_scores(rows: DataFrame, column: str = "model_scores") -> DataFrame:
     """Replace each document by one row per ``model_key`` with a finite ``score``, whatever keys occur."""
-    members = _parsed(rows, column).selectExpr(
-        f"* EXCEPT ({column}, _parts)", f"explode({_members(column)}) AS (model_key, _member)"
-    )
-    numbers = members.selectExpr("* EXCEPT (_member)", f"explode(array({_number('_member')})) AS score")
+    scores = "try_variant_get(_parsed, '$[0]', 'MAP<STRING, STRUCT<score: STRING>>')"
+    members = _parsed(rows, column).selectExpr("* EXCEPT (_parsed)", f"explode({scores}) AS (model_key, _member)")
+    numbers = members.selectExpr("* EXCEPT (_member)", f"explode(array({read_number('_member.score')})) AS score")
     return numbers.where("abs(score) < DOUBLE('Infinity')")
 
 
-def _number(member: str) -> str:
-    return read_number(f"try_variant_get({member}, '$.score', 'STRING')")
+def _score_path(key: str) -> str:
+    if "'" in key and '"' in key:
+        raise ValueError(f"the model key {key} holds both kinds of quotes")
+    quote = '"' if "'" in key else "'"
+    return literal(f"$[0][{quote}{key}{quote}].score")
 
 
 def _parsed(rows: DataFrame, document: str) -> DataFrame:
-    """Parse each document once, into the ``_parts`` of ``_with_end_mark``."""
-    parts = f"try_variant_get(try_parse_json({_with_end_mark(document)}), '$', 'ARRAY<MAP<STRING, VARIANT>>')"
-    return rows.selectExpr("*", f"{parts} AS _parts")
-
-
-def _members(document: str) -> str:
-    """The map from a parsed document's top-level names to their values; null if it is unreadable."""
-    return rf"""
-        CASE WHEN {_is_one_object("_parts", document)} THEN _parts[0]
+    """Replace each document by the variant ``_parsed``, an array that starts with it; null if it is unreadable."""
+    mark = "try_variant_get(_parts, '$[1].mark', 'BIGINT')"
+    parsed = rf"""
+        CASE WHEN NOT startswith(trim(LEADING ' \t\r\n' FROM {document}), '{{') THEN NULL
+             WHEN {mark} = xxhash64({document}) THEN _parts
              WHEN _parts IS NULL AND endswith(btrim({document}, ' \t\r\n'), '}}')
-             THEN {_members_despite_repeats(document)}
+             THEN {_parsed_despite_repeats(document)}
         END"""
+    marked = rows.selectExpr("*", f"try_parse_json({_with_end_mark(document)}) AS _parts")
+    return marked.selectExpr(f"* EXCEPT ({document}, _parts)", f"{parsed} AS _parsed")
 
 
-def _members_despite_repeats(document: str) -> str:
-    """The same for an object that repeats a name, which is valid JSON but cannot be a variant.
+def _parsed_despite_repeats(document: str) -> str:
+    """The same for an object that repeats a name, which is valid JSON but cannot be a variant as it stands.
 
     Its values can only be had as text. The quotes within strings are spoilt first, so that no string passes
     for an object.
@@ -85,13 +85,13 @@ def _members_despite_repeats(document: str) -> str:
     parts = f"from_json({_with_end_mark(document)}, 'ARRAY<MAP<STRING, STRING>>', {_STRICT})"
     return f"""
         transform(array({parts}), parts -> IF(
-            {_is_one_object("parts", document)},
-            transform(array(struct(map_keys(parts[0]) AS names, {values} AS texts)), members -> map_from_entries(
-                transform(
-                    array_distinct(members.names),
-                    name -> struct(name, to_variant_object(named_struct('score', {score}['score'])))
-                )
-            ))[0],
+            get(parts, 1)['mark'] = STRING(xxhash64({document})),
+            to_variant_object(transform(
+                array(struct(map_keys(parts[0]) AS names, {values} AS texts)),
+                members -> map_from_entries(transform(
+                    array_distinct(members.names), name -> struct(name, named_struct('score', {score}['score']))
+                ))
+            )),
             NULL
         ))[0]"""
 
@@ -99,10 +99,6 @@ def _members_despite_repeats(document: str) -> str:
 def _with_end_mark(document: str) -> str:
     """``[<document>, <end mark>]``, which exposes trailing text. Spark's parsers stop after the first value.
 
-    The mark is named by the document's own hash, which the document cannot hold.
+    The mark holds the document's own hash, which the document cannot hold.
     """
-    return f"""concat('[', {document}, ',{{"', xxhash64({document}), '":true}}]')"""
-
-
-def _is_one_object(parts: str, document: str) -> str:
-    return f"map_contains_key(get({parts}, 1), STRING(xxhash64({document})))"
+    return f"""concat('[', {document}, ',{{"mark":', xxhash64({document}), '}}]')"""

@@ -32,6 +32,7 @@ HANDMADE = [
     '{"a/1.0":"{\\"score\\":0.9}"}',
     '{"a/1.0":3,"a/1.0/b":{"score":0.1},"tags":["x"],"none":null}',
     '{"a/1.0":[{"score":0.5}]}',
+    '{"a/1.0":{"Score":0.5},"a/1.0/b":{"SCORE":0.6,"score":0.7,"sCore":0.8}}',
     '{"a/1.0":{"score":"NaN"},"a/1.0/b":{"score":0.1}}',
     '{"a/1.0/b":{"score":0.1},"a/1.0":{"score":NaN}}',
     '{"a/1.0":{"score":1e999},"a/1.0/b":{"score":"-Infinity"}}',
@@ -55,6 +56,7 @@ HANDMADE = [
     '{"ends in \\\\":{"score":"1e-3"},"\\" key":{"score":2},"a":1,"a":2}',
     '{"a/1.0":{"score":0.5}},{"end of document":true}',
     '{"a/1.0":{"score":0.5},"a":1,"a":2},{"0":true}]',
+    '{"a/1.0":{"score":0.5}},{"mark":0}]',
     json.dumps({"trace": [{"check": "velocity", "weight": 0.2}] * 3000, "a/1.0": {"score": 0.5}}),
     json.dumps({f"model/{number}": {"score": number} for number in range(200)}),
 ]
@@ -109,6 +111,15 @@ def test_the_first_of_two_scores_under_one_key_counts(spark):
     assert [row.score for row in flatten_scores(rows).collect()] == [1, 1]
 
 
+def test_a_model_key_may_hold_any_punctuation(spark):
+    keys = {f"score{number}": key for number, key in enumerate(["it's", 'a"b', "", "a?[0].*]", "\\ é"])}
+    text = json.dumps({key: {"score": number} for number, key in enumerate(keys.values())})
+    rows = spark.createDataFrame([(text,)], "model_scores string")
+    assert read_scores(rows, keys).first() == (True, 0, 1, 2, 3, 4)
+    with pytest.raises(ValueError, match="both kinds of quotes"):
+        read_scores(rows, {"score": "'\""})
+
+
 def test_a_filter_on_a_score_does_not_repeat_the_parsing(documents):
     assert physical_plan(read_scores(documents, KEYS).where("first > 0.1 OR second > 0.1")).count("parseJson") == 1
     assert physical_plan(flatten_scores(documents).where("score > 0.1")).count("parseJson") == 1
