@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -58,6 +58,11 @@ def text_blocks(batch: pa.RecordBatch, block_bytes: int = BLOCK_BYTES) -> Iterat
     return (batch.slice(start, end - start) for start, end in pairwise([*firsts.tolist(), len(batch)]))
 
 
+def evaluated_once(value: Column) -> Column:
+    """A costly value behind a generator, where a later filter on it cannot be pushed down as a second evaluation."""
+    return F.explode(F.array(value))
+
+
 def wrapped(docs: DataFrame) -> DataFrame:
     """``doc_key`` beside the whole row as the struct ``original``, where no column can clash with a working one."""
     return docs.selectExpr(DOC_KEY, "struct(*) AS original")

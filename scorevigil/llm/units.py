@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from scorevigil.llm.corpus import map_texts, wrapped
+from scorevigil.llm.corpus import evaluated_once, map_texts, wrapped
 from scorevigil.llm.salting import split_by_key
 from scorevigil.storage import store
 
@@ -105,11 +105,11 @@ def remove_units(docs: DataFrame, evidence: DataFrame, unit: str, choose: Choice
             results.append((units.without(spans), spans) if spans else (None, []))
         return pa.array(results, _CUT)
 
-    cutting = F.arrow_udf(cut, from_arrow_type(_CUT))
+    cutting = F.arrow_udf(cut, from_arrow_type(_CUT))(F.expr("BINARY(original.text)"), "evidence")
     evidence = store(evidence.select("doc_key", "evidence"), "repeated-units")
     suspects, others = split_by_key(wrapped(docs), evidence, "doc_key")
     joined = suspects.join(evidence, "doc_key", "left")
-    decided = joined.select("original", cutting(F.expr("BINARY(original.text)"), "evidence").alias("cut"))
+    decided = joined.select("original", evaluated_once(cutting).alias("cut"))
     decided = decided.union(others.select("original", F.expr("struct(NULL, array())").cast(from_arrow_type(_CUT))))
     rest = F.expr("coalesce(STRING(cut.text), original.text)")
     changed = F.col("original").withField("text", rest).withField("removed", F.col("cut.removed"))

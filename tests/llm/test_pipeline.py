@@ -9,6 +9,7 @@ import pytest
 import corpus_pipeline
 from scorevigil.llm.corpus import read_table
 from scorevigil.storage import store
+from tests.compare import physical_plan
 from tests.llm.corpora import frame, odd_docs, prose, tally
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -56,6 +57,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert ids[5].keys() == ids[4].keys()
 
 
+def test_dropping_emptied_documents_does_not_align_them_twice(spark, folder):
+    cut = corpus_pipeline.cut_copied_lines(spark, read_table(spark, folder, "documents"), folder)
+    assert physical_plan(cut).count("ArrowEvalPython") == 1
+
+
 def test_a_run_packs_most_of_the_sample(spark, data_dir):
     packed = corpus_pipeline.run(spark, str(data_dir / "sf0.001"))
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
