@@ -21,6 +21,7 @@ from scorevigil.storage import store
 DOC_KEY = "named_struct('unnumbered', doc_id IS NULL, 'doc_id', BIGINT(doc_id), 'text_hash', xxhash64(text)) AS doc_key"
 TEXT_BYTES = "BINARY(coalesce(STRING(text), ''))"
 BLOCK_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 TextWork = Callable[[list[bytes]], Mapping[str, Sequence]]
 
@@ -35,7 +36,12 @@ def map_texts(rows: DataFrame, work: TextWork, columns: str, block_bytes: int =
 
     ``work`` returns one value per text for each column. To return any other number, it adds the column
     ``row`` with the index of the text that each value belongs to. Null texts reach it as empty ones.
+
+    Spark's usual batches of 64 MB cost a task hundreds of megabytes outside the heap. So unless the session has set its
+    own size, it is set to ``BLOCK_BYTES`` from here on.
     """
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BLOCK_BYTES)
     made = StructType.fromDDL(columns)
     result = StructType([*rows.drop("text").schema, *made])
     fields, names = to_arrow_schema(made), result.names

@@ -21,8 +21,6 @@ from scorevigil.storage import snapshot
 
 GROUP_PIECES = 8192
 _ID_TYPE = np.dtype("<u4")
-# Larger blocks repeat more of their words, which are encoded only once.
-_BLOCK_BYTES = 8 << 20
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str | Path, capacity: int, end_id: int) -> DataFrame:
@@ -36,7 +34,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str | Path, capacity: int,
         raise ValueError("capacity must be at least 1")
     cutting = partial(_pieces, load_encoder(tokenizer_file), capacity, end_id)
     columns = "piece int, start bigint, length bigint, ids binary"
-    return map_texts(docs.select("doc_id", "text"), cutting, columns, _BLOCK_BYTES)
+    return map_texts(docs.select("doc_id", "text"), cutting, columns)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) -> DataFrame:
