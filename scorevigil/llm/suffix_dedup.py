@@ -11,13 +11,13 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from scorevigil.functions.sql import named
 from scorevigil.llm.burrows_wheeler import MAX_SHARD_SYMBOLS, Merge, transform
-from scorevigil.llm.corpus import DOC_KEY, TEXT_BYTES, text_blocks, wrapped
+from scorevigil.llm.corpus import DOC_KEY, TEXT_BYTES, evaluated_once, text_blocks, wrapped
 from scorevigil.llm.pieces import SEGMENT_BYTES, SPANS, shared_pieces
 from scorevigil.llm.salting import salted_join, split_by_key
 from scorevigil.session import shuffle_width
@@ -60,7 +60,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 200, bucket_bytes: int =
     content = F.expr("BINARY(coalesce(STRING(original.text), ''))")
     cutting = F.arrow_udf(_cut, from_arrow_type(_CUT))(content, "spans")
     whole = F.struct(content.alias("kept"), F.array().cast(from_arrow_type(SPANS)).alias("removed"))
-    decided = suspects.join(found, "doc_key", "left").select("original", cutting.alias("cut"))
+    decided = suspects.join(found, "doc_key", "left").select("original", evaluated_once(cutting).alias("cut"))
     changed = F.col("original").withField("text", F.expr("make_valid_utf8(STRING(cut.kept))"))
     changed = changed.withField("kept", F.col("cut.kept")).withField("removed", F.col("cut.removed"))
     return decided.union(others.select("original", whole)).select(changed.alias("changed")).select("changed.*")
@@ -78,7 +78,7 @@ def _repeats(texts: DataFrame, width: int, anchor_bytes: int, bucket_bytes: int)
     limit = 2 * bucket_bytes if anchor_bytes < width else "NULL"
     loads = distinct.groupBy("home").agg(*named(load="sum(length(text))", members="count(*)"))
     loads = store(loads.selectExpr("*", f"(load > {limit}) IS TRUE AS crowded"), "home-loads")
-    total, crowded_homes = loads.selectExpr("coalesce(sum(load), 0)", "count_if(crowded)").first()
+    total, crowded_homes = loads.selectExpr("coalesce(sum(IF(crowded, 0, load)), 0)", "count_if(crowded)").first()
 
     if crowded_homes:
         marked = salted_join(distinct, loads.where("crowded"), ["home"], "members", "left")
@@ -99,20 +99,20 @@ def _repeats(texts: DataFrame, width: int, anchor_bytes: int, bucket_bytes: int)
 def _merged(pieces: DataFrame, width: int, buckets: int) -> DataFrame:
     """Transform the shards side by side, then merge those of each bucket."""
     tasks = max(shuffle_width(pieces.sparkSession), buckets // _BUCKETS_PER_TASK)
-    placed = pieces.selectExpr(
-        f"pmod(xxhash64(home), {buckets}) AS bucket",
-        f"pmod(xxhash64(digest), {SHARDS_PER_BUCKET}) AS shard",
-        "digest",
-        "copies",
-        "text",
-    )
-    shards = placed.repartition(tasks, "bucket", "shard").groupBy("bucket", "shard")
-    transforms = shards.applyInArrow(_transform_shard, from_arrow_schema(_SHARD))
+
+    def in_turn(rows: DataFrame, number: str) -> GroupedData:
+        # The groups are few and heavy, so hashing would leave some tasks with several and others with none.
+        dealt = rows.selectExpr("*", f"INT({number} % {tasks}) AS task").repartitionById(tasks, "task")
+        return dealt.groupBy("task", number)
 
     def merge(bucket: pa.Table) -> pa.Table:
         return _repeated_spans(width, bucket)
 
-    return transforms.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(merge, from_arrow_schema(_REPEATS))
+    placed = pieces.selectExpr(f"pmod(xxhash64(home), {buckets}) AS bucket", "digest", "copies", "text")
+    shard = f"{SHARDS_PER_BUCKET} * bucket + pmod(xxhash64(digest), {SHARDS_PER_BUCKET}) AS shard"
+    shards = in_turn(placed.selectExpr("*", shard), "shard")
+    transforms = shards.applyInArrow(_transform_shard, from_arrow_schema(_SHARD))
+    return in_turn(transforms, "bucket").applyInArrow(merge, from_arrow_schema(_REPEATS))
 
 
 def _transform_shard(pieces: pa.Table) -> pa.Table:
