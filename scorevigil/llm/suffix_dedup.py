@@ -8,6 +8,8 @@ common prefix spans a whole window are the repeats.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -80,16 +82,17 @@ def _repeats(texts: DataFrame, width: int, anchor_bytes: int, bucket_bytes: int)
     loads = store(loads.selectExpr("*", f"(load > {limit}) IS TRUE AS crowded"), "home-loads")
     total, crowded_homes = loads.selectExpr("coalesce(sum(IF(crowded, 0, load)), 0)", "count_if(crowded)").first()
 
+    found = []
     if crowded_homes:
         marked = salted_join(distinct, loads.where("crowded"), ["home"], "members", "left")
         marked = store(marked.select(*distinct.columns, "crowded"), "marked-pieces")
         crowded = marked.where("crowded").selectExpr("digest AS key", "copies", "text")
-        finer = _repeats(crowded, width, width - (width - anchor_bytes) // 12, bucket_bytes)
-        repeats = _merged(marked.where("crowded IS NULL"), width, total // bucket_bytes + 1).union(finer)
-    else:
-        repeats = _merged(distinct, width, total // bucket_bytes + 1)
+        found.append(_repeats(crowded, width, width - (width - anchor_bytes) // 12, bucket_bytes))
+        distinct = marked.where("crowded IS NULL")
+    found.append(_merged(distinct, width, total // bucket_bytes + 1))
 
-    repeats = store(repeats.withColumnRenamed("copies", "demand"), "repeated-pieces")
+    stored = (store(rows.toDF("digest", "demand", "spans"), "repeated-pieces") for rows in found)
+    repeats = reduce(DataFrame.union, stored)
     placed = salted_join(pieces.select("key", "copies", "digest", "places"), repeats, ["digest"], "demand")
     shifted = "transform(spans, span -> struct(at.start + span.start AS start, at.end + span.end AS end))"
     gathered = f"flatten(collect_set(flatten(transform(places, at -> {shifted}))))"
