@@ -17,6 +17,7 @@ END = 0
 # A shard's suffixes are sorted by keys that hold two ranks and a position in 63 bits.
 _POSITION_BITS = 21
 MAX_SHARD_SYMBOLS = 1 << _POSITION_BITS
+_STEPS_AT_ONCE = 64
 
 
 def transform(strings: Sequence[bytes]) -> np.ndarray:
@@ -69,14 +70,20 @@ class Merge:
 
         An interval is a run of places that share ``depth`` bytes. The suffixes are found by walking back from the ends.
         """
-        owners, lengths, intervals = np.zeros((3, len(self.symbols)), np.int64)
+        done = len(self.symbols)
+        owners, lengths, intervals = np.zeros((3, done + 1), np.int64)
         intervals[self.interleave] = np.cumsum(self.common_prefix < self.depth)
+        # A walk that has reached the start of its string stays on the extra row ``done``.
+        longer = np.append(np.where(self.symbols == END, done, self._longer), done).astype(np.intp)
         strings, rows, sizes = np.arange(len(self._ends)), self._ends, np.zeros(len(self._ends), np.int64)
-        while len(going := np.flatnonzero(self.symbols[rows])):
-            strings, rows = strings[going], self._longer[rows[going]]
-            sizes[strings] += 1
-            owners[rows], lengths[rows] = strings, sizes[strings[0]]
-        rows = np.flatnonzero(lengths >= self.depth)
+        while len(strings):
+            trail = np.empty((_STEPS_AT_ONCE, len(rows)), np.intp)
+            for step in range(_STEPS_AT_ONCE):
+                trail[step] = rows = longer[rows]
+            owners[trail], lengths[trail] = strings, sizes[strings] + np.arange(1, _STEPS_AT_ONCE + 1)[:, None]
+            sizes[strings] += np.count_nonzero(trail != done, axis=0)
+            strings, rows = strings[rows != done], rows[rows != done]
+        rows = np.flatnonzero(lengths[:done] >= self.depth)
         return owners[rows], sizes[owners[rows]] - lengths[rows], intervals[rows]
 
     def _refine(self) -> tuple[np.ndarray, np.ndarray]:
@@ -94,30 +101,35 @@ class Merge:
         prefixes = np.full(size, self.depth, np.min_scalar_type(self.depth))
         places, blocks = np.arange(size), np.zeros(size, np.int32)
         for shared in range(self.depth):
-            rows = interleave.take(places).astype(np.intp)
-            symbols = letters.take(rows)
+            rows = _pick(interleave, places).astype(np.intp)
+            symbols = _pick(letters, rows)
             order = _dealt(symbols)
-            targets = np.sort(target_of.take(places)).astype(np.intp)
-            target_of[places.take(order)] = targets
-            interleave[targets] = self._longer.take(rows).take(order)
+            targets = np.sort(_pick(target_of, places)).astype(np.intp)
+            target_of[_pick(places, order)] = targets
+            interleave[targets] = _pick(_pick(self._longer, rows), order)
 
-            opened = prefixes.take(targets) < shared
-            opens = opened | _changes((blocks if shared else symbols).take(order))[:-1]
+            opened = _pick(prefixes, targets) < shared
+            opens = opened | _changes(_pick(blocks if shared else symbols, order))[:-1]
             splits = np.flatnonzero(opens != opened)
-            prefixes[targets.take(splits)] = shared
+            prefixes[_pick(targets, splits)] = shared
             interleave[:strings], prefixes[:strings] = self._ends, 0
             opens[: np.searchsorted(targets, strings)] = True
 
             parents = np.cumsum(opened)
             has_split = np.zeros(parents[-1] + 1, bool)
-            has_split[parents.take(splits)] = True
-            moved = np.flatnonzero(has_split.take(parents))
+            has_split[_pick(parents, splits)] = True
+            moved = np.flatnonzero(_pick(has_split, parents))
             if not len(moved):
                 break
-            places, blocks = targets.take(moved), np.cumsum(opens.take(moved), dtype=np.int32)
+            places, blocks = _pick(targets, moved), np.cumsum(_pick(opens, moved), dtype=np.int32)
         return interleave, prefixes
 
 
+def _pick(values: np.ndarray, indices: np.ndarray) -> np.ndarray:
+    """``values[indices]`` for indices that are known to be in range, in NumPy's quickest mode."""
+    return values.take(indices, mode="wrap")
+
+
 def _dealt(symbols: np.ndarray) -> np.ndarray:
     """The indices dealt into one pile per symbol. For such narrow integers, NumPy does this by counting."""
     return np.argsort(symbols, kind="stable")
