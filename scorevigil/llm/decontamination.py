@@ -25,6 +25,7 @@ from scorevigil.llm.salting import salted_join
 from scorevigil.llm.words import Words, scramble, shingle_hashes
 from scorevigil.storage import snapshot, store
 
+ITEMS_PER_ROW = 1024
 MAX_FILTER_BYTES = 32 << 20
 _FILTER_PROBES = 4
 
@@ -54,14 +55,15 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, matching: Matching
     Repeated items count once. An item without an id marks words like any other, but is not listed.
     """
     cut = map_texts(benchmark.select("item_id", "text"), partial(_windows, matching), "window binary")
-    windows = store(cut.groupBy("window").agg(*named(item_ids="collect_set(item_id)")), "benchmark-windows")
+    owners = store(cut.distinct(), "window-owners")
+    windows = store(owners.groupBy("window").agg(*named(n_owners="count(*)")), "benchmark-windows")
     scan = partial(_scan, matching, _shingle_filter(windows, matching))
     columns = "n_words bigint, position bigint, shingle binary, context binary, lead int, before int, after int"
     scanned = snapshot(map_texts(docs.selectExpr(DOC_KEY, "text"), scan, columns))
     shingles = scanned.where("shingle IS NOT NULL")
     prefixes = store(_prefixes(windows, shingles, matching), "window-prefixes")
     occurrences = store(_verified(salted_join(shingles, prefixes, ["shingle"], "frequency")), "window-occurrences")
-    found = store(_by_document(occurrences, windows), "benchmark-overlap")
+    found = store(_by_document(occurrences, _item_lists(occurrences, windows, owners)), "benchmark-overlap")
     return (
         scanned.where("shingle IS NULL")
         .join(found, "doc_key", "left")
@@ -194,7 +196,20 @@ def _verified(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _by_document(occurrences: DataFrame, windows: DataFrame) -> DataFrame:
+def _item_lists(occurrences: DataFrame, windows: DataFrame, owners: DataFrame) -> DataFrame:
+    """The ``item_ids`` and the ``frequency`` of every window that occurs.
+
+    A window of very many items, such as a prompt that they share, takes several rows of about ``ITEMS_PER_ROW`` ids.
+    """
+    counts = occurrences.groupBy("window").agg(*named(frequency="count(*)"))
+    occurring = store(windows.join(counts, "window"), "occurring-windows")
+    part = f"pmod(xxhash64(item_id), ceil(n_owners / {ITEMS_PER_ROW})) AS part"
+    dealt = salted_join(owners, occurring, ["window"], "n_owners").selectExpr("*", part)
+    lists = dealt.groupBy("window", "frequency", "part").agg(*named(item_ids="collect_list(item_id)"))
+    return store(lists.drop("part"), "window-items")
+
+
+def _by_document(occurrences: DataFrame, item_lists: DataFrame) -> DataFrame:
     """Merge each document's occurrences into spans, and list the items behind them.
 
     A window's items meet a document once, however often the window occurs in it.
@@ -210,8 +225,6 @@ def _by_document(occurrences: DataFrame, windows: DataFrame) -> DataFrame:
     hits = spans.groupBy("doc_key").agg(
         *named(n_hit="sum(end - start)", spans="sort_array(collect_list(struct(start, end)))")
     )
-    counts = occurrences.groupBy("window").agg(*named(frequency="count(*)"))
-    occurring = store(windows.join(counts, "window"), "occurring-windows")
-    owned = salted_join(occurrences.select("doc_key", "window").distinct(), occurring, ["window"], "frequency")
+    owned = salted_join(occurrences.select("doc_key", "window").distinct(), item_lists, ["window"], "frequency")
     items = owned.selectExpr("doc_key", "explode(item_ids) AS item_id").groupBy("doc_key")
     return hits.join(items.agg(*named(item_ids="sort_array(collect_set(item_id))")), "doc_key", "left")

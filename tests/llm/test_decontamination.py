@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from hashlib import sha256
 
 import duckdb
 import pytest
@@ -81,6 +82,24 @@ def test_odd_rows_go_only_if_they_hold_the_leak(spark):
     assert tally(kept, "doc_id", "text") == Counter(doc for doc in odd_docs(LEAK) if LEAK not in (doc[1] or ""))
 
 
+def test_the_items_behind_a_shared_prompt_fill_several_rows_and_are_all_listed(spark, monkeypatch):
+    tables, store = {}, decontamination.store
+    monkeypatch.setattr(decontamination, "store", lambda rows, name: tables.setdefault(name, store(rows, name)))
+    monkeypatch.setattr(decontamination, "ITEMS_PER_ROW", 50)
+    items = [(number, f"{LEAK} question{number}") for number in range(1000)]
+    found = overlap(spark, [(1, LEAK), (2, "clean")], items)
+    assert found == Counter([(1, 14, 14, tuple(range(14)), tuple(range(1000))), (2, 1, 0, (), ())])
+    assert tables["window-items"].selectExpr("max(size(item_ids))").first()[0] < 100
+
+
+def test_the_query_digests_item_ids_in_the_order_of_strings(spark, tmp_path):
+    frame(spark, [(1, LEAK), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, [(9, LEAK), (100, LEAK), (10, LEAK)], ITEMS).write.parquet(f"{tmp_path}/benchmark.parquet")
+    expected = [(1, 3, sha256(b"10,100,9").hexdigest()), (2, 0, sha256(b"").hexdigest())]
+    found = benchmark_contamination(spark, str(tmp_path))
+    assert tally(found, "doc_id", "n_items", "items_sha256") == Counter(expected)
+
+
 def test_empty_tables(spark):
     assert overlap(spark, [], [(1, LEAK)]) == Counter()
     assert overlap(spark, [(1, LEAK), (None, None)], []) == Counter([(1, 14, 0, (), ()), (None, 0, 0, (), ())])
