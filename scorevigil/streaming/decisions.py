@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from scorevigil.config import Settings
@@ -40,6 +43,23 @@ def first_deliveries(rows: DataFrame) -> DataFrame:
     return seen.where("_is_new").drop("_is_new")
 
 
+def thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose non-null ``key`` their task has seen in the same Arrow batch, or in the one before it.
+
+    This goes before a stream's ``dropDuplicates``, which merges nothing before its shuffle. A key that floods the
+    stream then leaves each task once, and a task remembers no more than one batch of keys.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent = None
+        for batch in batches:
+            keys, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(firsts if recent is None else firsts[~np.isin(keys, recent, assume_unique=True)])
+            recent = keys
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 class DecisionIngest(StreamJob):
     """Turns arriving decisions into the typed table ``accepted``, and sets unusable ones aside in ``quarantine``."""
 
@@ -72,7 +92,7 @@ class DecisionIngest(StreamJob):
             f"IF({reason} IS NULL, NULL, document) AS raw_document",
         )
         # Unlike an aggregate, this keeps nothing but the id in its state, and so no rejected document.
-        return typed.dropDuplicates(["decision_id"])
+        return thin_copies(typed, "decision_id").dropDuplicates(["decision_id"])
 
     def apply(self, batch: DataFrame, version: int) -> None:
         with cached(batch):

@@ -20,7 +20,7 @@ from scorevigil.operators.running import in_slices, score_bands
 from scorevigil.plans import casework, decisions, estimates, quality, reports, segments, thresholds
 from scorevigil.plans.scoring import LABEL, scored_loans, scored_table
 from scorevigil.sources.tables import Tables
-from scorevigil.streaming.decisions import first_deliveries
+from scorevigil.streaming.decisions import first_deliveries, thin_copies
 from scorevigil.version5 import SETTINGS
 from tests.compare import ask_duckdb, assert_same_rows, physical_plan
 
@@ -109,6 +109,13 @@ def test_copies_in_a_stream_are_merged_before_the_shuffle(spark, tmp_path):
     assert query.lastProgress["sink"]["numOutputRows"] == 10
 
 
+def test_an_id_that_floods_a_delivery_leaves_each_task_once_and_no_other_id_is_lost(spark):
+    flood = 2**62
+    rows = spark.range(ROWS, numPartitions=2).selectExpr(f"{flood} + IF(id % 3 = 0, 0, id) AS id")
+    copies = dict(thin_copies(rows, "id").groupBy("id").count().collect())
+    assert copies == {flood: 2} | {flood + number: 1 for number in range(ROWS) if number % 3}
+
+
 def test_slices_spread_a_single_key(large):
     rows = large.range(ROWS).selectExpr("0 AS key", "xxhash64(id) AS position")
     assert in_slices(rows, "key", "position").groupBy("slice").count().agg({"count": "max"}).first()[0] < ROWS / 6
