@@ -10,6 +10,7 @@ from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.orc
@@ -62,14 +63,7 @@ def describe_files(spark: SparkSession, location: str, file_format: str) -> Data
         listing = listing.select("path").coalesce(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     else:
         listing = listing.select("path", "content")
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
-            for batch in batches:
-                files = pool.map(partial(_describe_file, root, file_format), *batch.to_pydict().values())
-                yield pa.RecordBatch.from_pylist(list(files), _FILE)
-
-    return listing.mapInArrow(describe, from_arrow_schema(_FILE))
+    return _described(listing, root, file_format)
 
 
 def with_faults(files: DataFrame, needed: Mapping[str, str]) -> DataFrame:
@@ -90,8 +84,45 @@ def stored_types(spark: SparkSession, location: str, file_format: str, columns:
         file = _describe_file(root, file_format, root)
         example = ": ".join(filter(None, [root, file["damage"]]))
         return [StoredAs(column, file["columns"].get(column), 1, example) for column in columns]
+    return _tallied(describe_files(spark, root, file_format), columns)
+
+
+def catalog_stored_types(spark: SparkSession, table: str, columns: list[str]) -> list[StoredAs]:
+    """``stored_types`` for the files that a scan of a Parquet or ORC catalog table opens, wherever its partitions lie.
+
+    Partition columns come from the catalog and are left out. Views and tables in other formats give nothing.
+    """
+    details = {name: value for name, value, _ in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    file_format = details.get("Provider", "").lower()
+    if file_format not in SELF_DESCRIBING_FORMATS:
+        return []
+    partitioning = {column.name.lower() for column in spark.catalog.listColumns(table) if column.isPartition}
+    columns = [column for column in columns if column not in partitioning]
+    # Spark keeps this list of names anyway, to plan the scan.
+    paths = [unquote(path) for path in spark.table(table).inputFiles()]
+    if not (paths and columns):
+        return []
+    if _file_info(paths[0]):
+        tasks = min(len(paths) // _FOOTERS_AT_ONCE + 1, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+        listing = spark.createDataFrame(pa.table({"path": paths})).repartition(tasks)
+    else:
+        listing = spark.read.load(paths, "binaryFile").select("path", "content")
+    return _tallied(_described(listing, None, file_format), columns)
+
+
+def _described(listing: DataFrame, root: str | None, file_format: str) -> DataFrame:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+            for batch in batches:
+                files = pool.map(partial(_describe_file, root, file_format), *batch.to_pydict().values())
+                yield pa.RecordBatch.from_pylist(list(files), _FILE)
+
+    return listing.mapInArrow(describe, from_arrow_schema(_FILE))
+
+
+def _tallied(files: DataFrame, columns: list[str]) -> list[StoredAs]:
     names = f"explode(array({', '.join(map(literal, columns))})) AS name"
-    typed = describe_files(spark, root, file_format).selectExpr("*", names).selectExpr("*", "columns[name] AS type")
+    typed = files.selectExpr("*", names).selectExpr("*", "columns[name] AS type")
     tallied = typed.groupBy("name", "type").agg(*named(files="count(*)", example="min(concat_ws(': ', path, damage))"))
     return [StoredAs(*row) for row in tallied.collect()]
 
@@ -105,8 +136,8 @@ def _file_info(location: str) -> pa.fs.FileInfo | None:
         return None
 
 
-def _describe_file(root: str, file_format: str, path: str, content: bytes | None = None) -> dict:
-    folders = path.split("/")[root.count("/") + 1 : -1]
+def _describe_file(root: str | None, file_format: str, path: str, content: bytes | None = None) -> dict:
+    folders = path.split("/")[root.count("/") + 1 : -1] if root else []
     file = {"path": path, "folder": "/".join(folders), "row_count": None, "columns": {}, "damage": None}
     if content is None:
         files, name = file_system(path)

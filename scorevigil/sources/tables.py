@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from scorevigil.functions.times import midnight
 from scorevigil.session import concurrently
 from scorevigil.sources.delimited import read_sound_records
-from scorevigil.sources.files import IN_FOLDER_NAME, SELF_DESCRIBING_FORMATS, StoredAs, stored_types
+from scorevigil.sources.files import (
+    IN_FOLDER_NAME,
+    SELF_DESCRIBING_FORMATS,
+    StoredAs,
+    catalog_stored_types,
+    stored_types,
+)
 from scorevigil.sources.schemas import KNOWN_SINCE, SCHEMAS, declared_schema
 
 FILE_FORMATS = (*SELF_DESCRIBING_FORMATS, "csv")
@@ -78,7 +84,7 @@ class Tables:
                 return conform(rows, table, columns)
             # The rows' files are listed first, so that none can arrive unchecked between the two steps.
             rows = spark.read.schema(declared_schema(table, columns)).load(path, file_format).selectExpr(*columns)
-            _require_stored(table, stored_types(spark, path, file_format, list(columns)))
+            _require_stored(table, SCHEMAS[table], stored_types(spark, path, file_format, list(columns)))
             return rows
 
         return cls(spark, read)
@@ -98,9 +104,20 @@ class Tables:
 
     @classmethod
     def in_catalog(cls, spark: SparkSession, namespace: str | None = None) -> Tables:
-        """Tables or views of a catalog namespace, or of the session's current one."""
+        """Tables or views of a catalog namespace, or of the session's current one.
+
+        A catalog states a schema, but does not hold the files to it. So every file of a Parquet or ORC table is checked
+        for the needed columns, in the catalog's types. Views and tables in other formats are taken at their word.
+        """
         prefix = f"{namespace}." if namespace else ""
-        return cls(spark, lambda table, columns: conform(spark.table(prefix + table), table, columns))
+
+        def read(table: str, columns: Sequence[str]) -> DataFrame:
+            listed = spark.table(prefix + table)
+            rows, declared = conform(listed, table, columns), {name.lower(): kind for name, kind in listed.dtypes}
+            _require_stored(table, declared, catalog_stored_types(spark, prefix + table, list(columns)))
+            return rows
+
+        return cls(spark, read)
 
     @classmethod
     def of_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> Tables:
@@ -140,9 +157,9 @@ class Tables:
         return Tables(self.spark, lambda table, columns: (others if table in frames else self).read(table, *columns))
 
 
-def _require_stored(table: str, stored: Sequence[StoredAs]) -> None:
+def _require_stored(table: str, declared: Mapping[str, str], stored: Sequence[StoredAs]) -> None:
     """Stop with a message that names each column at fault, how many files are affected, and one of them."""
-    faults = [found for found in stored if not _widens(found.sql_type, SCHEMAS[table][found.column])]
+    faults = [found for found in stored if not _widens(found.sql_type, declared[found.column])]
     complaints = sorted(
         f"{table} has {f'{column} as {sql_type}' if sql_type else f'no column {column}'} in {files} of its files, "
         f"such as {example}"
