@@ -15,7 +15,7 @@ _PREFIX = "bucket="
 
 
 def write_by_key(rows: DataFrame, path: str, key: str) -> None:
-    """Write rows to as many buckets as keep each under about ``BUCKET_ROWS``, in the order of the key.
+    """Write rows to a new folder, in as many buckets as keep each under about ``BUCKET_ROWS``, ordered by the key.
 
     The ``n`` buckets are a power of two and are numbered from ``n`` on, so each one's name tells how many there are.
     A bucket that a frequent key overfills is written by several tasks. A single bucket is the folder itself.
@@ -23,11 +23,11 @@ def write_by_key(rows: DataFrame, path: str, key: str) -> None:
     with cached(rows):
         buckets = min(1 << (rows.count() // BUCKET_ROWS).bit_length(), MAX_BUCKETS)
         if buckets == 1:
-            rows.coalesce(1).sortWithinPartitions(key).write.parquet(path, mode="overwrite")
+            rows.coalesce(1).sortWithinPartitions(key).write.parquet(path)
             return
         placed = rows.selectExpr("*", f"{buckets} + pmod(xxhash64({key}), {buckets}) AS bucket")
         ordered = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", key)
-        ordered.write.parquet(path, mode="overwrite", partitionBy="bucket")
+        ordered.write.parquet(path, partitionBy="bucket")
 
 
 def paths_holding(keys: DataFrame, folders: Sequence[str]) -> list[str]:

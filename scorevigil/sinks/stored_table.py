@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from scorevigil.operators.sampling import first_rows
 from scorevigil.sinks.key_buckets import paths_holding, write_by_key
 from scorevigil.storage import Folder
 
-_VERSION_FOLDER = re.compile(r"(\d+)-(changes|whole|since(\d+))")
+_VERSION_FOLDER = re.compile(r"(\d+)-(changes|whole|since(\d+))(?:-retry\w+)?")
 _COMMITTED = "_committed"
 
 log = logging.getLogger(__name__)
@@ -26,8 +27,9 @@ class StoredTable:
 
     A change writes only the rows that it touches, however large the table is. A version counts from
     the moment its marker file exists, so a write that stopped halfway is invisible and can simply be
-    repeated. There must be one writer at a time. Versions are never removed; those before the newest
-    ``whole`` one only serve reads of the past, and can be left to the storage's retention rules.
+    repeated. The repeat takes a new folder, which stray tasks of the stopped write cannot reach. There
+    must be one writer at a time. Nothing is ever removed; versions before the newest ``whole`` one only
+    serve reads of the past, and can be left to the storage's retention rules.
 
     Args:
         schema: the columns, as DDL text.
@@ -87,7 +89,7 @@ class StoredTable:
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that ``commit`` inserted or updated in a version."""
-        return self._live(self._load([f"{version}-changes"]))
+        return self._live(self._load(self._committed(self._attempts(f"{version}-changes"))))
 
     def commit(self, rows: DataFrame, version: int, delete_where: str = "FALSE") -> None:
         """Insert or update rows, at most one per key, or delete those that meet a condition."""
@@ -123,26 +125,34 @@ class StoredTable:
             self._write(self._live(self._load(folders)), version, f"since{first}", "FALSE")
 
     def _write(self, rows: DataFrame, version: int, kind: str, deleted: str) -> None:
-        folder = f"{version}-{kind}"
-        if self._folder.has(f"{folder}/{_COMMITTED}"):
+        attempts = self._attempts(f"{version}-{kind}")
+        if self._committed(attempts):
             # A stream that repeats a batch still needs its rows computed, to bring its state up to date.
-            rows.write.save(format="noop", mode="overwrite")
+            rows.write.save(format="noop", mode="append")
             return
+        folder = f"{version}-{kind}" + (f"-retry{uuid.uuid4().hex[:12]}" if attempts else "")
         columns = (f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self._types.items())
         stamped = rows.selectExpr(*columns, f"{version}L AS _version", f"{deleted} AS _deleted")
         if self._partition_by:
             write_by_key(stamped, self._folder / folder, self._partition_by)
         else:
-            stamped.write.parquet(self._folder / folder, mode="overwrite")
+            stamped.write.parquet(self._folder / folder)
         self._folder.write_text(f"{folder}/{_COMMITTED}")
         log.info("committed %s", self._folder / folder)
 
+    def _attempts(self, folder: str) -> list[str]:
+        """The folders of all writes that were begun under a name, finished or not."""
+        return [name for name in self._folder.names() if name.split("-retry")[0] == folder]
+
+    def _committed(self, folders: Sequence[str]) -> list[str]:
+        return [name for name in folders if self._folder.has(f"{name}/{_COMMITTED}")]
+
     def _folders(self, before: int | None = None) -> list[str]:
         """The fewest committed folders that make up the table, from the newest back."""
         spans = {name: _versions_in(name) for name in self._folder.names() if _VERSION_FOLDER.fullmatch(name)}
         folders = []
         for name in sorted(spans, key=lambda name: (spans[name].stop, len(spans[name]), name), reverse=True):
-            if (before is None or spans[name].stop <= before) and self._folder.has(f"{name}/{_COMMITTED}"):
+            if (before is None or spans[name].stop <= before) and self._committed([name]):
                 folders.append(name)
                 before = spans[name].start
         return folders

@@ -118,6 +118,21 @@ def test_a_write_that_stopped_before_its_marker_is_invisible_and_repeatable(tabl
     assert content(table.read()) == [(1, "a"), (2, "b")]
 
 
+@pytest.mark.parametrize("partition_by", [None, "id"])
+def test_a_repeated_write_neither_removes_nor_reads_the_files_of_stopped_ones(spark, rows, tmp_path, partition_by):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["id"], partition_by=partition_by)
+    stray = rows((9, "stray")).selectExpr("*", "0L AS _version", "FALSE AS _deleted")
+    stray.write.parquet(f"{tmp_path}/0-changes")
+    left_behind = set(tmp_path.rglob("*"))
+    with pytest.raises(Exception, match="stop"):
+        table.commit(rows((1, "a")).where("raise_error('stop') IS NULL"), 0)
+    for name in ("a", "again"):
+        table.commit(rows((1, name)), 0)
+    stray.write.parquet(f"{tmp_path}/0-changes", "append")
+    assert content(table.read()) == content(table.written_in(0)) == [(1, "a")]
+    assert table.next_version() == 1 and left_behind < set(tmp_path.rglob("*"))
+
+
 def test_reconciling_writes_only_the_differences(table, rows):
     table.replace(rows((1, None), (2, "b"), (3, "c")), 0)
     table.reconcile(table.read(), rows((1, None), (2, "B"), (4, "d")), 1)
