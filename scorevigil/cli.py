@@ -35,6 +35,7 @@ from scorevigil.plans import (
     versions,
 )
 from scorevigil.session import build_session
+from scorevigil.sinks.publication import Publication
 from scorevigil.sources.buckets import BucketedTables
 from scorevigil.sources.database import Database
 from scorevigil.sources.streams import read_arrivals
@@ -173,7 +174,7 @@ def build_parser() -> ArgumentParser:
     report_names = commands.add_parser("report", help="Compute a report.").add_subparsers(required=True, metavar="name")
     for report in REPORTS:
         command = _add_command(report_names, report.__name__.replace("_", "-"), report, _run_report)
-        command.add_argument("--output", help=f"write Parquet to OUTPUT/{report.__name__}, instead of showing rows")
+        command.add_argument("--output", help=f"publish it in OUTPUT/{report.__name__}, instead of showing rows")
 
     stream_names = commands.add_parser("stream", help="Run a stream.").add_subparsers(required=True, metavar="name")
     for name, job in STREAMS.items():
@@ -183,7 +184,7 @@ def build_parser() -> ArgumentParser:
         command.add_argument("--files-per-batch", type=int)
 
     for name, job, run, output in (
-        ("import-loans", imports.import_loans, _run_report, "write Parquet to OUTPUT/import_loans"),
+        ("import-loans", imports.import_loans, _run_report, "publish them in OUTPUT/import_loans"),
         ("monitor-database", monitoring.monitor_database, _run_job, "where to write"),
     ):
         command = _add_command(commands, name, job, run)
@@ -264,7 +265,8 @@ def _run_audit(spark: SparkSession, options: Namespace) -> None:
 def _run_report(spark: SparkSession, options: Namespace) -> None:
     report: DataFrame = _call_target(spark, options)
     if options.output:
-        report.write.parquet(f"{options.output}/{options.target.__name__}", mode="overwrite")
+        name = options.target.__name__
+        Publication(spark, f"{options.output}/{name}").publish({name: report})
     else:
         report.show(100, truncate=False)
 

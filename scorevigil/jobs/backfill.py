@@ -5,7 +5,7 @@ from __future__ import annotations
 import calendar
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +16,11 @@ from scorevigil.functions.times import DateRange
 from scorevigil.operators.metrics import evaluate
 from scorevigil.plans.reports import COUNTED_METRICS
 from scorevigil.plans.scoring import COPIES, LABEL_TIME, scored_loans
+from scorevigil.sinks.publication import Publication
 from scorevigil.sources.tables import Source
-from scorevigil.storage import Folder, new_folder, snapshot
+from scorevigil.storage import new_folder, snapshot
 
+HISTORY = "period_history"
 _REACH = timedelta(60)
 _HISTORY_SCHEMA = ", ".join(
     ["period_name string", "row_count bigint", *(f"{metric} double" for metric in STANDARD_METRICS), "run_date date"]
@@ -37,29 +39,32 @@ def backfill_period_reports(
     resume: bool = False,
     runs_per_commit: int = 104,
 ) -> DataFrame:
-    """Write the comparisons of every Monday in a range to a history table, and return the whole history.
+    """Publish the comparisons of every Monday in a range in a history table, and return the whole history.
 
-    The range defaults to the model start and the run date. Each Monday is one partition of the table,
-    so running a date again replaces only that date. With ``resume``, finished dates are left alone.
+    The range defaults to the model start and the run date. Running a date again replaces only that date. With
+    ``resume``, finished dates are left alone. The table has at most three rows per Monday, so each commit publishes
+    all of it as a new version, which can be taken back. One backfill may write to a location at a time.
     """
-    history = Folder(spark, output or new_folder(spark, "period-history"))
+    location = output or new_folder(spark, "period-history")
     first_run, last_run = first_run or settings.model_start, last_run or settings.as_of
-    finished = set(history.names()) if resume else set()
+    finished = {row.run_date for row in _stored(spark, location).select("run_date").collect()} if resume else set()
     days = (first_run + timedelta(offset) for offset in range((last_run - first_run).days + 1))
-    pending = [day for day in days if day.weekday() == calendar.MONDAY and f"run_date={day}" not in finished]
+    pending = [day for day in days if day.weekday() == calendar.MONDAY and day not in finished]
 
     loans = scored_loans(spark, source, settings, LABEL_TIME, COPIES, since=min(pending, default=last_run) - _REACH)
     if len(pending) > runs_per_commit:
         loans = snapshot(loans.select("created_week", *replace(WITH_COPIES, label=LABEL_TIME).columns))
     for start in range(0, len(pending), runs_per_commit):
         run_dates = pending[start : start + runs_per_commit]
-        # A row without a period makes sure that a date which has no loans is replaced too, and counts as finished.
-        receipts = spark.sql(f"SELECT explode(array({', '.join(map(literal, run_dates))})) AS run_date")
+        listed = ", ".join(map(literal, run_dates))
+        # A row without a period makes sure that a date which has no loans counts as finished too.
+        receipts = spark.sql(f"SELECT explode(array({listed})) AS run_date")
         rows = periods_as_known(loans, run_dates).unionByName(receipts, allowMissingColumns=True)
-        writer = rows.repartition(min(len(run_dates), spark.sparkContext.defaultParallelism), "run_date").write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(history.path, "overwrite", partitionBy="run_date")
+        history = _stored(spark, location).where(f"run_date NOT IN ({listed})").unionByName(rows)
+        about = {**asdict(settings), "first_run": run_dates[0], "last_run": run_dates[-1]}
+        Publication(spark, location).publish({HISTORY: history.hint("rebalance")}, about)
         log.info("wrote the runs from %s to %s", run_dates[0], run_dates[-1])
-    return read_history(spark, history.path)
+    return read_history(spark, location)
 
 
 def periods_as_known(loans: DataFrame, run_dates: Sequence[date]) -> DataFrame:
@@ -81,6 +86,10 @@ def periods_as_known(loans: DataFrame, run_dates: Sequence[date]) -> DataFrame:
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """One row per run date and period that had loans."""
-    paths = [path] if Folder(spark, path).names() else []
-    history = spark.read.schema(_HISTORY_SCHEMA).parquet(*paths)
-    return history.where("period_name IS NOT NULL").selectExpr("run_date", "period_name", *COUNTED_METRICS)
+    return _stored(spark, path).where("period_name IS NOT NULL").selectExpr("run_date", "period_name", *COUNTED_METRICS)
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current table, or an empty one before the first commit."""
+    location = Publication(spark, path)
+    return location.read()[HISTORY] if location.versions() else spark.read.schema(_HISTORY_SCHEMA).parquet()

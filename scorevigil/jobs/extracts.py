@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorevigil.functions.sql import named
 from scorevigil.functions.text import read_amount, read_timestamp
 from scorevigil.functions.times import bucket_start, midnight
+from scorevigil.sinks.publication import Publication
 from scorevigil.sinks.stored_table import StoredTable, compare_rows
 from scorevigil.sources.tables import Source, open_tables
 from scorevigil.storage import new_folder, snapshot
@@ -40,19 +41,19 @@ def typed_extracts(records: DataFrame) -> DataFrame:
 
 
 def load_extracts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write each distinct record to ``<output>/accepted`` or, with its raw text, to ``<output>/quarantine``.
+    """Publish each distinct record in the table ``accepted`` or, with its raw text, in ``quarantine``.
 
-    Each record is read and parsed once. Both tables are replaced, so a rerun adds nothing. Returns them as read back.
+    Each record is read and parsed once. Both tables take the place of an earlier load's together, so a rerun adds
+    nothing, and no reader finds a record in both or in neither. Returns them as read back.
     """
-    output = output or new_folder(spark, "loan-extracts")
+    location = Publication(spark, output or new_folder(spark, "loan-extracts"))
     records = snapshot(typed_extracts(open_tables(spark, source).read("loan_extracts").distinct()))
     outputs = {
         "accepted": records.where("reject_reason IS NULL").drop("raw_created_date", "raw_loan_amount", "reject_reason"),
         "quarantine": records.where("reject_reason IS NOT NULL"),
     }
-    for name, rows in outputs.items():
-        rows.write.parquet(f"{output}/{name}", mode="overwrite")
-    written = spark.read.schema(records.schema).parquet(*(f"{output}/{name}" for name in outputs))
+    tables = location.read(location.publish(outputs))
+    written = tables["accepted"].unionByName(tables["quarantine"], allowMissingColumns=True)
     return written.select("id", "loan_id", "created_date", "created_week", "status", "loan_amount", "reject_reason")
 
 

@@ -12,20 +12,23 @@ from scorevigil.operators.decisions import APPLICATION, DECISION_COLUMNS
 from scorevigil.operators.joins import look_up
 from scorevigil.plans.decisions import decision_scores
 from scorevigil.plans.scoring import COPIES, HIGH_CONFIDENCE, LABEL, loan_columns, scored_loans
+from scorevigil.sinks.publication import Publication
 from scorevigil.sinks.stored_table import StoredTable, compare_rows
 from scorevigil.sources.schemas import KNOWN_SINCE
 from scorevigil.sources.tables import Source, Tables, open_tables
 from scorevigil.storage import new_folder, snapshot
 
+DECISION_SCORES = "decision_scores"
 _STORED_SCORES = f"loan_id bigint, score_5 double, {LABEL} int, {HIGH_CONFIDENCE} int, {COPIES} bigint"
 
 
 def export_decision_scores(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Replace ``<output>/decision_scores`` with one row per decision and model, and return it as read back."""
-    path = f"{output or new_folder(spark, 'export')}/decision_scores"
-    scores = decision_scores(spark, source)
-    scores.write.parquet(path, mode="overwrite")
-    return spark.read.schema(scores.schema).parquet(path)
+    """Publish one row per decision and model in place of an earlier export, and return them as read back.
+
+    The earlier table stays current until the new one is complete.
+    """
+    export = Publication(spark, output or new_folder(spark, "export"))
+    return export.read(export.publish({DECISION_SCORES: decision_scores(spark, source)}))[DECISION_SCORES]
 
 
 def stored_scores(spark: SparkSession, path: str) -> StoredTable:

@@ -13,6 +13,7 @@ from scorevigil import cli
 from scorevigil.config import OPERATIONAL, PROCESSING, TRIAL
 from scorevigil.jobs import backfill, extracts, scores
 from scorevigil.plans import reports
+from scorevigil.sinks.publication import Publication
 from scorevigil.sinks.workbook import Workbook, blank_zeros
 from scorevigil.sources.tables import Tables
 from scorevigil.streaming.decisions import LatestDecision
@@ -48,7 +49,7 @@ def test_the_monitor_command_publishes_three_ordered_sheets(spark, awkward, tmp_
 def test_the_report_command_passes_on_a_reports_own_parameters(spark, awkward, tmp_path):
     cli.main(f"report top-missed-fraud --source {awkward} --output {tmp_path} --count 2".split())
     expected = ask_duckdb(awkward, "FROM $top_missed_fraud WHERE amount_rank <= 2")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/top_missed_fraud"), expected)
+    assert_same_rows(Publication(spark, f"{tmp_path}/top_missed_fraud").read()["top_missed_fraud"], expected)
 
 
 def test_every_command_explains_itself(capsys):
@@ -72,26 +73,32 @@ def test_a_backfill_resumes_after_a_stop_and_replaces_only_rerun_dates(spark, aw
     def run(source=awkward, settings=SETTINGS, first=date(2019, 10, 1), last=date(2019, 10, 28), **options):
         return backfill.backfill_period_reports(spark, source, str(tmp_path), settings, first, last, **options)
 
-    def files():
-        return {path.parent.name: path.name for path in tmp_path.glob("*/*.parquet")}
-
     def stop_at_second_commit(loans, run_dates, compute=backfill.periods_as_known):
-        if files():
+        computed.append([run_date.day for run_date in run_dates])
+        if len(computed) == 2:
             raise InterruptedError
         return compute(loans, run_dates)
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(backfill, "periods_as_known", stop_at_second_commit)
+    computed = []
+    monkeypatch.setattr(backfill, "periods_as_known", stop_at_second_commit)
+    with pytest.raises(InterruptedError):
         run(runs_per_commit=2)
-    before_the_stop = files()
-    assert sorted(before_the_stop) == ["run_date=2019-10-07", "run_date=2019-10-14"]
-
+    before_the_stop = set(tmp_path.rglob("*.parquet"))
     october = "FROM $period_report_backfill WHERE run_date BETWEEN '2019-10-01' AND '2019-10-28'"
+    first_half = ask_duckdb(awkward, f"{october} AND run_date <= '2019-10-14'")
+    assert_same_rows(backfill.read_history(spark, str(tmp_path)), first_half)
+
     assert_same_rows(run(resume=True), ask_duckdb(awkward, october))
-    assert before_the_stop.items() < files().items()
+    assert computed == [[7, 14], [21, 28], [21, 28]]
 
     without_loans = run(empty, first=date(2019, 10, 14), last=date(2019, 10, 14))
     assert_same_rows(without_loans, ask_duckdb(awkward, f"{october} AND run_date != '2019-10-14'"))
+    assert_same_rows(run(resume=True), without_loans)
+    assert before_the_stop < set(tmp_path.rglob("*.parquet"))
+
+    location = Publication(spark, str(tmp_path))
+    location.restore(location.versions()[-2])
+    assert_same_rows(backfill.read_history(spark, str(tmp_path)), ask_duckdb(awkward, october))
 
 
 def test_a_backfill_without_a_monday_writes_nothing(spark, awkward, tmp_path):
@@ -102,7 +109,7 @@ def test_a_backfill_without_a_monday_writes_nothing(spark, awkward, tmp_path):
 def test_reloading_extracts_adds_nothing_and_the_quarantine_keeps_raw_text(spark, awkward, tmp_path):
     extracts.load_extracts(spark, awkward, str(tmp_path))
     assert_same_rows(extracts.load_extracts(spark, awkward, str(tmp_path)), ask_duckdb(awkward, "FROM $load_extracts"))
-    raw = spark.read.parquet(f"{tmp_path}/quarantine").select("id", "raw_created_date", "raw_loan_amount")
+    raw = Publication(spark, str(tmp_path)).read()["quarantine"].select("id", "raw_created_date", "raw_loan_amount")
     expected = """
         SELECT DISTINCT id, created_date AS raw_created_date, loan_amount AS raw_loan_amount
         FROM loan_extracts WHERE id IN (SELECT id FROM $load_extracts WHERE reject_reason NOTNULL)"""
@@ -135,6 +142,26 @@ def test_exported_scores_replace_an_earlier_table(spark, awkward, data_dir, tmp_
     assert_same_rows(exported, ask_duckdb(awkward, "FROM $decision_scores"))
 
 
+@pytest.mark.parametrize(
+    ("job", "table"), [(scores.export_decision_scores, "fraud_decisions"), (extracts.load_extracts, "loan_extracts")]
+)
+def test_a_failed_load_leaves_the_last_one_current_and_a_reader_outlasts_the_next(
+    spark, awkward, empty, tmp_path, job, table
+):
+    def current_rows() -> int:
+        return sum(rows.count() for rows in Publication(spark, str(tmp_path)).read().values())
+
+    tables = Tables.in_folder(spark, awkward)
+    reader = job(spark, tables, str(tmp_path))
+    loaded = reader.toArrow()
+    broken = tables.replacing(**{table: tables.read(table).where("raise_error('stop') IS NULL")})
+    with pytest.raises(Exception, match="stop"):
+        job(spark, broken, str(tmp_path))
+    assert current_rows() == len(loaded) > 0
+    assert job(spark, empty, str(tmp_path)).count() == current_rows() == 0
+    assert_same_rows(reader, loaded)
+
+
 @pytest.mark.parametrize(
     ("variant", "statement"),
     [
