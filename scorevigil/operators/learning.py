@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorevigil.functions.sql import quoted
 from scorevigil.session import concurrently
+from scorevigil.storage import new_folder
 
 _FEATURE_SLOTS = 2**13
 
@@ -31,7 +32,7 @@ def train_classifier(training: DataFrame, label: str, features: Sequence[str], p
         return lambda rows, name: rows.withColumn(name, F.lit((positives + 1) / (count + 2)))
 
     hasher = FeatureHasher(inputCols=list(features), outputCol="_features", numFeatures=_FEATURE_SLOTS)
-    model = LogisticRegression(
+    fitted = LogisticRegression(
         featuresCol="_features",
         labelCol=label,
         probabilityCol="_chances",
@@ -42,6 +43,7 @@ def train_classifier(training: DataFrame, label: str, features: Sequence[str], p
         maxIter=50,
         tol=1e-4,
     ).fit(hasher.transform(training))
+    model = _without_summary(training.sparkSession, fitted)
 
     def predict(rows: DataFrame, name: str) -> DataFrame:
         chances = model.transform(hasher.transform(rows))
@@ -61,3 +63,14 @@ def cross_fit(
         return predict(rows.where(f"{fold} = {number}"), name)
 
     return reduce(DataFrame.union, concurrently(rows.sparkSession, predict_fold, range(folds)))
+
+
+def _without_summary(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """The same model, saved and loaded again, which leaves its training summary behind.
+
+    The summary holds the session and would travel to every task that predicts. A session cannot be serialised once
+    it has looked for observed metrics.
+    """
+    path = new_folder(spark, "classifier")
+    model.write().session(spark).save(path)
+    return LogisticRegressionModel.read().session(spark).load(path)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from statistics import mean
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from scorevigil import version5
 from scorevigil.operators.learning import cross_fit, train_classifier
@@ -60,6 +62,18 @@ def test_cross_fitting_cannot_memorise_a_row(spark):
     assert auc_roc(unseen.select("label", "chance").collect()) == pytest.approx(0.5, abs=0.1)
 
 
+@pytest.fixture
+def observed_rows(spark):
+    """Rows whose name gives their label away, from a session that has observed a metric."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    return spark.range(200).selectExpr("id", "STRING(id % 2) AS name", "INT(id % 2) AS label")
+
+
+def test_a_classifier_predicts_in_a_session_that_has_observed_metrics(observed_rows):
+    judged = train_classifier(observed_rows, "label", ["name"])(observed_rows, "chance").collect()
+    assert len(judged) == 200 and all(round(row.chance) == row.label for row in judged)
+
+
 def test_a_single_class_gives_its_smoothed_share(spark):
     rows = spark.range(8).selectExpr("STRING(NULL) AS name", "0 AS label")
     assert {row.chance for row in train_classifier(rows, "label", ["name"])(rows, "chance").collect()} == {0.1}
