@@ -74,6 +74,11 @@ def test_a_classifier_predicts_in_a_session_that_has_observed_metrics(observed_r
     assert len(judged) == 200 and all(round(row.chance) == row.label for row in judged)
 
 
+def test_cross_fitting_works_in_a_session_that_has_observed_metrics(observed_rows):
+    judged = cross_fit(observed_rows, "id", "label", ["name"], "chance").collect()
+    assert len(judged) == 200 and all(round(row.chance) == row.label for row in judged)
+
+
 def test_a_single_class_gives_its_smoothed_share(spark):
     rows = spark.range(8).selectExpr("STRING(NULL) AS name", "0 AS label")
     assert {row.chance for row in train_classifier(rows, "label", ["name"])(rows, "chance").collect()} == {0.1}
