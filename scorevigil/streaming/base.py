@@ -20,10 +20,13 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A log of changes makes frequent small batches cheap, but every start has to replay it entry by entry. So only a job
+# that keeps running writes one. A job that ends when caught up saves the state's files, which the next start copies.
+WHILE_POLLING = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+
 _DEFINITION = "_definition.json"
 
 
@@ -62,10 +65,11 @@ class StreamJob(ABC):
         self._require_same_definition()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.foreachBatch(self.apply).trigger(**trigger)
-        unset = [name for name in STATE_ON_DISK if self.spark.conf.get(name, None) is None]
+        defaults = STATE_ON_DISK | (WHILE_POLLING if every else {})
+        unset = [name for name in defaults if self.spark.conf.get(name, None) is None]
         try:
             for name in unset:
-                self.spark.conf.set(name, STATE_ON_DISK[name])
+                self.spark.conf.set(name, defaults[name])
             return writer.start(outputMode="update", checkpointLocation=f"{self.folder}/checkpoint")
         finally:
             for name in unset:

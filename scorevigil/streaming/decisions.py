@@ -18,7 +18,7 @@ from scorevigil.operators.decisions import APPLICATION
 from scorevigil.operators.documents import read_model_scores
 from scorevigil.sinks.stored_table import StoredTable
 from scorevigil.sources.tables import Source, open_tables
-from scorevigil.storage import cached
+from scorevigil.storage import cached, snapshot
 from scorevigil.streaming.base import StreamJob
 
 
@@ -236,20 +236,14 @@ class RescoringBursts(StreamJob):
         slots = batch.groupBy(APPLICATION, *named(day="DATE(created_at)", slot=slot)).agg(
             *named(first_at="min(created_at)", last_at="max(created_at)", decision_count="count(*)")
         )
-        with cached(slots.drop("day", "slot")) as arrived:
-            stored = self.runs.read(before=version, matching=arrived.select(APPLICATION))
-            self.runs.commit(self._merge(self._nearby(stored, arrived), arrived), version, delete_where="absorbed")
+        # Spark misses a cache of these rows where one plan holds them twice, and would run the stream's state again.
+        arrived = snapshot(slots.drop("day", "slot"))
+        stored = self.runs.read(before=version, matching=arrived.select(APPLICATION))
+        self.runs.commit(self._merge(stored, arrived), version, delete_where="absorbed")
 
     def result(self) -> DataFrame:
         return self.runs.read().where(f"decision_count >= {self.min_decisions}")
 
-    def _nearby(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        """The stored runs that come within a gap of a day with arrivals. No other run can change."""
-        gap = f"INTERVAL {self.gap_minutes} MINUTES"
-        reached = stored.selectExpr("*", f"explode(sequence(DATE(first_at - {gap}), DATE(last_at + {gap}))) AS day")
-        days = arrived.selectExpr(APPLICATION, "DATE(first_at) AS day")
-        return reached.join(days, days.columns, "left_semi").select(*stored.columns).distinct()
-
     def _merge(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
         """The runs that the arrivals start or change, and the stored runs that those have ``absorbed``."""
         pieces = stored.selectExpr("*", "TRUE AS stored").unionByName(arrived.selectExpr("*", "FALSE AS stored"))

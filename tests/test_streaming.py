@@ -216,3 +216,15 @@ def test_a_late_decision_joins_runs_on_both_sides_of_midnight(spark, tmp_path):
         write_file(tmp_path / "in" / f"{number}.parquet", "fraud_decisions", rows)
         job.catch_up(read_arrivals(spark, "fraud_decisions", f"{tmp_path}/in"))
     assert_result(job, [(1, midnight - timedelta(minutes=3), midnight + timedelta(minutes=5), 3)])
+
+
+def test_a_batch_of_bursts_passes_through_the_state_once_and_leaves_no_log_to_replay(spark, tmp_path):
+    start, job = datetime(2019, 6, 3), RescoringBursts(spark, f"{tmp_path}/job")
+    for number, minutes in enumerate([range(0, 10, 2), range(1, 10, 2)]):
+        rows = [{"id": at, APPLICATION: 1, "created_at": start + timedelta(minutes=at)} for at in minutes]
+        write_file(tmp_path / "in" / f"{number}.parquet", "fraud_decisions", rows)
+        query = job.start(read_arrivals(spark, "fraud_decisions", f"{tmp_path}/in"))
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"][0]["numRowsUpdated"] == 5
+    assert_result(job, [(1, start, start + timedelta(minutes=9), 10)])
+    assert not list(tmp_path.glob("job/checkpoint/state/**/*.changelog"))
