@@ -19,7 +19,9 @@ from scorevigil.operators.decisions import (
 )
 from scorevigil.operators.documents import read_model_scores
 from scorevigil.operators.joins import look_up
+from scorevigil.operators.spreading import spread_sums, task_count
 from scorevigil.plans.scoring import COPIES, loan_columns, monitored_loans, scored_loans
+from scorevigil.session import concurrently
 from scorevigil.sources.tables import Source, open_tables
 
 # The dated source tables, and the column that dates their rows.
@@ -30,21 +32,28 @@ SOURCE_TIMES = {
     "confirmed_fraud_logs": "created_at",
 }
 
-# Each source check: whose tallies it adds up, the tally of the rows that it checks, and how many of those fail.
+SOURCE_ROWS_PER_TASK = 600_000
+
+_BEYOND_FIRST = "IF(owner_id IS NULL, 0, entries - 1)"
+_LOANS, _DELIVERIES = ("application", "loans"), ("decision", "entries")
+
+# Each source check: the rows that it checks and those that fail, each as a kind of owner and what one of them adds.
 SOURCE_CHECKS = {
-    "loan_without_application": ("application", "loans", "IF(known = 1, 0, loans)"),
-    "loan_without_customer": ("customer", "loans", "IF(known = 1, 0, loans)"),
-    "loan_undated": ("application", "loans", "undated_loans"),
-    "amount_mismatch": ("application", "loans", "mismatches"),
-    "decision_repeated": ("application", "deliveries", "deliveries - decisions"),
-    "decision_without_application": ("application", "deliveries", "IF(known = 1, 0, deliveries)"),
-    "decision_undated": ("application", "deliveries", "undated"),
-    "document_unreadable": ("application", "deliveries", "unreadable"),
-    "score_out_of_range": ("application", "deliveries", "out_of_range"),
-    "reason_without_customer": ("customer", "reasons", "IF(known = 1, 0, reasons)"),
-    "extra_log": ("customer", "logs", "IF(owner_id IS NULL, 0, logs - 1)"),
-    "extra_newest_risk": ("application", "risks", "IF(owner_id IS NULL, 0, greatest(newest_risks - 1, 0))"),
+    "loan_without_application": (_LOANS, ("application", "IF(known > 0, 0, loans)")),
+    "loan_without_customer": (_LOANS, ("customer", "IF(known > 0, 0, loans)")),
+    "loan_undated": (_LOANS, ("undated", "loans")),
+    "amount_mismatch": (_LOANS, ("mismatch", "loans")),
+    "decision_repeated": (_DELIVERIES, ("decision", "entries - 1")),
+    "decision_without_application": (_DELIVERIES, ("application", "IF(known > 0, 0, entries)")),
+    "decision_undated": (_DELIVERIES, ("undated", "entries")),
+    "document_unreadable": (_DELIVERIES, ("unreadable", "entries")),
+    "score_out_of_range": (_DELIVERIES, ("out_of_range", "entries")),
+    "reason_without_customer": (("customer", "entries"), ("customer", "IF(known > 0, 0, entries)")),
+    "extra_log": (("logged_customer", "entries"), ("logged_customer", _BEYOND_FIRST)),
+    "extra_newest_risk": (("newest_risk", "entries"), ("newest_risk", _BEYOND_FIRST)),
 }
+_OWNERS = sorted({owner for check in SOURCE_CHECKS.values() for owner, _ in check})
+_TALLIES = ("known", "loans", "entries")
 
 
 def data_freshness(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -73,8 +82,8 @@ def data_freshness(spark: SparkSession, source: Source, settings: Settings = DEF
 def source_quality_checks(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the source faults that silently drop, repeat or distort rows in the reports: one row per check.
 
-    Every table is read once. Its rows are tallied under the application or customer that they name, all in one
-    aggregation, so nothing is joined and a hot id shrinks to one row per task.
+    Every table's columns are read once. Its rows are tallied under the ids that they name and the faults that they
+    have, so nothing is joined and a hot id shrinks to one row per task. A count of the rows sizes the tasks.
     """
     frames = open_tables(spark, source).read_all(
         {
@@ -88,11 +97,10 @@ def source_quality_checks(spark: SparkSession, source: Source, settings: Setting
         }
     )
     checks = (
-        f"struct({literal(name)} AS check_name, {_total(checked, owner)} AS checked_rows, "
-        f"{_total(failed, owner)} AS failed_rows)"
-        for name, (owner, checked, failed) in SOURCE_CHECKS.items()
+        f"struct({literal(name)} AS check_name, {_total(*checked)} AS checked_rows, {_total(*failed)} AS failed_rows)"
+        for name, (checked, failed) in SOURCE_CHECKS.items()
     )
-    totals = _source_tallies(frames, settings).agg(*named(checks=f"array({', '.join(checks)})"))
+    totals = _source_tallies(spark, frames, settings).agg(*named(checks=f"array({', '.join(checks)})"))
     return totals.selectExpr("inline(checks)")
 
 
@@ -134,41 +142,44 @@ def scoring_coverage_funnel(spark: SparkSession, source: Source, settings: Setti
     return known.selectExpr("*", f"{stage} AS stage").groupBy("created_week").agg(*counts)
 
 
-def _source_tallies(frames: Mapping[str, DataFrame], settings: Settings) -> DataFrame:
-    """The counts behind ``SOURCE_CHECKS`` for every application and customer that any table names, null included."""
-    faults = {
+def _source_tallies(spark: SparkSession, frames: Mapping[str, DataFrame], settings: Settings) -> DataFrame:
+    """For every owner, null included: how often it is ``known``, its ``loans`` and its ``entries`` in another table."""
+    decision_faults = {
         "undated": "created_at IS NULL",
         "unreadable": "NOT readable",
         "out_of_range": "isnan(score_5) OR score_5 < 0 OR score_5 > 1",
     }
-    deliveries = read_model_scores(frames["fraud_decisions"], settings).select("id", APPLICATION, *named(**faults))
-    decisions = deliveries.groupBy(*deliveries.columns).agg(*named(deliveries="count(*)"))
-    faulty = {name: f"IF({name}, deliveries, 0)" for name in faults}
-    loan_faults = {"undated_loans": "created_date IS NULL", "mismatches": "100 * loan_amount != amount_cents"}
+    loan_faults = {"undated": "created_date IS NULL", "mismatch": "100 * loan_amount != amount_cents"}
+    deliveries = read_model_scores(frames["fraud_decisions"], settings)
     application, customer = {"application": APPLICATION}, {"customer": "customer_id"}
     parts = [
-        _tallied(frames["customer_applications"], {"application": "id"}, known="id IS NOT NULL"),
-        _tallied(frames["customers"], {"customer": "id"}, known="id IS NOT NULL"),
-        _tallied(frames["loans"], application | customer, loans="1", **loan_faults),
-        _tallied(decisions, application, decisions="1", deliveries="deliveries", **faulty),
-        _tallied(frames["customer_fraud_reasons"], customer, reasons="1"),
-        _tallied(frames["confirmed_fraud_logs"], customer, logs="1"),
-        _tallied(frames["identity_risk"], application, risks="1", newest_risks="row_num_recent = 1"),
+        _tallied(frames["customer_applications"].dropna(), "known", {"application": "id"}),
+        _tallied(frames["customers"].dropna(), "known", {"customer": "id"}),
+        _tallied(frames["loans"], "loans", application | customer, **loan_faults),
+        _tallied(deliveries, "entries", application | {"decision": "id"}, **decision_faults),
+        _tallied(frames["customer_fraud_reasons"], "entries", customer),
+        _tallied(frames["confirmed_fraud_logs"], "entries", {"logged_customer": "customer_id"}),
+        _tallied(frames["identity_risk"], "entries", {"newest_risk": f"IF(row_num_recent = 1, {APPLICATION}, NULL)"}),
     ]
-    rows = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
-    sums = {name: f"sum({name})" for name in rows.drop("owner", "owner_id", "known").columns}
-    return rows.groupBy("owner", "owner_id").agg(*named(known="max(known)", **sums))
+    sizes = concurrently(spark, lambda rows: rows.count(), frames.values())
+    tasks = task_count(spark, sum(sizes), SOURCE_ROWS_PER_TASK)
+    sums = {name: f"INT(tally = {number})" for number, name in enumerate(_TALLIES)}
+    return spread_sums(reduce(DataFrame.union, parts), ["owner", "owner_id"], sums, tasks)
 
 
-def _tallied(rows: DataFrame, owners: Mapping[str, str], **counts: str) -> DataFrame:
-    """What each row adds to the ``counts`` of its ``owners``, which map a kind of owner to the column with its id."""
-    pairs = ", ".join(f"{literal(owner)}, {column}" for owner, column in owners.items())
-    added = (f"BIGINT({count}) AS {name}" for name, count in counts.items())
-    return rows.selectExpr(f"stack({len(owners)}, {pairs}) AS (owner, owner_id)", *added)
+def _tallied(rows: DataFrame, tally: str, owners: Mapping[str, str], **faults: str) -> DataFrame:
+    """A row for each time that a source row counts in a tally.
+
+    ``owners`` map a kind of owner to its id. ``faults`` are owners without an id, of the rows that meet a condition.
+    """
+    marks = [f"{_OWNERS.index(owner)}, {value}, TRUE" for owner, value in owners.items()]
+    marks += [f"{_OWNERS.index(fault)}, BIGINT(NULL), {condition}" for fault, condition in faults.items()]
+    stacked = rows.selectExpr(f"stack({len(marks)}, {', '.join(marks)}) AS (owner, owner_id, counts)")
+    return stacked.where("counts").selectExpr("owner", "owner_id", f"{_TALLIES.index(tally)} AS tally")
 
 
-def _total(count: str, owner: str) -> str:
-    return f"coalesce(sum({count}) FILTER (WHERE owner = {literal(owner)}), 0)"
+def _total(owner: str, count: str) -> str:
+    return f"coalesce(sum({count}) FILTER (WHERE owner = {_OWNERS.index(owner)}), 0)"
 
 
 def _rows_named(spark: SparkSession, column: str, *names: str) -> DataFrame:
