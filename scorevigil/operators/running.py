@@ -19,6 +19,7 @@ def running_totals(
     sums: Mapping[str, str] | None = None,
     descending: bool = False,
     only: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Sum rows per group and position, and accumulate the sums along each group's order.
 
@@ -35,6 +36,8 @@ def running_totals(
         sums: expressions that are only summed per position, by name.
         only: a condition on the sums. Positions that fail it are counted but not returned, which spares
             them the last shuffle. The subtotals are then returned too, as rows with a null position.
+        tasks: deal the bands, which must then be of type int, to so many tasks in turn. Otherwise Spark packs them
+            into tasks by their compressed size.
 
     Returns:
         One row per group and position with every sum and, for each of ``counts``,
@@ -44,13 +47,20 @@ def running_totals(
     group = [quoted(key) for key in keys]
     position = [quoted(column) for column in order]
     in_band = [*group, "_band"]
-    cells = (
-        rows.selectExpr("*", f"{band} AS _band")
-        .groupingSets([in_band + position, in_band], *in_band, *position)
-        .agg(*named(_subtotal="grouping_id() > 0", **{name: f"sum({value})" for name, value in measures.items()}))
-    )
-
+    banded = rows.selectExpr("*", f"{band} AS _band")
+    summed = {name: f"sum({value})" for name, value in measures.items()}
     siblings = ", ".join([*group, "IF(_subtotal, NULL, _band)"])
+    if tasks:
+        # Grouping sets would discard the placement of the bands, and shuffle them again.
+        twice = banded.repartitionById(tasks, "_band").selectExpr("*", "explode(array(FALSE, TRUE)) AS _subtotal")
+        places = named(**{column: f"IF(_subtotal, NULL, {quoted(column)})" for column in order})
+        cells = twice.groupBy(*in_band, *places, "_subtotal").agg(*named(**summed))
+        task = f"IF(_subtotal, hash({siblings}), _band) AS _task"
+        cells, siblings = cells.selectExpr("*", task).repartitionById(tasks, "_task"), f"{siblings}, _task"
+    else:
+        levels = banded.groupingSets([in_band + position, in_band], *in_band, *position)
+        cells = levels.agg(*named(_subtotal="grouping_id() > 0", **summed))
+
     ordering = ", ".join(f"{column} {'DESC' if descending else 'ASC'}" for column in ["_band", *position])
     frame = f"PARTITION BY {siblings} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND"
     accumulated = cells.selectExpr(

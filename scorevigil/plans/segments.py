@@ -14,9 +14,18 @@ from pyspark.sql import functions as F
 from scorevigil.config import DEFAULTS, LAST_30_DAYS, LAUNCH, PROCESSING, STANDARD_METRICS, WITH_COPIES, Settings
 from scorevigil.functions.sql import exact_product, literal, named
 from scorevigil.operators.joins import join_groups, look_up
-from scorevigil.operators.metrics import TOTALS, evaluate, evaluate_totals, group_totals, merge_totals, metrics_of
+from scorevigil.operators.metrics import (
+    TOTALS,
+    evaluate,
+    evaluate_totals,
+    group_totals,
+    in_roles,
+    merge_totals,
+    metrics_of,
+)
 from scorevigil.operators.periods import metric_rows, tag_periods
 from scorevigil.operators.raking import rake
+from scorevigil.operators.spreading import spread_sums, task_count
 from scorevigil.plans.reports import COUNTED_METRICS
 from scorevigil.plans.scoring import COPIES, IDENTITY_TIER, LABEL, PARTNER, scored_loans
 from scorevigil.sources.tables import Source, open_tables
@@ -25,6 +34,9 @@ from scorevigil.storage import snapshot
 # A borrower's history, by the least number of earlier loans that it takes.
 HISTORIES = {"serial": 10, "repeat": 2, "second": 1, "first": 0}
 
+# How many sums of one segment and score a task of the drilldown holds, about.
+CELLS_PER_TASK = 500_000
+
 
 def segment_report(
     spark: SparkSession,
@@ -46,7 +58,8 @@ def segment_drilldown(
     """Whole-history metrics for every combination of the attributes, with all subtotals and the total.
 
     ``grouped_by`` names the attributes that a row is split by; the others are null in it. Loans are summed per finest
-    segment and score first, and only those sums are repeated for the subtotals.
+    segment and score first, and only those sums are repeated for the subtotals. Where scores rarely repeat, there are
+    nearly as many sums as loans, so the number of tasks follows a count of the loans.
     """
     subsets = [subset for size in range(len(attributes) + 1) for subset in combinations(attributes, size)]
     names = {literal("+".join(subset) or "total"): subset for subset in subsets}
@@ -56,10 +69,12 @@ def segment_drilldown(
         )
         for attribute in attributes
     }
-    loans = scored_loans(spark, source, settings, LABEL, COPIES, PARTNER)
-    cells = group_totals(loans, [*attributes, WITH_COPIES.score], WITH_COPIES)
+    tables = open_tables(spark, source)
+    loans = scored_loans(spark, tables, settings, LABEL, COPIES, PARTNER)
+    tasks = task_count(spark, tables.read("loans", "id").count() * len(subsets), CELLS_PER_TASK)
+    cells = spread_sums(in_roles(loans, WITH_COPIES), [*attributes, WITH_COPIES.score], TOTALS, tasks)
     grouped = cells.selectExpr("*", f"explode(array({', '.join(names)})) AS grouped_by").withColumns(masked)
-    return evaluate_totals(grouped, ["grouped_by", *attributes], WITH_COPIES.score, COUNTED_METRICS)
+    return evaluate_totals(grouped, ["grouped_by", *attributes], WITH_COPIES.score, COUNTED_METRICS, tasks)
 
 
 def identity_tier_report(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

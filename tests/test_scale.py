@@ -204,6 +204,16 @@ def test_subtotals_repeat_sums_and_not_loans(large, awkward):
     assert "Aggregate" in below_the_repeat.splitlines()[1]
 
 
+def test_subtotals_take_more_tasks_for_more_loans_and_stay_exact(large, awkward, monkeypatch):
+    monkeypatch.setattr(segments, "CELLS_PER_TASK", 400, raising=False)
+    report = segments.segment_drilldown(large, awkward)
+    above_the_repeat = physical_plan(report).split("Generate explode([total")[0]
+    shuffles = re.findall(r"Exchange \w+\(.*, (\d+)\), (\w+)", above_the_repeat)
+    repeated = 8 * Tables.in_folder(large, awkward).read("loans").count()
+    assert [origin for tasks, origin in shuffles[-3:] if int(tasks) >= repeated / 400] == ["REPARTITION_BY_NUM"] * 3
+    assert_same_rows(report, ask_duckdb(awkward, "FROM $segment_drilldown"))
+
+
 def test_few_copies_stay_in_their_task_and_many_are_spread(large):
     rows = large.range(100, numPartitions=1).selectExpr("id", f"IF(id = 0, 2000000, {COPIES_IN_PLACE}) AS copies")
     placed = repeat_rows(rows, "copies", "id").selectExpr("id = 0 AS many", "spark_partition_id() AS task")
