@@ -56,7 +56,9 @@ def refresh_scores(table: StoredTable, tables: Tables, since: date, settings: Se
 
     loans = look_up(look_up(frames["loans"], applications, APPLICATION, "left"), customers, "customer_id", "left")
     touched = snapshot(loans.where(f"{is_new['loans']} OR decided OR labelled"))
-    decisions = look_up(frames["fraud_decisions"], touched.select(APPLICATION).distinct(), APPLICATION, "left_semi")
+    # A task holds only its share of these ids. A merge join would sort every document of the history first.
+    rescored = touched.select(APPLICATION).distinct().hint("shuffle_hash")
+    decisions = look_up(frames["fraud_decisions"], rescored, APPLICATION, "left_semi")
     wanted = _stored_columns(table, tables.replacing(loans=touched, fraud_decisions=decisions), settings)
     table.reconcile(table.read(matching=touched.selectExpr("id AS loan_id")), wanted, table.next_version())
 

@@ -155,9 +155,9 @@ def scored_loans(
             loans = loans.where(f"{variant.time_column} >= {midnight(since)}")
         recent = since_model_start(section["fraud_decisions"], settings, since)
         scores = read_model_scores(governing_decisions(recent, settings.loan_zone), settings, PREVIOUS_SCORE in extras)
-        applications = with_verdict(scores, "score_5", settings.threshold).join(
-            section["customer_applications"].withColumnRenamed("id", APPLICATION), APPLICATION
-        )
+        # Ids compress so well that Spark would broadcast millions of applications, judging by the size of their files.
+        known = section["customer_applications"].withColumnRenamed("id", APPLICATION).hint("merge")
+        applications = with_verdict(scores, "score_5", settings.threshold).join(known, APPLICATION)
         if with_identity:
             applications = applications.join(newest_identity_checks(section["identity_risk"]), APPLICATION, "left")
         return look_up(loans, applications, APPLICATION, where=governs(variant.time_column), colocated=colocated)
