@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorevigil.config import DEFAULTS, STANDARD_METRICS, WITH_COPIES, Settings
 from scorevigil.functions.sql import literal
-from scorevigil.functions.times import DateRange
+from scorevigil.functions.times import DateRange, bucket_start
 from scorevigil.operators.metrics import evaluate
+from scorevigil.operators.running import score_bands
 from scorevigil.plans.reports import COUNTED_METRICS
 from scorevigil.plans.scoring import COPIES, LABEL_TIME, scored_loans
 from scorevigil.sinks.publication import Publication
@@ -21,7 +22,10 @@ from scorevigil.sources.tables import Source
 from scorevigil.storage import new_folder, snapshot
 
 HISTORY = "period_history"
+# The rows that one task ranks, counting a loan once for each run that sees it.
+RANKED_PER_TASK = 100_000
 _REACH = timedelta(60)
+_RUNS_PER_LOAN = _REACH.days // 7 + 1
 _HISTORY_SCHEMA = ", ".join(
     ["period_name string", "row_count bigint", *(f"{metric} double" for metric in STANDARD_METRICS), "run_date date"]
 )
@@ -68,20 +72,41 @@ def backfill_period_reports(
 
 
 def periods_as_known(loans: DataFrame, run_dates: Sequence[date]) -> DataFrame:
-    """Metrics of the ``current`` and ``prev30`` periods of each Monday, with only the labels recorded before it."""
+    """Metrics of the ``current`` and ``prev30`` periods of each Monday, with only the labels recorded before it.
+
+    Up to nine runs see a loan. The loans are cut into bands of scores before they are repeated for those runs, so the
+    repeats arise in tasks that were sized for them, and only those with fraud are shuffled.
+    """
     reach = DateRange(min(run_dates) - _REACH, max(run_dates))
+    dated = loans.where(reach.holds("created_date")).selectExpr(
+        "*", "DATE(created_date) AS created_day", f"{bucket_start(LABEL_TIME, 'week')} AS label_week"
+    )
+    # After summing, the calendar bounds the rows of one score, however many loans share it.
+    bands = score_bands(
+        dated,
+        [],
+        WITH_COPIES.score,
+        {COPIES: COPIES, "amount": f"{WITH_COPIES.amount} * {COPIES}"},
+        apart=["prediction", "created_week", "created_day", "label_week"],
+        band_rows=RANKED_PER_TASK // min(len(run_dates), _RUNS_PER_LOAN),
+    )
     runs = (
-        loans.where(reach.holds("created_date"))
-        .selectExpr("*", "explode(sequence(7, datediff(created_date, created_week) + 60, 7)) AS days_on")
+        bands.selectExpr("*", "explode(sequence(7, datediff(created_day, created_week) + 60, 7)) AS days_on")
         .selectExpr("*", "created_week + days_on AS run_date")
         .where(f"run_date IN ({', '.join(map(literal, run_dates))})")
         .selectExpr(
             "*",
-            "IF(datediff(run_date, created_date) <= 30, 'current', 'prev30') AS period_name",
-            f"IF(DATE({LABEL_TIME}) < run_date, 1, 0) AS known_fraud",
+            "IF(datediff(run_date, created_day) <= 30, 'current', 'prev30') AS period_name",
+            "IF(label_week < run_date, 1, 0) AS known_fraud",
         )
     )
-    return evaluate(runs, ["run_date", "period_name"], COUNTED_METRICS, replace(WITH_COPIES, label="known_fraud"))
+    # The amounts hold their copies already, and must not be weighted again.
+    roles = replace(WITH_COPIES, label="known_fraud", amount=None)
+    amounts = {
+        "fraud_amount": "IF(known_fraud = 1, amount, NULL)",
+        "missed_amount": "IF(known_fraud = 1 AND prediction = 0, amount, NULL)",
+    }
+    return evaluate(runs, ["run_date", "period_name"], COUNTED_METRICS, roles, amounts, placed=True)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
