@@ -29,7 +29,11 @@ def since_model_start(decisions: DataFrame, settings: Settings, since: date | No
 
 
 def governing_decisions(
-    decisions: DataFrame, zone: str, carry: str = "model_scores", summaries: Mapping[str, str] | None = None
+    decisions: DataFrame,
+    zone: str,
+    carry: str = "model_scores",
+    summaries: Mapping[str, str] | None = None,
+    other_key: str | None = None,
 ) -> DataFrame:
     """The one or two decisions per application that can be the newest qualifying one for a loan.
 
@@ -41,12 +45,17 @@ def governing_decisions(
     Args:
         carry: the column of the decision to return with it.
         summaries: aggregates over all of an application's decisions to return as well, by name.
+        other_key: the key of rows of another kind that are stacked with the decisions, in which it is null. Each of
+            its values is returned once, in a row without a decision, so one pass reduces both kinds.
     """
     summaries = summaries or {}
+    keys, usable = [APPLICATION], f"{APPLICATION} IS NOT NULL AND created_at IS NOT NULL"
+    if other_key:
+        keys, usable = [APPLICATION, other_key], f"({usable}) OR {other_key} IS NOT NULL"
     decision = f"struct(created_at, id, {carry})"
     newest = (
-        decisions.where(f"{APPLICATION} IS NOT NULL AND created_at IS NOT NULL")
-        .groupBy(APPLICATION)
+        decisions.where(usable)
+        .groupBy(*keys)
         .agg(
             *named(
                 newest=f"max({decision})",
@@ -65,8 +74,8 @@ def governing_decisions(
            array(struct(newest AS decision, newest_local AS until, NULL AS after),
                  struct(overtaken AS decision, overtaken_local AS until, newest_local AS after)),
            array(struct(newest AS decision, newest_local AS until, NULL AS after)))"""
-    return newest.selectExpr(APPLICATION, *summaries, f"inline({candidates})").selectExpr(
-        APPLICATION,
+    return newest.selectExpr(*keys, *summaries, f"inline({candidates})").selectExpr(
+        *keys,
         "decision.id AS decision_id",
         "decision.created_at AS decided_at",
         "until AS decided_at_local",

@@ -62,7 +62,7 @@ class WeeklyConfusion(StreamJob):
         return since_model_start(decisions, self.settings).unionByName(customers, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        with cached(self._news(batch)) as news:
+        with cached(self._arrivals(batch)) as arrived, cached(self._news(arrived)) as news:
             stored = self.states.read(before=version, matching=news.select("loan_id"))
             self.states.commit(_next_states(stored, news), version)
         self.weeks.add(_weekly_corrections(self.states.written_in(version)), version)
@@ -71,12 +71,20 @@ class WeeklyConfusion(StreamJob):
         metrics = ["true_positives", "false_positives", "false_negatives", "true_negatives", "precision", "recall"]
         return metrics_of(self.weeks.read().where("fraud_rows + clean_rows > 0"), ["created_week"], metrics)
 
-    def _news(self, batch: DataFrame) -> DataFrame:
+    def _arrivals(self, batch: DataFrame) -> DataFrame:
+        """A batch without its documents: the verdicts that can govern a loan, and a row per customer with a reason.
+
+        Every use of a batch reads all files of both streams again, whatever it selects, so this is the only one.
+        """
+        newest = governing_decisions(batch, self.settings.loan_zone, other_key="customer_id")
+        return with_score(newest, self.settings).drop("readable", "score")
+
+    def _news(self, arrived: DataFrame) -> DataFrame:
         """What a batch says about each loan: a row for its newest qualifying decision, and one if it is fraud."""
-        verdicts = with_score(governing_decisions(batch, self.settings.loan_zone), self.settings)
-        by_application, by_customer = (table.candidates(batch) for table in self._loans)
+        verdicts, customers = arrived.drop("customer_id"), arrived.select("customer_id")
+        by_application, by_customer = (table.candidates(arrived) for table in self._loans)
         decided = look_up(by_application, verdicts, APPLICATION, where=governs("created_date"))
-        labelled = look_up(by_customer, batch.select("customer_id").distinct(), "customer_id")
+        labelled = look_up(by_customer, customers, "customer_id")
         return decided.selectExpr(*_LOAN, "decided_at", "decision_id", "prediction", "0 AS fraud").unionByName(
             labelled.selectExpr(*_LOAN, "1 AS fraud"), allowMissingColumns=True
         )

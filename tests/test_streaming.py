@@ -24,7 +24,7 @@ from scorevigil.streaming.loans import MissedFraudAlerts, UndecidedLoans, Weekly
 from scorevigil.version5 import SETTINGS
 from tests.brute_force import document_scores, grouped, model_score
 from tests.compare import ask_duckdb, assert_same_rows
-from tests.lending import awkward_rows, in_chicago, in_utc, write_file
+from tests.lending import awkward_rows, document, in_chicago, in_utc, write_file, write_tables
 
 APPLICATION = "customer_application_id"
 ROWS = awkward_rows()
@@ -145,6 +145,32 @@ def test_weekly_confusion_ends_at_the_batch_report(run, awkward):
     assert_same_rows(run(WeeklyConfusion, awkward).result(), ask_duckdb(awkward, expected))
 
 
+def test_weekly_confusion_reads_each_arriving_row_once_and_passes_over_unusable_ones(spark, tmp_path):
+    def decision(number, application, scores, at=in_utc(datetime(2019, 6, 3, 13))):
+        return {"id": number, APPLICATION: application, "created_at": at, "model_scores": scores}
+
+    noon, ids = datetime(2019, 6, 3, 12), [{"id": number} for number in (1, 2, 3)]
+    loans = [row | {APPLICATION: row["id"], "customer_id": 4 - row["id"], "created_date": noon} for row in ids]
+    source = write_tables(tmp_path / "source", loans=loans, customer_applications=ids, customers=ids)
+    # The damaged document and the decision that repeats an id with other content are made up for the test.
+    repeated = [decision(1, 1, document(0.9))] * 2 + [decision(2, 2, document(0.9)), decision(2, 2, "~damaged")]
+    unusable = [decision(4, None, document(0.9)), decision(5, 3, document(0.9), at=None)]
+    deliveries = [
+        ([*repeated, decision(3, 3, document(0.01)), *unusable], [1, 1, None, 99], (0, 1, 1, 0)),
+        ([], [3, 1], (1, 0, 1, 0)),
+        ([], [], (1, 0, 1, 0)),
+        ([decision(6, 3, None)], [], (1, 0, 0, 0)),
+    ]
+    job = WeeklyConfusion(spark, f"{tmp_path}/job", source)
+    for number, (decisions, customers, counts) in enumerate(deliveries):
+        for table, rows in zip(job.reads, (decisions, [{"customer_id": customer} for customer in customers])):
+            write_file(tmp_path / table / f"{number}.parquet", table, rows)
+        query = job.start(*(read_arrivals(spark, table, f"{tmp_path}/{table}") for table in job.reads))
+        query.awaitTermination()
+        assert [row[:5] for row in job.result().collect()] == [(noon.date(), *counts)]
+        assert query.lastProgress["numInputRows"] == len(decisions) + len(customers)
+
+
 def test_missed_fraud_alerts(run, awkward):
     passed = ask_duckdb(awkward, "FROM $scored_loans WHERE issued = 1 AND prediction = 0 AND suspected_fraud = 1")
     expected = [
