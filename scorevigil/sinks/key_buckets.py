stream_rescoring_bursts: drop the second pass over the stored runs

Symptom: Each batch went over its merged runs twice to store them, and the result scanned every version of changes twice.
Evidence: On 0.06 GB, 9 of 42 stages cached and counted runs to pick a number of buckets, and the result read 4.4 million rows from a table of 2.6 million.
Fix: The buckets are sized by a count observed while the arrivals are saved, and a stored table is read in one scan once its changes outweigh its oldest version.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1228 -> 1248 s, shuffle 3.85 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 1.93 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4566 -> 4430 s, shuffle 23.13 -> 22.79 GB, spill 0.00 -> 0.00 GB, read 20.16 -> 12.05 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 638 -> 705 MB; with hot keys, at 1 GB of input CPU 2142 -> 1135 s, shuffle 3.41 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 1.75 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -14,20 +14,26 @@ MAX_BUCKETS = 1 << 16
 _PREFIX = "bucket="
 
 
-def write_by_key(rows: DataFrame, path: str, key: str) -> None:
+def write_by_key(rows: DataFrame, path: str, key: str, expected_rows: int | None = None) -> None:
     """Write rows to a new folder, in as many buckets as keep each under about ``BUCKET_ROWS``, ordered by the key.
 
     The ``n`` buckets are a power of two and are numbered from ``n`` on, so each one's name tells how many there are.
     A bucket that a frequent key overfills is written by several tasks. A single bucket is the folder itself.
+    The rows are cached to be counted, unless the caller knows roughly how many to expect.
     """
-    with cached(rows):
-        buckets = min(1 << (rows.count() // BUCKET_ROWS).bit_length(), MAX_BUCKETS)
-        if buckets == 1:
-            rows.coalesce(1).sortWithinPartitions(key).write.parquet(path)
-            return
-        placed = rows.selectExpr("*", f"{buckets} + pmod(xxhash64({key}), {buckets}) AS bucket")
-        ordered = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", key)
-        ordered.write.parquet(path, partitionBy="bucket")
+    if expected_rows is None:
+        with cached(rows):
+            write_by_key(rows, path, key, rows.count())
+        return
+    buckets = min(1 << (expected_rows // BUCKET_ROWS).bit_length(), MAX_BUCKETS)
+    if buckets == 1:
+        # Coalescing rows that are yet to be computed would move that work into the one task too.
+        together = rows.coalesce(1) if rows.is_cached else rows.repartition(1)
+        together.sortWithinPartitions(key).write.parquet(path)
+        return
+    placed = rows.selectExpr("*", f"{buckets} + pmod(xxhash64({key}), {buckets}) AS bucket")
+    ordered = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", key)
+    ordered.write.parquet(path, partitionBy="bucket")
 
 
 def paths_holding(keys: DataFrame, folders: Sequence[str]) -> list[str]:

@@ -79,7 +79,10 @@ class StoredTable:
         if not self.keys or len(folders) < 2:
             return self._live(self._load(folders))
         # The oldest folder usually holds most of the rows. It is not shuffled while the changes are few.
-        changes, oldest = self._load(folders[:-1]), self._load(folders[-1:])
+        # That takes a second scan of the changes, so once they outweigh the oldest folder it counts as one of them.
+        sizes = [self._folder.size(folder) for folder in folders]
+        split = -1 if sizes[-1] >= sum(sizes[:-1]) else len(folders)
+        changes, oldest = self._load(folders[:split]), self._load(folders[split:])
         untouched = join_groups(oldest, changes.select(*self.keys), self.keys, "left_anti")
         return self._live(untouched).union(self._newest(changes))
 
@@ -91,9 +94,14 @@ class StoredTable:
         """The rows that ``commit`` inserted or updated in a version."""
         return self._live(self._load(self._committed(self._attempts(f"{version}-changes"))))
 
-    def commit(self, rows: DataFrame, version: int, delete_where: str = "FALSE") -> None:
-        """Insert or update rows, at most one per key, or delete those that meet a condition."""
-        self._write(rows, version, "changes", delete_where)
+    def commit(
+        self, rows: DataFrame, version: int, delete_where: str = "FALSE", expected_rows: int | None = None
+    ) -> None:
+        """Insert or update rows, at most one per key, or delete those that meet a condition.
+
+        A rough number of ``expected_rows`` spares a partitioned table a pass to count them. It only sizes the buckets.
+        """
+        self._write(rows, version, "changes", delete_where, expected_rows)
         if not self.keys:
             self._merge_latest(version)
         elif len(self._folders(version + 1)) > self._compact_after:
@@ -124,7 +132,7 @@ class StoredTable:
             first = min(first, _versions_in(folders[-1]).start)
             self._write(self._live(self._load(folders)), version, f"since{first}", "FALSE")
 
-    def _write(self, rows: DataFrame, version: int, kind: str, deleted: str) -> None:
+    def _write(self, rows: DataFrame, version: int, kind: str, deleted: str, expected_rows: int | None = None) -> None:
         attempts = self._attempts(f"{version}-{kind}")
         if self._committed(attempts):
             # A stream that repeats a batch still needs its rows computed, to bring its state up to date.
@@ -134,7 +142,7 @@ class StoredTable:
         columns = (f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self._types.items())
         stamped = rows.selectExpr(*columns, f"{version}L AS _version", f"{deleted} AS _deleted")
         if self._partition_by:
-            write_by_key(stamped, self._folder / folder, self._partition_by)
+            write_by_key(stamped, self._folder / folder, self._partition_by, expected_rows)
         else:
             stamped.write.parquet(self._folder / folder)
         self._folder.write_text(f"{folder}/{_COMMITTED}")

@@ -90,6 +90,10 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._hadoop_path(self.path))]
 
+    def size(self, name: str) -> int:
+        """The bytes of all files at or below this relative path."""
+        return self._files.getContentSummary(self._hadoop_path(self / name)).getLength()
+
     def write_text(self, name: str, text: str = "") -> None:
         """Create or replace a marker file."""
         stream = self._files.create(self._hadoop_path(self / name), True)

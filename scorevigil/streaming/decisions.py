@@ -8,7 +8,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from scorevigil.config import Settings
 from scorevigil.functions.scores import verdict
@@ -16,11 +16,15 @@ from scorevigil.functions.sql import named
 from scorevigil.functions.times import bucket_start
 from scorevigil.operators.decisions import APPLICATION
 from scorevigil.operators.documents import read_model_scores
+from scorevigil.operators.spreading import task_count
 from scorevigil.sinks.stored_table import StoredTable
 from scorevigil.sources.tables import Source, open_tables
 from scorevigil.storage import cached, snapshot
 from scorevigil.streaming.base import StreamJob
 
+# The rows of a batch that one task merges with the stored rows of their keys.
+MERGED_PER_TASK = 50_000
+
 
 def with_score(decisions: DataFrame, settings: Settings) -> DataFrame:
     """Replace the documents by ``readable``, the monitored model's ``score`` (null for NaN) and its ``prediction``."""
@@ -236,22 +240,27 @@ class RescoringBursts(StreamJob):
         slots = batch.groupBy(APPLICATION, *named(day="DATE(created_at)", slot=slot)).agg(
             *named(first_at="min(created_at)", last_at="max(created_at)", decision_count="count(*)")
         )
+        counted = Observation()
         # Spark misses a cache of these rows where one plan holds them twice, and would run the stream's state again.
-        arrived = snapshot(slots.drop("day", "slot"))
+        arrived = snapshot(slots.drop("day", "slot").observe(counted, *named(slots="count(*)")))
+        count = counted.get["slots"]
         stored = self.runs.read(before=version, matching=arrived.select(APPLICATION))
-        self.runs.commit(self._merge(stored, arrived), version, delete_where="absorbed")
+        merged = self._merge(stored, arrived, task_count(self.spark, count, MERGED_PER_TASK))
+        # A slot starts or changes about one run.
+        self.runs.commit(merged, version, delete_where="absorbed", expected_rows=count)
 
     def result(self) -> DataFrame:
         return self.runs.read().where(f"decision_count >= {self.min_decisions}")
 
-    def _merge(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    def _merge(self, stored: DataFrame, arrived: DataFrame, tasks: int) -> DataFrame:
         """The runs that the arrivals start or change, and the stored runs that those have ``absorbed``."""
         pieces = stored.selectExpr("*", "TRUE AS stored").unionByName(arrived.selectExpr("*", "FALSE AS stored"))
         earlier = f"PARTITION BY {APPLICATION} ORDER BY first_at, stored ROWS BETWEEN UNBOUNDED PRECEDING AND"
         reach = f"max(last_at) OVER ({earlier} 1 PRECEDING) + INTERVAL {self.gap_minutes} MINUTES"
         run = f"OVER (PARTITION BY {APPLICATION}, run)"
         merged = (
-            pieces.selectExpr("*", f"coalesce(first_at >= {reach}, TRUE) AS opens")
+            pieces.repartition(tasks, APPLICATION)
+            .selectExpr("*", f"coalesce(first_at >= {reach}, TRUE) AS opens")
             .selectExpr("*", f"count_if(opens) OVER ({earlier} CURRENT ROW) AS run")
             .selectExpr(
                 APPLICATION,

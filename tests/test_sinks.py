@@ -13,7 +13,7 @@ from scorevigil.sinks.publication import TABLE_FORMATS, UnpublishedError
 from scorevigil.sinks.stored_table import StoredTable
 from scorevigil.sinks.workbook import Workbook
 from scorevigil.storage import new_folder, shared_folder
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 
 SCHEMA = "id bigint, name string"
 
@@ -103,6 +103,18 @@ def test_inserts_updates_deletes_and_reads_of_the_past(table, rows):
     assert table.next_version() == 2
 
 
+@pytest.mark.parametrize(("first", "later", "scans"), [(5000, 10, 3), (10, 5000, 1)])
+def test_changes_that_outweigh_the_oldest_version_are_scanned_once(spark, table, first, later, scans):
+    def numbered(count, name):
+        return spark.range(count, numPartitions=1).selectExpr("nullif(id, 0) AS id", f"'{name}' AS name")
+
+    table.commit(numbered(first, "first"), 0)
+    table.commit(numbered(later, "later").where("NOT id <=> 1"), 1, delete_where="id <=> 2")
+    expected = {key or None: "later" if key < later and key != 1 else "first" for key in range(5000) if key != 2}
+    assert physical_plan(table.read()).count("FileScan") == scans
+    assert sorted(map(tuple, table.read().collect()), key=str) == sorted(expected.items(), key=str)
+
+
 def test_a_version_is_written_once(table, rows):
     table.commit(rows((1, "a")), 0)
     table.commit(rows((1, "again"), (2, "b")), 0)

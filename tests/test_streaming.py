@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from scorevigil.sinks import key_buckets
 from scorevigil.sources.streams import read_arrivals
 from scorevigil.storage import Folder
 from scorevigil.streaming.decisions import (
@@ -254,3 +255,18 @@ def test_a_batch_of_bursts_passes_through_the_state_once_and_leaves_no_log_to_re
         assert query.lastProgress["stateOperators"][0]["numRowsUpdated"] == 5
     assert_result(job, [(1, start, start + timedelta(minutes=9), 10)])
     assert not list(tmp_path.glob("job/checkpoint/state/**/*.changelog"))
+
+
+@pytest.mark.parametrize("bucket_rows", [1, 1000])
+def test_runs_are_written_without_a_pass_to_count_them_whatever_arrives(spark, tmp_path, monkeypatch, bucket_rows):
+    def decision(minute):
+        return {"id": minute, APPLICATION: 1, "created_at": start + timedelta(minutes=minute)}
+
+    monkeypatch.setattr(key_buckets, "BUCKET_ROWS", bucket_rows)
+    monkeypatch.delattr(key_buckets, "cached")
+    start, job = datetime(2019, 6, 3), RescoringBursts(spark, f"{tmp_path}/job")
+    unusable = [decision(1) | {APPLICATION: None}, decision(2) | {"created_at": None}]
+    for number, rows in enumerate([unusable, map(decision, [0, 8, 8]), [], [decision(0)], [decision(4)]]):
+        write_file(tmp_path / "in" / f"{number}.parquet", "fraud_decisions", list(rows))
+        job.catch_up(read_arrivals(spark, "fraud_decisions", f"{tmp_path}/in"))
+    assert_result(job, [(1, start, start + timedelta(minutes=8), 3)])
