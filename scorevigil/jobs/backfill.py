period_report_backfill: meet larger sources with more tasks, not larger ones

Symptom: On large tables the sorts of the decisions and of both loan joins spilled to disk.
Evidence: A task sorts all that it reads, and 56 MB of decision files over 6 tasks already took 84 MB a task; the event log of a larger copy puts all spill in these sorts and none in the ranking.
Fix: While the backfill runs, a task reads about 16 MB of files or 8 MB of a shuffle, and the number of shuffle partitions follows the size of the sources. The session's settings return afterwards.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2116 -> 1490 s, shuffle 5.58 -> 2.29 GB, spill 1.15 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 49 -> 11 s, peak JVM execution memory of a task 1040 -> 126 MB; at 6 GB of input CPU 8409 -> 4595 s, shuffle 28.99 -> 13.87 GB, spill 8.11 -> 0.00 GB, read 4.99 -> 4.99 GB, longest task 117 -> 14 s, peak JVM execution memory of a task 2718 -> 361 MB; with hot keys, at 1 GB of input CPU 1778 -> 1449 s, shuffle 5.44 -> 2.10 GB, spill 0.11 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 1040 -> 126 MB.

@@ -17,6 +17,7 @@ from scorevigil.operators.metrics import evaluate
 from scorevigil.operators.running import score_bands
 from scorevigil.plans.reports import COUNTED_METRICS
 from scorevigil.plans.scoring import COPIES, LABEL_TIME, scored_loans
+from scorevigil.session import small_tasks
 from scorevigil.sinks.publication import Publication
 from scorevigil.sources.tables import Source
 from scorevigil.storage import new_folder, snapshot
@@ -56,18 +57,20 @@ def backfill_period_reports(
     pending = [day for day in days if day.weekday() == calendar.MONDAY and day not in finished]
 
     loans = scored_loans(spark, source, settings, LABEL_TIME, COPIES, since=min(pending, default=last_run) - _REACH)
-    if len(pending) > runs_per_commit:
-        loans = snapshot(loans.select("created_week", *replace(WITH_COPIES, label=LABEL_TIME).columns))
-    for start in range(0, len(pending), runs_per_commit):
-        run_dates = pending[start : start + runs_per_commit]
-        listed = ", ".join(map(literal, run_dates))
-        # A row without a period makes sure that a date which has no loans counts as finished too.
-        receipts = spark.sql(f"SELECT explode(array({listed})) AS run_date")
-        rows = periods_as_known(loans, run_dates).unionByName(receipts, allowMissingColumns=True)
-        history = _stored(spark, location).where(f"run_date NOT IN ({listed})").unionByName(rows)
-        about = {**asdict(settings), "first_run": run_dates[0], "last_run": run_dates[-1]}
-        Publication(spark, location).publish({HISTORY: history.hint("rebalance")}, about)
-        log.info("wrote the runs from %s to %s", run_dates[0], run_dates[-1])
+    # Scoring sorts all that a task reads: the decisions with their documents, and then both sides of every join.
+    with small_tasks(loans):
+        if len(pending) > runs_per_commit:
+            loans = snapshot(loans.select("created_week", *replace(WITH_COPIES, label=LABEL_TIME).columns))
+        for start in range(0, len(pending), runs_per_commit):
+            run_dates = pending[start : start + runs_per_commit]
+            listed = ", ".join(map(literal, run_dates))
+            # A row without a period makes sure that a date which has no loans counts as finished too.
+            receipts = spark.sql(f"SELECT explode(array({listed})) AS run_date")
+            rows = periods_as_known(loans, run_dates).unionByName(receipts, allowMissingColumns=True)
+            history = _stored(spark, location).where(f"run_date NOT IN ({listed})").unionByName(rows)
+            about = {**asdict(settings), "first_run": run_dates[0], "last_run": run_dates[-1]}
+            Publication(spark, location).publish({HISTORY: history.hint("rebalance")}, about)
+            log.info("wrote the runs from %s to %s", run_dates[0], run_dates[-1])
     return read_history(spark, location)
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED = {
     "spark.ui.enabled": "false",
@@ -24,6 +25,11 @@ RECOMMENDED = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# The compressed bytes that one of ``small_tasks`` reads. In a sort or a hash table they take about ten times as much.
+FILE_BYTES_PER_TASK = 16 << 20
+SHUFFLE_BYTES_PER_TASK = 8 << 20
+
+_STORED_TABLES = ("LogicalRelation", "HiveTableRelation", "DataSourceV2ScanRelation")
 _THREADS = 8
 _Item = TypeVar("_Item")
 _Result = TypeVar("_Result")
@@ -41,6 +47,46 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """For the length of a block, meet a larger input behind ``rows`` with more tasks, and not with larger ones.
+
+    A ``repartition`` would do that only at the cost of partial aggregation and of the splitting of hot join keys.
+    So this changes the session's settings, for its other threads too, except where they give smaller tasks already.
+    """
+    spark = rows.sparkSession
+    limits = {
+        "spark.sql.files.maxPartitionBytes": FILE_BYTES_PER_TASK,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": SHUFFLE_BYTES_PER_TASK,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 2 * SHUFFLE_BYTES_PER_TASK,
+    }
+    widths = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    width = max(shuffle_width(spark), -(-_input_bytes(rows) // FILE_BYTES_PER_TASK))
+    own = {name: spark.conf.get(name, None) for name in (*limits, *widths)}
+    as_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    try:
+        for name, limit in limits.items():
+            spark.conf.set(name, min(limit, as_bytes(own[name])) if own[name] else limit)
+        for name in widths:
+            spark.conf.set(name, width)
+        yield
+    finally:
+        for name, value in own.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The stored size of the tables behind rows, as far as the planner knows it. No row is read for this."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    # A checkpoint or a cache has only an estimate, which after a join can be the product of its sides.
+    tables = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() in _STORED_TABLES)
+    return sum(size for table in tables if (size := table.stats().sizeInBytes()) < unknown)
+
+
 def concurrently(spark: SparkSession, work: Callable[[_Item], _Result], items: Iterable[_Item]) -> list[_Result]:
     """Do work that mostly waits for small Spark jobs for several items at once, within the caller's job group."""
     with ThreadPoolExecutor(_THREADS) as pool:
