@@ -107,9 +107,9 @@ class StoredTable:
         elif len(self._folders(version + 1)) > self._compact_after:
             self.replace(self.read(before=version + 1), version)
 
-    def replace(self, rows: DataFrame, version: int) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, version, "whole", "FALSE")
+    def replace(self, rows: DataFrame, version: int, expected_rows: int | None = None) -> None:
+        """Make ``rows`` the whole table. ``expected_rows`` is as in ``commit``."""
+        self._write(rows, version, "whole", "FALSE", expected_rows)
 
     def reconcile(self, stored: DataFrame, wanted: DataFrame, version: int) -> None:
         """Commit the inserts, updates and deletes that turn some ``stored`` rows into the ``wanted`` ones."""

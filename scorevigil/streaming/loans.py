@@ -14,12 +14,13 @@ from scorevigil.functions.times import local_time, midnight
 from scorevigil.operators.decisions import APPLICATION, governing_decisions, governs, since_model_start
 from scorevigil.operators.joins import look_up
 from scorevigil.operators.metrics import metrics_of
+from scorevigil.operators.spreading import task_count
 from scorevigil.plans.scoring import COPIES, customer_facts, loan_columns, monitored_loans, scored_loans
 from scorevigil.sinks.stored_table import StoredTable
 from scorevigil.sources.tables import Source, open_tables
 from scorevigil.storage import cached, snapshot
 from scorevigil.streaming.base import StreamJob
-from scorevigil.streaming.decisions import with_score
+from scorevigil.streaming.decisions import MERGED_PER_TASK, with_score
 
 _LOAN = ("loan_id", "created_week", COPIES)
 _FIXED_LOANS = (
@@ -63,8 +64,11 @@ class WeeklyConfusion(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         with cached(self._arrivals(batch)) as arrived, cached(self._news(arrived)) as news:
+            # A loan has one or two rows of news, so this is also about the number of states that change.
+            count = news.count()
             stored = self.states.read(before=version, matching=news.select("loan_id"))
-            self.states.commit(_next_states(stored, news), version)
+            states = _next_states(stored, news, task_count(self.spark, count, MERGED_PER_TASK))
+            self.states.commit(states, version, expected_rows=count)
         self.weeks.add(_weekly_corrections(self.states.written_in(version)), version)
 
     def result(self) -> DataFrame:
@@ -94,8 +98,10 @@ class WeeklyConfusion(StreamJob):
         """The monitored loans, stored by application and by customer when the job first runs."""
         tables = [self.table(f"loans-by-{key}", _FIXED_LOANS, partition_by=key) for key in (APPLICATION, "customer_id")]
         if tables[-1].next_version() == 0:
-            tables[0].replace(self._monitored_loans(), 0)
-            tables[-1].replace(tables[0].read(), 0)
+            with cached(self._monitored_loans().select(*tables[0].values)) as loans:
+                count = loans.count()
+                for table in tables:
+                    table.replace(loans, 0, expected_rows=count)
         return tables
 
     def _monitored_loans(self) -> DataFrame:
@@ -114,10 +120,12 @@ class WeeklyConfusion(StreamJob):
         return look_up(loans, customer_facts(frames, COPIES), "customer_id")
 
 
-def _next_states(stored: DataFrame, news: DataFrame) -> DataFrame:
+def _next_states(stored: DataFrame, news: DataFrame, tasks: int) -> DataFrame:
     """The newer decision wins, and a fraud label stays."""
     known = stored.selectExpr("*", "TRUE AS stored").unionByName(news, allowMissingColumns=True)
-    merged = known.groupBy(*_LOAN).agg(
+    # With at most three rows per loan, merging them before the shuffle is not worth a sort of its own.
+    dealt = known.repartition(tasks, "loan_id")
+    merged = dealt.groupBy(*_LOAN).agg(
         *named(
             newest="max(struct(decided_at, decision_id, prediction))",
             fraud="max(fraud)",

@@ -172,6 +172,15 @@ def test_weekly_confusion_reads_each_arriving_row_once_and_passes_over_unusable_
         assert query.lastProgress["numInputRows"] == len(decisions) + len(customers)
 
 
+def test_weekly_confusion_buckets_its_loans_and_states_without_counting_them_again(run, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_buckets, "BUCKET_ROWS", 256)
+    monkeypatch.delattr(key_buckets, "cached")
+    counts = ["created_week", "true_positives", "false_positives", "false_negatives", "true_negatives"]
+    expected = ask_duckdb(awkward, f"SELECT {', '.join(counts)} FROM $weekly_confusion")
+    assert_same_rows(run(WeeklyConfusion, awkward).result().select(*counts), expected)
+    assert len({bucket.parents[1] for bucket in tmp_path.glob("job/loans*/*/bucket=*")}) == 3
+
+
 def test_missed_fraud_alerts(run, awkward):
     passed = ask_duckdb(awkward, "FROM $scored_loans WHERE issued = 1 AND prediction = 0 AND suspected_fraud = 1")
     expected = [
